@@ -11,12 +11,18 @@ from pressbox.sources.dataset import Dataset
 from pressbox.sources.warehouse import Warehouse
 
 
+def open_warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
+    """The warehouse that the settings name, with any missing tables created."""
+    warehouse = Warehouse(spark, settings.warehouse_dir)
+    warehouse.create_tables(Dataset(spark, settings.seed_dir) if settings.seed_dir else None)
+    return warehouse
+
+
 def refresh(spark: SparkSession, settings: Settings) -> DataFrame:
     """Create missing tables, load the new archives, and publish the six headline reports.
 
     Returns the rows of all six reports in one shape. A second run returns the same rows.
     """
-    warehouse = Warehouse(spark, settings.warehouse_dir)
-    warehouse.create_tables(Dataset(spark, settings.seed_dir) if settings.seed_dir else None)
+    warehouse = open_warehouse(spark, settings)
     loads.load_folder(settings.archive_dir, warehouse)
     return publishing.publish_headlines(warehouse)

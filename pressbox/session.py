@@ -6,10 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("pressbox").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(conf or {})).getOrCreate()
+    builder = SparkSession.builder.appName("pressbox").config(map={**DEFAULTS, **(conf or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

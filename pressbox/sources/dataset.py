@@ -1,4 +1,4 @@
-"""A read-only folder of Parquet tables, each named `<table>.parquet`."""
+"""A read-only folder of tables: plain Parquet named `<table>.parquet`, or those of a warehouse."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox import schemas
+from pressbox.filesystem import Location
 from pressbox.schemas import TableSpec
+from pressbox.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -18,6 +20,8 @@ class Dataset:
     folder: str
 
     def read(self, spec: TableSpec) -> DataFrame:
+        if Location(self.spark, self.folder).contains(spec.name):
+            return Table(self.spark, self.folder, spec).read()
         return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{spec.name}.parquet")
 
     @property
