@@ -9,7 +9,7 @@ class Location:
     """A path on local disk, HDFS or an object store, resolved as Spark's readers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 

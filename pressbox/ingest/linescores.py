@@ -22,8 +22,10 @@ from pressbox.operators.sequences import (
     in_sequence,
     last_so_far,
     mark_stretches,
+    previous,
     sum_before,
 )
+from pressbox.operators.skew import distinct_groups
 from pressbox.schemas import ARRIVAL, LINE_COUNTS, LINESCORE
 from pressbox.sources import csv_records, layouts
 
@@ -66,7 +68,9 @@ def trace_stretches(records: DataFrame) -> DataFrame:
 
 
 def _trace_stretches(records: DataFrame, scan: Scan) -> DataFrame:
-    marked = mark_stretches(records, scan, ["gamepk"], remember=["inning"], **runs_before())
+    marked = mark_stretches(
+        records, scan, ["gamepk"], inning_before=previous(F.col("inning")), **runs_before()
+    )
     traced = scan.add(
         marked,
         stretch_no=count_so_far(F.col("opens")),
@@ -80,7 +84,7 @@ def _trace_stretches(records: DataFrame, scan: Scan) -> DataFrame:
         *records.columns,
         "stretch_no",
         *(score.alias(name) for name, score in zip(SCORES, scores)),
-        F.col("previous.inning").alias("previous_inning"),
+        F.when(~F.col("opens"), F.col("inning_before")).alias("previous_inning"),
         _broken_rule().alias("rule"),
     )
 
@@ -88,7 +92,7 @@ def _trace_stretches(records: DataFrame, scan: Scan) -> DataFrame:
 def _broken_rule() -> Column:
     """The previous record's half is not looked at, so a missing or repeated bottom half passes."""
     inning, half = F.col("inning"), F.col("half")
-    expected_inning = F.col("previous.inning") + (half == TOP).cast("bigint")
+    expected_inning = F.col("inning_before") + (half == TOP).cast("bigint")
 
     def unless(condition: Column, rule: str) -> Column:
         return F.when(condition, None).otherwise(rule)
@@ -131,7 +135,7 @@ def restate(linescore: DataFrame, linescore_feed: DataFrame) -> DataFrame:
     restated = in_sequence(
         _scored(linescore_feed), ["gamepk"], ["inning", "half"], _last_delivery, sized_by=usable
     )
-    untouched = linescore.join(usable.select("gamepk").distinct(), "gamepk", "left_anti")
+    untouched = linescore.join(distinct_groups(usable, ["gamepk"]), "gamepk", "left_anti")
     return restated.unionByName(untouched, allowMissingColumns=True)
 
 

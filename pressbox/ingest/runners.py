@@ -1,7 +1,7 @@
 """Runner movements: merge a runner's adjacent records on a play into one row.
 
-The rules read as a fold over the records, but are stated here as aggregates, so that no stretch is
-ever held in memory, however often a record is repeated:
+The rules read as a fold over the records, but are stated here as running values that are read off
+at a stretch's last record. No stretch is ever held in memory, however often a record is repeated:
 
 - The first record, an out and a run each *fix* the runner's base. A later safe record can only move
   the runner further. So the end base is the farthest one since the last fixing record, and the
@@ -22,7 +22,15 @@ from pressbox.functions import baserunning, text
 from pressbox.functions.baserunning import BATTER, HOME
 from pressbox.functions.columns import all_present, named
 from pressbox.operators.merge import insert_new, touched_by
-from pressbox.operators.sequences import Scan, in_sequence, last_so_far, mark_stretches
+from pressbox.operators.sequences import (
+    Scan,
+    count_before,
+    in_sequence,
+    last_so_far,
+    mark_stretches,
+    max_so_far,
+    previous,
+)
 from pressbox.schemas import ARRIVAL, RUNNER_PLAY
 from pressbox.sources import archives, csv_records, layouts
 
@@ -85,15 +93,15 @@ def prepare(blocks: DataFrame) -> DataFrame:
     records = csv_records.read_by_header(blocks, layouts.RUNNERS)
     typed = csv_records.require_types(records, {name: RUNNER_PLAY.columns[name] for name in KEY})
     typed = scratch.materialize(typed.select(*ARRIVAL, *KEY, *_TEXT_FIELDS, "problem"), "runners")
-    stretches = _collapse(typed, problem=F.min("problem"))
+    stretches = _collapse(typed.where(F.col("problem").isNull()))
     bad_playid = F.when(F.col("has_playid") & F.col("playid").isNull(), "bad value in playid")
     rows = _table_rows(stretches.withColumn("has_playid", F.col("playid") != "")).select(
-        *ARRIVAL,
-        *RUNNER_PLAY.columns,
-        F.coalesce("problem", bad_playid).alias("problem"),
-        "num_records",
+        *ARRIVAL, *RUNNER_PLAY.columns, bad_playid.alias("problem"), "num_records"
+    )
+    broken = typed.where(F.col("problem").isNotNull()).select(
+        *ARRIVAL, "gamepk", "problem", F.lit(1).alias("num_records")
     )
-    return scratch.materialize(rows, "runner-plays")
+    return scratch.materialize(rows.unionByName(broken, allowMissingColumns=True), "runner-plays")
 
 
 def _table_rows(stretches: DataFrame) -> DataFrame:
@@ -107,52 +115,63 @@ def _table_rows(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _collapse(movements: DataFrame, **aggregates: Column) -> DataFrame:
+def _collapse(movements: DataFrame) -> DataFrame:
     """One row per stretch, under the `row_no` of its first record."""
+    return in_sequence(movements, ["file_seq"], ["row_no"], _walk_stretches)
 
-    def walk(records: DataFrame, scan: Scan) -> DataFrame:
-        return (
-            _place_in_stretch(records, scan)
-            .groupBy("file_seq", F.col("first_row"), *KEY)
-            .agg(*named(_stretch_aggregates() | aggregates))
-            .withColumnRenamed("first_row", "row_no")
-        )
-
-    return in_sequence(movements, ["file_seq"], ["row_no"], walk)
 
-
-def _place_in_stretch(records: DataFrame, scan: Scan) -> DataFrame:
-    """Add each record's own `base`, its stretch's `first_row` and the last record that `fixed` one."""
-    opens, is_out = F.col("opens"), text.parse_flag(F.col("isout"))
+def _walk_stretches(records: DataFrame, scan: Scan) -> DataFrame:
+    opens, put_out = F.col("opens"), text.parse_flag(F.col("isout"))
     scored = F.col("move_end") == SCORED
+    fixes = opens | put_out | scored
     base = (
         # Only on a stretch's first record is an out at home renamed; later it stays 4B.
-        F.when(is_out & opens & (F.col("outbase") == OUT_AT_HOME), HOME)
-        .when(is_out, F.col("outbase"))
+        F.when(put_out & opens & (F.col("outbase") == OUT_AT_HOME), HOME)
+        .when(put_out, F.col("outbase"))
         .when(scored, HOME)
         .otherwise(F.col("move_end"))
     )
-    marked = mark_stretches(records, scan, KEY, remember=["move_start"])
-    return scan.add(
-        marked.withColumns({"is_out": is_out, "base": base}),
+    records = mark_stretches(
+        records,
+        scan,
+        KEY,
+        with_ends=True,
+        start_before=previous(F.col("move_start")),
+        place=count_before(F.lit(True)),
+    ).withColumn("base", base)
+
+    sets_event = opens | (F.col("start_before") >= F.col("move_start"))
+    records = scan.add(
+        records,
         first_row=last_so_far(F.when(opens, F.col("row_no"))),
-        fixed=last_so_far(F.when(opens | F.col("is_out") | scored, F.struct("row_no", "base"))),
+        first_place=last_so_far(F.when(opens, F.col("place"))),
+        origin=last_so_far(F.when(opens, F.col("originbase"))),
+        event=last_so_far(F.when(sets_event, F.col("eventtype"))),
+        is_out=last_so_far(F.when(opens | put_out, put_out)),
+        fixed_row=last_so_far(F.when(fixes, F.col("row_no"))),
+        fixed_base=last_so_far(F.when(fixes, F.col("base"))),
     )
 
+    # Led by `fixed_row`, which only grows, these maxima forget all that precedes a fixing record.
+    standing = F.struct("fixed_row", F.greatest("base", "fixed_base").alias("base"))
+    records = scan.add(
+        records,
+        farthest=max_so_far(F.struct("fixed_row", "base", "row_no", "movementreason")),
+        last_safe=max_so_far(F.when(~put_out, standing)),
+    )
 
-def _stretch_aggregates() -> dict[str, Column]:
-    farthest = F.max(F.struct(F.col("fixed.row_no").alias("since"), "base", "row_no", "movementreason"))
-    standing = F.struct("fixed.row_no", F.greatest("base", "fixed.base").alias("base"))
-    sets_event = F.col("opens") | (F.col("previous.move_start") >= F.col("move_start"))
-    origin = text.empty_to_null(F.min_by("originbase", "row_no"))
-    return {
-        "playid": F.max_by("playid", "row_no"),
-        "runnerfullname": F.max_by("runnerfullname", "row_no"),
-        "startbase": F.coalesce(origin, F.lit(BATTER)),
-        "endbase": farthest["base"],
-        "reachedbase": F.max(F.when(~F.col("is_out"), standing))["base"],
-        "is_out": F.bool_or("is_out"),
-        "eventtype": F.max_by("eventtype", F.when(sets_event, F.col("row_no"))),
-        "movementreason": farthest["movementreason"],
-        "num_records": F.count("*"),
-    }
+    was_safe = F.col("last_safe.fixed_row") >= F.col("first_row")
+    return records.where("closes").select(
+        "file_seq",
+        F.col("first_row").alias("row_no"),
+        *KEY,
+        "playid",
+        "runnerfullname",
+        F.coalesce(text.empty_to_null(F.col("origin")), F.lit(BATTER)).alias("startbase"),
+        F.col("farthest.base").alias("endbase"),
+        F.when(was_safe, F.col("last_safe.base")).alias("reachedbase"),
+        "is_out",
+        F.col("event").alias("eventtype"),
+        "farthest.movementreason",
+        (F.col("place") - F.col("first_place") + 1).alias("num_records"),
+    )

@@ -17,7 +17,7 @@ from pressbox import scratch
 from pressbox.concurrency import side_by_side
 from pressbox.ingest import loads
 from pressbox.ingest.admission import LOADED
-from pressbox.operators.sequences import Scan, in_sequence, previous_row
+from pressbox.operators.sequences import Scan, following, in_sequence, previous
 from pressbox.operators.skew import per_group, union_all, with_group_values
 from pressbox.schemas import ARRIVAL, GAME
 from pressbox.sources import archives, tables, zip_io
@@ -81,10 +81,10 @@ def _judge_games(rows: DataFrame, feed: loads.Feed) -> DataFrame:
 
 def _blame_neighbours(findings: DataFrame, scan: Scan) -> DataFrame:
     """Add a finding against the games on both sides of a bad record that belongs to neither."""
-    placed = scan.add(findings, before=previous_row("gamepk"))
-    placed = scan.backwards().add(placed, after=previous_row("gamepk"))
-    neighbours = F.array_compact(F.array("before.gamepk", "after.gamepk"))
-    is_placed = F.array_contains(neighbours, F.col("gamepk")).eqNullSafe(True)
+    game = F.col("gamepk")
+    placed = scan.add(findings, game_before=previous(game), game_after=following(game))
+    neighbours = F.array_compact(F.array("game_before", "game_after"))
+    is_placed = F.array_contains(neighbours, game).eqNullSafe(True)
     blamed = placed.where(F.col("problem").isNotNull() & ~is_placed).select(
         *ARRIVAL,
         F.explode(neighbours).alias("gamepk"),

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressbox import scratch
 from pressbox.functions import games
 from pressbox.functions.columns import named
 from pressbox.functions.games import BOTTOM
@@ -53,9 +54,8 @@ class WinModel:
         columns = features()
         counts = examples.groupBy(*SITUATION, "scheduledinnings", "won").count()
         cases = counts.select(*named(columns), F.col("won").cast("double").alias("label"), "count")
-        cases = VectorAssembler(inputCols=list(columns), outputCol="features").transform(cases)
-        cases = cases.repartition(1).persist()
-        try:
+        with scratch.scope(examples.sparkSession):
+            cases = scratch.materialize(cases, "situations")
             total = cases.agg(F.sum("count")).first()[0]
             if not total:
                 return cls({})
@@ -64,9 +64,7 @@ class WinModel:
                 fitIntercept=False,
                 weightCol="count",
                 regParam=PRIOR_STRENGTH / total,
-            ).fit(cases)
-        finally:
-            cases.unpersist()
+            ).fit(cases.withColumn("features", array_to_vector(F.array(*columns))))
         return cls(dict(zip(columns, map(float, fitted.coefficients))))
 
     @classmethod

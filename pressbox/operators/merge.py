@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.functions.columns import named
-from pressbox.operators.skew import per_group
+from pressbox.operators.skew import distinct_groups
 
 
 def _payload(rows: DataFrame, key: Sequence[str]) -> Column:
@@ -42,7 +42,7 @@ def touched_by(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame
 
     A small delivery is thus broadcast to the scan of a large table, which is then not shuffled.
     """
-    return stored.join(per_group(incoming, [column], _rows=F.count("*")), column, "left_semi")
+    return stored.join(distinct_groups(incoming, [column]), column, "left_semi")
 
 
 def insert_new(

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -47,6 +49,25 @@ class Running:
         return result if self.initial is None else F.coalesce(result, F.lit(self.initial))
 
 
+@dataclass(frozen=True)
+class Neighbour:
+    """The `value` of the row just before, or just after; null at the edge of the group."""
+
+    value: Column
+    is_ahead: bool
+
+    def over(self, window: WindowSpec) -> Column:
+        return (F.lead if self.is_ahead else F.lag)(self.value).over(window)
+
+
+def previous(value: Column) -> Neighbour:
+    return Neighbour(value, is_ahead=False)
+
+
+def following(value: Column) -> Neighbour:
+    return Neighbour(value, is_ahead=True)
+
+
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows; nulls, and no rows at all, count as 0."""
     return Running(value, F.sum, lambda later, earlier: later + or_zero(earlier), initial=0)
@@ -73,15 +94,14 @@ def last_so_far(value: Column) -> Running:
     return replace(last_before(value), includes_row=True)
 
 
-def previous_row(*columns: str | Column) -> Running:
-    """The columns of the row just before, as a struct; null on a group's first row."""
-    return last_before(F.struct(*columns))
-
-
 def max_before(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def max_so_far(value: Column) -> Running:
+    return replace(max_before(value), includes_row=True)
+
+
 def min_before(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
@@ -94,11 +114,11 @@ class Scan:
     order: tuple[str, ...]
     descending: bool = False
 
-    def within(self, *columns: str) -> Scan:
+    def within(self, *columns: str) -> Self:
         """The same walk, begun anew for every value of `columns`."""
         return replace(self, group=(*self.group, *columns))
 
-    def backwards(self) -> Scan:
+    def backwards(self) -> Self:
         """The same walk from the last row to the first."""
         return replace(self, descending=not self.descending)
 
@@ -106,10 +126,10 @@ class Scan:
         """Shuffle once for an aggregation inside the groups and for the walk that follows it."""
         return rows.repartition(*self.group)
 
-    def add(self, rows: DataFrame, **running: Running) -> DataFrame:
-        """Add running values as new columns."""
+    def add(self, rows: DataFrame, **values: Running | Neighbour) -> DataFrame:
+        """Add running values and values of neighbouring rows as new columns."""
         window = self._window(self.group, self.order)
-        return rows.withColumns({name: item.over(window) for name, item in running.items()})
+        return rows.withColumns({name: item.over(window) for name, item in values.items()})
 
     def add_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates over the whole group as new columns."""
@@ -127,27 +147,30 @@ class BlockScan(Scan):
     def gather(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def add(self, rows: DataFrame, **running: Running) -> DataFrame:
+    def add(self, rows: DataFrame, **values: Running | Neighbour) -> DataFrame:
         if self._block not in rows.columns:
             rows = self._cut(rows)
+        walks = {name: self._as_walk(item) for name, item in values.items()}
         block_key = (*self.group, self._block)
-        window = self._window(block_key, self.order)
-        # Only the group that straddles a block's start carries anything in: one row per block.
-        carried = F.broadcast(self._carried(rows, running))
-        return (
-            join_null_safe(rows, carried, block_key, "left")
-            .withColumns(
-                {
-                    name: item.merge(item.over(window), F.col("_carried")[name])
-                    for name, item in running.items()
-                }
-            )
-            .drop("_carried")
-        )
+        columns = {}
+        for name, (scan, running) in walks.items():
+            in_block = running.over(scan._window(block_key, self.order))
+            whole = running.merge(in_block, F.col("_carried")[name])
+            columns[name] = whole["boxed"] if isinstance(values[name], Neighbour) else whole
+        # Only a group that crosses an edge of a block carries anything: at most two rows per block.
+        carried = F.broadcast(self._carried(rows, walks))
+        return join_null_safe(rows, carried, block_key, "left").withColumns(columns).drop("_carried")
 
     def add_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         return with_group_values(rows, self.group, **aggregates)
 
+    def _as_walk(self, item: Running | Neighbour) -> tuple[BlockScan, Running]:
+        """A neighbour is the last row seen when walking from its side. Boxed, its nulls count too."""
+        if isinstance(item, Running):
+            return self, item
+        scan = self.backwards() if item.is_ahead else self
+        return scan, last_before(F.struct(item.value.alias("boxed")))
+
     @property
     def _block(self) -> str:
         return _BLOCK_PREFIX + "_".join(self.group)
@@ -158,19 +181,21 @@ class BlockScan(Scan):
         ranged = rows.repartitionByRange(blocks, *self.group, *self.order)
         return scratch.materialize(ranged.withColumn(self._block, F.spark_partition_id()), "blocks")
 
-    def _carried(self, rows: DataFrame, running: dict[str, Running]) -> DataFrame:
-        """The running values at the start of every block that continues a group."""
-        summaries = rows.groupBy(*self.group, self._block).agg(
-            *named({name: self._summary(item) for name, item in running.items()})
+    def _carried(self, rows: DataFrame, walks: dict[str, tuple[BlockScan, Running]]) -> DataFrame:
+        """The running values with which the walks enter each block of a group that has several."""
+        summaries, entering = {}, {}
+        for name, (scan, running) in walks.items():
+            summaries[name] = scan._summary(running)
+            over_blocks = replace(running, value=F.col(name), includes_row=False)
+            entering[name] = over_blocks.over(scan._window(self.group, [self._block]))
+        carried = (
+            rows.groupBy(*self.group, self._block)
+            .agg(*named(summaries))
+            .withColumn("_carried", F.struct(*named(entering)))
+            .withColumn("_blocks", F.count("*").over(Window.partitionBy(*self.group)))
+            .where(F.col("_blocks") > 1)
         )
-        earlier = self._window(self.group, [self._block]).rowsBetween(Window.unboundedPreceding, -1)
-        values = {name: item.aggregate(F.col(name)).over(earlier) for name, item in running.items()}
-        carried = summaries.select(
-            *self.group,
-            self._block,
-            F.when(F.count("*").over(earlier) > 0, F.struct(*named(values))).alias("_carried"),
-        )
-        return scratch.materialize(carried.where(F.col("_carried").isNotNull()), "carried")
+        return scratch.materialize(carried.select(*self.group, self._block, "_carried"), "carried")
 
     def _summary(self, item: Running) -> Column:
         """The aggregate over a whole block, whose rows come in no particular order."""
@@ -205,14 +230,21 @@ def mark_stretches(
     rows: DataFrame,
     scan: Scan,
     key: Sequence[str],
-    remember: Sequence[str] = (),
-    **running: Running,
+    *,
+    with_ends: bool = False,
+    **values: Running | Neighbour,
 ) -> DataFrame:
     """Find stretches: adjacent rows with an equal `key`. A key that returns later starts a new one.
 
-    Adds `opens`, true on a stretch's first row, and `previous`, a struct with the `remember`
-    columns of the row before in the stretch. Further `running` values share the same pass.
+    Adds `opens`, true on a stretch's first row, and `with_ends` also `closes`, true on its last.
+    Null equals null. Further `values` are added in the same pass.
     """
-    rows = scan.add(rows, previous=previous_row(F.struct(*key).alias("key"), *remember), **running)
-    continues = F.col("previous.key").eqNullSafe(F.struct(*key))
-    return rows.withColumns({"opens": ~continues, "previous": F.when(continues, F.col("previous"))})
+    # The constant tells a neighbour whose key is null from no neighbour at all.
+    parts = [F.lit(True), *map(F.col, key)]
+    sides = {"opens": previous, "closes": following} if with_ends else {"opens": previous}
+    neighbours, marks = {}, {}
+    for mark, neighbour in sides.items():
+        compared = {f"_{mark}_{index}": part for index, part in enumerate(parts)}
+        neighbours |= {name: neighbour(part) for name, part in compared.items()}
+        marks[mark] = ~reduce(and_, (F.equal_null(name, part) for name, part in compared.items()))
+    return scan.add(rows, **neighbours, **values).withColumns(marks).drop(*neighbours)

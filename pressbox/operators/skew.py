@@ -48,6 +48,11 @@ def per_group(rows: DataFrame, group: Sequence[str], **aggregates: Column) -> Da
     )
 
 
+def distinct_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The values of `group` that occur, ready like `per_group` for a join that may be skewed."""
+    return rows.select(F.struct(*group).alias("_group")).distinct().select("_group.*")
+
+
 def with_group_values(rows: DataFrame, group: Sequence[str], **aggregates: Column) -> DataFrame:
     """Put aggregates of each group on all its rows, without gathering the group as a window does."""
     return join_null_safe(rows, per_group(rows, group, **aggregates), group)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pressbox.functions import text
 from pressbox.functions.columns import all_present
 from pressbox.ingest import linescores, runners
+from pressbox.operators.constraints import repeated_keys
 from pressbox.operators.merge import touched_by
-from pressbox.operators.sequences import Scan, in_sequence, last_before, previous_row
+from pressbox.operators.sequences import Scan, in_sequence, previous
 from pressbox.operators.skew import per_group, union_all
 from pressbox.schemas import ARRIVAL, GAME, LINE_COUNTS, LINESCORE
 from pressbox.sources import archives, csv_records, layouts, zip_io
@@ -62,12 +63,14 @@ def _repeats(feed: str, records: DataFrame, key: Sequence[str]) -> DataFrame:
 def ignored_corrections(linescore: DataFrame, linescore_feed: DataFrame) -> DataFrame:
     """The counts that first-write-wins throws away: one row per re-sent value that differs."""
     key = list(LINESCORE.key)
-    sent = linescores.with_counts(linescore_feed.where(all_present(key)))
-    versions = sent.unionByName(touched_by(linescore, sent, "gamepk"), allowMissingColumns=True)
+    records = linescore_feed.where(all_present(key))
+    stored = touched_by(linescore, records, "gamepk")
+    # Few keys come twice, and finding them takes the key columns only.
+    contested = repeated_keys(records.select(*key).union(stored.select(*key)), key)
+    sent = linescores.with_counts(records.join(contested, key, "left_semi"))
+    versions = sent.unionByName(stored, allowMissingColumns=True)
     # Stored rows have a null arrival, which sorts before every delivery.
-    kept = per_group(
-        versions, key, kept=F.min(F.struct(*ARRIVAL, *LINE_COUNTS)), copies=F.count("*")
-    ).where(F.col("copies") > 1)
+    kept = per_group(versions, key, kept=F.min(F.struct(*ARRIVAL, *LINE_COUNTS)))
     comparisons = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -92,21 +95,18 @@ def movement_chain_breaks(runner_feed: DataFrame) -> DataFrame:
 def _breaks(movements: DataFrame, scan: Scan) -> DataFrame:
     movement = F.struct("move_start", "move_end", "outbase", "isout")
     linked = scan.within(*runners.KEY).add(
-        scan.add(movements, row_before=last_before(F.col("row_no"))),
-        previous=previous_row("row_no", movement.alias("movement")),
+        scan.add(movements, row_before=previous(F.col("row_no"))),
+        previous_row=previous(F.col("row_no")),
+        earlier=previous(movement),
     )
     problem = (
-        F.when(F.col("previous.row_no") != F.col("row_before"), "split")
-        .when(F.col("previous.movement") == movement, "repeated")
-        .when(text.parse_flag(F.col("previous.movement.isout")), "after_out")
-        .when(F.col("previous.movement.move_end") != F.col("move_start"), "gap")
+        F.when(F.col("previous_row") != F.col("row_before"), "split")
+        .when(F.col("earlier") == movement, "repeated")
+        .when(text.parse_flag(F.col("earlier.isout")), "after_out")
+        .when(F.col("earlier.move_end") != F.col("move_start"), "gap")
     )
-    return linked.select(
-        *ARRIVAL,
-        *runners.KEY,
-        F.col("previous.row_no").alias("previous_row"),
-        problem.alias("problem"),
-    ).where(F.col("problem").isNotNull())
+    breaks = linked.select(*ARRIVAL, *runners.KEY, "previous_row", problem.alias("problem"))
+    return breaks.where(F.col("problem").isNotNull())
 
 
 def header_drift(members: DataFrame) -> DataFrame:

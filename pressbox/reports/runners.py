@@ -16,7 +16,15 @@ from pressbox.functions.baserunning import HOME
 from pressbox.functions.columns import named
 from pressbox.functions.games import REGULAR_SEASON
 from pressbox.operators.ranking import count_by, highest_first, top_per_group
-from pressbox.operators.sequences import Scan, count_so_far, in_sequence, last_before
+from pressbox.operators.sequences import (
+    Scan,
+    count_before,
+    count_so_far,
+    following,
+    in_sequence,
+    last_so_far,
+    previous,
+)
 from pressbox.operators.skew import with_group_values
 
 PLAY_ORDER = ("atbatindex", "playindex")
@@ -152,7 +160,7 @@ def steal_race(
 
 def trips(runner_play: DataFrame) -> DataFrame:
     """Every trip around the bases, from the plate to a run, an out or being left on."""
-    result = F.when(F.col("is_out"), "out").when(F.col("endbase") == HOME, "scored").otherwise("left")
+    ending = F.when(F.col("is_out"), "out").when(F.col("endbase") == HOME, "scored")
     steps = runner_play.select(
         "gamepk",
         "runnerid",
@@ -160,29 +168,41 @@ def trips(runner_play: DataFrame) -> DataFrame:
         "eventtype",
         "endbase",
         baserunning.is_batter().alias("is_batter"),
-        result.alias("result"),
+        ending.alias("ending"),
+    )
+    return in_sequence(steps, ["gamepk"], PLAY_ORDER, _walk_trips)
+
+
+def _walk_trips(steps: DataFrame, game_scan: Scan) -> DataFrame:
+    """Each trip is read off at its last step, from what was noted at its first."""
+    scan = game_scan.within("runnerid")
+    steps = scan.add(
+        steps,
+        was_done=previous(F.col("ending").isNotNull()),
+        bats_next=following(F.col("is_batter")),
+        plays_before=count_before(F.lit(True)),
+        steals_before=count_before(baserunning.is_steal()),
+    )
+    is_first = F.col("is_batter") | F.coalesce("was_done", F.lit(True))
+    is_last = F.col("ending").isNotNull() | F.coalesce("bats_next", F.lit(True))
+    noted = ("atbatindex", "eventtype", "plays_before", "steals_before")
+    steps = scan.add(
+        steps,
+        trip_no=count_so_far(is_first),
+        **{f"first_{name}": last_so_far(F.when(is_first, F.col(name))) for name in noted},
+    )
+    earlier_steals = F.col("steals_before") - F.col("first_steals_before")
+    return steps.where(is_last).select(
+        "gamepk",
+        "runnerid",
+        F.col("trip_no").cast("int"),
+        F.col("first_atbatindex").alias("first_atbat"),
+        F.col("first_eventtype").alias("first_event"),
+        F.col("endbase").alias("last_base"),
+        (F.col("plays_before") - F.col("first_plays_before") + 1).alias("plays"),
+        (earlier_steals + baserunning.is_steal().cast("int")).alias("steals"),
+        F.coalesce("ending", F.lit("left")).alias("result"),
     )
-
-    def walk(rows: DataFrame, scan: Scan) -> DataFrame:
-        scan = scan.within("runnerid")
-        rows = scan.add(rows, was_on_base=last_before(F.col("result") == "left"))
-        sets_out = F.col("is_batter") | ~F.col("was_on_base").eqNullSafe(True)
-        first = F.min(F.struct(*PLAY_ORDER, "eventtype"))
-        last = F.max(F.struct(*PLAY_ORDER, "endbase", "result"))
-        return (
-            scan.add(rows, trip_no=count_so_far(sets_out))
-            .groupBy("gamepk", "runnerid", F.col("trip_no").cast("int").alias("trip_no"))
-            .agg(
-                first["atbatindex"].alias("first_atbat"),
-                first["eventtype"].alias("first_event"),
-                last["endbase"].alias("last_base"),
-                F.count("*").alias("plays"),
-                F.count_if(baserunning.is_steal()).alias("steals"),
-                last["result"].alias("result"),
-            )
-        )
-
-    return in_sequence(steps, ["gamepk"], PLAY_ORDER, walk)
 
 
 def distinct_runners(runner_play: DataFrame, game: DataFrame) -> DataFrame:

@@ -55,13 +55,11 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark's own file sources leave out empty files, but an empty delivery has to be reported.
     """
-    location = Location(spark, folder)
-    if not location.exists():
-        raise FileNotFoundError(f"there is no archive folder {folder}")
-    children = spark.createDataFrame(pa.table({"name": pa.array(location.children(), pa.string())}))
-    files = _expand(
-        children, partial(_find_archives, location.uri()), "path string, uri string, millis bigint"
-    )
+    uri = Location(spark, folder).uri()
+    filesystem, path = zip_io.resolve(uri)
+    names = [child.base_name for child in filesystem.get_file_info(fs.FileSelector(path))]
+    children = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+    files = _expand(children, partial(_find_archives, uri), "path string, uri string, millis bigint")
     stated_id = F.regexp_extract("path", _STAMPED_NAME, 2).try_cast("bigint")
     return files.select(
         F.coalesce(stated_id, F.xxhash64("path", "millis")).alias("archive_id"),

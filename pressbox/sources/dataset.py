@@ -20,9 +20,10 @@ class Dataset:
     folder: str
 
     def read(self, spec: TableSpec) -> DataFrame:
-        if Location(self.spark, self.folder).contains(spec.name):
+        folder, plain = Location(self.spark, self.folder), f"{spec.name}.parquet"
+        if not folder.contains(plain) and folder.contains(spec.name):
             return Table(self.spark, self.folder, spec).read()
-        return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{spec.name}.parquet")
+        return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{plain}")
 
     @property
     def game(self) -> DataFrame:
