@@ -1,40 +1,33 @@
 """Games that pass every load check and still look wrongly recorded.
 
-The three tables tell the story of a game three times, and a sound record balances like a ledger.
-Each imbalance is measured in whole runs, hits, outs or rows. How much of it is normal is learnt from
-all games, as the share that is at least as far out on that side. A game's score adds up the surprise
-(negative logarithm) of those shares, as in Li et al., "ECOD: Unsupervised Outlier Detection Using
-Empirical Cumulative Distribution Functions", 2022. A rout or a marathon balances, so it scores low.
+The three tables tell the story of a game three times, and a sound record balances like a ledger,
+even that of a rout or a marathon. Each imbalance is measured in whole runs, hits, outs or halves.
+What is normal for a measure is learnt from all games: how many are off at all, and how fast larger
+gaps become rarer. A game's surprise on a measure is the negative logarithm of the chance of a gap as
+large as its own. One fault often shows in several measures, so the surprises are added in squares.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressbox import scratch
 from pressbox.functions import baserunning, games
 from pressbox.functions.baserunning import HIT_EVENTS
 from pressbox.functions.columns import named, or_zero
-from pressbox.functions.games import BOTTOM, FINAL, TOP
+from pressbox.functions.games import FINAL
 from pressbox.operators.ranking import with_rank
 from pressbox.reports.base_out import OUTS_PER_HALF
 from pressbox.sources import tables
 
-# Scores are rounded so that ranking has to order few distinct values.
+# Scores keep few decimals, so that ranking has few distinct values to put in order.
 SCORE_DECIMALS = 3
 
 
 def imbalances(game: DataFrame, linescore: DataFrame, runner_play: DataFrame) -> DataFrame:
-    """One row per finished game and `measure`, with a `value` that is 0 in a perfect record."""
-    sides = linescore.where(games.has_known_half()).groupBy("gamepk").agg(
-        _side(TOP).alias("away"),
-        _side(BOTTOM).alias("home"),
-        F.count("runs").alias("halves_played"),
-        F.max("inning").alias("last_inning"),
-        F.when(F.count("hits") == F.count("*"), F.sum("hits")).alias("line_hits"),
-        F.when(F.count("leftonbase") == F.count("*"), F.sum("leftonbase")).alias("left_on"),
-    )
+    """One row per finished game and `measure`, with a `gap` that is 0 in a perfect record."""
+    finished = game.where(F.col("codedgamestate") == FINAL)
     plays = runner_play.groupBy("gamepk").agg(
         F.count_if(baserunning.scored()).alias("scored"),
         F.count_if("is_out").alias("outs"),
@@ -42,92 +35,88 @@ def imbalances(game: DataFrame, linescore: DataFrame, runner_play: DataFrame) ->
         F.count_if(baserunning.batted(*HIT_EVENTS)).alias("batter_hits"),
     )
     measures = {
-        "final_score_vs_line_runs": _both_sides(
-            lambda side: F.abs(F.col(f"{side}teamscore") - F.col(f"{side}.runs"))
-        ),
-        "running_score_vs_line_runs": _both_sides(
-            lambda side: F.abs(F.col(f"{side}.closing_score") - F.col(f"{side}.runs"))
-        ),
-        "sides_with_wrong_team": _both_sides(_has_wrong_team),
-        "halves_missing": _both_sides(lambda side: F.col("last_inning") - F.col(f"{side}.halves")),
+        "final_score_vs_line_runs": F.col("final_gap"),
+        "running_score_vs_line_runs": F.col("running_gap"),
+        "halves_of_wrong_team": F.col("wrong_team"),
+        "halves_missing": 2 * F.col("last_inning") - F.col("halves"),
+        "innings_short": F.greatest(F.col("scheduledinnings") - F.col("last_inning"), F.lit(0)),
         "final_score_vs_runners_scored": games.total_runs() - F.col("scored"),
-        "line_hits_vs_batter_hits": F.col("line_hits") - F.col("batter_hits"),
-        "halves_vs_outs": OUTS_PER_HALF * F.col("halves_played") - F.col("outs"),
-        "batters_unaccounted": F.col("batters") - F.col("scored") - F.col("outs") - F.col("left_on"),
-        "innings_short": F.greatest(
-            F.col("scheduledinnings").cast("bigint") - F.col("last_inning"), F.lit(0)
-        ),
+        "line_hits_vs_batter_hits": F.col("hits") - F.col("batter_hits"),
+        "halves_vs_outs": OUTS_PER_HALF * F.col("played") - F.col("outs"),
+        "batters_unaccounted": F.col("batters") - F.col("scored") - F.col("outs") - F.col("left"),
         "no_winner": games.winning_half().isNull(),
-        "no_half_innings": F.col("halves_played").isNull(),
+        "no_half_innings": F.col("halves").isNull(),
         "no_plays": F.col("outs").isNull(),
     }
+    gaps = {name: F.abs(value.cast("bigint")) for name, value in measures.items()}
     return (
-        game.where(F.col("codedgamestate") == FINAL)
-        .join(sides, "gamepk", "left")
+        finished.join(_line_totals(linescore, finished), "gamepk", "left")
         .join(plays, "gamepk", "left")
-        .select("gamepk", *named({name: value.cast("bigint") for name, value in measures.items()}))
-        .unpivot("gamepk", None, "measure", "value")
-        .where(F.col("value").isNotNull())
+        .select("gamepk", *named(gaps))
+        .unpivot("gamepk", None, "measure", "gap")
+        .where(F.col("gap").isNotNull())
     )
 
 
-def _side(half: int) -> Column:
-    def own(value: Column | str) -> Column:
-        return F.when(F.col("half") == half, F.col(value) if isinstance(value, str) else value)
+def _line_totals(linescore: DataFrame, game: DataFrame) -> DataFrame:
+    def known_sum(name: str) -> Column:
+        return F.when(F.count(name) == F.count("*"), F.sum(name))
 
+    half, runs = F.col("half"), or_zero(F.sum("runs"))
     closing_score = F.col("battingteam_score").cast("bigint") + or_zero("runs")
-    return F.struct(
-        F.count(own("inning")).alias("halves"),
-        or_zero(F.sum(own("runs"))).alias("runs"),
-        F.max_by(closing_score, own("inning")).alias("closing_score"),
-        F.min(own("battingteamid")).alias("least_team"),
-        F.max(own("battingteamid")).alias("greatest_team"),
+    per_side = {
+        "final_gap": F.abs(F.max(games.batting_team(half, "score")) - runs),
+        "running_gap": F.abs(F.max_by(closing_score, "inning") - runs),
+        "wrong_team": F.count_if(F.col("battingteamid") != games.batting_team(half, "id")),
+        "halves": F.count("*"),
+        "played": F.count("runs"),
+        "hits": known_sum("hits"),
+        "left": known_sum("leftonbase"),
+    }
+    last_inning = F.max("inning").cast("bigint")
+    return (
+        linescore.where(games.has_known_half())
+        .join(game, "gamepk")
+        .groupBy("gamepk", "half")
+        .agg(*named(per_side), last_inning.alias("inning"))
+        .groupBy("gamepk")
+        .agg(*(known_sum(name).alias(name) for name in per_side), last_inning.alias("last_inning"))
     )
 
 
-def _both_sides(measure) -> Column:
-    return measure("away") + measure("home")
-
-
-def _has_wrong_team(side: str) -> Column:
-    team = F.col(f"{side}teamid")
-    differs = (F.col(f"{side}.least_team") != team) | (F.col(f"{side}.greatest_team") != team)
-    return differs.cast("int")
+def learn_norms(measured: DataFrame) -> DataFrame:
+    """Per measure, the law that a gap of `d` or more has the chance `share_off / d ** decay`.
 
+    The decay comes from how many gaps exceed 1, so that a few wild ones cannot hide themselves.
+    """
+    off, further_off = F.count_if(F.col("gap") > 0), F.count_if(F.col("gap") > 1)
+    return measured.groupBy("measure").agg(
+        ((off + 1) / (F.count("*") + 2)).alias("share_off"),
+        F.log2((off + 2) / (further_off + 1)).alias("decay"),
+    )
 
-def learn_surprise(measured: DataFrame) -> DataFrame:
-    """For each measure and value, its number of games and the `surprise` of a value so extreme.
 
-    A value in the middle of its distribution, where neither tail is under half, is no surprise.
-    """
-    by_measure = Window.partitionBy("measure")
-    at_most = F.sum("games").over(by_measure.orderBy("value"))
-    at_least = F.sum("games").over(by_measure.orderBy(F.desc("value")))
-    odds = F.sum("games").over(by_measure) / (2 * F.least(at_most, at_least))
+def score_games(measured: DataFrame, norms: DataFrame) -> DataFrame:
+    """Each game's `score`, and the measure and gap that stand out most."""
+    gap = F.col("gap")
+    surprise = F.when(gap > 0, F.col("decay") * F.log(gap) - F.log("share_off"))
+    worst = F.max(F.when(gap > 0, F.struct(surprise, "measure", "gap")))
+    # The norms have one row per measure.
     return (
-        measured.groupBy("measure", "value")
-        .agg(F.count("*").alias("games"))
-        .withColumn("surprise", F.greatest(F.log(odds), F.lit(0.0)))
+        measured.join(F.broadcast(norms), "measure")
+        .groupBy("gamepk")
+        .agg(
+            F.round(F.sqrt(or_zero(F.sum(surprise**2))), SCORE_DECIMALS).alias("score"),
+            worst["measure"].alias("main_reason"),
+            worst["gap"].alias("gap"),
+        )
     )
 
 
 def rank_unusual_games(
     game: DataFrame, linescore: DataFrame, runner_play: DataFrame, target: str
 ) -> DataFrame:
-    """Every finished game with its `score`, its `rank`, and the measure that stands out most.
-
-    What was learnt is saved as the table `surprise` in `target`.
-    """
+    """Score and `rank` every finished game. What was learnt is saved as `norms` in `target`."""
     measured = scratch.materialize(imbalances(game, linescore, runner_play), "imbalances")
-    surprise = tables.save(learn_surprise(measured), target, "surprise")
-    worst = F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "measure", "value")))
-    scores = (
-        measured.join(surprise, ["measure", "value"])
-        .groupBy("gamepk")
-        .agg(
-            F.round(F.sum("surprise"), SCORE_DECIMALS).alias("score"),
-            worst["measure"].alias("main_reason"),
-            worst["value"].alias("imbalance"),
-        )
-    )
-    return with_rank(scores, "score").drop("is_tied")
+    norms = tables.save(learn_norms(measured), target, "norms")
+    return with_rank(score_games(measured, norms), "score").drop("is_tied")
