@@ -9,10 +9,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressbox import settings
+from pressbox import scratch, settings
 from pressbox.ingest import loads, refresh, salvage
 from pressbox.plans import audits, feeds, models, reports, streams
 from pressbox.plans import loads as load_plans
+from pressbox.schemas import STORED_TABLES
 from pressbox.session import build_session
 from pressbox.settings import Settings
 from pressbox.sources import archives
@@ -80,6 +81,16 @@ def _export(spark: SparkSession, _args: argparse.Namespace) -> None:
     Database.from_settings(spark).export(_warehouse(spark))
 
 
+def _compact(spark: SparkSession, _args: argparse.Namespace) -> None:
+    """rewrite each table as one folder, and list the folders that are no longer needed"""
+    for spec in (*STORED_TABLES, *(feed.log for feed in loads.FEEDS)):
+        table = _warehouse(spark).table(spec)
+        if table.exists():
+            table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run the query in a SQL file on the tables game, linescore and runner_play"""
     _warehouse(spark).create_views()
@@ -113,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--once", action="store_true", help="stop when the backlog is loaded")
     command(_salvage)
     command(_export)
+    command(_compact)
     command(_sql).add_argument("file", type=Path)
     run = command(_run)
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="one of: %(choices)s")
@@ -126,9 +138,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     for option, (setting, _) in _SETTING_OPTIONS.items():
         if value := getattr(args, option):
             spark.conf.set(setting, value)
-    result = args.action(spark, args)
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(args.show, truncate=60)
+    with scratch.scope(spark):
+        result = args.action(spark, args)
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(args.show, truncate=60)
     return 0

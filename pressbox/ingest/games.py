@@ -9,37 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressbox import scratch
-from pressbox.functions.columns import or_zero
 from pressbox.functions.games import POSTPONED, SUSPENDED
-from pressbox.operators.constraints import repeated_keys
 from pressbox.operators.merge import merge_latest, touched_by
 from pressbox.operators.sequences import Scan, in_sequence, last_before, max_before, min_before
 from pressbox.schemas import ARRIVAL, GAME
-from pressbox.sources import archives, csv_records, layouts
+from pressbox.sources import csv_records, layouts
 
 
-def read_games(members: DataFrame) -> DataFrame:
-    """Typed rows of the well-formed games files. Bad values become null and are counted."""
-    blocks = archives.read_blocks(members.where(F.col("feed") == layouts.GAMES.feed))
+def parse(blocks: DataFrame) -> DataFrame:
+    """Typed records from blocks of games files, each with its `problem` if it has one."""
     records = csv_records.read_by_position(blocks, layouts.GAMES)
-    typed = csv_records.apply_types(records, GAME.columns)
-    counted = typed.withColumn("num_bad_values", or_zero(F.array_size("bad_columns")))
-    return csv_records.of_well_formed_files(counted.drop("bad_columns"))
+    typed = csv_records.require_types(records, GAME.columns)
+    return typed.select(*ARRIVAL, *GAME.columns, "problem")
 
 
-def prepare(blocks: DataFrame) -> DataFrame:
-    """Table rows from blocks of games files, each with the `problem` that would reject its file."""
-    records = csv_records.read_by_position(blocks, layouts.GAMES)
-    typed = csv_records.require_types(records, GAME.columns)
-    typed = scratch.materialize(typed.select(*ARRIVAL, *GAME.columns, "problem"), "games")
-    in_file = ["file_seq", "gamepk"]
-    repeats = repeated_keys(typed, in_file).withColumn("repeat", F.lit("gamepk is repeated"))
-    problem = F.coalesce("problem", F.when(F.col("gamepk").isNull(), "gamepk is missing"), "repeat")
+def to_rows(records: DataFrame, scan: Scan) -> DataFrame:
+    """Table rows from parsed records. A key missing or repeated in a file is a `problem`."""
+    problem = F.coalesce(
+        "problem",
+        F.when(F.col("gamepk").isNull(), "gamepk is missing"),
+        F.when(F.col("copies") > 1, "gamepk is repeated"),
+    )
     return (
-        typed.join(repeats, in_file, "left")
-        .withColumns({"problem": problem, "num_records": F.lit(1)})
-        .drop("repeat")
+        scan.within("gamepk")
+        .add_totals(records, copies=F.count("*"))
+        .select(*ARRIVAL, *GAME.columns, problem.alias("problem"), F.lit(1).alias("num_records"))
     )
 
 
@@ -52,8 +46,8 @@ def changed_games(game: DataFrame, versions: DataFrame) -> DataFrame:
 
 def merge_versions(game: DataFrame, game_feed: DataFrame) -> DataFrame:
     """The table after all versions are applied, with what happened to each game and its source."""
-    action = F.when(F.col("is_new"), "inserted").otherwise("updated")
-    changed = changed_games(game, game_feed).select(*GAME.columns, action.alias("action"), "file_seq")
+    action = F.when(F.col("is_new"), "inserted").otherwise("updated").alias("action")
+    changed = changed_games(game, game_feed).select(*GAME.columns, action, "file_seq")
     unchanged = game.join(changed, "gamepk", "left_anti").withColumn("action", F.lit("unchanged"))
     return changed.unionByName(unchanged, allowMissingColumns=True)
 
@@ -78,7 +72,7 @@ def _trace_versions(versions: DataFrame, scan: Scan) -> DataFrame:
         .when(sent == held, "ignored_equal")
         .otherwise("ignored_older")
     )
-    judged = (
+    decided = (
         scan.add(versions, first=min_before(F.struct(*scan.order, sent)), latest=max_before(sent))
         .withColumn("held_gamedate", F.when(F.col("first.gamedate").isNotNull(), F.col("latest")))
         .withColumn("action", action)
@@ -87,7 +81,7 @@ def _trace_versions(versions: DataFrame, scan: Scan) -> DataFrame:
     was_held = F.col("action").isin("inserted", "replaced")
     return (
         scan.backwards()
-        .add(judged.where("delivered"), next_file=last_before(replacing_file))
+        .add(decided.where("delivered"), next_file=last_before(replacing_file))
         .select(
             *ARRIVAL,
             "gamepk",

@@ -21,11 +21,11 @@ from pressbox.operators.sequences import (
     count_so_far,
     in_sequence,
     last_so_far,
-    mark_stretches,
     previous,
     sum_before,
 )
-from pressbox.operators.skew import distinct_groups
+from pressbox.operators.skew import distinct_groups, with_group_values
+from pressbox.operators.stretches import by_stretch, mark_stretches
 from pressbox.schemas import ARRIVAL, LINE_COUNTS, LINESCORE
 from pressbox.sources import csv_records, layouts
 
@@ -63,8 +63,8 @@ def score_and_lead(away_runs: Column, home_runs: Column) -> tuple[Column, Column
 
 
 def trace_stretches(records: DataFrame) -> DataFrame:
-    """Add `stretch_no`, the two scores, `previous_inning` and the `rule` of order that is broken."""
-    return in_sequence(records, ["file_seq"], ["row_no"], _trace_stretches)
+    """Add the two scores, the `previous_inning` and the `rule` of order that is broken, if any."""
+    return by_stretch(records, ["gamepk"], _trace_stretches).drop("stretch_no")
 
 
 def _trace_stretches(records: DataFrame, scan: Scan) -> DataFrame:
@@ -113,63 +113,69 @@ def sequence_violations(linescore_feed: DataFrame) -> DataFrame:
     )
 
 
-def _scored(linescore_feed: DataFrame) -> DataFrame:
-    return trace_stretches(with_counts(linescore_feed.where(is_usable())))
+def usable_halves(linescore_feed: DataFrame) -> DataFrame:
+    return with_counts(linescore_feed.where(is_usable()))
 
 
 def running_scores(linescore_feed: DataFrame) -> DataFrame:
     """Every usable record with the batting team's score and lead before its half-inning."""
-    return _scored(linescore_feed).select(*ARRIVAL, "stretch_no", *LINESCORE.key, "runs", *SCORES)
+    records = usable_halves(linescore_feed)
+    scored = by_stretch(records, ["gamepk"], _trace_stretches, counter="stretch_no")
+    return scored.select(*ARRIVAL, "stretch_no", *LINESCORE.key, "runs", *SCORES)
 
 
 def new_half_innings(linescore: DataFrame, linescore_feed: DataFrame) -> DataFrame:
     """The first delivery of each half-inning that is not stored yet."""
     stored = touched_by(linescore, linescore_feed, "gamepk")
-    scored = _scored(linescore_feed).select(*ARRIVAL, *LINESCORE.columns)
+    scored = trace_stretches(usable_halves(linescore_feed)).select(*ARRIVAL, *LINESCORE.columns)
     return TRACED_LINESCORE.conform(insert_new(stored, scored, LINESCORE.key, ARRIVAL))
 
 
 def restate(linescore: DataFrame, linescore_feed: DataFrame) -> DataFrame:
-    """The table with every delivered game replaced, as a whole, by its last delivery."""
-    usable = linescore_feed.where(is_usable())
-    restated = in_sequence(
-        _scored(linescore_feed), ["gamepk"], ["inning", "half"], _last_delivery, sized_by=usable
-    )
-    untouched = linescore.join(distinct_groups(usable, ["gamepk"]), "gamepk", "left_anti")
+    """The table with every delivered game replaced, as a whole, by its last stretch."""
+    records = usable_halves(linescore_feed)
+    stretch = F.struct("file_seq", "first_row")
+    latest = with_group_values(
+        by_stretch(records, ["gamepk"], _with_first_row), ["gamepk"], last=F.max(stretch)
+    ).where(stretch == F.col("last"))
+    kept = first_per_key(latest.select(*records.columns), LINESCORE.key, ["row_no"])
+    kept = scratch.materialize(kept, "restated")
+    restated = in_sequence(kept, ["gamepk"], ["inning", "half"], _score_in_inning_order)
+    untouched = linescore.join(distinct_groups(kept, ["gamepk"]), "gamepk", "left_anti")
     return restated.unionByName(untouched, allowMissingColumns=True)
 
 
-def _last_delivery(records: DataFrame, scan: Scan) -> DataFrame:
-    stretch = F.struct("file_seq", "stretch_no")
-    latest = (
-        scan.add_totals(records, last_stretch=F.max(stretch))
-        .where(stretch == F.col("last_stretch"))
-        .select(*ARRIVAL, *LINESCORE.key, "battingteamid", *LINE_COUNTS)
-    )
-    kept = scan.add(first_per_key(latest, LINESCORE.key, ["row_no"]), **runs_before())
+def _with_first_row(records: DataFrame, scan: Scan) -> DataFrame:
+    first_row = last_so_far(F.when(F.col("opens"), F.col("row_no")))
+    return scan.add(mark_stretches(records, scan, ["gamepk"]), first_row=first_row)
+
+
+def _score_in_inning_order(halves: DataFrame, scan: Scan) -> DataFrame:
     scores = score_and_lead(F.col("away_runs"), F.col("home_runs"))
-    return TRACED_LINESCORE.conform(kept.withColumns(dict(zip(SCORES, scores))))
+    scored = scan.add(halves, **runs_before()).withColumns(dict(zip(SCORES, scores)))
+    return TRACED_LINESCORE.conform(scored)
 
 
-def prepare(blocks: DataFrame) -> DataFrame:
-    """Table rows from blocks of linescores files, each with the `problem` that rejects its file."""
-    layout = layouts.LINESCORES
-    records = csv_records.read_by_header(blocks, layout)
-    typed = csv_records.require_types(
+def parse(blocks: DataFrame) -> DataFrame:
+    """Typed records from blocks of linescores files, each with its `problem` if it has one."""
+    fields = layouts.LINESCORES.fields
+    records = csv_records.read_by_header(blocks, layouts.LINESCORES)
+    return csv_records.require_types(
         records.withColumn("runs", text.empty_to_null(F.col("runs"))),
-        {name: LINESCORE.columns[name] for name in layout.fields},
-    )
-    typed = scratch.materialize(typed.select(*ARRIVAL, *layout.fields, "problem"), "linescores")
-    narrowed = {name: F.col(name).try_cast(LINESCORE.columns[name]) for name in SCORES}
+        {name: LINESCORE.columns[name] for name in fields},
+    ).select(*ARRIVAL, *fields, "problem")
+
+
+def to_rows(records: DataFrame, scan: Scan) -> DataFrame:
+    """Scored table rows from parsed records. A break in the order of innings is a `problem`."""
     problem = F.coalesce(
         "problem",
         F.concat(F.lit("innings out of order: "), "rule"),
         F.when(~all_present(SCORES), "the running score is too large"),
     )
-    rows = (
-        trace_stretches(typed)
-        .withColumns(narrowed)
+    return (
+        _trace_stretches(records, scan)
+        .withColumns({name: F.col(name).try_cast(LINESCORE.columns[name]) for name in SCORES})
         .select(*ARRIVAL, *LINESCORE.columns, problem.alias("problem"))
         .withColumn("num_records", F.lit(1))
     )
-    return scratch.materialize(rows, "half-innings")

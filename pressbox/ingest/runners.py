@@ -14,25 +14,19 @@ Bases compare as text, which orders them: empty, 1B, 2B, 3B, 4B, HM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressbox import scratch
 from pressbox.functions import baserunning, text
 from pressbox.functions.baserunning import BATTER, HOME
 from pressbox.functions.columns import all_present, named
 from pressbox.operators.merge import insert_new, touched_by
-from pressbox.operators.sequences import (
-    Scan,
-    count_before,
-    in_sequence,
-    last_so_far,
-    mark_stretches,
-    max_so_far,
-    previous,
-)
+from pressbox.operators.sequences import Scan, count_before, last_so_far, max_so_far, previous
+from pressbox.operators.stretches import by_stretch, mark_stretches
 from pressbox.schemas import ARRIVAL, RUNNER_PLAY
-from pressbox.sources import archives, csv_records, layouts
+from pressbox.sources import csv_records, layouts
 
 KEY = RUNNER_PLAY.key
 
@@ -67,41 +61,35 @@ def usable_movements(runner_feed: DataFrame) -> DataFrame:
     return runner_feed.where(is_usable()).select(*ARRIVAL, *KEY, *named(fields))
 
 
-def read_runners(members: DataFrame) -> DataFrame:
-    """The records of the well-formed runners files, as text exactly as sent."""
-    blocks = archives.read_blocks(members.where(F.col("feed") == layouts.RUNNERS.feed))
-    return csv_records.of_well_formed_files(csv_records.read_by_header(blocks, layouts.RUNNERS))
-
-
 def collapse_movements(runner_feed: DataFrame) -> DataFrame:
     """One row per stretch of adjacent records of the same runner and play."""
-    return _collapse(usable_movements(runner_feed)).select(
-        "file_seq", F.col("row_no").alias("first_row"), *KEY, *_OUTCOME, "num_records"
-    )
+    stretches = by_stretch(usable_movements(runner_feed), KEY, _collapse)
+    first_row = F.col("row_no").alias("first_row")
+    return stretches.select("file_seq", first_row, *KEY, *_OUTCOME, "num_records")
 
 
 def new_runner_plays(runner_play: DataFrame, runner_feed: DataFrame) -> DataFrame:
     """The first stretch of each runner and play that is not stored yet. Later ones are lost."""
     stored = touched_by(runner_play, runner_feed, "gamepk")
-    rows = _table_rows(_collapse(usable_movements(runner_feed)))
-    rows = rows.select(*ARRIVAL, *RUNNER_PLAY.columns)
-    return TRACED_RUNNER_PLAY.conform(insert_new(stored, rows, KEY, ARRIVAL))
+    stretches = by_stretch(usable_movements(runner_feed), KEY, _collapse).drop("num_records")
+    return TRACED_RUNNER_PLAY.conform(_table_rows(insert_new(stored, stretches, KEY, ARRIVAL)))
 
 
-def prepare(blocks: DataFrame) -> DataFrame:
-    """Table rows from blocks of runners files, each with the `problem` that rejects its file."""
+def parse(blocks: DataFrame) -> DataFrame:
+    """Typed records from blocks of runners files, each with its `problem` if it has one."""
     records = csv_records.read_by_header(blocks, layouts.RUNNERS)
     typed = csv_records.require_types(records, {name: RUNNER_PLAY.columns[name] for name in KEY})
-    typed = scratch.materialize(typed.select(*ARRIVAL, *KEY, *_TEXT_FIELDS, "problem"), "runners")
-    stretches = _collapse(typed.where(F.col("problem").isNull()))
+    return typed.select(*ARRIVAL, *KEY, *_TEXT_FIELDS, "problem")
+
+
+def to_rows(records: DataFrame, scan: Scan) -> DataFrame:
+    """Table rows from parsed records. A row whose `playid` is no UUID has a `problem`."""
+    # As part of the key, a record's problem keeps it from vanishing into its neighbours' row.
+    stretches = _collapse(records, scan, (*KEY, "problem"))
     bad_playid = F.when(F.col("has_playid") & F.col("playid").isNull(), "bad value in playid")
-    rows = _table_rows(stretches.withColumn("has_playid", F.col("playid") != "")).select(
-        *ARRIVAL, *RUNNER_PLAY.columns, bad_playid.alias("problem"), "num_records"
-    )
-    broken = typed.where(F.col("problem").isNotNull()).select(
-        *ARRIVAL, "gamepk", "problem", F.lit(1).alias("num_records")
-    )
-    return scratch.materialize(rows.unionByName(broken, allowMissingColumns=True), "runner-plays")
+    problem = F.coalesce("problem", bad_playid).alias("problem")
+    rows = _table_rows(stretches.withColumn("has_playid", F.col("playid") != ""))
+    return rows.select(*ARRIVAL, *RUNNER_PLAY.columns, problem, "num_records")
 
 
 def _table_rows(stretches: DataFrame) -> DataFrame:
@@ -115,12 +103,8 @@ def _table_rows(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _collapse(movements: DataFrame) -> DataFrame:
+def _collapse(records: DataFrame, scan: Scan, key: Sequence[str] = KEY) -> DataFrame:
     """One row per stretch, under the `row_no` of its first record."""
-    return in_sequence(movements, ["file_seq"], ["row_no"], _walk_stretches)
-
-
-def _walk_stretches(records: DataFrame, scan: Scan) -> DataFrame:
     opens, put_out = F.col("opens"), text.parse_flag(F.col("isout"))
     scored = F.col("move_end") == SCORED
     fixes = opens | put_out | scored
@@ -134,7 +118,7 @@ def _walk_stretches(records: DataFrame, scan: Scan) -> DataFrame:
     records = mark_stretches(
         records,
         scan,
-        KEY,
+        key,
         with_ends=True,
         start_before=previous(F.col("move_start")),
         place=count_before(F.lit(True)),
@@ -164,7 +148,7 @@ def _walk_stretches(records: DataFrame, scan: Scan) -> DataFrame:
     return records.where("closes").select(
         "file_seq",
         F.col("first_row").alias("row_no"),
-        *KEY,
+        *key,
         "playid",
         "runnerfullname",
         F.coalesce(text.empty_to_null(F.col("origin")), F.lit(BATTER)).alias("startbase"),

@@ -1,7 +1,7 @@
 """Recover the sound games from deliveries that the strict loads refuse.
 
 A load gives up a whole file for one bad record, the rest of the feed after it, and a whole archive
-for a lost directory. Salvage judges each game in those files on its own, by the same checks.
+for a lost directory. Salvage puts each game in those files to the same checks on its own.
 
 It never keeps part of a game. A bad record that belongs to neither neighbour's game, such as the
 stump where a file breaks off, may have been torn from either of them and costs both. A file that
@@ -39,7 +39,7 @@ def salvage(listed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     spark = warehouse.spark
     with scratch.scope(spark):
-        members = archives.list_members(listed, recover=True).where(F.col("member_no") > 0)
+        members = archives.list_members(listed, recover=True).where(~archives.is_unreadable())
         reports = side_by_side(spark, lambda feed: _salvage(members, feed, warehouse), loads.FEEDS)
         return tables.save(union_all(reports), warehouse.root, "salvage_report")
 
@@ -51,7 +51,7 @@ def _salvage(members: DataFrame, feed: loads.Feed, warehouse: Warehouse) -> Data
         "file_seq", "archive_id", "member_no", "member_name", "feed", origin.alias("origin")
     ).where(F.col("origin") != LOADED)
     rows = checked.rows.join(files, "file_seq", "left_semi")
-    verdicts = scratch.materialize(_judge_games(rows, feed), "verdicts")
+    verdicts = scratch.materialize(_game_verdicts(rows, feed), "verdicts")
 
     sound = rows.join(verdicts.where(F.col("status") == RECOVERED), _GAME_IN_FILE, "left_semi")
     table = warehouse.table(feed.table)
@@ -59,7 +59,7 @@ def _salvage(members: DataFrame, feed: loads.Feed, warehouse: Warehouse) -> Data
     return files.join(verdicts, "file_seq").drop("file_seq")
 
 
-def _judge_games(rows: DataFrame, feed: loads.Feed) -> DataFrame:
+def _game_verdicts(rows: DataFrame, feed: loads.Feed) -> DataFrame:
     findings = rows.select(*ARRIVAL, "gamepk", "num_records", "problem")
     if feed.table.key != GAME.key:
         findings = in_sequence(findings, ["file_seq"], ["row_no"], _blame_neighbours)

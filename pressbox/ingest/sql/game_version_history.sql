@@ -12,7 +12,7 @@ applied AS (
     SELECT n.*, if(a.is_first OR a.gamedate > a.held_gamedate, a.gamedate, a.held_gamedate), false
     FROM applied a JOIN numbered n ON n.gamepk = a.gamepk AND n.place = a.place + 1
 ),
-judged AS (
+decided AS (
     SELECT *,
         CASE
             WHEN is_first THEN 'inserted'
@@ -25,10 +25,10 @@ judged AS (
 )
 SELECT file_seq, row_no, gamepk, gamedate, held_gamedate, action,
     (
-        SELECT min(later.file_seq) FROM judged later
+        SELECT min(later.file_seq) FROM decided later
         WHERE later.gamepk = j.gamepk AND later.place > j.place AND later.action = 'replaced'
             AND j.action IN ('inserted', 'replaced')
     ) AS superseded_by,
     action IN ('inserted', 'replaced') AND place = max(place)
         FILTER (action IN ('inserted', 'replaced')) OVER (PARTITION BY gamepk) AS is_current
-FROM judged j
+FROM decided j

@@ -18,7 +18,7 @@ SET_ASIDE = "set_aside"
 
 
 def traced_copy(stored: DataFrame, spec: TableSpec, target: str) -> Table:
-    """The table `spec` in `target`. If it is new it starts with `stored`, under a null `file_seq`."""
+    """The table `spec` in `target`. A new one starts with `stored`, under a null `file_seq`."""
     table = Table(stored.sparkSession, target, spec)
     if not table.exists():
         table.append(stored.withColumn("file_seq", F.lit(None)))

@@ -77,7 +77,8 @@ def _solve_across_cluster(meetings: DataFrame) -> DataFrame:
         worst, energy = state.agg(F.max(F.abs(residual)), F.sum(residual**2 / diagonal)).first()
         if worst <= TOLERANCE:
             return state.select(*TEAM_SEASON, *_RECORD, "rating")
-        state = state.withColumn("direction", residual / diagonal + energy / last_energy * direction)
+        turned = residual / diagonal + energy / last_energy * direction
+        state = state.withColumn("direction", turned)
         opponents = state.select("season", F.col("teamid").alias("opponent"), direction)
         faced = (
             meetings.join(opponents, ["season", "opponent"])

@@ -54,7 +54,7 @@ def solve_by_league(
     """Rate the teams in `meetings`: rows with `season`, `teamid` and `opponent`, from both sides.
 
     An iterative rating is far cheaper in memory than as a chain of shuffles, so whatever is checked
-    to fit a task goes to `in_task`: a small season whole, and a large one as bundles of its leagues.
+    to fit a task goes to `in_task`: a small season whole, and a large one in bundles of leagues.
     Only leagues that are too large themselves go to `across_cluster`.
     """
     small_seasons, large_seasons = split_by_size(meetings, ["season"])

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.functions import baserunning, games
 from pressbox.functions.baserunning import HIT_EVENTS
+from pressbox.functions.columns import or_zero
 from pressbox.operators.sequences import Scan, last_before
 from pressbox.reports.base_out import BASE_BITS, OUTS_PER_HALF, walk_plays
 from pressbox.reports.runners import dated_games
@@ -80,18 +82,19 @@ def event_run_weights(runner_play: DataFrame, game: DataFrame, penalty: float =
         .join(game.where(games.has_score()), "gamepk")
         .select(*events, F.lit(1).alias("intercept"), games.total_runs().alias("target"))
     )
-    # One row of the normal equations per feature: its products with every feature and the target.
-    value = F.col("value")
-    products = F.array(*(F.sum(value.cast("double") * F.col(name)) for name in examples.columns))
-    equations = (
-        examples.select("*", F.posexplode(F.array(*features)).alias("index", "value"))
-        .groupBy("index")
-        .agg(F.sum(value).alias("total"), products.alias("products"))
-        .collect()
+    # The normal equations: every feature's products with every feature and with the target.
+    products = [F.col(a).cast("double") * F.col(b) for a in features for b in examples.columns]
+    sums = examples.agg(
+        F.array(*(or_zero(F.sum(name)) for name in features)).alias("totals"),
+        F.array(*(or_zero(F.sum(product)) for product in products)).alias("equations"),
     )
-    totals, system = [0] * len(features), np.zeros((len(features), len(features) + 1))
-    for index, total, row in equations:
-        totals[index], system[index] = total, row
-    weights = np.linalg.solve(system[:, :-1] + penalty * np.eye(len(features)), system[:, -1])
-    fitted = pa.table({"feature": features, "total": totals, "weight": weights})
-    return runner_play.sparkSession.createDataFrame(fitted)
+
+    def solve(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for totals, equations in batch.itertuples(index=False):
+                system = equations.reshape(len(features), -1)
+                ridge = system[:, :-1] + penalty * np.eye(len(features))
+                weights = np.linalg.solve(ridge, system[:, -1])
+                yield pd.DataFrame({"feature": features, "total": totals, "weight": weights})
+
+    return sums.mapInPandas(solve, "feature string, total bigint, weight double")

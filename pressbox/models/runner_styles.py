@@ -19,7 +19,10 @@ SEEDS = (1, 2, 3, 4)
 
 
 def runner_styles(runner_play: DataFrame, styles: int = 4, min_plays: int = 20) -> DataFrame:
-    """Runners with `min_plays` on base: their three rates, and the `cluster` they fall into."""
+    """Runners with `min_plays` on base: their three rates, and the `cluster` they fall into.
+
+    Clusters are numbered from the one that steals least to the one that steals most.
+    """
     actions = {
         "steal_rate": baserunning.is_steal(),
         "caught_rate": baserunning.is_caught_or_pickoff(),
@@ -44,8 +47,11 @@ def runner_styles(runner_play: DataFrame, styles: int = 4, min_plays: int = 20)
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=styles, seed=seed, initSteps=styles, predictionCol="cluster").fit(points)
 
-    best = min(side_by_side(runners.sparkSession, fit, SEEDS), key=lambda m: m.summary.trainingCost)
-    return best.transform(points).drop("features")
+    fitted = side_by_side(runners.sparkSession, fit, SEEDS)
+    best = min(fitted, key=lambda model: model.summary.trainingCost)
+    centres = [centre.tolist() for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(points).withColumn("cluster", F.get(numbers, "cluster")).drop("features")
 
 
 def _standardized(rows: DataFrame, names: Sequence[str]) -> list[Column]:

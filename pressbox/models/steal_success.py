@@ -1,4 +1,4 @@
-"""The chance that a steal attempt succeeds: an overall rate plus effects of the base and the runner.
+"""The chance that a steal succeeds: an overall rate plus effects of the base and the runner.
 
 Each effect is a mean residual, shrunk towards zero as if some average attempts had been seen too.
 Runners and bases with little history thus get about the usual rate, and unseen ones exactly that.
@@ -24,7 +24,9 @@ PRIOR_ATTEMPTS = 20
 
 _OVERALL = TableSpec("overall", {"rate": "double"}, key=())
 _BASES = TableSpec("bases", {"startbase": "string", "base_effect": "double"}, key=("startbase",))
-_RUNNERS = TableSpec("runners", {"runnerid": "bigint", "runner_effect": "double"}, key=("runnerid",))
+_RUNNERS = TableSpec(
+    "runners", {"runnerid": "bigint", "runner_effect": "double"}, key=("runnerid",)
+)
 
 
 @dataclass(frozen=True)

@@ -3,8 +3,8 @@
 The three tables tell the story of a game three times, and a sound record balances like a ledger,
 even that of a rout or a marathon. Each imbalance is measured in whole runs, hits, outs or halves.
 What is normal for a measure is learnt from all games: how many are off at all, and how fast larger
-gaps become rarer. A game's surprise on a measure is the negative logarithm of the chance of a gap as
-large as its own. One fault often shows in several measures, so the surprises are added in squares.
+gaps become rarer. A game's surprise on a measure is the negative logarithm of the chance of a gap
+as large as its own. One fault often shows in several measures, so surprises are added in squares.
 """
 
 from __future__ import annotations

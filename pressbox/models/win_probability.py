@@ -50,7 +50,7 @@ class WinModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> WinModel:
-        """Learn from one weighted row per distinct situation and outcome, not from every example."""
+        """Learn from one weighted row per situation and outcome, not from every example."""
         columns = features()
         counts = examples.groupBy(*SITUATION, "scheduledinnings", "won").count()
         cases = counts.select(*named(columns), F.col("won").cast("double").alias("label"), "count")

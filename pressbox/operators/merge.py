@@ -48,7 +48,7 @@ def touched_by(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame
 def insert_new(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], arrival: Sequence[str]
 ) -> DataFrame:
-    """The rows to append when the first write wins: the first arrival of each key not yet stored."""
+    """The rows to append when the first write wins: the first arrival of each new key."""
     return first_per_key(incoming, key, arrival).join(stored, list(key), "left_anti")
 
 

@@ -1,17 +1,16 @@
-"""Running values along ordered groups, such as the records of a file or the plays of a game.
+"""Running values along ordered groups, such as the plays of a game or the games of a team.
 
-A window function sends each group to one task, which stalls a job when a single backfill file holds
-a third of the rows. `in_sequence` uses plain windows for groups of ordinary size only. It cuts
-oversized groups into consecutive blocks, runs the window inside each block, and adds what the
-earlier blocks carry over. Both ways give the same rows.
+A window function sends each group to one task, which stalls a job when a single key holds a third
+of the rows. `in_sequence` uses plain windows for groups of ordinary size only. It cuts oversized
+groups into consecutive blocks, runs the window inside each block, and adds what the earlier blocks
+carry over. Both ways give the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from operator import and_
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -159,13 +158,14 @@ class BlockScan(Scan):
             columns[name] = whole["boxed"] if isinstance(values[name], Neighbour) else whole
         # Only a group that crosses an edge of a block carries anything: at most two rows per block.
         carried = F.broadcast(self._carried(rows, walks))
-        return join_null_safe(rows, carried, block_key, "left").withColumns(columns).drop("_carried")
+        joined = join_null_safe(rows, carried, block_key, "left")
+        return joined.withColumns(columns).drop("_carried")
 
     def add_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         return with_group_values(rows, self.group, **aggregates)
 
     def _as_walk(self, item: Running | Neighbour) -> tuple[BlockScan, Running]:
-        """A neighbour is the last row seen when walking from its side. Boxed, its nulls count too."""
+        """A neighbour is the last row seen when walking from its side. Boxing keeps its nulls."""
         if isinstance(item, Running):
             return self, item
         scan = self.backwards() if item.is_ahead else self
@@ -224,27 +224,3 @@ def in_sequence(
     if oversized is None:
         return result
     return result.union(walk(oversized, BlockScan(group, order)).select(*result.columns))
-
-
-def mark_stretches(
-    rows: DataFrame,
-    scan: Scan,
-    key: Sequence[str],
-    *,
-    with_ends: bool = False,
-    **values: Running | Neighbour,
-) -> DataFrame:
-    """Find stretches: adjacent rows with an equal `key`. A key that returns later starts a new one.
-
-    Adds `opens`, true on a stretch's first row, and `with_ends` also `closes`, true on its last.
-    Null equals null. Further `values` are added in the same pass.
-    """
-    # The constant tells a neighbour whose key is null from no neighbour at all.
-    parts = [F.lit(True), *map(F.col, key)]
-    sides = {"opens": previous, "closes": following} if with_ends else {"opens": previous}
-    neighbours, marks = {}, {}
-    for mark, neighbour in sides.items():
-        compared = {f"_{mark}_{index}": part for index, part in enumerate(parts)}
-        neighbours |= {name: neighbour(part) for name, part in compared.items()}
-        marks[mark] = ~reduce(and_, (F.equal_null(name, part) for name, part in compared.items()))
-    return scan.add(rows, **neighbours, **values).withColumns(marks).drop(*neighbours)

@@ -1,5 +1,5 @@
 """Ready-to-run jobs. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
 
-The folder is only read. Jobs that write do so in a new folder under `spark.checkpoint.dir`; to choose
-the target, or other parameters, call the functions that these jobs are made of.
+The folder is only read. Jobs that write do so in a new folder under `spark.checkpoint.dir`. To
+choose the target, or other parameters, call the functions that these jobs are made of.
 """

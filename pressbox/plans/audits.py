@@ -35,6 +35,11 @@ def team_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.team_name_history(Dataset(spark, data_dir).game)
 
 
+def doubtful_runner_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steals that the headline reports credit doubtfully, and attempts that they miss."""
+    return stored.doubtful_runner_credits(Dataset(spark, data_dir).runner_play)
+
+
 def repeated_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games and half-innings that were delivered more than once."""
     data = Dataset(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Jobs on the unpacked feeds: checks, transformations and merges into copies of the stored tables."""
+"""Jobs on the unpacked feeds: checks, transformations and merges into copies of the tables."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def inning_sequence_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admit_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the records of whole files into admitted and quarantined; returns each file's verdict."""
+    """Sort whole files into admitted and quarantined; returns each file's verdict."""
     data, target = Dataset(spark, data_dir), scratch.new_folder(spark, "admission")
     return admission.admit_files(data.feed_files, _by_feed(data), target)
 

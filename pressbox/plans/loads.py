@@ -1,7 +1,7 @@
 """Jobs on zipped deliveries and on whole warehouses.
 
-The archives kept in the table `feed_archives` are first delivered to a new folder as ZIP files. From
-there on the jobs run exactly as they do on a live landing folder.
+The archives kept in the table `feed_archives` are first delivered to a new folder as ZIP files.
+From there on the jobs run exactly as they do on a live landing folder.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox import scratch, settings
-from pressbox.ingest import games, loads, refresh, runners, salvage
+from pressbox.ingest import loads, refresh, salvage, staging
 from pressbox.operators.ranking import count_by
 from pressbox.quality import feeds, stored
 from pressbox.schemas import GAME, LINESCORE, RUNNER_PLAY
 from pressbox.settings import Settings
-from pressbox.sources import archives, tables
+from pressbox.sources import archives, layouts, tables
 from pressbox.sources.database import Database
 from pressbox.sources.dataset import Dataset
 from pressbox.sources.warehouse import Warehouse, describe_tables
@@ -55,12 +55,17 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_games_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zipped games files as typed rows that keep their origin."""
-    return games.read_games(_members(spark, data_dir))
+    return staging.read_games(_members(spark, data_dir))
+
+
+def read_linescores_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zipped linescores files as text records that keep their origin."""
+    return staging.read_text(_members(spark, data_dir), layouts.LINESCORES)
 
 
 def read_runners_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zipped runners files as text records that keep their origin."""
-    return runners.read_runners(_members(spark, data_dir))
+    return staging.read_text(_members(spark, data_dir), layouts.RUNNERS)
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +80,11 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return tables.save(loads.check_archives(_archives(spark, data_dir)), target, "load_report")
 
 
+def archive_record_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that keeps a zipped file from loading, with the reason."""
+    return loads.record_problems(_archives(spark, data_dir))
+
+
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the three tables, enter them in the catalog, and describe their columns."""
     warehouse, database = _new_warehouse(spark), f"pressbox_{uuid.uuid4().hex}"
@@ -113,8 +123,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, interrupted = _landing_folder(spark, data_dir), _new_warehouse(spark)
     interrupted.create_tables(Dataset(spark, data_dir), check=False)
     earlier_half, _ = replay.arrival_waves(archives.list_archives(spark, landing), 2)
-    *finished, _abandoned = loads.draft_loads(earlier_half, interrupted)
-    for draft in finished:
+    for draft in loads.draft_loads(earlier_half, interrupted)[:-1]:
         draft.publish()
 
     restarted = Warehouse(spark, interrupted.root)
@@ -123,7 +132,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salvage_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover sound games from refused files into a separate warehouse; returns each game's fate."""
+    """Recover sound games from refused files into a new warehouse; returns each game's fate."""
     return salvage.salvage(_archives(spark, data_dir), _new_warehouse(spark))
 
 

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressbox import scratch
 from pressbox.functions import text
 from pressbox.functions.columns import all_present
 from pressbox.ingest import linescores, runners
 from pressbox.operators.constraints import repeated_keys
 from pressbox.operators.merge import touched_by
+from pressbox.operators.ranking import count_by
 from pressbox.operators.sequences import Scan, in_sequence, previous
 from pressbox.operators.skew import per_group, union_all
+from pressbox.operators.stretches import by_stretch, mark_stretches
 from pressbox.schemas import ARRIVAL, GAME, LINE_COUNTS, LINESCORE
 from pressbox.sources import archives, csv_records, layouts, zip_io
 
@@ -33,20 +37,21 @@ def repeated_feed_keys(game_feed: DataFrame, linescore_feed: DataFrame) -> DataF
 
 def _repeats(feed: str, records: DataFrame, key: Sequence[str]) -> DataFrame:
     records = records.where(all_present(key))
-    repeated = per_group(
-        records.groupBy(*key, "file_seq").count(),
-        key,
-        num_records=F.sum("count"),
-        num_files=F.count("*"),
-        most_in_one_file=F.max("count"),
-        first_file=F.min("file_seq"),
-        last_file=F.max("file_seq"),
-    ).where(F.col("num_records") > 1)
     content = F.struct(*(name for name in records.columns if name not in (*ARRIVAL, *key)))
+    copies = records.join(repeated_keys(records, key), list(key), "left_semi")
+    copies = scratch.materialize(copies, "copies")
+    versions = copies.groupBy(*key).agg(F.count_distinct(content).alias("num_versions"))
     return (
-        records.join(repeated, list(key))
-        .groupBy(*repeated.columns)
-        .agg(F.count_distinct(content).alias("num_versions"))
+        count_by(copies, [*key, "file_seq"], "in_file")
+        .groupBy(*key)
+        .agg(
+            F.sum("in_file").alias("num_records"),
+            F.count("*").alias("num_files"),
+            F.max("in_file").alias("most_in_one_file"),
+            F.min("file_seq").alias("first_file"),
+            F.max("file_seq").alias("last_file"),
+        )
+        .join(versions, list(key))
         .select(
             F.lit(feed).alias("feed"),
             *key,
@@ -68,6 +73,7 @@ def ignored_corrections(linescore: DataFrame, linescore_feed: DataFrame) -> Data
     # Few keys come twice, and finding them takes the key columns only.
     contested = repeated_keys(records.select(*key).union(stored.select(*key)), key)
     sent = linescores.with_counts(records.join(contested, key, "left_semi"))
+    sent = scratch.materialize(sent, "copies")
     versions = sent.unionByName(stored, allowMissingColumns=True)
     # Stored rows have a null arrival, which sorts before every delivery.
     kept = per_group(versions, key, kept=F.min(F.struct(*ARRIVAL, *LINE_COUNTS)))
@@ -89,21 +95,23 @@ def ignored_corrections(linescore: DataFrame, linescore_feed: DataFrame) -> Data
 
 def movement_chain_breaks(runner_feed: DataFrame) -> DataFrame:
     """Movements that a load would lose or misread: split, repeated, after an out or after a gap."""
-    return in_sequence(runners.usable_movements(runner_feed), ["file_seq"], ["row_no"], _breaks)
+    records = runners.usable_movements(runner_feed).select(
+        *ARRIVAL, *runners.KEY, F.struct("move_start", "move_end", "outbase", "isout").alias("move")
+    )
+    marked = by_stretch(records, runners.KEY, partial(mark_stretches, key=runners.KEY))
+    return in_sequence(marked, ["file_seq", "gamepk"], ["row_no"], _breaks, sized_by=records)
 
 
-def _breaks(movements: DataFrame, scan: Scan) -> DataFrame:
-    movement = F.struct("move_start", "move_end", "outbase", "isout")
-    linked = scan.within(*runners.KEY).add(
-        scan.add(movements, row_before=previous(F.col("row_no"))),
-        previous_row=previous(F.col("row_no")),
-        earlier=previous(movement),
+def _breaks(records: DataFrame, scan: Scan) -> DataFrame:
+    movement = F.col("move")
+    linked = scan.within("atbatindex", "playindex", "runnerid").add(
+        records, previous_row=previous(F.col("row_no")), earlier=previous(movement)
     )
     problem = (
-        F.when(F.col("previous_row") != F.col("row_before"), "split")
+        F.when(F.col("previous_row").isNotNull() & F.col("opens"), "split")
         .when(F.col("earlier") == movement, "repeated")
         .when(text.parse_flag(F.col("earlier.isout")), "after_out")
-        .when(F.col("earlier.move_end") != F.col("move_start"), "gap")
+        .when(F.col("earlier.move_end") != F.col("move.move_start"), "gap")
     )
     breaks = linked.select(*ARRIVAL, *runners.KEY, "previous_row", problem.alias("problem"))
     return breaks.where(F.col("problem").isNotNull())

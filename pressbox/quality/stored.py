@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.functions import baserunning, games
+from pressbox.functions.baserunning import BASES, STEAL_EVENTS
 from pressbox.functions.columns import all_present, or_zero
 from pressbox.functions.games import BOTTOM, FINAL, TOP
 from pressbox.ingest.linescores import SCORES, runs_before, score_and_lead
+from pressbox.ingest.runners import OUT_AT_HOME
 from pressbox.operators.ranking import count_by
 from pressbox.operators.sequences import Scan, in_sequence
 from pressbox.operators.skew import with_group_values
@@ -58,7 +63,9 @@ def coverage_gaps(game: DataFrame, linescore: DataFrame, runner_play: DataFrame)
     return problems.unpivot("gamepk", None, "problem", "num_rows").dropna(subset="num_rows")
 
 
-def score_reconciliation(game: DataFrame, linescore: DataFrame, runner_play: DataFrame) -> DataFrame:
+def score_reconciliation(
+    game: DataFrame, linescore: DataFrame, runner_play: DataFrame
+) -> DataFrame:
     """Whether each game's final score, half-inning runs and runners who scored agree."""
     lines = linescore.groupBy("gamepk").agg(
         or_zero(F.sum(F.when(F.col("half") == TOP, F.col("runs")))).alias("line_away"),
@@ -143,3 +150,26 @@ def team_name_history(game: DataFrame) -> DataFrame:
         (F.col("teamname") == F.col("current")).alias("is_current"),
         (F.col("teams") > 1).alias("is_shared"),
     )
+
+
+def doubtful_runner_credits(runner_play: DataFrame) -> DataFrame:
+    """How far the counting rules of the headline reports flatter or slight each runner.
+
+    Everyone on a steal play is credited with a steal, even if out (`steals_while_out`) or coming
+    from another base than the one before the stolen base (`steals_from_elsewhere`). An out at home
+    that is stored as `4B` is not seen as an extra-base attempt (`attempts_missed`).
+    """
+    base_before = F.coalesce(
+        *(F.when(F.col("eventtype") == event, base) for event, base in zip(STEAL_EVENTS, BASES))
+    )
+    is_hidden = F.col("endbase") == OUT_AT_HOME
+    doubts = {
+        "steals_while_out": baserunning.is_steal() & F.col("is_out"),
+        "steals_from_elsewhere": (F.col("startbase") != base_before) & ~F.col("is_out"),
+        "attempts_missed": baserunning.is_extra_base_chance() & is_hidden,
+    }
+    return (
+        runner_play.where(reduce(or_, doubts.values()))
+        .groupBy("runnerid")
+        .agg(*(F.count_if(doubt).alias(name) for name, doubt in doubts.items()))
+    )

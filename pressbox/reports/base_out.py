@@ -1,4 +1,4 @@
-"""Half-innings, outs and occupied bases, rebuilt from the runner rows alone, and what they are worth.
+"""Half-innings, outs and occupied bases, rebuilt from the runner rows, and what they are worth.
 
 Runner rows name neither inning nor team. Counting outs recovers both: the third out ends a
 half-inning, and the away team bats in the odd ones. Missing rows are not repaired.
@@ -57,7 +57,8 @@ def walk_plays(
 
 
 def _bit(base: str) -> Column:
-    return F.coalesce(*(F.when(F.col(base) == name, bit) for name, bit in BASE_BITS.items()), F.lit(0))
+    bits = [F.when(F.col(base) == name, bit) for name, bit in BASE_BITS.items()]
+    return F.coalesce(*bits, F.lit(0))
 
 
 def _with_outs(plays: DataFrame, scan: Scan) -> DataFrame:
@@ -113,7 +114,7 @@ def base_out_states(runner_play: DataFrame) -> DataFrame:
 
 
 def _in_complete_halves(plays: DataFrame, scan: Scan) -> DataFrame:
-    """The plays of half-innings that reached their third out, with the `remaining_runs` of those."""
+    """The plays of half-innings that reached their third out, with their `remaining_runs`."""
     plays = scan.add(plays, runs_earlier=sum_before(F.col("runs")))
     runs_at_end = F.max(F.when(F.col("ends_half"), F.col("runs_earlier") + F.col("runs")))
     return (
@@ -144,12 +145,9 @@ def baserunning_run_values(runner_play: DataFrame) -> DataFrame:
     """
     plays = walk_plays(runner_play, _in_complete_halves, runners=baserunning.is_running_event())
     outs_after = F.when(~F.col("ends_half"), F.col("outs_before") + F.col("outs_made"))
-    plays = scratch.materialize(
-        plays.select(
-            *PLAY, *STATE, outs_after.alias("outs_after"), "bases_after", "runs", "remaining_runs", "runners"
-        ),
-        "plays",
-    )
+    state_after = [outs_after.alias("outs_after"), "bases_after"]
+    plays = plays.select(*PLAY, *STATE, *state_after, "runs", "remaining_runs", "runners")
+    plays = scratch.materialize(plays, "plays")
     expected = _expectancy(plays).select(*STATE, "expected_runs")
     before = expected.toDF(*STATE, "before")
     after = expected.toDF("outs_after", "bases_after", "after")
@@ -183,7 +181,9 @@ def team_baserunning(runner_play: DataFrame, game: DataFrame) -> DataFrame:
     }
     sums = [F.sum(name).alias(name) for name in tallies]
     half = ((F.col("half_no") - 1) % 2).alias("half")
-    sides = walk_plays(runner_play, lambda plays, _: plays.groupBy("gamepk", half).agg(*sums), **tallies)
+    sides = walk_plays(
+        runner_play, lambda plays, _: plays.groupBy("gamepk", half).agg(*sums), **tallies
+    )
     return (
         sides.join(game.where(F.col("officialdate").isNotNull()), "gamepk")
         .withColumn("teamid", games.batting_team(F.col("half"), "id"))

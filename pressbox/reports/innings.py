@@ -10,6 +10,7 @@ from pressbox.functions import games
 from pressbox.functions.columns import all_present, named, or_zero
 from pressbox.functions.games import BOTTOM
 from pressbox.operators.sequences import Scan, in_sequence, last_before, sum_so_far
+from pressbox.operators.totals import roll_up
 from pressbox.reports.leaderboards import winners
 
 INNING_ORDER = ("inning", "half")
@@ -17,7 +18,7 @@ SITUATION = ("inning", "half", "battingteam_score_diff")
 
 
 def box_scores(linescore: DataFrame, game: DataFrame) -> DataFrame:
-    """Each side's printed line: its runs by inning, with `x` for a half not played, and its totals."""
+    """Each side's printed line: runs by inning, with `x` for a half not played, and totals."""
     cell = F.coalesce(F.col("runs").cast("string"), F.lit("x")).alias("cell")
     cells = F.sort_array(F.collect_list(F.struct("inning", cell)))["cell"]
     summary = {
@@ -37,8 +38,9 @@ def box_scores(linescore: DataFrame, game: DataFrame) -> DataFrame:
 def lead_changes(linescore: DataFrame) -> DataFrame:
     """Lead changes, largest leads and walk-off endings, from the runs and not the stored scores."""
     runs = F.col("runs").cast("bigint")
+    gain = F.when(F.col("half") == BOTTOM, runs).otherwise(-runs)
     played = linescore.where(games.has_known_half() & runs.isNotNull()).select(
-        "gamepk", *INNING_ORDER, F.when(F.col("half") == BOTTOM, runs).otherwise(-runs).alias("gain")
+        "gamepk", *INNING_ORDER, gain.alias("gain")
     )
 
     def walk(halves: DataFrame, scan: Scan) -> DataFrame:
@@ -67,7 +69,7 @@ def _half_index() -> Column:
 
 
 def winner_half_innings(linescore: DataFrame, game: DataFrame) -> DataFrame:
-    """The winner's half-innings, each with its largest deficit and a mark where that first arose."""
+    """The winner's half-innings, with its largest deficit and a mark where that first arose."""
     lead = F.col("battingteam_score_diff")
     halves = linescore.join(winners(game), ["gamepk", "half"]).select(
         "gamepk", *INNING_ORDER, "battingteamid", "teamname", "opposingteamname", lead
@@ -163,20 +165,17 @@ def scoring_rollup(linescore: DataFrame, game: DataFrame) -> DataFrame:
         )
 
     totals = {
-        "games": F.count("*"),
-        "half_innings": F.sum("half_innings"),
+        "games": F.count("gamepk"),
+        "half_innings": or_zero(F.sum("half_innings")),
         "runs": F.sum("runs"),
         "most_runs": F.max("most_runs"),
-        "scoreless": F.sum("scoreless"),
+        "scoreless": or_zero(F.sum("scoreless")),
     }
     innings = per_game("inning").groupBy("season", "gametype", "inning")
-    subtotals = per_game().rollup("season", "gametype")
-    subtotal_level = F.bit_count(F.grouping_id()) + 1
+    subtotals = roll_up(per_game(), ["season", "gametype"], **totals)
     return (
         innings.agg(F.lit(0).alias("level"), *named(totals))
-        .unionByName(
-            subtotals.agg(subtotal_level.alias("level"), *named(totals)), allowMissingColumns=True
-        )
+        .unionByName(subtotals.withColumn("level", F.col("level") + 1), allowMissingColumns=True)
         .select("level", "season", "gametype", "inning", *totals)
-        .withColumn("runs_per_half", F.col("runs") / F.col("half_innings"))
+        .withColumn("runs_per_half", F.try_divide("runs", "half_innings"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pressbox.functions import baserunning, games, text
 from pressbox.functions.baserunning import HOME
-from pressbox.functions.columns import named
+from pressbox.functions.columns import named, or_zero
 from pressbox.functions.games import REGULAR_SEASON
 from pressbox.operators.ranking import count_by, highest_first, top_per_group
 from pressbox.operators.sequences import (
@@ -26,6 +26,7 @@ from pressbox.operators.sequences import (
     previous,
 )
 from pressbox.operators.skew import with_group_values
+from pressbox.operators.totals import roll_up
 
 PLAY_ORDER = ("atbatindex", "playindex")
 
@@ -210,19 +211,14 @@ def distinct_runners(runner_play: DataFrame, game: DataFrame) -> DataFrame:
 
     The rows are sketched once, by month; the higher levels merge those sketches.
     """
-    playid = F.col("playid")
-    values = {"runners": F.col("runnerid"), "play_ids": F.when(playid.isNotNull(), F.xxhash64(playid))}
+    # Sketches pass over empty text, so play ids go in as hashes.
+    playid = F.when(F.col("playid").isNotNull(), F.xxhash64("playid"))
+    values = {"runners": F.col("runnerid"), "play_ids": playid}
     sketches = {name: F.hll_sketch_agg(value, SKETCH_BITS) for name, value in values.items()}
-    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in values}
-    return (
+    months = (
         runner_play.join(dated_games(game), "gamepk")
         .groupBy("season", F.month("officialdate").alias("month"))
         .agg(F.count("*").alias("num_rows"), *named(sketches))
-        .rollup("season", "month")
-        .agg(
-            F.bit_count(F.grouping_id()).alias("level"),
-            F.sum("num_rows").alias("num_rows"),
-            *named(estimates),
-        )
-        .select("level", "season", "month", "num_rows", *estimates)
     )
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in values}
+    return roll_up(months, ["season", "month"], num_rows=or_zero(F.sum("num_rows")), **estimates)

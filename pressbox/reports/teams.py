@@ -11,8 +11,9 @@ from pressbox.functions import games
 from pressbox.functions.columns import all_present, or_zero
 from pressbox.functions.games import BOTTOM, REGULAR_SEASON, TOP
 from pressbox.operators.ranking import with_rank
-from pressbox.operators.sequences import Scan, count_so_far, in_sequence, mark_stretches
+from pressbox.operators.sequences import Scan, count_so_far, in_sequence
 from pressbox.operators.skew import per_group
+from pressbox.operators.stretches import mark_stretches
 
 TEAM_SEASON = ("season", "teamid")
 _SCHEDULE_ORDER = ("officialdate", "is_untimed", "gamedate", "gamepk")
@@ -102,7 +103,7 @@ def _schedules(game: DataFrame, game_types: Sequence[str] | None) -> DataFrame:
 
 
 def streaks(game: DataFrame, game_types: Sequence[str] | None = REGULAR_SEASON) -> DataFrame:
-    """Every winning and losing streak, single games included. A tie or a season's end breaks one."""
+    """Every streak of wins or losses, even of one game. A tie or a season's end breaks it."""
 
     def walk(schedule: DataFrame, scan: Scan) -> DataFrame:
         result = F.when(_won(), "W").when(_lost(), "L").otherwise("T")

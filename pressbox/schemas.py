@@ -41,7 +41,7 @@ class TableSpec:
         return spark.createDataFrame(table, schema)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Pick the table's columns from `rows` by name, in table order and with the table's types."""
+        """Pick the table's columns from `rows` by name, in its order and with its types."""
         return rows.selectExpr(
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         )

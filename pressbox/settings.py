@@ -17,7 +17,7 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 
 @dataclass(frozen=True)
 class Settings:
-    """Where archives arrive, where the tables are kept, and where new tables get their first rows."""
+    """Where archives arrive, where the tables are kept, and what rows new tables start with."""
 
     archive_dir: str
     warehouse_dir: str

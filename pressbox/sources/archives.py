@@ -29,14 +29,20 @@ from pressbox import scratch
 from pressbox.filesystem import Location
 from pressbox.functions import text
 from pressbox.operators.sequences import BlockScan, count_so_far
+from pressbox.operators.skew import SizeSplit
 from pressbox.sources import layouts, zip_io
 
-# Unpacked bytes that one task parses. A member above the second size is shared between tasks.
+# The unpacked bytes that one task parses, as long as that takes no absurd number of tasks: sizes
+# come from the ZIP directories, and a corrupt one can claim anything.
 TASK_BYTES = 128 << 20
+MAX_TASKS = 200_000
+
+# A larger member is shared between tasks as soon as it is inflated.
 LARGE_MEMBER_BYTES = 8 << 20
 
 _STAMPED_NAME = r"(?:\A|/)(\d{8}T\d{6}\.\d{6})_(-?\d+)\.zip\z"
 
+_FILE = "path string, uri string, millis bigint"
 _MEMBER = (
     "archive_id bigint, arrived_at timestamp_ntz, uri string, "
     "member_no int, member_name string, is_recovered boolean, "
@@ -53,13 +59,14 @@ _ROWS_PER_BATCH = 10_000
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The `.zip` files at any depth of `folder`, including those of no bytes.
 
-    Spark's own file sources leave out empty files, but an empty delivery has to be reported.
+    Spark's own file sources leave out empty files, but an empty delivery has to be reported. Like
+    them this passes over names that begin with a dot or an underscore, such as unfinished uploads.
     """
     uri = Location(spark, folder).uri()
     filesystem, path = zip_io.resolve(uri)
     names = [child.base_name for child in filesystem.get_file_info(fs.FileSelector(path))]
     children = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    files = _expand(children, partial(_find_archives, uri), "path string, uri string, millis bigint")
+    files = _expand(children, partial(_find_archives, uri), _FILE)
     stated_id = F.regexp_extract("path", _STAMPED_NAME, 2).try_cast("bigint")
     return files.select(
         F.coalesce(stated_id, F.xxhash64("path", "millis")).alias("archive_id"),
@@ -100,6 +107,11 @@ def list_members(archives: DataFrame, *, recover: bool = False) -> DataFrame:
     return scratch.materialize(members, "members")
 
 
+def is_unreadable() -> Column:
+    """Whether a row of `list_members` stands for an archive without a readable directory."""
+    return F.col("member_no") == 0
+
+
 def describe_members(members: DataFrame) -> DataFrame:
     """The members with their unpacked size, and the feed files numbered from 1 by arrival."""
     is_feed_file = F.col("feed").isNotNull()
@@ -117,23 +129,29 @@ def read_blocks(members: DataFrame) -> DataFrame:
 
     Row 0 is the `header`, which every block repeats. `faults` is empty or runs beside `records`.
     """
+    small, large = read_blocks_by_size(members)
+    return small if large is None else small.union(large)
+
+
+def read_blocks_by_size(members: DataFrame) -> SizeSplit:
+    """The blocks of the members that fit a task, and those of larger ones, shuffled over many."""
     size = F.col("extent.size")
-    total, largest = members.agg(F.sum(size), F.max(size)).first()
-    tasks = max(_cores(members), math.ceil((total or 0) / TASK_BYTES))
+    total, largest = members.agg(F.sum(size.cast("double")), F.max(size)).first()
+    tasks = max(_cores(members), min(math.ceil((total or 0) / TASK_BYTES), MAX_TASKS))
 
     def inflate(some: DataFrame) -> DataFrame:
         spread = some.select(*_ORIGIN, "uri", "extent").repartition(tasks, "file_seq")
         return _expand(spread, _read_member, _BLOCK, weigh=lambda block: len(block["records"]))
 
     if (largest or 0) <= LARGE_MEMBER_BYTES:
-        return inflate(members)
-    large = inflate(members.where(size > LARGE_MEMBER_BYTES))
-    small = inflate(members.where(size <= LARGE_MEMBER_BYTES))
-    return small.union(large.repartition(tasks, "file_seq", "first_row"))
+        return SizeSplit(inflate(members), None)
+    is_large = size > LARGE_MEMBER_BYTES
+    large = inflate(members.where(is_large)).repartition(tasks, "file_seq", "first_row")
+    return SizeSplit(inflate(members.where(~is_large)), large)
 
 
 def write_archives(feed_archives: DataFrame, folder: str) -> None:
-    """Deliver archives that are kept in a table as ZIP files, in one subfolder per arrival month."""
+    """Deliver archives that are kept in a table as ZIP files, in one subfolder per month."""
     location = Location(feed_archives.sparkSession, folder)
     location.make_folder()
     deliveries = feed_archives.select("archive_id", "arrived_at", "zip_bytes")
@@ -144,8 +162,8 @@ def write_archives(feed_archives: DataFrame, folder: str) -> None:
 def _arrived_at(modified_millis: Column) -> Column:
     stamp = text.empty_to_null(F.regexp_extract("path", _STAMPED_NAME, 1))
     stated = F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd'T'HHmmss.SSSSSS"))
-    modified = F.expr("TIMESTAMP_NTZ '1970-01-01'") + modified_millis * F.expr("INTERVAL 1 MILLISECOND")
-    return F.coalesce(stated, modified).alias("arrived_at")
+    epoch, millisecond = F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.expr("INTERVAL 1 MILLISECOND")
+    return F.coalesce(stated, epoch + modified_millis * millisecond).alias("arrived_at")
 
 
 def _cores(rows: DataFrame) -> int:
@@ -183,8 +201,9 @@ def _find_archives(folder_uri: str, child: dict) -> Iterator[dict]:
     if found[0].type == fs.FileType.Directory:
         found = filesystem.get_file_info(fs.FileSelector(found[0].path, recursive=True))
     for file in found:
-        if file.is_file and file.base_name.endswith(".zip"):
-            relative = posixpath.relpath(file.path, folder)
+        relative = posixpath.relpath(file.path, folder)
+        is_hidden = any(part.startswith((".", "_")) for part in relative.split("/"))
+        if file.is_file and relative.endswith(".zip") and not is_hidden:
             uri = f"{folder_uri.rstrip('/')}/{quote(relative)}"
             yield {"path": relative, "uri": uri, "millis": file.mtime_ns // 1_000_000}
 

@@ -171,7 +171,7 @@ def _decode(records: list[bytes]) -> tuple[list[str], list[str | None]]:
 
 
 def _read_header(archive: BinaryIO, offset: int) -> tuple[str, int, Extent] | None:
-    """The name, flags and extent in the header at `offset`; leaves the file at the member's data."""
+    """The name, flags and extent in the header at `offset`; leaves the file just after it."""
     archive.seek(offset)
     fixed = archive.read(_HEADER_SIZE)
     if len(fixed) < _HEADER_SIZE or not fixed.startswith(_HEADER_MARK):

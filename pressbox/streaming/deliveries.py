@@ -15,8 +15,8 @@ def archive_ingest(folder: str, warehouse: Warehouse) -> StreamJob:
     """Keep the three tables current as ZIP files land in `folder`. The result is the load report.
 
     The stream announces new files; their bytes are read by the load itself. Each batch loads every
-    archive not yet logged that arrived no later than its own last one. That keeps arrival order even
-    where modification times disagree with it, and takes in empty files, which Spark never announces.
+    archive not yet logged that arrived no later than its own last one. That keeps arrival order
+    whatever the modification times are, and takes in empty files, which Spark never announces.
     """
     spark = warehouse.spark
 

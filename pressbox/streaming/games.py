@@ -89,8 +89,7 @@ def live_scores(linescore_feed: DataFrame, target: str) -> StreamJob:
     The latest record of every half-inning is kept in a table, from which the games in a batch are
     scored anew. The board therefore depends neither on how the stream is cut nor on its order.
     """
-    records = linescores.with_counts(linescore_feed.where(linescores.is_usable()))
-    records = records.select(*ARRIVAL, *LINESCORE.key, "runs")
+    records = linescores.usable_halves(linescore_feed).select(*ARRIVAL, *LINESCORE.key, "runs")
     spark = records.sparkSession
     halves = Table(spark, target, TableSpec.like("latest_halves", records, LINESCORE.key))
     board = Table(spark, target, _BOARD)
@@ -124,13 +123,11 @@ def comeback_alerts(game: DataFrame, linescore: DataFrame, target: str) -> Strea
     lead = F.col("battingteam_score_diff")
     results = leaderboards.winners(game).select("gamepk", F.struct("*").alias("winner"))
     deficits = linescore.where(lead < 0).select("gamepk", "half", lead)
+    lows = [F.min(F.when(F.col("half") == half, lead)) for half in (TOP, BOTTOM)]
     known = (
         results.unionByName(deficits, allowMissingColumns=True)
         .groupBy("gamepk")
-        .agg(
-            F.max("winner").alias("winner"),
-            F.array(*(F.min(F.when(F.col("half") == h, lead)) for h in (TOP, BOTTOM))).alias("lows"),
-        )
+        .agg(F.max("winner").alias("winner"), F.array(*lows).alias("lows"))
     )
     alerts = known.select(
         "gamepk",

@@ -46,7 +46,7 @@ class StreamJob:
 
 
 def upsert_into(aggregate: DataFrame, target: str, name: str, key: tuple[str, ...]) -> StreamJob:
-    """Mirror a streaming aggregate in the table `name`, writing only the rows that a batch changed."""
+    """Mirror a streaming aggregate in the table `name`, writing only the rows that change."""
     table = Table(aggregate.sparkSession, target, TableSpec.like(name, aggregate, key))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:

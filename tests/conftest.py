@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             # A zone with summer time, so that any conversion of zoneless timestamps shows.
             "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York",
         },

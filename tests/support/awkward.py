@@ -95,7 +95,7 @@ class _Maker(random.Random):
             row[f"{side}teamname"] = self.usually(NAMES)
             row[f"{side}teamscore"] = self.usually(range(4), [None, INT_MAX, -INT_MAX])
         if gamepk == HOT_GAME:
-            row |= {"gametype": "R", "officialdate": DATES[1], "awayteamscore": 9, "hometeamscore": 8}
+            row.update(gametype="R", officialdate=DATES[1], awayteamscore=9, hometeamscore=8)
         return row
 
     def half_inning(self):
@@ -164,7 +164,7 @@ class _Maker(random.Random):
                 "half": self.usually([step % 2], [None, 1, 2], dirt),
                 "battingteamid": self.usually([1, 2], odds=dirt),
                 "runs": self.usually([*COUNTS[:-1], ""], BAD_COUNTS + COUNTS[-1:], dirt),
-                **{name: self.usually(COUNTS, BAD_COUNTS, dirt) for name in schemas.LINE_COUNTS[1:]},
+                **{n: self.usually(COUNTS, BAD_COUNTS, dirt) for n in schemas.LINE_COUNTS[1:]},
             }
             step += 1
 
@@ -173,8 +173,9 @@ class _Maker(random.Random):
         for _ in range(count):
             if key is None or self.random() < (0.1 if count > 100 else 0.4):
                 key = [self.choice(GAMES[:3]), self.randrange(3), 0, self.choice([2, 3, 11])]
+            sent_key = [self.usually([part], odds=dirt / 2) for part in key]
             yield {
-                **{n: self.usually([v], odds=dirt / 2) for n, v in zip(schemas.RUNNER_PLAY.key, key)},
+                **dict(zip(schemas.RUNNER_PLAY.key, sent_key)),
                 "playid": self.usually([UUID, ""], [None, "pending", UUID + "\n"], dirt),
                 "runnerfullname": self.usually(NAMES, odds=dirt),
                 "originbase": self.usually(BASES, odds=dirt),

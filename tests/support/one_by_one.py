@@ -127,7 +127,8 @@ def linescore_rows(content):
 def outcome(moves):
     """End base, reached base, reason and event, by recursion on the last movement."""
     *earlier, move = moves
-    is_out, safe_at = move["isout"] == "True", {"score": "HM"}.get(move["move_end"], move["move_end"])
+    is_out = move["isout"] == "True"
+    safe_at = {"score": "HM"}.get(move["move_end"], move["move_end"])
     if not earlier:
         bases = ({"4B": "HM"}.get(move["outbase"], move["outbase"]), None)
         return *(bases if is_out else (safe_at, safe_at)), move["movementreason"], move["eventtype"]
@@ -159,9 +160,11 @@ def runner_rows(content):
     return rows, len(records)
 
 
+READERS = {"games": game_rows, "linescores": linescore_rows, "runners": runner_rows}
+
+
 def load(folder):
     """The three tables by name after loading the folder's archives, and the report of the files."""
-    readers = {"games": game_rows, "linescores": linescore_rows, "runners": runner_rows}
     held = {feed: {} for feed in TABLES}
 
     def store(feed, rows):
@@ -181,7 +184,7 @@ def load(folder):
         if (member.archive_id, member.feed) not in stopped:
             try:
                 require(member.feed)
-                rows, count = readers[member.feed](member.content)
+                rows, count = READERS[member.feed](member.content)
                 store(member.feed, rows)
                 status = "loaded"
             except ValueError:

@@ -1,10 +1,13 @@
 """Every job whose result SQL can state, compared with that statement run by DuckDB."""
 
+from unittest.mock import patch
+
 import pytest
 
-from pressbox import cli, expected_sql
-from pressbox.operators.sequences import BlockScan
-from tests.support.frames import assert_same_rows, query, rows_of
+from pressbox import cli, expected_sql, scratch
+from pressbox.schemas import LINESCORE_FEED, RUNNER_FEED, RUNNER_PLAY, STORED_TABLES
+from tests.support import awkward
+from tests.support.frames import assert_same_rows, query, read_rows, rows_of
 
 JOBS = cli.jobs()
 STATEMENTS = expected_sql.statements()
@@ -56,13 +59,27 @@ def test_headline_rows_and_their_order_on_sample_tables(spark, sample_dir, name)
 
 
 @pytest.mark.parametrize("name", ORDER_DEPENDENT)
-def test_with_hot_groups_cut_into_blocks(spark, awkward_dir, tiny_tasks, monkeypatch, name):
-    block_scans = []
+def test_with_hot_groups_spread_over_tasks(spark, awkward_dir, tiny_tasks, name):
+    with patch.object(scratch, "materialize", wraps=scratch.materialize) as materialize:
+        check(spark, awkward_dir, name)
+    assert "hot-groups" in {call.args[1] for call in materialize.call_args_list}
 
-    def record(*arguments):
-        block_scans.append(arguments)
-        return BlockScan(*arguments)
 
-    monkeypatch.setattr("pressbox.operators.sequences.BlockScan", record)
-    check(spark, awkward_dir, name)
-    assert block_scans
+@pytest.mark.parametrize("name", ["collapse_movements", "running_scores", "movement_chain_breaks"])
+def test_with_one_stretch_too_long_for_a_task(spark, awkward_dir, tmp_path, tiny_tasks, name):
+    for spec in (LINESCORE_FEED, RUNNER_FEED):
+        records = read_rows(awkward_dir, spec.name)
+        for place, record in enumerate(records[: len(records) * 3 // 4]):
+            record.update(file_seq=-7, row_no=3 * place - 100)
+            if 20 < place < len(records) * 2 // 3:
+                record.update(dict.fromkeys(RUNNER_PLAY.key, 5))
+        awkward.write_table(tmp_path, spec, records)
+    with patch.object(scratch, "materialize", wraps=scratch.materialize) as materialize:
+        check(spark, str(tmp_path), name)
+    assert {call.args[1] for call in materialize.call_args_list} >= {"blocks", "cuts"}
+
+
+def test_a_rollup_of_nothing_still_has_its_grand_total(spark, tmp_path):
+    for spec in STORED_TABLES:
+        awkward.write_table(tmp_path, spec, [])
+    check(spark, str(tmp_path), "inning_scoring_rollup")

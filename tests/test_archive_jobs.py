@@ -75,11 +75,26 @@ def test_games_are_read_by_position(spark, awkward_dir, members):
     assert_same_rows(rows_of(loads.read_games_csv(spark, awkward_dir)), expected)
 
 
-def test_runners_are_read_by_header(spark, awkward_dir, members):
+@pytest.mark.parametrize(
+    ("job", "layout"),
+    [(loads.read_linescores_csv, layouts.LINESCORES), (loads.read_runners_csv, layouts.RUNNERS)],
+)
+def test_text_is_read_by_header(spark, awkward_dir, members, job, layout):
     expected = well_formed_records(
-        members, "runners", lambda content: one_by_one.named_records(content, layouts.RUNNERS)
+        members, layout.feed, lambda content: one_by_one.named_records(content, layout)
     )
-    assert_same_rows(rows_of(loads.read_runners_csv(spark, awkward_dir)), list(expected))
+    assert_same_rows(rows_of(job(spark, awkward_dir)), list(expected))
+
+
+def test_problems_are_found_in_exactly_the_invalid_files(spark, awkward_dir, members):
+    invalid = []
+    for member in filter(lambda member: member.feed, members):
+        try:
+            one_by_one.READERS[member.feed](member.content)
+        except ValueError:
+            invalid.append(member.origin)
+    problems = loads.archive_record_problems(spark, awkward_dir)
+    assert_same_rows(rows_of(problems.select("archive_id", "member_no").distinct()), invalid)
 
 
 def test_header_drift(spark, awkward_dir, members):
@@ -125,17 +140,14 @@ def test_load_report(spark, request, tables):
         (loads.load_runner_plays, "runner_play"),
     ],
 )
-def test_loads(spark, awkward_dir, loaded_dir, job, table):
+@pytest.mark.parametrize("members_count_as", ["small", "large"])
+def test_loads(spark, awkward_dir, loaded_dir, monkeypatch, job, table, members_count_as):
+    if members_count_as == "large":
+        monkeypatch.setattr("pressbox.sources.zip_io.CHUNK_BYTES", 50)
+        monkeypatch.setattr("pressbox.sources.archives.LARGE_MEMBER_BYTES", 350)
     assert_same_rows(rows_of(job(spark, awkward_dir)), read_rows(loaded_dir, table))
 
 
-def test_large_members_are_read_in_many_blocks(spark, awkward_dir, loaded_dir, monkeypatch):
-    monkeypatch.setattr("pressbox.sources.zip_io.CHUNK_BYTES", 50)
-    monkeypatch.setattr("pressbox.sources.archives.LARGE_MEMBER_BYTES", 600)
-    result = loads.load_runner_plays(spark, awkward_dir)
-    assert_same_rows(rows_of(result), read_rows(loaded_dir, "runner_play"))
-
-
 @pytest.mark.parametrize("job", [loads.resume_interrupted_load, streams.stream_archive_ingest])
 def test_loading_in_pieces_gives_the_same_tables(spark, awkward_dir, loaded_dir, job):
     assert_same_rows(rows_of(job(spark, awkward_dir)), query(loaded_dir, CONTROL_TOTALS))

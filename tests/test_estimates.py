@@ -53,9 +53,9 @@ def test_delivery_lag(spark, folder):
 
 
 def test_frequent_runners_among_more_ids_than_the_sketch_tracks(spark):
-    share_in_1000 = "CASE WHEN n < 333 THEN -1 WHEN n < 343 THEN -2 WHEN n < 347 THEN -3 ELSE id END"
+    by_share = "CASE WHEN n < 333 THEN -1 WHEN n < 343 THEN -2 WHEN n < 347 THEN -3 ELSE id END"
     feed = spark.range(200_000).selectExpr("id", "id % 1000 AS n")
-    feed = feed.selectExpr(f"{share_in_1000} AS runnerid").union(feed.selectExpr("NULL"))
+    feed = feed.selectExpr(f"{by_share} AS runnerid").union(feed.selectExpr("NULL"))
     rows = feeds.frequent_runners(feed).collect()
     assert {row.total_records for row in rows} == {200_000}
     estimates = {row.runnerid: row.est_records for row in rows}

@@ -76,7 +76,8 @@ def test_plainly_named_archives_arrive_in_order_of_modification(landing, warehou
 
 
 def test_a_stop_between_rows_and_log_doubles_nothing(spark, landing, warehouse):
-    deliver(landing, 1, zipped([("linescores.csv", csv_file(LINES_HEADER, *line_records(1, 2, 0)))]))
+    lines = csv_file(LINES_HEADER, *line_records(1, 2, 0))
+    deliver(landing, 1, zipped([("linescores.csv", lines)]))
     listed = archives.list_archives(spark, str(landing))
     [draft] = loads.draft_loads(listed, warehouse, [loads.LINESCORES])
     assert warehouse.linescore.isEmpty()
@@ -147,6 +148,8 @@ def test_the_command_line_from_archives_to_answers(spark, landing, tmp_path, con
     assert capsys.readouterr().out.count("loaded") == len(members)
     cli.main(["run", "comeback_wins", folder, "--output", str(tmp_path / "comebacks")])
     assert tuples(spark.read.parquet(str(tmp_path / "comebacks"))) == [(1, "Ants", 1)]
+    cli.main(["compact"])
+    assert f"{folder}/linescore/0000000001-append" in capsys.readouterr().out
     cli.main(["sql", str(query)])
     assert " 5|" in capsys.readouterr().out
     cli.main(["export", "--database", f"jdbc:derby:{tmp_path}/database;create=true"])

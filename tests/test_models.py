@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 
 from pressbox import settings
 from pressbox.functions.baserunning import CAUGHT_EVENTS, HIT_EVENTS, PICKOFF_EVENTS, STEAL_EVENTS
-from pressbox.models import colley, elo, runner_styles, steal_success, unusual_games, win_probability
+from pressbox.models import (
+    colley,
+    elo,
+    runner_styles,
+    steal_success,
+    unusual_games,
+    win_probability,
+)
 from pressbox.plans import models, reports
 from pressbox.schemas import GAME, RUNNER_PLAY
 from pressbox.sources.dataset import Dataset
 from tests.support.frames import assert_same_rows, dicts, frame, query, read_rows, rows_of, tuples
 
-# In 2024 a league of three with a doubleheader, and two leagues of two. The last games do not count.
+# In 2024 a league of three with a doubleheader, and two leagues of two. The last four are void.
 SCHEDULE = dicts(
     "officialdate awayteamid awayteamscore hometeamid hometeamscore",
     (date(2023, 9, 1), 1, 0, 2, 5),
@@ -93,7 +100,8 @@ def test_schedule_components(spark, awkward_dir):
     expected = query(
         awkward_dir,
         """WITH RECURSIVE met AS (
-            SELECT year(officialdate) AS season, gametype, unnest([awayteamid, hometeamid]) AS teamid,
+            SELECT year(officialdate) AS season, gametype,
+                unnest([awayteamid, hometeamid]) AS teamid,
                 unnest([hometeamid, awayteamid]) AS other
             FROM game WHERE COLUMNS('officialdate|gametype|teamid') IS NOT NULL
         ), linked AS (
@@ -120,7 +128,8 @@ def test_markov_values_solve_their_equations(spark, awkward_dir):
             outcomes[state].append(play.runs + to_come)
             to_come = worth[state]
     expected = [(*state, len(values), np.mean(values)) for state, values in outcomes.items()]
-    assert_same_rows(result, dicts("season outs_before bases_before plays expected_runs", *expected))
+    expected = dicts("season outs_before bases_before plays expected_runs", *expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
@@ -172,7 +181,8 @@ def test_the_steal_model_beats_the_usual_rate_on_the_latest_season(spark, data_r
     data = Dataset(spark, f"{data_root}/sf0.1")
     rows = steal_success.train_and_test(data.runner_play, data.game, str(tmp_path)).toPandas()
     test, usual = rows[rows.is_test], rows[~rows.is_test].succeeded.mean()
-    error, baseline = (((p - test.succeeded) ** 2).mean() for p in (test.success_probability, usual))
+    error = ((test.success_probability - test.succeeded) ** 2).mean()
+    baseline = ((usual - test.succeeded) ** 2).mean()
     assert error < baseline
     assert saved_metrics(spark, tmp_path) == pytest.approx((len(test), error, baseline))
 
@@ -217,7 +227,8 @@ def test_few_distinct_runners_get_a_style_each(spark, steals):
         for play in range(20)
     ]
     events += [{"runnerid": -1, "eventtype": "walk"}] * 19
-    styles = runner_styles.runner_styles(frame(spark, RUNNER_PLAY, events, startbase="1B")).collect()
+    runner_play = frame(spark, RUNNER_PLAY, events, startbase="1B")
+    styles = runner_styles.runner_styles(runner_play).collect()
     assert [row.steal_rate * row.plays for row in sorted(styles)] == steals
     assert len({row.cluster for row in styles}) == len(set(steals))
     assert len({(row.cluster, row.steal_rate) for row in styles}) == len(set(steals))

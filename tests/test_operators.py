@@ -50,7 +50,8 @@ def test_running_values(spark, kind, descending):
 
 
 def test_a_hot_group_is_walked_by_many_tasks(spark, configure):
-    configure({settings.MAX_GROUP_ROWS: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({settings.MAX_GROUP_ROWS: 100})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(20_000).withColumn("group", F.greatest(F.col("id") - 18_000, F.lit(0)))
 
     def walk(part, scan):
@@ -73,7 +74,8 @@ def test_spark_can_split_the_join_behind_group_values(spark, configure):
     )
     rows = spark.range(50_000).withColumn("key", F.when(F.col("id") < 100, F.col("id")))
     counted = skew.with_group_values(rows, ["key"], size=F.count("*"))
-    assert {(row.key is None, row.size) for row in counted.collect()} == {(True, 49_900), (False, 1)}
+    sizes = {(row.key is None, row.size) for row in counted.collect()}
+    assert sizes == {(True, 49_900), (False, 1)}
     assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
 
 

@@ -36,7 +36,7 @@ def test_a_replayed_batch_changes_nothing(spark, awkward_dir, tmp_path, name):
     replays, new_job = set_up(spark, awkward_dir, tmp_path, name)
     replays[-1].deliver(0)
     new_job().catch_up()
-    # Without its commit record the batch counts as unfinished, as after a crash just past the write.
+    # Without its commit record the batch is unfinished, as after a crash just past the write.
     commits = list((tmp_path / "job/progress/commits").glob("*0*"))
     assert commits
     for commit in commits:

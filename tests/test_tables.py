@@ -69,7 +69,8 @@ def test_the_latest_upsert_wins_and_earlier_readers_are_undisturbed(table, notes
     table.upsert(notes((2, "z"), (3, "y")))
     table.append(notes((4, "d")))
     table.upsert(notes((2, "x"), (None, "w")))
-    assert sorted(tuples(table.read()), key=str) == [(1, "a"), (2, "x"), (3, "y"), (4, "d"), (None, "w")]
+    expected = [(1, "a"), (2, "x"), (3, "y"), (4, "d"), (None, "w")]
+    assert sorted(tuples(table.read()), key=str) == expected
     assert dict(tuples(before)) == {1: "a", 2: "b", None: "c"}
 
 
