@@ -22,7 +22,6 @@ from pressbox.operators.skew import join_null_safe, split_by_size, with_group_va
 
 # More blocks than partitions, so that hashing the blocks fills the partitions evenly.
 BLOCKS_PER_PARTITION = 4
-_BLOCK_PREFIX = "_block_of_"
 
 _last_value = partial(F.last, ignorenulls=True)
 
@@ -153,7 +152,7 @@ class BlockScan(Scan):
         block_key = (*self.group, self._block)
         columns = {}
         for name, (scan, running) in walks.items():
-            in_block = running.over(scan._window(block_key, self.order))
+            in_block = running.over(scan._window(block_key, [self._place]))
             whole = running.merge(in_block, F.col("_carried")[name])
             columns[name] = whole["boxed"] if isinstance(values[name], Neighbour) else whole
         # Only a group that crosses an edge of a block carries anything: at most two rows per block.
@@ -173,13 +172,22 @@ class BlockScan(Scan):
 
     @property
     def _block(self) -> str:
-        return _BLOCK_PREFIX + "_".join(self.group)
+        return "_".join(("_block", *self.group))
+
+    @property
+    def _place(self) -> str:
+        return "_".join(("_place", *self.group))
 
     def _cut(self, rows: DataFrame) -> DataFrame:
-        """Number the blocks. Their bounds come from a sample, so the numbers are written down."""
+        """Number blocks and rows. Bounds come from a sample, so the numbers are written down."""
         blocks = BLOCKS_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession)
-        ranged = rows.repartitionByRange(blocks, *self.group, *self.order)
-        return scratch.materialize(ranged.withColumn(self._block, F.spark_partition_id()), "blocks")
+        numbers = {
+            self._block: F.spark_partition_id(),
+            self._place: F.monotonically_increasing_id(),
+        }
+        keys = (*self.group, *self.order)
+        ordered = rows.repartitionByRange(blocks, *keys).sortWithinPartitions(*keys)
+        return scratch.materialize(ordered.withColumns(numbers), "blocks")
 
     def _carried(self, rows: DataFrame, walks: dict[str, tuple[BlockScan, Running]]) -> DataFrame:
         """The running values with which the walks enter each block of a group that has several."""
@@ -202,7 +210,7 @@ class BlockScan(Scan):
         if item.aggregate is not _last_value:
             return item.aggregate(item.value)
         final = F.min_by if self.descending else F.max_by
-        return final(item.value, F.when(item.value.isNotNull(), F.struct(*self.order)))
+        return final(item.value, F.when(item.value.isNotNull(), F.col(self._place)))
 
 
 def in_sequence(

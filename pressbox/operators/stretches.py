@@ -31,6 +31,9 @@ from pressbox.operators.skew import split_by_size
 FILE, ROW = "file_seq", "row_no"
 FILE_SCAN = Scan((FILE,), (ROW,))
 
+# Many small pieces fill the shuffle partitions more evenly than a few large ones.
+PIECE_ROWS = 20_000
+
 _PIECE = "_piece"
 _WIDEST_RANGE = 2**62
 
@@ -103,7 +106,8 @@ def _cut_between_stretches(
     spacing = (F.max(ROW).cast("double") - F.min(ROW) + 1) / F.count("*")
     spacings = oversized.groupBy(FILE).agg(spacing.alias("spacing"))
     widest = spacings.agg(F.max("spacing")).first()[0]
-    width = min(math.ceil(widest * settings.max_group_rows(oversized.sparkSession)), _WIDEST_RANGE)
+    piece_rows = min(PIECE_ROWS, settings.max_group_rows(oversized.sparkSession))
+    width = min(math.ceil(widest * piece_rows), _WIDEST_RANGE)
     row_range = F.expr(f"{ROW} div {width}").alias("_range")
 
     kind = F.pmod(F.xxhash64(*key), 2)

@@ -12,7 +12,8 @@ SEED_DIR = "spark.pressbox.seedDir"
 DATABASE_URL = "spark.pressbox.database.url"
 MAX_GROUP_ROWS = "spark.pressbox.maxGroupRows"
 
-DEFAULT_MAX_GROUP_ROWS = 100_000
+# One task sorts or solves this many rows in less time than the extra jobs to spread them would take.
+DEFAULT_MAX_GROUP_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,9 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def is_local(spark: SparkSession) -> bool:

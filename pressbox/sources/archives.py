@@ -40,7 +40,7 @@ MAX_TASKS = 200_000
 # A larger member is shared between tasks as soon as it is inflated.
 LARGE_MEMBER_BYTES = 8 << 20
 
-_STAMPED_NAME = r"(?:\A|/)(\d{8}T\d{6}\.\d{6})_(-?\d+)\.zip\z"
+_STAMPED_NAME = r"(?s)\A(?:.*/)?(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d\.\d{6})_(-?\d+)\.zip\z"
 
 _FILE = "path string, uri string, millis bigint"
 _MEMBER = (
@@ -53,7 +53,10 @@ _BLOCK = (
     "file_seq bigint, archive_id bigint, member_no int, header string, first_row bigint, "
     "records array<string>, faults array<string>"
 )
-_ROWS_PER_BATCH = 10_000
+
+# About how many bytes go back to Spark at a time, and how many a row takes apart from its records.
+_BATCH_BYTES = 4 << 20
+_ROW_BYTES = 500
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,11 +70,11 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     names = [child.base_name for child in filesystem.get_file_info(fs.FileSelector(path))]
     children = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
     files = _expand(children, partial(_find_archives, uri), _FILE)
-    stated_id = F.regexp_extract("path", _STAMPED_NAME, 2).try_cast("bigint")
-    return files.select(
-        F.coalesce(stated_id, F.xxhash64("path", "millis")).alias("archive_id"),
-        _arrived_at(F.col("millis")),
-        "uri",
+    stated_id = _from_stamped_name("$7").try_cast("bigint")
+    archive_id = F.coalesce(stated_id, F.xxhash64("path", "millis")).alias("archive_id")
+    # Written down, the list stays the same even if files land while a lost task is run again.
+    return scratch.materialize(
+        files.select(archive_id, _arrived_at(F.col("millis")), "uri"), "archives"
     )
 
 
@@ -141,7 +144,7 @@ def read_blocks_by_size(members: DataFrame) -> SizeSplit:
 
     def inflate(some: DataFrame) -> DataFrame:
         spread = some.select(*_ORIGIN, "uri", "extent").repartition(tasks, "file_seq")
-        return _expand(spread, _read_member, _BLOCK, weigh=lambda block: len(block["records"]))
+        return _expand(spread, _read_member, _BLOCK)
 
     if (largest or 0) <= LARGE_MEMBER_BYTES:
         return SizeSplit(inflate(members), None)
@@ -159,9 +162,13 @@ def write_archives(feed_archives: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _from_stamped_name(template: str) -> Column:
+    path = F.col("path")
+    return F.when(path.rlike(_STAMPED_NAME), F.regexp_replace(path, _STAMPED_NAME, template))
+
+
 def _arrived_at(modified_millis: Column) -> Column:
-    stamp = text.empty_to_null(F.regexp_extract("path", _STAMPED_NAME, 1))
-    stated = F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd'T'HHmmss.SSSSSS"))
+    stated = _from_stamped_name("$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
     epoch, millisecond = F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.expr("INTERVAL 1 MILLISECOND")
     return F.coalesce(stated, epoch + modified_millis * millisecond).alias("arrived_at")
 
@@ -170,26 +177,21 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _expand(
-    rows: DataFrame,
-    expand_row: Callable[[dict], Iterable[dict]],
-    ddl: str,
-    weigh: Callable[[dict], int] = lambda _: 1,
-) -> DataFrame:
+def _expand(rows: DataFrame, expand_row: Callable[[dict], Iterable[dict]], ddl: str) -> DataFrame:
     """Turn each of a few rows, such as a file's address, into any number of rows."""
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
     def expand_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, weight = [], 0
+        pending, size = [], 0
         for batch in batches:
             for row in batch.to_pylist():
                 for result in expand_row(row):
                     pending.append(result)
-                    weight += weigh(result)
-                    if weight >= _ROWS_PER_BATCH:
+                    size += _ROW_BYTES + sum(map(len, result.get("records", ())))
+                    if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                        pending, weight = [], 0
+                        pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     return rows.mapInArrow(expand_batches, schema)
@@ -211,8 +213,8 @@ def _find_archives(folder_uri: str, child: dict) -> Iterator[dict]:
 def _archive_members(recover: bool, archive: dict) -> Iterator[dict]:
     with zip_io.open_archive(archive["uri"]) as file:
         entries = zip_io.read_directory(file)
-        is_unreadable = entries is None
-        if is_unreadable:
+        lacks_directory = entries is None
+        if lacks_directory:
             yield {**archive, "member_no": 0, "is_recovered": False}
             entries = zip_io.walk_headers(file) if recover else []
     for member_no, (name, extent) in enumerate(entries, start=1):
@@ -220,7 +222,7 @@ def _archive_members(recover: bool, archive: dict) -> Iterator[dict]:
             **archive,
             "member_no": member_no,
             "member_name": name,
-            "is_recovered": is_unreadable,
+            "is_recovered": lacks_directory,
             "extent": extent._asdict(),
         }
 

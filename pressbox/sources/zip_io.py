@@ -112,10 +112,13 @@ def read_directory(archive: BinaryIO) -> list[tuple[str, Extent]] | None:
         entries = zipfile.ZipFile(archive).infolist()
     except _BAD_DATA:
         return None
-    return [
-        (e.filename, Extent(e.header_offset, e.compress_type, e.CRC, e.compress_size, e.file_size))
+    extents = [
+        Extent(e.header_offset, e.compress_type, e.CRC, e.compress_size, e.file_size)
         for e in entries
     ]
+    if any(number.bit_length() > 62 for extent in extents for number in extent):
+        return None
+    return [(entry.filename, extent) for entry, extent in zip(entries, extents)]
 
 
 def walk_headers(archive: BinaryIO) -> list[tuple[str, Extent]]:
