@@ -28,7 +28,7 @@ _SETTING_OPTIONS = {
     "archives": (settings.ARCHIVE_DIR, "folder in which the ZIP files arrive"),
     "warehouse": (settings.WAREHOUSE_DIR, "folder that holds the tables"),
     "seed": (settings.SEED_DIR, "folder of Parquet tables whose rows new tables start with"),
-    "database": (settings.DATABASE_URL, "JDBC URL of the database to export to"),
+    "database": (settings.DATABASE_URL, "JDBC URL of a relational database"),
 }
 
 
@@ -81,6 +81,11 @@ def _export(spark: SparkSession, _args: argparse.Namespace) -> None:
     Database.from_settings(spark).export(_warehouse(spark))
 
 
+def _import(spark: SparkSession, _args: argparse.Namespace) -> None:
+    """create the missing tables of the warehouse from those of a relational database"""
+    _warehouse(spark).create_tables(Database.from_settings(spark))
+
+
 def _compact(spark: SparkSession, _args: argparse.Namespace) -> None:
     """rewrite each table as one folder, and list the folders that are no longer needed"""
     for spec in (*STORED_TABLES, *(feed.log for feed in loads.FEEDS)):
@@ -102,10 +107,20 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return jobs()[args.job](spark, args.folder)
 
 
+def _property(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     for option, (setting, meaning) in _SETTING_OPTIONS.items():
         shared.add_argument(f"--{option}", help=f"{meaning} ({setting})")
+    shared.add_argument(
+        "--conf", action="append", default=[], type=_property, help="Spark property as NAME=VALUE"
+    )
     shared.add_argument("--output", help="write the whole result to this new Parquet folder")
     shared.add_argument("--show", type=int, default=60, help="rows to print without --output")
 
@@ -124,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--once", action="store_true", help="stop when the backlog is loaded")
     command(_salvage)
     command(_export)
+    command(_import)
     command(_compact)
     command(_sql).add_argument("file", type=Path)
     run = command(_run)
@@ -134,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = build_session()
+    spark = build_session(conf=dict(args.conf))
     for option, (setting, _) in _SETTING_OPTIONS.items():
         if value := getattr(args, option):
             spark.conf.set(setting, value)

@@ -18,28 +18,28 @@ UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 _LOCAL_TIME_LENGTH = len("YYYY-MM-DD HH:MM:SS")
 
 
-def _has_form(text: Column, pattern: str) -> Column:
+def has_form(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
 def to_integer(text: Column, data_type: str = "int") -> Column:
     """An optional sign and ASCII digits, with spaces around allowed, within the type's range."""
-    return F.when(_has_form(text, INTEGER), text.try_cast(data_type))
+    return F.when(has_form(text, INTEGER), text.try_cast(data_type))
 
 
 def to_date(text: Column) -> Column:
-    return F.when(_has_form(text, DATE), text.try_cast("date"))
+    return F.when(has_form(text, DATE), text.try_cast("date"))
 
 
 def to_timestamp(text: Column) -> Column:
     """The time as written. A zone suffix is dropped, not converted."""
     local_time = F.substring(text, 1, _LOCAL_TIME_LENGTH)
-    return F.when(_has_form(text, TIMESTAMP), local_time.try_cast("timestamp_ntz"))
+    return F.when(has_form(text, TIMESTAMP), local_time.try_cast("timestamp_ntz"))
 
 
 def to_uuid(text: Column) -> Column:
     """The UUID in lower case."""
-    return F.when(_has_form(text, UUID), F.lower(text))
+    return F.when(has_form(text, UUID), F.lower(text))
 
 
 def to_type(text: Column, data_type: str) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressbox import scratch
 from pressbox.functions.games import POSTPONED, SUSPENDED
 from pressbox.operators.merge import merge_latest, touched_by
 from pressbox.operators.sequences import Scan, in_sequence, last_before, max_before, min_before
@@ -48,6 +49,7 @@ def merge_versions(game: DataFrame, game_feed: DataFrame) -> DataFrame:
     """The table after all versions are applied, with what happened to each game and its source."""
     action = F.when(F.col("is_new"), "inserted").otherwise("updated").alias("action")
     changed = changed_games(game, game_feed).select(*GAME.columns, action, "file_seq")
+    changed = scratch.materialize(changed, "changed-games")
     unchanged = game.join(changed, "gamepk", "left_anti").withColumn("action", F.lit("unchanged"))
     return changed.unionByName(unchanged, allowMissingColumns=True)
 

@@ -7,30 +7,35 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressbox.functions.columns import or_zero
 from pressbox.sources import tables
 
 logger = logging.getLogger(__name__)
 
 
-def mark_test_season(examples: DataFrame) -> DataFrame:
-    """Add `is_test`, true for the latest `season` among the examples."""
+def is_test_season(examples: DataFrame) -> Column:
+    """A column `is_test` that is true for the latest `season` among the examples."""
     latest = examples.agg(F.max("season")).first()[0]
-    return examples.withColumn("is_test", F.col("season") == F.lit(latest))
+    return (F.col("season") == F.lit(latest)).alias("is_test")
 
 
 def report_error(
-    predictions: DataFrame, outcome: str, probability: str, baseline: float, target: str
+    test_cases: DataFrame, outcome: str, prediction: Column, baseline: float, target: str
 ) -> None:
-    """Write the mean squared test error, and that of always predicting `baseline`, to `metrics`."""
+    """Write the mean squared error, and that of always predicting `baseline`, to `metrics`.
+
+    Each of the cases stands for `count` examples.
+    """
 
     def error(predicted: Column) -> Column:
-        return F.avg((predicted - F.col(outcome).cast("double")) ** 2)
+        squares = (predicted - F.col(outcome).cast("double")) ** 2
+        return F.sum(squares * F.col("count")) / F.sum("count")
 
-    metrics = predictions.where("is_test").agg(
-        F.count("*").alias("test_rows"),
-        error(F.col(probability)).alias("test_error"),
+    metrics = test_cases.agg(
+        or_zero(F.sum("count")).alias("test_rows"),
+        error(prediction).alias("test_error"),
         error(F.lit(baseline)).alias("baseline_error"),
     )
     saved = tables.save(metrics, target, "metrics")
     if logger.isEnabledFor(logging.INFO):
-        logger.info("%s: %s", probability, saved.first().asDict())
+        logger.info("Predicting %s: %s", outcome, saved.first().asDict())

@@ -83,10 +83,10 @@ def event_run_weights(runner_play: DataFrame, game: DataFrame, penalty: float =
         .select(*events, F.lit(1).alias("intercept"), games.total_runs().alias("target"))
     )
     # The normal equations: every feature's products with every feature and with the target.
-    products = [F.col(a).cast("double") * F.col(b) for a in features for b in examples.columns]
+    products = [f"CAST(`{a}` AS DOUBLE) * `{b}`" for a in features for b in examples.columns]
     sums = examples.agg(
         F.array(*(or_zero(F.sum(name)) for name in features)).alias("totals"),
-        F.array(*(or_zero(F.sum(product)) for product in products)).alias("equations"),
+        F.array(*(F.expr(f"coalesce(sum({term}), 0)") for term in products)).alias("equations"),
     )
 
     def solve(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -79,10 +79,10 @@ def train_and_test(runner_play: DataFrame, game: DataFrame, target: str) -> Data
         .join(dated_games(game), "gamepk")
         .select(*RUNNER_PLAY.key, "season", "startbase", baserunning.is_steal().alias("succeeded"))
     )
-    attempts = holdout.mark_test_season(scratch.materialize(attempts, "attempts"))
-    model = StealModel.fit(attempts.where(~F.col("is_test")), target)
-    predictions = model.predict(attempts).select(
-        *RUNNER_PLAY.key, "is_test", "succeeded", "success_probability"
-    )
-    holdout.report_error(predictions, "succeeded", "success_probability", model.rate, target)
-    return predictions
+    attempts = scratch.materialize(attempts, "attempts")
+    is_test = holdout.is_test_season(attempts)
+    model = StealModel.fit(attempts.where(~is_test), target)
+    chance = F.col("success_probability")
+    tested = model.predict(attempts.where(is_test)).withColumn("count", F.lit(1))
+    holdout.report_error(tested, "succeeded", chance, model.rate, target)
+    return model.predict(attempts).select(*RUNNER_PLAY.key, is_test, "succeeded", chance)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pressbox import scratch
 from pressbox.functions import games
-from pressbox.functions.columns import named
 from pressbox.functions.games import BOTTOM
 from pressbox.models import holdout
 from pressbox.reports.innings import SITUATION, decided_situations
@@ -49,22 +48,23 @@ class WinModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> WinModel:
-        """Learn from one weighted row per situation and outcome, not from every example."""
+    def fit(cls, cases: DataFrame) -> WinModel:
+        """Learn from situations, each with its outcome `won` and the `count` of such examples."""
+        total = cases.agg(F.sum("count")).first()[0]
+        if not total:
+            return cls({})
         columns = features()
-        counts = examples.groupBy(*SITUATION, "scheduledinnings", "won").count()
-        cases = counts.select(*named(columns), F.col("won").cast("double").alias("label"), "count")
-        with scratch.scope(examples.sparkSession):
-            cases = scratch.materialize(cases, "situations")
-            total = cases.agg(F.sum("count")).first()[0]
-            if not total:
-                return cls({})
-            fitted = GeneralizedLinearRegression(
-                family="binomial",
-                fitIntercept=False,
-                weightCol="count",
-                regParam=PRIOR_STRENGTH / total,
-            ).fit(cases.withColumn("features", array_to_vector(F.array(*columns))))
+        training = cases.select(
+            array_to_vector(F.array(*columns.values())).alias("features"),
+            F.col("won").cast("double").alias("label"),
+            "count",
+        )
+        fitted = GeneralizedLinearRegression(
+            family="binomial",
+            fitIntercept=False,
+            weightCol="count",
+            regParam=PRIOR_STRENGTH / total,
+        ).fit(training)
         return cls(dict(zip(columns, map(float, fitted.coefficients))))
 
     @classmethod
@@ -81,13 +81,17 @@ class WinModel:
 
 
 def train_and_test(linescore: DataFrame, game: DataFrame, target: str) -> DataFrame:
-    """Fit on the earlier seasons, save model and test error in `target`, and predict every row."""
-    situations = decided_situations(linescore, game.where(F.col("officialdate").isNotNull()))
-    examples = holdout.mark_test_season(situations.select("*", games.season()))
-    model = WinModel.fit(examples.where(~F.col("is_test")))
+    """Fit on the earlier seasons, save model and test error in `target`, and predict every row.
+
+    The examples are counted by situation first, so that fitting iterates over few rows.
+    """
+    dated = game.where(F.col("officialdate").isNotNull()).select("*", games.season())
+    examples = decided_situations(linescore, dated)
+    cases = examples.groupBy("season", *SITUATION, "scheduledinnings", "won").count()
+    cases = scratch.materialize(cases, "situations")
+    is_test = holdout.is_test_season(cases)
+    model = WinModel.fit(cases.where(~is_test))
     model.save(game.sparkSession, target)
-    predictions = examples.select(
-        "gamepk", "inning", "half", "is_test", "won", model.probability().alias("win_probability")
-    )
-    holdout.report_error(predictions, "won", "win_probability", 0.5, target)
-    return predictions
+    chance = model.probability().alias("win_probability")
+    holdout.report_error(cases.where(is_test), "won", chance, 0.5, target)
+    return examples.select("gamepk", "inning", "half", is_test, "won", chance)

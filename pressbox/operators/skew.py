@@ -54,7 +54,10 @@ def distinct_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def with_group_values(rows: DataFrame, group: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Put aggregates of each group on all its rows, without gathering it as a window does."""
+    """Put aggregates of each group on all its rows, without gathering it as a window does.
+
+    `rows` is read twice, so materialize it first if it is costly to compute.
+    """
     return join_null_safe(rows, per_group(rows, group, **aggregates), group)
 
 

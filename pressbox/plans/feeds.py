@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressbox import scratch
 from pressbox.ingest import admission, games, linescores, runners, unpacked
-from pressbox.sources import layouts
 from pressbox.sources.dataset import Dataset
 
 
 def _by_feed(data: Dataset) -> dict[str, DataFrame]:
-    return {
-        layouts.GAMES.feed: data.game_feed,
-        layouts.LINESCORES.feed: data.linescore_feed,
-        layouts.RUNNERS.feed: data.runner_feed,
-    }
+    return {feed: data.read(spec) for feed, spec in admission.FEEDS.items()}
 
 
 def feed_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:

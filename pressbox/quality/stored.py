@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressbox import scratch
 from pressbox.functions import baserunning, games
 from pressbox.functions.baserunning import BASES, STEAL_EVENTS
 from pressbox.functions.columns import all_present, or_zero
@@ -112,7 +113,7 @@ def runner_name_variants(runner_play: DataFrame) -> DataFrame:
     )
     return (
         with_group_values(
-            spellings,
+            scratch.materialize(spellings, "spellings"),
             ["runnerid"],
             num_names=F.count("*"),
             all_rows=F.sum("num_rows"),
@@ -143,6 +144,7 @@ def team_name_history(game: DataFrame) -> DataFrame:
             F.max("officialdate").alias("last_date"),
         )
     )
+    names = scratch.materialize(names, "team-names")
     recency = F.struct(-F.unix_date("last_date"), -F.col("num_games"), "teamname")
     marked = with_group_values(names, ["teamid"], current=F.min_by("teamname", recency))
     return with_group_values(marked, ["teamname"], teams=F.count("*")).select(

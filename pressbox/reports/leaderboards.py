@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.functions import baserunning, games
@@ -53,6 +53,21 @@ def runner_aggression(runner_play: DataFrame) -> DataFrame:
     return count_by(runner_play.where(baserunning.is_aggressive()), RUNNER, "num_aggresive_actions")
 
 
+def runner_totals(runner_play: DataFrame, game: DataFrame) -> DataFrame:
+    """The three counts above in one pass, which also works on a stream of plays."""
+    is_counted_steal = baserunning.is_steal() & games.of_game_type(REGULAR_SEASON)
+    return (
+        runner_play.where(baserunning.is_aggressive())
+        .join(game, "gamepk", "left")
+        .groupBy(*RUNNER)
+        .agg(
+            F.count_if(is_counted_steal).alias("steals"),
+            F.count_if(baserunning.is_extra_base_taken()).alias("extra_bases"),
+            F.count("*").alias("aggressive_actions"),
+        )
+    )
+
+
 def winners(game: DataFrame) -> DataFrame:
     """Each decided game with the `half` in which its winner batted, and both sides."""
     half = games.winning_half()
@@ -126,16 +141,15 @@ def largest_comeback(linescore: DataFrame, game: DataFrame, n: int = 1) -> DataF
 
 def ranked_leaderboards(game: DataFrame, linescore: DataFrame, runner_play: DataFrame) -> DataFrame:
     """The five counting reports in full, with shared ranks and tie markers."""
-    no_id: Column = F.lit(None).cast("bigint")
-    boards = {
-        "top_teams_by_wins": team_wins(game).select(no_id, "*"),
-        "stolen_base_leaders": runner_steals(runner_play, game),
-        "extra_bases_taken": runner_extra_bases(runner_play),
-        "comeback_wins": team_comebacks(linescore, game),
-        "aggressive_runners": runner_aggression(runner_play),
-    }
-    totals = union_all(
-        board.select(F.lit(report), "*").toDF("report", "subject_id", "subject_name", "total")
-        for report, board in boards.items()
+    runners = (
+        runner_totals(runner_play, game)
+        .toDF(*RUNNER, "stolen_base_leaders", "extra_bases_taken", "aggressive_runners")
+        .unpivot(list(RUNNER), None, "report", "total")
     )
-    return with_rank(totals, "total", ["report"])
+    boards = [
+        runners.where(F.col("total") > 0).select("report", *RUNNER, "total"),
+        team_wins(game).select(F.lit("top_teams_by_wins"), F.lit(None), "*"),
+        team_comebacks(linescore, game).select(F.lit("comeback_wins"), "*"),
+    ]
+    columns = ("report", "subject_id", "subject_name", "total")
+    return with_rank(union_all(board.toDF(*columns) for board in boards), "total", ["report"])

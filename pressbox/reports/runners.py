@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressbox import scratch
 from pressbox.functions import baserunning, games, text
 from pressbox.functions.baserunning import HOME
 from pressbox.functions.columns import named, or_zero
@@ -56,6 +57,7 @@ def steal_success_rates(
         )
         .withColumn("success_rate", F.try_divide("steals", attempts))
     )
+    counts = scratch.materialize(counts, "steal-counts")
     season_rate = F.try_divide(F.sum("steals"), F.sum(attempts))
     return with_group_values(counts, ["season"], season_rate=season_rate)
 
@@ -105,6 +107,7 @@ def base_transitions(runner_play: DataFrame) -> DataFrame:
     outcomes = runner_play.groupBy("eventtype", "startbase", outcome.alias("outcome")).agg(
         F.count("*").alias("num_rows"), F.count_distinct("runnerid").alias("num_runners")
     )
+    outcomes = scratch.materialize(outcomes, "outcomes")
     totals = with_group_values(outcomes, ["eventtype", "startbase"], total=F.sum("num_rows"))
     return totals.select(*outcomes.columns, (F.col("num_rows") / F.col("total")).alias("share"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,12 @@ class TableSpec:
         )
 
 
+class TableSource(Protocol):
+    """Anything that tables can be read from: a folder of Parquet, a warehouse or a database."""
+
+    def read(self, spec: TableSpec) -> DataFrame: ...
+
+
 GAME = TableSpec(
     "game",
     {

@@ -11,8 +11,9 @@ WAREHOUSE_DIR = "spark.pressbox.warehouseDir"
 SEED_DIR = "spark.pressbox.seedDir"
 DATABASE_URL = "spark.pressbox.database.url"
 MAX_GROUP_ROWS = "spark.pressbox.maxGroupRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# One task sorts or solves this many rows in less time than the extra jobs to spread them would take.
+# One task sorts or solves this many rows in less time than it would take to spread them.
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
 
@@ -49,7 +50,7 @@ def max_group_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def is_local(spark: SparkSession) -> bool:

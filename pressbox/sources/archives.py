@@ -27,7 +27,6 @@ from pyspark.sql.types import StructType
 
 from pressbox import scratch
 from pressbox.filesystem import Location
-from pressbox.functions import text
 from pressbox.operators.sequences import BlockScan, count_so_far
 from pressbox.operators.skew import SizeSplit
 from pressbox.sources import layouts, zip_io
@@ -60,14 +59,17 @@ _ROW_BYTES = 500
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.zip` files at any depth of `folder`, including those of no bytes.
+    """The `.zip` files at any depth of `folder`, or the one file that it names.
 
     Spark's own file sources leave out empty files, but an empty delivery has to be reported. Like
     them this passes over names that begin with a dot or an underscore, such as unfinished uploads.
     """
     uri = Location(spark, folder).uri()
     filesystem, path = zip_io.resolve(uri)
-    names = [child.base_name for child in filesystem.get_file_info(fs.FileSelector(path))]
+    if filesystem.get_file_info(path).is_file:
+        uri, names = posixpath.dirname(uri), [posixpath.basename(path)]
+    else:
+        names = [child.base_name for child in filesystem.get_file_info(fs.FileSelector(path))]
     children = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
     files = _expand(children, partial(_find_archives, uri), _FILE)
     stated_id = _from_stamped_name("$7").try_cast("bigint")

@@ -12,12 +12,16 @@ from pressbox.schemas import GAME
 
 @dataclass(frozen=True)
 class Layout:
-    """A feed's fields under their lower-case header names. Files are named `...<feed>.csv`."""
+    """A feed's fields under their lower-case header names."""
 
     feed: str
     fields: tuple[str, ...]
     optional: tuple[str, ...] = ()
 
+    @property
+    def suffix(self) -> str:
+        return f"{self.feed}.csv"
+
     @property
     def required(self) -> tuple[str, ...]:
         return tuple(name for name in self.fields if name not in self.optional)
@@ -74,4 +78,4 @@ COLUMN_NAMES = {"start": "move_start", "end": "move_end", "event": "event_label"
 
 def feed_of(file_name: Column) -> Column:
     """The feed that a file belongs to by the case-sensitive ending of its name, if any."""
-    return F.coalesce(*(F.when(file_name.endswith(f"{x.feed}.csv"), x.feed) for x in LAYOUTS))
+    return F.coalesce(*(F.when(file_name.endswith(x.suffix), x.feed) for x in LAYOUTS))

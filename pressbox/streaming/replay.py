@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.filesystem import Location
+from pressbox.settings import SHUFFLE_PARTITIONS
 from pressbox.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -30,7 +33,7 @@ class Replay:
             self._inbox, recursiveFileLookup=True
         )
         if order:
-            files_each = -(-self._spark.sparkContext.defaultParallelism // deliveries)
+            files_each = math.ceil(self._spark.sparkContext.defaultParallelism / deliveries)
             rows = rows.repartitionByRange(deliveries * files_each, *order)
             delivery = F.floor(F.spark_partition_id() / files_each)
         else:
@@ -45,13 +48,25 @@ class Replay:
 
 def run(job: StreamJob, *replays: Replay) -> DataFrame:
     """Make the deliveries in turn, restarting the job from its saved progress after each."""
-    for number in range(max(replay.deliveries for replay in replays)):
-        for replay in replays:
-            replay.deliver(number)
-        job.catch_up()
+    with _one_state_partition_per_core(job.changes.sparkSession):
+        for number in range(max(replay.deliveries for replay in replays)):
+            for replay in replays:
+                replay.deliver(number)
+            job.catch_up()
     return job.result()
 
 
+@contextmanager
+def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Spark never merges state partitions, and each of them costs a commit in every batch."""
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
 def arrival_waves(deliveries: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
     """All of `deliveries`, cut by `arrived_at` into consecutive waves of about equal size."""
     shares = [number / count for number in range(1, count)]

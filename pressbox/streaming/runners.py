@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressbox.functions import baserunning, games, text
-from pressbox.functions.games import REGULAR_SEASON
+from pressbox.functions import text
 from pressbox.ingest import runners
 from pressbox.operators.merge import insert_new, touched_by
-from pressbox.reports.leaderboards import RUNNER
+from pressbox.reports import leaderboards
 from pressbox.schemas import ARRIVAL, TableSpec
 from pressbox.sources.tables import Table
 from pressbox.streaming.job import StreamJob, upsert_into
@@ -41,15 +40,5 @@ def first_movements(runner_feed: DataFrame, target: str) -> StreamJob:
 
 def runner_totals(runner_play: DataFrame, game: DataFrame, target: str) -> StreamJob:
     """Each runner's regular-season steals, and extra bases and aggressive actions in all games."""
-    is_counted_steal = baserunning.is_steal() & games.of_game_type(REGULAR_SEASON)
-    totals = (
-        runner_play.where(baserunning.is_aggressive())
-        .join(game, "gamepk", "left")
-        .groupBy(*RUNNER)
-        .agg(
-            F.count_if(is_counted_steal).alias("steals"),
-            F.count_if(baserunning.is_extra_base_taken()).alias("extra_bases"),
-            F.count("*").alias("aggressive_actions"),
-        )
-    )
-    return upsert_into(totals, target, "runner_totals", RUNNER)
+    totals = leaderboards.runner_totals(runner_play, game)
+    return upsert_into(totals, target, "runner_totals", leaderboards.RUNNER)

@@ -7,7 +7,7 @@ import pytest
 
 from pressbox import cli, settings
 from pressbox.ingest import loads, salvage
-from pressbox.schemas import LINESCORE
+from pressbox.schemas import GAME, LINESCORE
 from pressbox.sources import archives
 from pressbox.sources.database import Database
 from pressbox.sources.warehouse import Warehouse
@@ -75,6 +75,17 @@ def test_plainly_named_archives_arrive_in_order_of_modification(landing, warehou
     assert tuples(warehouse.game, "awayteamscore") == [(5,)]
 
 
+def test_a_single_archive_with_other_file_names_loads_into_another_table(landing, warehouse):
+    members = [("games.csv", games_file(game_record(1))), ("cup.txt", games_file(game_record(2)))]
+    (landing / "season.zip").write_bytes(zipped(members))
+    (landing / "other.zip").write_bytes(b"")
+    cup = loads.GAMES.redirected("cup.txt", "cup_game")
+    report = loads.load_folder(str(landing / "season.zip"), warehouse, [cup])
+    assert tuples(report, "member_name", "feed", "status") == [("cup.txt", "games", "loaded")]
+    assert tuples(warehouse.read(cup.table), "gamepk") == [(2,)]
+    assert warehouse.game.isEmpty()
+
+
 def test_a_stop_between_rows_and_log_doubles_nothing(spark, landing, warehouse):
     lines = csv_file(LINES_HEADER, *line_records(1, 2, 0))
     deliver(landing, 1, zipped([("linescores.csv", lines)]))
@@ -154,3 +165,5 @@ def test_the_command_line_from_archives_to_answers(spark, landing, tmp_path, con
     assert " 5|" in capsys.readouterr().out
     cli.main(["export", "--database", f"jdbc:derby:{tmp_path}/database;create=true"])
     assert database.read(LINESCORE).count() == 4
+    cli.main(["import", "--warehouse", str(tmp_path / "copy")])
+    assert tuples(Warehouse(spark, str(tmp_path / "copy")).game) == tuples(database.read(GAME))
