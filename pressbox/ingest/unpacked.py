@@ -1,7 +1,7 @@
 """Store feeds that are already split into records.
 
-Unlike the archive loads these refuse no file. Records without a usable key are written to a table
-`set_aside` instead, and everything else is merged. Running any of them again changes nothing.
+Unlike the archive loads these refuse no file. Records without a usable key are kept in a table
+`<name>_set_aside`, and everything else is merged. Running any of them again changes nothing.
 """
 
 from __future__ import annotations
@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.ingest import games, linescores, runners
-from pressbox.schemas import GAME, TableSpec
+from pressbox.schemas import ARRIVAL, GAME, TableSpec
 from pressbox.sources import tables
 from pressbox.sources.tables import Table
 
-SET_ASIDE = "set_aside"
-
 
 def traced_copy(stored: DataFrame, spec: TableSpec, target: str) -> Table:
     """The table `spec` in `target`. A new one starts with `stored`, under a null `file_seq`."""
@@ -27,23 +25,28 @@ def traced_copy(stored: DataFrame, spec: TableSpec, target: str) -> Table:
 
 def merge_games(game: DataFrame, game_feed: DataFrame, target: str) -> DataFrame:
     """Write the merged game table to `target`, and return it as read back."""
-    tables.save(game_feed.where(F.col("gamepk").isNull()), f"{target}/{GAME.name}", SET_ASIDE)
+    _set_aside(game_feed.where(F.col("gamepk").isNull()), target, GAME)
     return tables.save(games.merge_versions(game, game_feed), target, GAME.name)
 
 
 def append_half_innings(table: Table, linescore_feed: DataFrame) -> DataFrame:
     """Append the half-innings that the table lacks, and return them."""
-    tables.save(linescore_feed.where(~linescores.is_usable()), table.folder, SET_ASIDE)
+    _set_aside(linescore_feed.where(~linescores.is_usable()), table.root, table.spec)
     return table.append(linescores.new_half_innings(table.read(), linescore_feed))
 
 
 def append_runner_plays(table: Table, runner_feed: DataFrame) -> DataFrame:
     """Append the runner rows that the table lacks, and return them."""
-    tables.save(runner_feed.where(~runners.is_usable()), table.folder, SET_ASIDE)
+    _set_aside(runner_feed.where(~runners.is_usable()), table.root, table.spec)
     return table.append(runners.new_runner_plays(table.read(), runner_feed))
 
 
 def restate_games(table: Table, linescore_feed: DataFrame) -> DataFrame:
     """Replace the delivered games in one write, so that none mixes old and new half-innings."""
-    tables.save(linescore_feed.where(~linescores.is_usable()), table.folder, SET_ASIDE)
+    _set_aside(linescore_feed.where(~linescores.is_usable()), table.root, table.spec)
     return table.replace(linescores.restate(table.read(), linescore_feed))
+
+
+def _set_aside(records: DataFrame, root: str, spec: TableSpec) -> None:
+    kept = TableSpec.like(f"{spec.name}_set_aside", records, ARRIVAL)
+    Table(records.sparkSession, root, kept).upsert(records)

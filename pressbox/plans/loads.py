@@ -20,7 +20,6 @@ from pressbox.sources import archives, layouts, tables
 from pressbox.sources.database import Database
 from pressbox.sources.dataset import Dataset
 from pressbox.sources.warehouse import Warehouse, describe_tables
-from pressbox.streaming import replay
 
 
 def _landing_folder(spark: SparkSession, data_dir: str) -> str:
@@ -122,7 +121,8 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landing, interrupted = _landing_folder(spark, data_dir), _new_warehouse(spark)
     interrupted.create_tables(Dataset(spark, data_dir), check=False)
-    earlier_half, _ = replay.arrival_waves(archives.list_archives(spark, landing), 2)
+    pending = loads.pending_archives(archives.list_archives(spark, landing), interrupted)
+    earlier_half, _ = archives.arrival_waves(pending, 2)
     for draft in loads.draft_loads(earlier_half, interrupted)[:-1]:
         draft.publish()
 

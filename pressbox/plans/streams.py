@@ -22,7 +22,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark, "stream")
     landing, warehouse = f"{folder}/landing", Warehouse(spark, f"{folder}/warehouse")
     warehouse.create_tables(data, check=False)
-    for wave in replay.arrival_waves(data.feed_archives):
+    for wave in archives.arrival_waves(data.feed_archives, replay.DELIVERIES):
         archives.write_archives(wave, landing)
         deliveries.archive_ingest(landing, warehouse).catch_up()
     return stored.control_totals(warehouse.game, warehouse.linescore, warehouse.runner_play)

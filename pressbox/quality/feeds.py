@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -21,9 +22,6 @@ from pressbox.operators.stretches import by_stretch, mark_stretches
 from pressbox.schemas import ARRIVAL, GAME, LINE_COUNTS, LINESCORE
 from pressbox.sources import archives, csv_records, layouts, zip_io
 
-# Ids that the frequent-items sketch tracks. Its counts are off by under 0.05 % of all records.
-TRACKED_RUNNERS = 10_000
-
 # The ranks of estimated quantiles are off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
@@ -154,9 +152,9 @@ def frequent_runners(runner_feed: DataFrame, min_share: float = 0.01) -> DataFra
     Every id with `min_share` of the records is reported, and none with under half of that.
     """
     threshold = 0.75 * min_share
-    top = F.call_function(
-        "approx_top_k", F.col("runnerid"), F.lit(int(1 / threshold) + 1), F.lit(TRACKED_RUNNERS)
-    )
+    # Tracking this many ids keeps every count within a twentieth of `min_share` of the truth.
+    reported, tracked = math.ceil(1 / threshold), math.ceil(100 / min_share)
+    top = F.call_function("approx_top_k", F.col("runnerid"), F.lit(reported), F.lit(tracked))
     return (
         runner_feed.where(F.col("runnerid").isNotNull())
         .agg(top.alias("top"), F.count("*").alias("total_records"))

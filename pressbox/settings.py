@@ -10,9 +10,12 @@ ARCHIVE_DIR = "spark.pressbox.archiveDir"
 WAREHOUSE_DIR = "spark.pressbox.warehouseDir"
 SEED_DIR = "spark.pressbox.seedDir"
 DATABASE_URL = "spark.pressbox.database.url"
+COMMIT_BYTES = "spark.pressbox.commitBytes"
 MAX_GROUP_ROWS = "spark.pressbox.maxGroupRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+DEFAULT_COMMIT_BYTES = 256 << 30
+
 # One task sorts or solves this many rows in less time than it would take to spread them.
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
@@ -42,6 +45,11 @@ def required(spark: SparkSession, name: str) -> str:
     return value
 
 
+def commit_bytes(spark: SparkSession) -> int:
+    """About how many bytes of archives a load takes on before it stores its progress."""
+    return int(spark.conf.get(COMMIT_BYTES, str(DEFAULT_COMMIT_BYTES)))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group are always left to a single task."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))

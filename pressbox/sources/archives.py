@@ -29,6 +29,7 @@ from pressbox import scratch
 from pressbox.filesystem import Location
 from pressbox.operators.sequences import BlockScan, count_so_far
 from pressbox.operators.skew import SizeSplit
+from pressbox.schemas import TableSpec
 from pressbox.sources import layouts, zip_io
 
 # The unpacked bytes that one task parses, as long as that takes no absurd number of tasks: sizes
@@ -41,9 +42,8 @@ LARGE_MEMBER_BYTES = 8 << 20
 
 _STAMPED_NAME = r"(?s)\A(?:.*/)?(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d\.\d{6})_(-?\d+)\.zip\z"
 
-_FILE = "path string, uri string, millis bigint"
+_FILE = "path string, uri string, size bigint, millis bigint"
 _MEMBER = (
-    "archive_id bigint, arrived_at timestamp_ntz, uri string, "
     "member_no int, member_name string, is_recovered boolean, "
     "extent struct<offset: bigint, method: int, crc: bigint, packed_size: bigint, size: bigint>"
 )
@@ -74,10 +74,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     files = _expand(children, partial(_find_archives, uri), _FILE)
     stated_id = _from_stamped_name("$7").try_cast("bigint")
     archive_id = F.coalesce(stated_id, F.xxhash64("path", "millis")).alias("archive_id")
-    # Written down, the list stays the same even if files land while a lost task is run again.
-    return scratch.materialize(
-        files.select(archive_id, _arrived_at(F.col("millis")), "uri"), "archives"
-    )
+    return files.select(archive_id, _arrived_at(F.col("millis")), "uri", "size")
 
 
 def watch_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,19 +91,27 @@ def watch_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", _arrived_at(F.unix_millis("modificationTime")))
 
 
+def arrival_waves(archives: DataFrame, count: int) -> list[DataFrame]:
+    """All the archives, cut by `arrived_at` into consecutive waves of about equal number."""
+    if count <= 1:
+        return [archives]
+    shares = [number / count for number in range(1, count)]
+    quantiles = F.percentile_approx("arrived_at", shares).cast("array<string>")
+    cuts = [F.lit(cut).cast("timestamp_ntz") for cut in archives.agg(quantiles).first()[0] or []]
+    wave = F.size(F.filter(F.array(*cuts), lambda cut: cut < F.col("arrived_at")))
+    return [archives.where(wave == number) for number in range(count)]
+
+
 def list_members(archives: DataFrame, *, recover: bool = False) -> DataFrame:
-    """One row per directory entry, with its `feed` and a `file_seq` that grows with arrival.
+    """Each archive's row once per entry, with the `feed` and a `file_seq` in order of arrival.
 
     An archive without a readable directory, such as a cut-off upload, gives a row with `member_no`
     0. With `recover`, the entries that can still be found in it follow, marked `is_recovered`.
     """
     arrival = ("arrived_at", "archive_id")
-    ordered = (
-        archives.select("archive_id", "arrived_at", "uri")
-        .repartitionByRange(_cores(archives), *arrival)
-        .sortWithinPartitions(*arrival)
-    )
-    members = _expand(ordered, partial(_archive_members, recover), _MEMBER).withColumns(
+    ordered = archives.repartitionByRange(_cores(archives), *arrival).sortWithinPartitions(*arrival)
+    columns = f"{TableSpec.like('archives', archives).ddl}, {_MEMBER}"
+    members = _expand(ordered, partial(_archive_members, recover), columns).withColumns(
         {"feed": layouts.feed_of(F.col("member_name")), "file_seq": F.monotonically_increasing_id()}
     )
     return scratch.materialize(members, "members")
@@ -209,7 +214,8 @@ def _find_archives(folder_uri: str, child: dict) -> Iterator[dict]:
         is_hidden = any(part.startswith((".", "_")) for part in relative.split("/"))
         if file.is_file and relative.endswith(".zip") and not is_hidden:
             uri = f"{folder_uri.rstrip('/')}/{quote(relative)}"
-            yield {"path": relative, "uri": uri, "millis": file.mtime_ns // 1_000_000}
+            millis = file.mtime_ns // 1_000_000
+            yield {"path": relative, "uri": uri, "size": file.size, "millis": millis}
 
 
 def _archive_members(recover: bool, archive: dict) -> Iterator[dict]:

@@ -42,6 +42,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         self.spark = spark
+        self.root = root
         self.spec = spec
         self.folder = f"{root}/{spec.name}"
         self._location = Location(spark, self.folder)

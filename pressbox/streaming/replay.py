@@ -65,12 +65,3 @@ def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, configured)
-
-
-def arrival_waves(deliveries: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
-    """All of `deliveries`, cut by `arrived_at` into consecutive waves of about equal size."""
-    shares = [number / count for number in range(1, count)]
-    quantiles = F.percentile_approx("arrived_at", shares).cast("array<string>")
-    cuts = [F.lit(cut).cast("timestamp_ntz") for cut in deliveries.agg(quantiles).first()[0] or []]
-    wave = sum(((F.col("arrived_at") > cut).cast("int") for cut in cuts), F.lit(0))
-    return [deliveries.where(wave == number) for number in range(count)]

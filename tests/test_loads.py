@@ -2,6 +2,8 @@
 
 import os
 import zipfile
+from dataclasses import replace
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 
@@ -89,8 +91,8 @@ def test_a_single_archive_with_other_file_names_loads_into_another_table(landing
 def test_a_stop_between_rows_and_log_doubles_nothing(spark, landing, warehouse):
     lines = csv_file(LINES_HEADER, *line_records(1, 2, 0))
     deliver(landing, 1, zipped([("linescores.csv", lines)]))
-    listed = archives.list_archives(spark, str(landing))
-    [draft] = loads.draft_loads(listed, warehouse, [loads.LINESCORES])
+    pending = loads.pending_archives(archives.list_archives(spark, str(landing)), warehouse)
+    [draft] = loads.draft_loads(pending, warehouse, [loads.LINESCORES])
     assert warehouse.linescore.isEmpty()
     draft.table.publish(draft.write)
     for _ in range(2):
@@ -99,6 +101,25 @@ def test_a_stop_between_rows_and_log_doubles_nothing(spark, landing, warehouse):
         assert sorted(tuples(warehouse.linescore, "half", "runs")) == [(0, 2), (1, 0)]
 
 
+def test_a_backlog_keeps_the_waves_stored_before_a_failure(landing, warehouse, configure):
+    for archive_id in (1, 2):
+        records = game_record(archive_id), game_record(7, away_score=archive_id)
+        deliver(landing, archive_id, zipped([("games.csv", games_file(*records))]))
+    deliver(landing, 0, zipped([("notes.txt", "no games here")]))
+    configure({settings.COMMIT_BYTES: sum(file.stat().st_size for file in landing.iterdir()) - 1})
+    merge = Mock(wraps=loads.GAMES.merge, side_effect=[DEFAULT, OSError("disk full"), DEFAULT])
+    feeds = [replace(loads.GAMES, merge=merge)]
+
+    with pytest.raises(OSError, match="disk full"):
+        loads.load_folder(str(landing), warehouse, feeds)
+    assert dict(tuples(warehouse.game, "gamepk", "awayteamscore")) == {1: 3, 7: 1}
+    for _ in range(2):
+        report = loads.load_folder(str(landing), warehouse, feeds)
+    assert merge.call_count == 3
+    assert sorted(tuples(report, "archive_id", "status")) == [(1, "loaded"), (2, "loaded")]
+    assert dict(tuples(warehouse.game, "gamepk", "awayteamscore")) == {1: 3, 2: 3, 7: 1}
+
+
 def test_an_empty_folder_loads_nothing_and_a_missing_one_is_an_error(landing, warehouse):
     assert loads.load_folder(str(landing), warehouse).isEmpty()
     with pytest.raises(FileNotFoundError):

@@ -4,8 +4,14 @@ import re
 
 import pytest
 
-from pressbox import cli
+from pressbox import cli, settings
 from pressbox.plans import audits, reports
+from pressbox.quality import stored
+from pressbox.reports import base_out
+from pressbox.schemas import STORED_TABLES
+from pressbox.sources.dataset import Dataset
+from pressbox.sources.warehouse import Warehouse
+from tests.support.frames import assert_same_rows, rows_of
 
 JOBS = cli.jobs()
 READ_ONLY = [n for n, job in JOBS.items() if job.__module__ in (reports.__name__, audits.__name__)]
@@ -43,3 +49,18 @@ def test_limits_apply_before_rows_are_gathered(plan):
 def test_ordered_work_takes_one_shuffle_and_one_sort(plan, name):
     operators = re.findall(r"^\(\d+\) (\w+)", plan(name), re.MULTILINE)
     assert (operators.count("Exchange"), operators.count("Sort")) == (1, 1)
+
+
+def test_bucketed_tables_need_no_shuffle(spark, awkward_dir, tmp_path, configure, capsys):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create_tables(Dataset(spark, awkward_dir))
+    warehouse.copy_bucketed("by_game", settings.shuffle_partitions(spark))
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    game, linescore, runner_play = (spark.table(f"by_game.{spec.name}") for spec in STORED_TABLES)
+    for name, result in [
+        ("score_reconciliation", stored.score_reconciliation(game, linescore, runner_play)),
+        ("base_out_states", base_out.base_out_states(runner_play)),
+    ]:
+        result.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert_same_rows(rows_of(result), rows_of(JOBS[name](spark, awkward_dir)))
