@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pressbox import scratch, settings
 from pressbox.ingest import loads, refresh, salvage, staging
 from pressbox.operators.ranking import count_by
+from pressbox.operators.waves import in_waves
 from pressbox.quality import feeds, stored
 from pressbox.schemas import GAME, LINESCORE, RUNNER_PLAY
 from pressbox.settings import Settings
@@ -122,7 +123,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, interrupted = _landing_folder(spark, data_dir), _new_warehouse(spark)
     interrupted.create_tables(Dataset(spark, data_dir), check=False)
     pending = loads.pending_archives(archives.list_archives(spark, landing), interrupted)
-    earlier_half, _ = archives.arrival_waves(pending, 2)
+    earlier_half, _ = in_waves(pending, "arrived_at", 2)
     for draft in loads.draft_loads(earlier_half, interrupted)[:-1]:
         draft.publish()
 

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox import scratch
+from pressbox.operators.waves import in_waves
 from pressbox.quality import stored
-from pressbox.schemas import ARRIVAL
 from pressbox.sources import archives
 from pressbox.sources.dataset import Dataset
 from pressbox.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark, "stream")
     landing, warehouse = f"{folder}/landing", Warehouse(spark, f"{folder}/warehouse")
     warehouse.create_tables(data, check=False)
-    for wave in archives.arrival_waves(data.feed_archives, replay.DELIVERIES):
+    for wave in in_waves(data.feed_archives, "arrived_at", replay.DELIVERIES):
         archives.write_archives(wave, landing)
         deliveries.archive_ingest(landing, warehouse).catch_up()
     return stored.control_totals(warehouse.game, warehouse.linescore, warehouse.runner_play)
@@ -31,21 +31,21 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_game_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every delivered game, and how many versions were seen."""
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark, "stream")
-    versions = Replay(data.game_feed, f"{folder}/versions", ARRIVAL)
+    versions = Replay(data.game_feed, f"{folder}/versions", order="file_seq")
     return replay.run(games.game_upserts(versions.stream, folder), versions)
 
 
 def stream_team_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular-season wins per team, corrected as later game versions come in."""
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark, "stream")
-    versions = Replay(data.game_feed, f"{folder}/versions", ARRIVAL)
+    versions = Replay(data.game_feed, f"{folder}/versions", order="file_seq")
     return replay.run(games.team_wins(versions.stream, data.game, folder), versions)
 
 
 def stream_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoreboard of every delivered game, by its latest file."""
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark, "stream")
-    halves = Replay(data.linescore_feed, f"{folder}/halves")
+    halves = Replay(data.linescore_feed, f"{folder}/halves", order="file_seq")
     return replay.run(games.live_scores(halves.stream, folder), halves)
 
 
@@ -60,7 +60,7 @@ def stream_comeback_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every runner movement once, as it was first delivered."""
     data, folder = Dataset(spark, data_dir), scratch.new_folder(spark, "stream")
-    records = Replay(data.runner_feed, f"{folder}/records", ARRIVAL)
+    records = Replay(data.runner_feed, f"{folder}/records", order="file_seq")
     return replay.run(runners.first_movements(records.stream, folder), records)
 
 

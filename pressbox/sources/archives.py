@@ -91,17 +91,6 @@ def watch_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", _arrived_at(F.unix_millis("modificationTime")))
 
 
-def arrival_waves(archives: DataFrame, count: int) -> list[DataFrame]:
-    """All the archives, cut by `arrived_at` into consecutive waves of about equal number."""
-    if count <= 1:
-        return [archives]
-    shares = [number / count for number in range(1, count)]
-    quantiles = F.percentile_approx("arrived_at", shares).cast("array<string>")
-    cuts = [F.lit(cut).cast("timestamp_ntz") for cut in archives.agg(quantiles).first()[0] or []]
-    wave = F.size(F.filter(F.array(*cuts), lambda cut: cut < F.col("arrived_at")))
-    return [archives.where(wave == number) for number in range(count)]
-
-
 def list_members(archives: DataFrame, *, recover: bool = False) -> DataFrame:
     """Each archive's row once per entry, with the `feed` and a `file_seq` in order of arrival.
 

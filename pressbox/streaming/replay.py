@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox.filesystem import Location
+from pressbox.operators.waves import wave_number
 from pressbox.settings import SHUFFLE_PARTITIONS
 from pressbox.streaming.job import StreamJob
 
@@ -19,11 +19,11 @@ DELIVERIES = 3
 class Replay:
     """All of `rows`, cut into deliveries of Parquet files that reach an inbox one at a time.
 
-    With `order`, earlier rows are delivered first. Without, rows are dealt out by hash.
+    With `order`, rows come by that column, the lowest first. Without, rows are dealt out by hash.
     """
 
     def __init__(
-        self, rows: DataFrame, folder: str, order: Sequence[str] = (), deliveries: int = DELIVERIES
+        self, rows: DataFrame, folder: str, order: str | None = None, deliveries: int = DELIVERIES
     ) -> None:
         self.deliveries = deliveries
         self._spark = rows.sparkSession
@@ -33,9 +33,7 @@ class Replay:
             self._inbox, recursiveFileLookup=True
         )
         if order:
-            files_each = math.ceil(self._spark.sparkContext.defaultParallelism / deliveries)
-            rows = rows.repartitionByRange(deliveries * files_each, *order)
-            delivery = F.floor(F.spark_partition_id() / files_each)
+            delivery = wave_number(rows, order, deliveries)
         else:
             delivery = F.pmod(F.xxhash64(*rows.columns), deliveries)
         rows.withColumn("delivery", delivery).write.parquet(self._waiting, partitionBy="delivery")

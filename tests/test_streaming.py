@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pressbox import expected_sql
-from pressbox.schemas import ARRIVAL
 from pressbox.sources.dataset import Dataset
 from pressbox.sources.tables import Table
 from pressbox.streaming import deliveries, games, runners
@@ -13,13 +12,13 @@ from tests.support.frames import assert_same_rows, query, rows_of
 
 # Each job with the tables that it streams, their order if it matters, and its fixed tables.
 STREAMS = {
-    "stream_game_upserts": (games.game_upserts, ["game_feed"], (), []),
-    "stream_team_wins": (games.team_wins, ["game_feed"], ARRIVAL, ["game"]),
-    "stream_live_scores": (games.live_scores, ["linescore_feed"], (), []),
-    "stream_comeback_alerts": (games.comeback_alerts, ["game", "linescore"], (), []),
-    "stream_first_movements": (runners.first_movements, ["runner_feed"], ARRIVAL, []),
-    "stream_runner_totals": (runners.runner_totals, ["runner_play"], (), ["game"]),
-    "stream_delivery_windows": (deliveries.delivery_windows, ["feed_files"], (), []),
+    "stream_game_upserts": (games.game_upserts, ["game_feed"], None, []),
+    "stream_team_wins": (games.team_wins, ["game_feed"], "file_seq", ["game"]),
+    "stream_live_scores": (games.live_scores, ["linescore_feed"], None, []),
+    "stream_comeback_alerts": (games.comeback_alerts, ["game", "linescore"], None, []),
+    "stream_first_movements": (runners.first_movements, ["runner_feed"], "file_seq", []),
+    "stream_runner_totals": (runners.runner_totals, ["runner_play"], None, ["game"]),
+    "stream_delivery_windows": (deliveries.delivery_windows, ["feed_files"], None, []),
 }
 
 
