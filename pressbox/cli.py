@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -150,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("pressbox").setLevel(logging.INFO)
     spark = build_session(conf=dict(args.conf))
     for option, (setting, _) in _SETTING_OPTIONS.items():
         if value := getattr(args, option):

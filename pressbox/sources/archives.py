@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from pressbox import scratch
 from pressbox.filesystem import Location
-from pressbox.operators.sequences import BlockScan, count_so_far
+from pressbox.operators.ranking import with_position
 from pressbox.operators.skew import SizeSplit
 from pressbox.schemas import TableSpec
 from pressbox.sources import layouts, zip_io
@@ -114,12 +114,13 @@ def is_unreadable() -> Column:
 def describe_members(members: DataFrame) -> DataFrame:
     """The members with their unpacked size, and the feed files numbered from 1 by arrival."""
     is_feed_file = F.col("feed").isNotNull()
-    listed = members.select(
-        *_ORIGIN, "member_name", F.col("extent.size").alias("size_bytes"), "feed"
-    )
-    ranked = BlockScan((), ("file_seq",)).add(listed, file_rank=count_so_far(is_feed_file))
-    return ranked.select(
-        *listed.columns[1:], F.when(is_feed_file, F.col("file_rank")).alias("file_rank")
+    size = F.col("extent.size").alias("size_bytes")
+    listed = members.select(*_ORIGIN, "member_name", size, "feed")
+    ranked = with_position(listed.where(is_feed_file).orderBy("file_seq"))
+    return (
+        listed.where(~is_feed_file)
+        .unionByName(ranked.withColumnRenamed("position", "file_rank"), allowMissingColumns=True)
+        .drop("file_seq")
     )
 
 

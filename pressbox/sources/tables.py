@@ -2,7 +2,9 @@
 
 Every write goes to a new numbered folder, and counts once a marker file is put into it. A job that
 stops midway leaves a folder without a marker, which readers ignore. Nothing is overwritten, renamed
-or deleted, so this holds on object stores too. A table has one writer at a time.
+or deleted, so this holds on object stores too.
+
+A table has one writer at a time. Of two runs that overlap by accident, one is refused.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pressbox.filesystem import Location
 from pressbox.operators import constraints
 from pressbox.operators.merge import last_per_key
-from pressbox.operators.skew import join_null_safe
+from pressbox.operators.skew import join_null_safe, union_all
 from pressbox.schemas import TableSpec
 
 MARKER = "_PUBLISHED"
@@ -28,6 +30,10 @@ Mode = Literal["replace", "append", "upsert"]
 _FOLDER_NAME = re.compile(r"(\d{10})-(replace|append|upsert)")
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to the table while this one was working on it."""
+
+
 class Write(NamedTuple):
     number: int
     mode: Mode
@@ -46,23 +52,23 @@ class Table:
         self.spec = spec
         self.folder = f"{root}/{spec.name}"
         self._location = Location(spark, self.folder)
+        self._last_read: list[Write] | None = None
 
     def exists(self) -> bool:
         return bool(self._current_writes())
 
     def read(self) -> DataFrame:
         """The rows published so far. Later writes do not change the returned DataFrame."""
-        writes = self._current_writes()
+        writes = self._last_read = self._current_writes()
         rows = self._scan([write for write in writes if write.mode != "upsert"])
         upserts = [write for write in writes if write.mode == "upsert"]
         if not upserts:
             return rows
-        changes = self._scan(upserts)
-        untouched = join_null_safe(rows, changes.select(*self.spec.key), self.spec.key, "left_anti")
-        if len(upserts) > 1:
-            dated = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = last_per_key(dated, self.spec.key, ["_file"]).drop("_file")
-        return untouched.unionByName(changes)
+        key = self.spec.key
+        changes = union_all(self._scan([w]).withColumn("_write", F.lit(w.number)) for w in upserts)
+        latest = last_per_key(changes, key, ["_write"]) if len(upserts) > 1 else changes
+        untouched = join_null_safe(rows, changes.select(*key), key, "left_anti")
+        return untouched.unionByName(latest.drop("_write"))
 
     def insert(self, rows: DataFrame) -> None:
         """Append rows of unknown quality. Refuses them all if they break a constraint."""
@@ -96,11 +102,14 @@ class Table:
 
     def publish(self, write: Write) -> DataFrame:
         """Show a draft to readers, and return its rows as read back."""
+        current = self._current_writes()
+        if self._all_writes()[-1] != write or self._last_read not in (None, current):
+            raise ConcurrentWriteError(f"{self.folder} has another writer")
         Location(self.spark, f"{self._path(write)}/{MARKER}").touch()
-        if write.mode == "upsert":
-            modes = [current.mode for current in self._current_writes()]
-            if modes.count("upsert") >= MAX_PENDING_UPSERTS:
-                self.compact()
+        self._last_read = None
+        upserts = sum(earlier.mode == "upsert" for earlier in current)
+        if write.mode == "upsert" and upserts + 1 >= MAX_PENDING_UPSERTS:
+            self.compact()
         return self._scan([write])
 
     def unused_folders(self) -> list[str]:

@@ -32,7 +32,7 @@ class StreamJob:
             self.changes.writeStream.outputMode("update")
             .foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", f"{self.target}/progress")
-            .trigger(**trigger)
+            .trigger(**(trigger or {"processingTime": "0 seconds"}))
             .start()
         )
 

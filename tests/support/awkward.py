@@ -1,7 +1,7 @@
 """Small made-up tables that keep their keys and required columns, and nothing else.
 
 They are full of nulls, ties, repeats, extreme numbers and deliberately corrupted text, and in each
-table one game, file or team holds at least a third of the rows.
+table one game, file or team holds about a third of the rows.
 """
 
 import random
@@ -16,7 +16,8 @@ from tests.support import deliveries
 INT_MAX = 2**31 - 1
 GAMES = [-4, 0, *range(2**40, 2**40 + 48)]
 HOT_GAME = GAMES[2]
-TEAMS = [1, 1, 1, 1, 1, 2, 3, 4, 2**35, None]
+HOT_TEAM = 1
+TEAMS = [HOT_TEAM, 2, 2, 3, 3, 4, 2**35, 2**35, None]
 NAMES = ["Ants", "Ants ", "ANTS", "Bées", "Be\u0301es", "\U0001f41d", "\uff21", "TIE", ""]
 BASES = ["", "1B", "2B", "3B"]
 UUID = "0123ABCD-0000-4000-a000-00000000000F"
@@ -90,8 +91,9 @@ class _Maker(random.Random):
             "venuename": self.usually(["", 'The "Yard",\r\nEast ', "\\N"]),
             "scheduledinnings": self.usually([7, 9]),
         }
-        for side in ("away", "home"):
-            row[f"{side}teamid"] = self.choice(TEAMS)
+        teams = self.usually([HOT_TEAM], TEAMS), self.choice(TEAMS)
+        for side, team in zip(self.sample(["away", "home"], 2), teams):
+            row[f"{side}teamid"] = team
             row[f"{side}teamname"] = self.usually(NAMES)
             row[f"{side}teamscore"] = self.usually(range(4), [None, INT_MAX, -INT_MAX])
         if gamepk == HOT_GAME:

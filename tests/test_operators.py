@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressbox import settings
-from pressbox.operators import merge, ranking, sequences, skew
+from pressbox.operators import merge, ranking, sequences, skew, stretches, waves
 from pressbox.operators.components import connected_components
 from pressbox.operators.sequences import BlockScan, Scan
 from pressbox.schemas import TableSpec
@@ -64,6 +64,37 @@ def test_a_hot_group_is_walked_by_many_tasks(spark, configure):
     assert all(count < 10_000 and is_right for _, count, is_right in per_task)
 
 
+@pytest.mark.parametrize("kind", [Scan, BlockScan])
+def test_null_keys_form_stretches_even_at_the_edges(spark, kind):
+    rows = numbers(spark, "place key", enumerate([None, None, 1, 2, 2, 1, None]))
+    marked = stretches.mark_stretches(rows, kind((), ("place",)), ["key"], with_ends=True)
+    marks = sorted(tuples(marked, "place", "opens", "closes"))
+    assert [place for place, opens, _ in marks if opens] == [0, 2, 3, 5, 6]
+    assert [place for place, _, closes in marks if closes] == [1, 2, 4, 5, 6]
+
+
+def test_a_hot_file_is_cut_into_small_pieces_of_whole_stretches(spark, configure):
+    configure({settings.MAX_GROUP_ROWS: 100})
+    columns = "1L AS file_seq", "9 * id - 50 AS row_no", "id div 7 AS k"
+    records = spark.range(7000).selectExpr(*columns)
+
+    def walk(part, scan):
+        sized = scan.add_totals(part, piece_rows=F.count("*"))
+        return scan.within("k").add_totals(sized, stretch_rows=F.count("*"))
+
+    walked = stretches.by_stretch(records, ["k"], walk).toPandas()
+    assert len(walked) == 7000
+    assert (walked.stretch_rows == 7).all()
+    assert walked.piece_rows.max() <= 300
+
+
+def test_waves_are_consecutive_and_lose_no_row(spark):
+    rows = spark.range(90).withColumn("arrival", F.col("id") % 30 + 2**60)
+    cut = [sorted(tuples(wave, "arrival")) for wave in waves.in_waves(rows, "arrival", 3)]
+    assert [len(wave) for wave in cut] == [30, 30, 30]
+    assert [row for wave in cut for row in wave] == sorted(tuples(rows, "arrival"))
+
+
 def test_spark_can_split_the_join_behind_group_values(spark, configure):
     configure(
         {

@@ -74,6 +74,21 @@ def test_the_latest_upsert_wins_and_earlier_readers_are_undisturbed(table, notes
     assert dict(tuples(before)) == {1: "a", 2: "b", None: "c"}
 
 
+def test_a_write_based_on_outdated_rows_is_refused(spark, table, notes):
+    table.read()
+    Table(spark, table.root, SPEC).append(notes((1, "quicker")))
+    with pytest.raises(tables.ConcurrentWriteError):
+        table.append(notes((1, "slower")))
+    assert tuples(table.read()) == [(1, "quicker")]
+
+
+def test_a_draft_that_was_overtaken_is_refused(spark, table, notes):
+    draft = table.draft(notes((1, "given up for dead")), "append")
+    Table(spark, table.root, SPEC).draft(notes((1, "restarted")), "append")
+    with pytest.raises(tables.ConcurrentWriteError):
+        table.publish(draft)
+
+
 def test_upserts_are_folded_in_and_nothing_is_deleted(table, notes, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
     for note in "abc":
