@@ -25,6 +25,7 @@ class StreamJob:
     apply: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     target: str
+    has_state: bool = False
 
     def start(self, **trigger) -> StreamingQuery:
         """Start from the saved progress, with the arguments of `DataStreamWriter.trigger`."""
@@ -52,4 +53,4 @@ def upsert_into(aggregate: DataFrame, target: str, name: str, key: tuple[str, ..
     def apply(batch: DataFrame, _batch_id: int) -> None:
         table.upsert(batch)
 
-    return StreamJob(aggregate, apply, table.read, target)
+    return StreamJob(aggregate, apply, table.read, target, has_state=True)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressbox import settings
 from pressbox.filesystem import Location
 from pressbox.operators.waves import wave_number
 from pressbox.settings import SHUFFLE_PARTITIONS
@@ -46,20 +44,12 @@ class Replay:
 
 def run(job: StreamJob, *replays: Replay) -> DataFrame:
     """Make the deliveries in turn, restarting the job from its saved progress after each."""
-    with _one_state_partition_per_core(job.changes.sparkSession):
+    # Spark never merges state partitions, and each costs a commit per batch: one per core will do.
+    spark = job.changes.sparkSession
+    partitions = min(settings.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    with settings.overridden(spark, {SHUFFLE_PARTITIONS: partitions} if job.has_state else {}):
         for number in range(max(replay.deliveries for replay in replays)):
             for replay in replays:
                 replay.deliver(number)
             job.catch_up()
     return job.result()
-
-
-@contextmanager
-def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Spark never merges state partitions, and each of them costs a commit in every batch."""
-    configured = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)

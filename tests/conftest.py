@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
@@ -48,19 +49,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Set Spark properties for the length of one test."""
-    before = {}
-
-    def set_properties(properties):
-        for name, value in properties.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield set_properties
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda properties: stack.enter_context(settings.overridden(spark, properties))
 
 
 @pytest.fixture
