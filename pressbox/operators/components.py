@@ -25,21 +25,37 @@ def connected_components(edges: DataFrame, graph: Sequence[str], a: str, b: str)
     The columns `graph` tell the graphs apart; `a` and `b` are the ends of an edge. None is null.
     """
     graph = list(graph)
-    edges = edges.select(*graph, F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    small, large = split_by_size(edges.distinct(), graph)
+    edges = _distinct_edges(edges, graph, a, b)
+    small, large = split_by_size(edges, graph)
     schema = edges.toDF(*graph, "node", "component").schema
     labels = small.groupBy(*graph).applyInArrow(_label_in_task, schema)
     return labels if large is None else labels.union(_label_across_cluster(large, graph))
 
 
-def _label_in_task(edges: pa.Table) -> pa.Table:
-    ends = np.stack([edges["high"].to_numpy(), edges["low"].to_numpy()])
-    nodes, ends = np.unique(ends, return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+def components_of_one_graph(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """`node` and `component` for one graph, which stays spread over the cluster at any size."""
+    return _label_across_cluster(_distinct_edges(edges, [], a, b), [])
+
+
+def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's least linked node, updated for further edges from `ends[0]` to `ends[1]`."""
+    root = root.copy()
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root[root] != root).any():
             root = root[root]
+    return root
+
+
+def _distinct_edges(edges: DataFrame, graph: list[str], a: str, b: str) -> DataFrame:
+    ends = F.greatest(a, b).alias("high"), F.least(a, b).alias("low")
+    return edges.select(*graph, *ends).distinct()
+
+
+def _label_in_task(edges: pa.Table) -> pa.Table:
+    ends = np.stack([edges["high"].to_numpy(), edges["low"].to_numpy()])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    root = merge_roots(np.arange(len(nodes)), ends.reshape(2, -1))
     graph = edges.drop_columns(["high", "low"]).take(np.zeros(len(nodes), dtype=int))
     return graph.append_column("node", [nodes]).append_column("component", [nodes[root]])
 
