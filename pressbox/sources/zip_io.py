@@ -11,25 +11,25 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator, Sequence
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs
 
 CHUNK_BYTES = 1 << 20
 
-# A quote that is never closed would otherwise draw the rest of a huge file into memory.
-MAX_RECORD_BYTES = 1 << 28
-
 # What can be wrong with a record before it is parsed. A damaged file taints all its records.
 NOT_UTF8 = "the text is not UTF-8"
 OPEN_QUOTE = "a quote is never closed"
 CUT_OFF = "the file is cut off"
 DAMAGED = "the file is damaged"
 
-# One CSV record and its line end, or else the unfinished rest. Only a quote at the start of a field
-# opens quoted text.
-_RECORD = re.compile(rb'((?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+)\n|(.+)', re.S)
+# The parts of a CSV record. Only a quote at the start of a field opens quoted text.
+_PART = rb'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")'
+_RECORD_OR_REST = rb"(" + _PART + rb"*+)\n|(.+)"
+_OPEN_LINE = rb"(" + _PART + rb'*?(?<![^,\n])"(?:[^"\n]++|"")*+)\n(?=(?:[^"]++|"")*+(?:%b))'
+_END_OF_TEXT, _INSIDE_FIELD = rb"\Z", rb'"[^,\r\n]'
 
 # The fixed part of the header that precedes each member's data, as the ZIP format lays it out.
 _HEADER = "<6xHH4xIIIHH"
@@ -139,38 +139,85 @@ def walk_headers(archive: BinaryIO) -> list[tuple[str, Extent]]:
     return entries
 
 
-def read_records(archive: BinaryIO, extent: Extent) -> Iterator[tuple[list[str], list[str | None]]]:
+def read_records(
+    archive: BinaryIO, extent: Extent, lenient: bool = False
+) -> Iterator[tuple[list[str], list[str | None]]]:
     """A member's non-blank CSV records in blocks, each with its records' faults if it has any.
 
-    A member that cannot be read to its end closes with one record that carries the reason.
+    A record may have any length. One with a quote that is never closed ends with the quote's line,
+    and reading goes on after it. With `lenient`, a quote also counts as open if the one that would
+    close it stands in the middle of a field on a later line. A member that cannot be read to its
+    end closes with one record that carries the reason.
     """
-    rest = b""
+    open_ends = [_INSIDE_FIELD] if lenient else []
+    rest, position, last_closer = b"", 0, None
     try:
         member = _open_member(archive, extent)
-        while len(rest) <= MAX_RECORD_BYTES:
-            chunk = member.read1(max(CHUNK_BYTES, len(rest)))
-            pieces = _RECORD.findall(rest + (chunk or b"\n"))
-            rest = pieces[-1][1]
-            records = [text for line, _ in pieces if (text := line.removesuffix(b"\r"))]
-            if records:
-                yield _decode(records)
-            if not chunk:
-                break
-        fault = OPEN_QUOTE if rest else None
+        while chunk := member.read1(max(CHUNK_BYTES, len(rest))):
+            position += len(chunk)
+            # Rather than hold the rest of a huge file behind an open quote, look ahead once.
+            if last_closer is None and len(rest) > CHUNK_BYTES:
+                last_closer = _end_of_last_closer(archive, extent)
+            is_past_closers = last_closer is not None and position >= last_closer
+            is_decided = is_past_closers and not chunk.endswith(b'"')
+            rest = yield from _cut(rest + chunk, open_ends + [_END_OF_TEXT] * is_decided)
+        rest, fault = rest + b"\n", None
     except EOFError:
         fault = CUT_OFF
     except _BAD_DATA:
         fault = DAMAGED
+    stump = yield from _cut(rest, [*open_ends, _END_OF_TEXT])
     if fault:
-        yield [rest.decode(errors="replace")], [fault]
+        yield [stump.decode(errors="replace")], [fault]
 
 
-def _decode(records: list[bytes]) -> tuple[list[str], list[str | None]]:
-    try:
-        return list(map(bytes.decode, records)), []
-    except UnicodeDecodeError:
-        texts = [record.decode(errors="replace") for record in records]
-        return texts, [None if t.encode() == r else NOT_UTF8 for t, r in zip(texts, records)]
+def _cut(
+    data: bytes, open_ends: list[bytes]
+) -> Generator[tuple[list[str], list[str | None]], None, bytes]:
+    """Yield the finished records as one block, and return the unfinished rest.
+
+    A quote is open if its text runs over a line break and then into one of `open_ends`.
+    """
+    open_line = _OPEN_LINE % b"|".join(open_ends) if open_ends else b"(?!)()"
+    pieces = re.findall(open_line + b"|" + _RECORD_OR_REST, data, re.DOTALL)
+    lines = [
+        (text, bool(opened))
+        for opened, whole, _ in pieces
+        if (text := (opened or whole).removesuffix(b"\r"))
+    ]
+    if lines:
+        yield _decode(*zip(*lines))
+    return pieces[-1][2] if pieces else b""
+
+
+def _decode(
+    records: Sequence[bytes], are_open: Sequence[bool]
+) -> tuple[list[str], list[str | None]]:
+    if not any(are_open):
+        with suppress(UnicodeDecodeError):
+            return list(map(bytes.decode, records)), []
+    texts = [record.decode(errors="replace") for record in records]
+    return texts, [
+        NOT_UTF8 if text.encode() != record else OPEN_QUOTE if is_open else None
+        for text, record, is_open in zip(texts, records, are_open)
+    ]
+
+
+def _end_of_last_closer(archive: BinaryIO, extent: Extent) -> int:
+    """Where the member's last odd run of quotes ends. Only such a run can close quoted text."""
+    resume_at, position, last_closer = archive.tell(), 0, 0
+    run = range(0)
+    with suppress(EOFError, *_BAD_DATA):
+        member = _open_member(archive, extent)
+        while chunk := member.read1(CHUNK_BYTES):
+            for quotes in re.finditer(b'"+', chunk):
+                start, stop = position + quotes.start(), position + quotes.end()
+                if start > run.stop and len(run) % 2:
+                    last_closer = run.stop
+                run = range(run.start if start == run.stop else start, stop)
+            position += len(chunk)
+    archive.seek(resume_at)
+    return run.stop if len(run) % 2 else last_closer
 
 
 def _read_header(archive: BinaryIO, offset: int) -> tuple[str, int, Extent] | None:

@@ -16,16 +16,16 @@ LINES = [f"record {number},{number**5}" for number in range(400)]
 CONTENT = "\n".join(LINES).encode()
 
 
-def read(zip_bytes, extent):
+def read(zip_bytes, extent, lenient=False):
     found = []
-    for records, faults in zip_io.read_records(io.BytesIO(zip_bytes), extent):
+    for records, faults in zip_io.read_records(io.BytesIO(zip_bytes), extent, lenient):
         found += zip(records, faults or [None] * len(records), strict=True)
     return found
 
 
-def read_only_member(zip_bytes):
+def read_only_member(zip_bytes, lenient=False):
     [(_, extent)] = zip_io.read_directory(io.BytesIO(zip_bytes))
-    return read(zip_bytes, extent)
+    return read(zip_bytes, extent, lenient)
 
 
 @settings(deadline=None, database=None)
@@ -49,13 +49,47 @@ def test_records_survive_any_chunking(rows, chunk_bytes):
         (b"\n\r\na\r\n\n \nb", [("a", None), (" ", None), ("b", None)]),
         (b'5" tall,x\ny', [('5" tall,x', None), ("y", None)]),
         (b"a\nb\xff\nc\n", [("a", None), ("b�", zip_io.NOT_UTF8), ("c", None)]),
-        (b'a\n"b\nc', [("a", None), ('"b\nc\n', zip_io.OPEN_QUOTE)]),
+        (b'a\n"b\nc', [("a", None), ('"b', zip_io.OPEN_QUOTE), ("c", None)]),
+        (b'"a\nb","c\r\n""', [('"a\nb","c', zip_io.OPEN_QUOTE), ('""', None)]),
+        (b'"a\nb\xff', [('"a', zip_io.OPEN_QUOTE), ("b�", zip_io.NOT_UTF8)]),
+        (b'"a\xff\nb', [('"a�', zip_io.NOT_UTF8), ("b", None)]),
     ],
 )
 def test_faults_stay_with_their_record(content, expected):
     assert read_only_member(zipped([("a.csv", content)])) == expected
 
 
+@pytest.mark.parametrize("field", ["x" * 5000, '"' + 'say ""when""\n' * 400 + '"'])
+def test_a_record_of_many_chunks_is_whole_and_so_are_those_after_it(field):
+    with patch.object(zip_io, "CHUNK_BYTES", 16):
+        content = f"a\n1,{field},2\nb\nc"
+        records = read_only_member(zipped([("a.csv", content)], zipfile.ZIP_STORED))
+    assert records == [("a", None), (f"1,{field},2", None), ("b", None), ("c", None)]
+
+
+def test_the_text_after_an_open_quote_is_not_held_in_memory():
+    zip_bytes = zipped([("a.csv", b'1,"open\n' + CONTENT)], zipfile.ZIP_STORED)
+    [(_, extent)] = zip_io.read_directory(io.BytesIO(zip_bytes))
+    with patch.object(zip_io, "CHUNK_BYTES", 100):
+        blocks = [records for records, _ in zip_io.read_records(io.BytesIO(zip_bytes), extent)]
+    assert [record for block in blocks for record in block] == ['1,"open', *LINES]
+    assert max(sum(map(len, block)) for block in blocks) < 500
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.text(',"\n\ra', max_size=40), st.integers(1, 9), st.booleans())
+def test_chunks_never_change_how_stray_quotes_are_read(content, chunk_bytes, lenient):
+    zip_bytes = zipped([("a.csv", content)])
+    whole = read_only_member(zip_bytes, lenient)
+    with patch.object(zip_io, "CHUNK_BYTES", chunk_bytes):
+        assert read_only_member(zip_bytes, lenient) == whole
+
+
+def test_leniently_a_later_quoted_field_does_not_close_a_stray_quote():
+    records = read_only_member(zipped([("a.csv", '1,"a\n2,b\n3,"c\nd"')]), lenient=True)
+    assert records == [('1,"a', zip_io.OPEN_QUOTE), ("2,b", None), ('3,"c\nd"', None)]
+
+
 @pytest.mark.parametrize(
     "method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
 )
