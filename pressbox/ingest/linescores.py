@@ -128,6 +128,7 @@ def new_half_innings(linescore: DataFrame, linescore_feed: DataFrame) -> DataFra
     """The first delivery of each half-inning that is not stored yet."""
     stored = touched_by(linescore, linescore_feed, "gamepk")
     scored = trace_stretches(usable_halves(linescore_feed)).select(*ARRIVAL, *LINESCORE.columns)
+    scored = scratch.materialize(scored, "scored-halves")
     return TRACED_LINESCORE.conform(insert_new(stored, scored, LINESCORE.key, ARRIVAL))
 
 

@@ -17,13 +17,10 @@ from pressbox.functions import baserunning, games
 from pressbox.functions.baserunning import HIT_EVENTS
 from pressbox.functions.columns import named, or_zero
 from pressbox.functions.games import FINAL
-from pressbox.operators.ranking import with_rank
+from pressbox.operators.ranking import with_rank_of_many
 from pressbox.reports.base_out import OUTS_PER_HALF
 from pressbox.sources import tables
 
-# Scores keep few decimals, so that ranking has few distinct values to put in order.
-SCORE_DECIMALS = 3
-
 
 def imbalances(game: DataFrame, linescore: DataFrame, runner_play: DataFrame) -> DataFrame:
     """One row per finished game and `measure`, with a `gap` that is 0 in a perfect record."""
@@ -101,12 +98,14 @@ def score_games(measured: DataFrame, norms: DataFrame) -> DataFrame:
     gap = F.col("gap")
     surprise = F.when(gap > 0, F.col("decay") * F.log(gap) - F.log("share_off"))
     worst = F.max(F.when(gap > 0, F.struct(surprise, "measure", "gap")))
+    # Added in a fixed order, the few surprises of equally flawed games give exactly equal scores.
+    squares = F.aggregate(F.sort_array(F.collect_list(surprise**2)), F.lit(0.0), lambda a, b: a + b)
     # The norms have one row per measure.
     return (
         measured.join(F.broadcast(norms), "measure")
         .groupBy("gamepk")
         .agg(
-            F.round(F.sqrt(or_zero(F.sum(surprise**2))), SCORE_DECIMALS).alias("score"),
+            F.sqrt(squares).alias("score"),
             worst["measure"].alias("main_reason"),
             worst["gap"].alias("gap"),
         )
@@ -119,4 +118,4 @@ def rank_unusual_games(
     """Score and `rank` every finished game. What was learnt is saved as `norms` in `target`."""
     measured = scratch.materialize(imbalances(game, linescore, runner_play), "imbalances")
     norms = tables.save(learn_norms(measured), target, "norms")
-    return with_rank(score_games(measured, norms), "score").drop("is_tied")
+    return with_rank_of_many(score_games(measured, norms), "score", ["gamepk"])

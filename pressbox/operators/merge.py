@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressbox import scratch
 from pressbox.functions.columns import named
 from pressbox.operators.skew import distinct_groups
 
@@ -48,8 +49,19 @@ def touched_by(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame
 def insert_new(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], arrival: Sequence[str]
 ) -> DataFrame:
-    """The rows to append when the first write wins: the first arrival of each new key."""
-    return first_per_key(incoming, key, arrival).join(stored, list(key), "left_anti")
+    """The rows to append when the first write wins: the first arrival of each new key.
+
+    Few keys come twice, and they are found from the key columns alone, which hold no nulls. All
+    other rows pass through unsorted. `incoming` is read several times, so it should be stored.
+    """
+    key = list(key)
+    keys = incoming.select(*key, F.lit(True).alias("_is_new")).union(
+        stored.select(*key, F.lit(False))
+    )
+    counted = keys.groupBy(*key).agg(F.count("*").alias("_rows"), F.min("_is_new").alias("_is_new"))
+    contested = scratch.materialize(counted.where("_rows > 1"), "contested-keys")
+    rivals = incoming.join(contested.where("_is_new"), key, "left_semi")
+    return incoming.join(contested, key, "left_anti").union(first_per_key(rivals, key, arrival))
 
 
 def latest_versions(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressbox import scratch
+from pressbox.operators.skew import with_group_values
 
 
 def count_by(rows: DataFrame, keys: Sequence[str | Column], name: str) -> DataFrame:
@@ -59,6 +60,12 @@ def with_rank(rows: DataFrame, metric: str, group: Sequence[str] = ()) -> DataFr
     return rows.join(ranks, [*group, metric]).select(*rows.columns, "rank", "is_tied")
 
 
+def with_rank_of_many(rows: DataFrame, metric: str, keys: Sequence[str]) -> DataFrame:
+    """Add `rank` by a metric that may differ in every row. `keys` spread a tie over many tasks."""
+    placed = with_position(rows.orderBy(*highest_first(metric, keys)))
+    return with_group_values(placed, [metric], rank=F.min("position")).drop("position")
+
+
 def with_position(ordered: DataFrame) -> DataFrame:
     """Number the rows of a sorted DataFrame from 1, leaving them spread over their partitions."""
     marked = ordered.withColumns(

@@ -117,6 +117,22 @@ def test_ranks_are_shared_and_then_skipped(spark):
     assert tuples(ranked, "rank", "is_tied") == expected
 
 
+def test_scores_that_differ_by_a_hair_get_different_ranks(spark):
+    scores = spark.createDataFrame(enumerate([1.0, 1.0000001, 1.0, 0.5]), "id long, score double")
+    ranked = ranking.with_rank_of_many(scores, "score", ["id"])
+    assert sorted(tuples(ranked, "id", "rank")) == [(0, 2), (1, 1), (2, 2), (3, 4)]
+
+
+def test_only_contested_keys_are_sorted_when_the_first_write_wins(spark, capsys):
+    rows = [(1, 9, "held"), (2, 8, "late"), (2, 7, "first"), (3, 6, "alone")]
+    incoming = spark.createDataFrame(rows, "id long, arrival long, note string")
+    new = merge.insert_new(spark.range(2), incoming, ["id"], ["arrival"])
+    new.explain()
+    uncontested_branch = capsys.readouterr().out.split("+- Project")[0]
+    assert "LeftAnti" in uncontested_branch and "Sort" not in uncontested_branch
+    assert sorted(tuples(new)) == [(2, 7, "first"), (3, 6, "alone")]
+
+
 def test_positions_run_on_across_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     numbered = ranking.with_position(spark.range(1000).orderBy(F.desc("id")))
