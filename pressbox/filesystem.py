@@ -17,6 +17,14 @@ class Location:
         """The absolute, percent-encoded address, with its scheme."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The absolute path as Spark's file sources spell it: with its scheme, but not encoded."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -12,10 +12,15 @@ ARCHIVE_DIR = "spark.pressbox.archiveDir"
 WAREHOUSE_DIR = "spark.pressbox.warehouseDir"
 SEED_DIR = "spark.pressbox.seedDir"
 DATABASE_URL = "spark.pressbox.database.url"
+DATABASE_CONNECTIONS = "spark.pressbox.database.connections"
+BUCKET_BYTES = "spark.pressbox.bucketBytes"
+STATE_PARTITIONS = "spark.pressbox.statePartitions"
 COMMIT_BYTES = "spark.pressbox.commitBytes"
 MAX_GROUP_ROWS = "spark.pressbox.maxGroupRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+DEFAULT_DATABASE_CONNECTIONS = 8
+DEFAULT_BUCKET_BYTES = 256 << 20
 DEFAULT_COMMIT_BYTES = 256 << 30
 
 # One task sorts or solves this many rows in less time than it would take to spread them.
@@ -47,6 +52,27 @@ def required(spark: SparkSession, name: str) -> str:
     return value
 
 
+def database_connections(spark: SparkSession) -> int:
+    """The most connections over which one table of a database is written or read."""
+    return int(spark.conf.get(DATABASE_CONNECTIONS, str(DEFAULT_DATABASE_CONNECTIONS)))
+
+
+def bucket_bytes(spark: SparkSession) -> int:
+    """About how many bytes of a large table have to be read to look up one game."""
+    return int(spark.conf.get(BUCKET_BYTES, str(DEFAULT_BUCKET_BYTES)))
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a new stream cuts its state, for good.
+
+    Each costs a commit per batch, so a local session, which cannot grow, gets one per core at most.
+    """
+    default = shuffle_partitions(spark)
+    if is_local(spark):
+        default = min(default, spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(STATE_PARTITIONS, str(default)))
+
+
 def commit_bytes(spark: SparkSession) -> int:
     """About how many bytes of archives a load takes on before it stores its progress."""
     return int(spark.conf.get(COMMIT_BYTES, str(DEFAULT_COMMIT_BYTES)))

@@ -4,6 +4,9 @@ Every write goes to a new numbered folder, and counts once a marker file is put
 stops midway leaves a folder without a marker, which readers ignore. Nothing is overwritten, renamed
 or deleted, so this holds on object stores too.
 
+When folders pile up, the latest and smallest are folded into one. A large fold is partitioned by a
+hash of the first key column, so that a small batch reads only the partitions of its own games.
+
 A table has one writer at a time. Of two runs that overlap by accident, one is refused.
 """
 
@@ -12,9 +15,10 @@ from __future__ import annotations
 import re
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressbox import settings
 from pressbox.filesystem import Location
 from pressbox.operators import constraints
 from pressbox.operators.merge import last_per_key
@@ -22,12 +26,12 @@ from pressbox.operators.skew import join_null_safe, union_all
 from pressbox.schemas import TableSpec
 
 MARKER = "_PUBLISHED"
+_BUCKET = "key_bucket"
 
-# Upserts are resolved when the table is read. After this many the table is rewritten instead.
-MAX_PENDING_UPSERTS = 32
+MAX_LIVE_WRITES = 16
 
 Mode = Literal["replace", "append", "upsert"]
-_FOLDER_NAME = re.compile(r"(\d{10})-(replace|append|upsert)")
+_FOLDER_NAME = re.compile(r"(\d{10})-(replace|append|upsert)(?:-from(\d+)-in(\d+))?")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -35,12 +39,17 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Write(NamedTuple):
+    """A fold stands in for the writes from number `since` on, and has so many `buckets`."""
+
     number: int
     mode: Mode
+    since: int = 0
+    buckets: int = 1
 
     @property
     def name(self) -> str:
-        return f"{self.number:010d}-{self.mode}"
+        fold = f"-from{self.since}-in{self.buckets}" if self.since else ""
+        return f"{self.number:010d}-{self.mode}{fold}"
 
 
 class Table:
@@ -59,16 +68,26 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows published so far. Later writes do not change the returned DataFrame."""
-        writes = self._last_read = self._current_writes()
-        rows = self._scan([write for write in writes if write.mode != "upsert"])
-        upserts = [write for write in writes if write.mode == "upsert"]
-        if not upserts:
-            return rows
-        key = self.spec.key
-        changes = union_all(self._scan([w]).withColumn("_write", F.lit(w.number)) for w in upserts)
-        latest = last_per_key(changes, key, ["_write"]) if len(upserts) > 1 else changes
-        untouched = join_null_safe(rows, changes.select(*key), key, "left_anti")
-        return untouched.unionByName(latest.drop("_write"))
+        self._last_read = self._current_writes()
+        return self._resolve(self._last_read)
+
+    def read_around(self, batch: DataFrame) -> DataFrame:
+        """Like `read`, without the buckets that hold no value of the batch's first key column."""
+        self._last_read = self._current_writes()
+        # Bucket counts are powers of two, so the finest buckets tell all the coarser ones.
+        finest = max((write.buckets for write in self._last_read), default=1)
+        if finest == 1:
+            return self._resolve(self._last_read)
+        wanted = batch.select(self._bucket(finest)).distinct().collect()
+        return self._resolve(self._last_read, [bucket for (bucket,) in wanted])
+
+    def prepare_lookups(self) -> None:
+        """Fold any large plain write into buckets. That pays if many small batches follow."""
+        writes, limit = self._current_writes(), 2 * settings.bucket_bytes(self.spark)
+        for place, write in enumerate(writes):
+            if not write.since and self._size(write) > limit:
+                self._fold(writes[place:])
+                return
 
     def insert(self, rows: DataFrame) -> None:
         """Append rows of unknown quality. Refuses them all if they break a constraint."""
@@ -90,13 +109,13 @@ class Table:
 
     def compact(self) -> str:
         """Bring the table into a single folder of plain Parquet files, and return that folder."""
-        if len(self._current_writes()) != 1:
+        if [write.buckets for write in self._current_writes()] != [1]:
             self.replace(self.read())
         return self._path(self._current_writes()[0])
 
     def draft(self, rows: DataFrame, mode: Mode) -> Write:
         """Write rows, matching columns by name, without showing them to readers."""
-        write = Write(max((write.number for write in self._all_writes()), default=0) + 1, mode)
+        write = Write(self._next_number(), mode)
         self.spec.conform(rows).write.parquet(self._path(write))
         return write
 
@@ -107,9 +126,8 @@ class Table:
             raise ConcurrentWriteError(f"{self.folder} has another writer")
         Location(self.spark, f"{self._path(write)}/{MARKER}").touch()
         self._last_read = None
-        upserts = sum(earlier.mode == "upsert" for earlier in current)
-        if write.mode == "upsert" and upserts + 1 >= MAX_PENDING_UPSERTS:
-            self.compact()
+        if write.mode != "replace" and not write.since and len(current) + 1 >= MAX_LIVE_WRITES:
+            self._fold(self._small_tail([*current, write]))
         return self._scan([write])
 
     def unused_folders(self) -> list[str]:
@@ -119,13 +137,17 @@ class Table:
 
     def _all_writes(self) -> list[Write]:
         matches = map(_FOLDER_NAME.fullmatch, self._location.children())
-        return [Write(int(match[1]), match[2]) for match in matches if match]
+        return [Write(int(m[1]), m[2], int(m[3] or 0), int(m[4] or 1)) for m in matches if m]
+
+    def _next_number(self) -> int:
+        return max((write.number for write in self._all_writes()), default=0) + 1
 
     def _current_writes(self) -> list[Write]:
-        """The published writes from the last replacement on."""
+        """The published writes from the last replacement on, save those that were folded."""
         current = []
         for write in reversed(self._all_writes()):
-            if self._location.contains(f"{write.name}/{MARKER}"):
+            is_folded = current and 0 < current[-1].since <= write.number
+            if not is_folded and self._location.contains(f"{write.name}/{MARKER}"):
                 current.append(write)
                 if write.mode == "replace":
                     break
@@ -134,10 +156,68 @@ class Table:
     def _path(self, write: Write) -> str:
         return f"{self.folder}/{write.name}"
 
-    def _scan(self, writes: list[Write]) -> DataFrame:
-        if not writes:
-            return self.spec.from_rows(self.spark, [])
-        return self.spark.read.schema(self.spec.ddl).parquet(*map(self._path, writes))
+    def _size(self, write: Write) -> int:
+        return Location(self.spark, self._path(write)).size()
+
+    def _bucket(self, buckets: int) -> Column:
+        name = self.spec.key[0]
+        return F.pmod(F.xxhash64(F.col(name).cast(self.spec.columns[name])), buckets)
+
+    def _small_tail(self, writes: list[Write]) -> list[Write]:
+        """The latest writes, from the first that is no larger than all those after it together.
+
+        A row thus moves to a folder of about twice the size each time, and so is seldom rewritten.
+        """
+        sizes = [self._size(write) for write in writes]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        return writes[min(next(outweighed, len(writes)), len(writes) - 2) :]
+
+    def _fold(self, tail: list[Write]) -> None:
+        size = sum(map(self._size, tail)) if self.spec.key else 0
+        buckets = 1 << (size // settings.bucket_bytes(self.spark)).bit_length()
+        self._last_read = self._current_writes()
+        if self._last_read[-len(tail) :] != tail:
+            raise ConcurrentWriteError(f"{self.folder} has another writer")
+        mode = "upsert" if any(write.mode == "upsert" for write in tail) else "append"
+        mode = "replace" if tail == self._last_read else mode
+        fold = Write(self._next_number(), mode, tail[0].since or tail[0].number, buckets)
+
+        rows = self._resolve(tail)
+        if buckets == 1:
+            rows.hint("rebalance").write.parquet(self._path(fold))
+        else:
+            dealt = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+            in_order = dealt.sortWithinPartitions(_BUCKET, *self.spec.key)
+            in_order.write.parquet(self._path(fold), partitionBy=_BUCKET)
+        self.publish(fold)
+
+    def _resolve(self, writes: list[Write], wanted: list[int] | None = None) -> DataFrame:
+        """The rows that these writes leave, once later upserts have replaced earlier rows."""
+        rows = self._scan([write for write in writes if write.mode != "upsert"], wanted)
+        upserts = [
+            self._scan([write], wanted).withColumn("_write", F.lit(write.number))
+            for write in writes
+            if write.mode == "upsert"
+        ]
+        if not upserts:
+            return rows
+        key, changes = self.spec.key, union_all(upserts)
+        latest = last_per_key(changes, key, ["_write"]) if len(upserts) > 1 else changes
+        untouched = join_null_safe(rows, changes.select(*key), key, "left_anti")
+        return untouched.unionByName(latest.drop("_write"))
+
+    def _scan(self, writes: list[Write], wanted: list[int] | None = None) -> DataFrame:
+        def read(*some: Write) -> DataFrame:
+            return self.spark.read.schema(self.spec.ddl).parquet(*map(self._path, some))
+
+        plain = [write for write in writes if write.buckets == 1]
+        parts = [read(*plain)] if plain else []
+        for write in (write for write in writes if write.buckets > 1):
+            rows = read(write)
+            if wanted is not None and _BUCKET in rows.columns:
+                rows = rows.where(F.col(_BUCKET).isin({one % write.buckets for one in wanted}))
+            parts.append(rows.drop(_BUCKET))
+        return union_all(parts) if parts else self.spec.from_rows(self.spark, [])
 
 
 def save(rows: DataFrame, root: str, name: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -5,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pressbox import scratch
+from pressbox import scratch, settings
 from pressbox.operators.constraints import ConstraintError
 from pressbox.schemas import GAME, TableSpec
 from pressbox.sources import tables
@@ -90,11 +91,40 @@ def test_a_draft_that_was_overtaken_is_refused(spark, table, notes):
 
 
 def test_upserts_are_folded_in_and_nothing_is_deleted(table, notes, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 2)
     for note in "abc":
         table.upsert(notes((1, note), (ord(note), note)))
     assert sorted(tuples(table.read())) == [(1, "c"), (97, "a"), (98, "b"), (99, "c")]
-    assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
+    assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True] * 4
+
+
+def many_notes(spark):
+    return spark.range(100, 5100).withColumn("note", F.md5(F.col("id").cast("string")))
+
+
+def test_live_folders_stay_few_and_the_large_one_is_left_alone(spark, table, notes, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 4)
+    expected = dict(tuples(table.append(many_notes(spark))))
+    for number in range(9):
+        rows = {number: "new"} if number % 3 else {100: f"changed {number}", 1: "changed"}
+        (table.append if number % 3 and number > 1 else table.upsert)(notes(*rows.items()))
+        expected |= rows
+        live = {Path(file).parent.name for file in table.read().inputFiles()}
+        assert len(live) < 4 and "0000000001-append" in live
+    assert sorted(tuples(table.read())) == sorted(expected.items())
+
+
+def test_a_small_batch_reads_only_its_own_buckets(spark, table, notes, configure, capsys):
+    configure({settings.BUCKET_BYTES: 20_000})
+    table.append(many_notes(spark))
+    table.prepare_lookups()
+    table.upsert(notes((101, "changed")))
+    around = table.read_around(notes((101, "")))
+    around.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*key_bucket", capsys.readouterr().out)
+    assert around.count() < 1000 and tuples(around.where("id = 101")) == [(101, "changed")]
+    assert spark.read.parquet(table.compact()).columns == list(SPEC.columns)
+    assert table.read().count() == 5000
 
 
 def test_registering_again_shows_the_newer_rows(spark, tmp_path):
