@@ -55,10 +55,11 @@ def runner_aggression(runner_play: DataFrame) -> DataFrame:
 
 def runner_totals(runner_play: DataFrame, game: DataFrame) -> DataFrame:
     """The three counts above in one pass, which also works on a stream of plays."""
-    is_counted_steal = baserunning.is_steal() & games.of_game_type(REGULAR_SEASON)
+    regular = game.where(games.of_game_type(REGULAR_SEASON))
+    is_counted_steal = baserunning.is_steal() & F.col("is_regular")
     return (
         runner_play.where(baserunning.is_aggressive())
-        .join(game, "gamepk", "left")
+        .join(regular.select("gamepk", F.lit(True).alias("is_regular")), "gamepk", "left")
         .groupBy(*RUNNER)
         .agg(
             F.count_if(is_counted_steal).alias("steals"),

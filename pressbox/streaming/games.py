@@ -61,7 +61,8 @@ def team_wins(game_feed: DataFrame, game: DataFrame, target: str) -> StreamJob:
         return counted.select(games.winner_name().alias("team"), F.lit(sign).alias("change"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        before = held.read()
+        held.prepare_lookups()
+        before = held.read_around(batch)
         changed = scratch.materialize(changed_games(before, batch), "changed-games")
         changes = (
             wins(changed, 1)
@@ -95,7 +96,8 @@ def live_scores(linescore_feed: DataFrame, target: str) -> StreamJob:
     board = Table(spark, target, _BOARD)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        known = batch.unionByName(touched_by(halves.read(), batch, "gamepk"))
+        halves.prepare_lookups()
+        known = batch.unionByName(touched_by(halves.read_around(batch), batch, "gamepk"))
         latest = halves.upsert(last_per_key(known, LINESCORE.key, ARRIVAL))
         board.upsert(_scoreboard(latest))
 

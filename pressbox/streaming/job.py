@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pressbox import scratch
+from pressbox import scratch, settings
 from pressbox.schemas import TableSpec
+from pressbox.session import DEFAULTS
 from pressbox.sources.tables import Table
 
 
@@ -26,20 +27,32 @@ class StreamJob:
     result: Callable[[], DataFrame]
     target: str
     has_state: bool = False
+    finish: Callable[[], None] | None = None
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start from the saved progress, with the arguments of `DataStreamWriter.trigger`."""
-        return (
-            self.changes.writeStream.outputMode("update")
-            .foreachBatch(self._apply_and_tidy)
-            .option("checkpointLocation", f"{self.target}/progress")
-            .trigger(**(trigger or {"processingTime": "0 seconds"}))
-            .start()
-        )
+        """Start from the saved progress, with the arguments of `DataStreamWriter.trigger`.
+
+        A stream keeps the settings that it starts with. It gets the library's defaults, such as
+        state in RocksDB, wherever the session has made no choice; the session stays as it was.
+        """
+        spark = self.changes.sparkSession
+        properties = {name: spark.conf.get(name, value) for name, value in DEFAULTS.items()}
+        if self.has_state:
+            properties[settings.SHUFFLE_PARTITIONS] = settings.state_partitions(spark)
+        with settings.overridden(spark, properties):
+            return (
+                self.changes.writeStream.outputMode("update")
+                .foreachBatch(self._apply_and_tidy)
+                .option("checkpointLocation", f"{self.target}/progress")
+                .trigger(**(trigger or {"processingTime": "0 seconds"}))
+                .start()
+            )
 
     def catch_up(self) -> None:
-        """Process everything that has arrived since the last run, then stop."""
+        """Process everything that has arrived since the last run, then `finish` and stop."""
         self.start(availableNow=True).awaitTermination()
+        if self.finish:
+            self.finish()
 
     def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch.scope(batch.sparkSession):

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressbox import settings
 from pressbox.filesystem import Location
 from pressbox.operators.waves import wave_number
-from pressbox.settings import SHUFFLE_PARTITIONS
 from pressbox.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -44,12 +42,8 @@ class Replay:
 
 def run(job: StreamJob, *replays: Replay) -> DataFrame:
     """Make the deliveries in turn, restarting the job from its saved progress after each."""
-    # Spark never merges state partitions, and each costs a commit per batch: one per core will do.
-    spark = job.changes.sparkSession
-    partitions = min(settings.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    with settings.overridden(spark, {SHUFFLE_PARTITIONS: partitions} if job.has_state else {}):
-        for number in range(max(replay.deliveries for replay in replays)):
-            for replay in replays:
-                replay.deliver(number)
-            job.catch_up()
+    for number in range(max(replay.deliveries for replay in replays)):
+        for replay in replays:
+            replay.deliver(number)
+        job.catch_up()
     return job.result()

@@ -32,7 +32,8 @@ def first_movements(runner_feed: DataFrame, target: str) -> StreamJob:
     table = Table(movements.sparkSession, target, TableSpec.like("movements", movements, MOVEMENT))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        passed_on = touched_by(table.read(), batch, "gamepk")
+        table.prepare_lookups()
+        passed_on = touched_by(table.read_around(batch), batch, "gamepk")
         table.append(insert_new(passed_on, batch, MOVEMENT, ARRIVAL))
 
     return StreamJob(movements, apply, table.read, target)

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pressbox import expected_sql
+from pressbox import expected_sql, settings
+from pressbox.session import DEFAULTS
 from pressbox.sources.dataset import Dataset
 from pressbox.sources.tables import Table
 from pressbox.streaming import deliveries, games, runners
@@ -48,6 +49,21 @@ def test_a_replayed_batch_changes_nothing(spark, awkward_dir, tmp_path, name):
     assert_same_rows(rows_of(job.result()), query(awkward_dir, expected_sql.statements()[name]))
 
 
+def test_state_goes_to_rocksdb_on_any_session(spark, awkward_dir, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set(settings.STATE_PARTITIONS, 3)
+    before = plain.conf.getAll
+    assert not before.keys() & DEFAULTS.keys()
+    [versions], new_job = set_up(plain, awkward_dir, tmp_path, "stream_game_upserts")
+    versions.deliver(0)
+    running = new_job().start(availableNow=True)
+    assert plain.conf.getAll == before
+    running.awaitTermination()
+    [state] = running.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
 def test_wins_survive_a_crash_between_their_two_writes(spark, awkward_dir, tmp_path, monkeypatch):
     [versions], new_job = set_up(spark, awkward_dir, tmp_path, "stream_team_wins")
     upsert = Table.upsert
