@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressbox import scratch
 from pressbox.functions import baserunning, text
 from pressbox.functions.baserunning import BATTER, HOME
 from pressbox.functions.columns import all_present, named
@@ -71,7 +72,8 @@ def collapse_movements(runner_feed: DataFrame) -> DataFrame:
 def new_runner_plays(runner_play: DataFrame, runner_feed: DataFrame) -> DataFrame:
     """The first stretch of each runner and play that is not stored yet. Later ones are lost."""
     stored = touched_by(runner_play, runner_feed, "gamepk")
-    stretches = by_stretch(usable_movements(runner_feed), KEY, _collapse).drop("num_records")
+    stretches = by_stretch(usable_movements(runner_feed), KEY, _collapse)
+    stretches = scratch.materialize(stretches.drop("num_records", "last_row"), "stretches")
     return TRACED_RUNNER_PLAY.conform(_table_rows(insert_new(stored, stretches, KEY, ARRIVAL)))
 
 
@@ -83,13 +85,20 @@ def parse(blocks: DataFrame) -> DataFrame:
 
 
 def to_rows(records: DataFrame, scan: Scan) -> DataFrame:
-    """Table rows from parsed records. A row whose `playid` is no UUID has a `problem`."""
-    # As part of the key, a record's problem keeps it from vanishing into its neighbours' row.
-    stretches = _collapse(records, scan, (*KEY, "problem"))
+    """Table rows from parsed records. A row whose `playid` is no UUID has a `problem`.
+
+    A row with a problem has the `row_no` of the record that is at fault.
+    """
+    # A record with a problem is a stretch of its own, so it cannot vanish into its neighbours' row.
+    marked = records.withColumn("bad_row", F.when(F.col("problem").isNotNull(), F.col("row_no")))
+    stretches = _collapse(marked, scan, (*KEY, "bad_row"), carried=["problem"])
     bad_playid = F.when(F.col("has_playid") & F.col("playid").isNull(), "bad value in playid")
-    problem = F.coalesce("problem", bad_playid).alias("problem")
+    problem = F.coalesce("problem", bad_playid)
+    row_no = F.when(problem.isNull(), F.col("row_no")).otherwise(F.col("last_row")).alias("row_no")
     rows = _table_rows(stretches.withColumn("has_playid", F.col("playid") != ""))
-    return rows.select(*ARRIVAL, *RUNNER_PLAY.columns, problem, "num_records")
+    return rows.select(
+        "file_seq", row_no, *RUNNER_PLAY.columns, problem.alias("problem"), "num_records"
+    )
 
 
 def _table_rows(stretches: DataFrame) -> DataFrame:
@@ -103,8 +112,10 @@ def _table_rows(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _collapse(records: DataFrame, scan: Scan, key: Sequence[str] = KEY) -> DataFrame:
-    """One row per stretch, under the `row_no` of its first record."""
+def _collapse(
+    records: DataFrame, scan: Scan, key: Sequence[str] = KEY, carried: Sequence[str] = ()
+) -> DataFrame:
+    """One row per stretch, under its first `row_no`, with the last record's `carried` columns."""
     opens, put_out = F.col("opens"), text.parse_flag(F.col("isout"))
     scored = F.col("move_end") == SCORED
     fixes = opens | put_out | scored
@@ -148,7 +159,9 @@ def _collapse(records: DataFrame, scan: Scan, key: Sequence[str] = KEY) -> DataF
     return records.where("closes").select(
         "file_seq",
         F.col("first_row").alias("row_no"),
+        F.col("row_no").alias("last_row"),
         *key,
+        *carried,
         "playid",
         "runnerfullname",
         F.coalesce(text.empty_to_null(F.col("origin")), F.lit(BATTER)).alias("startbase"),

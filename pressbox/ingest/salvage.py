@@ -5,7 +5,8 @@ for a lost directory. Salvage puts each game in those files to the same checks o
 
 It never keeps part of a game. A bad record that belongs to neither neighbour's game, such as the
 stump where a file breaks off, may have been torn from either of them and costs both. A file that
-fails its checksum gives nothing.
+fails its checksum gives nothing. Unknown columns are ignored, and a stray quote costs only the game
+on its line.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pressbox.ingest.admission import LOADED
 from pressbox.operators.sequences import Scan, following, in_sequence, previous
 from pressbox.operators.skew import per_group, union_all, with_group_values
 from pressbox.schemas import ARRIVAL, GAME
-from pressbox.sources import archives, tables, zip_io
+from pressbox.sources import archives, csv_records, tables, zip_io
 from pressbox.sources.warehouse import Warehouse
 
 RECOVERED, DROPPED = "recovered", "dropped"
@@ -50,7 +51,8 @@ def _salvage(members: DataFrame, feed: loads.Feed, warehouse: Warehouse) -> Data
     files = checked.outcomes.select(
         "file_seq", "archive_id", "member_no", "member_name", "feed", origin.alias("origin")
     ).where(F.col("origin") != LOADED)
-    rows = checked.rows.join(files, "file_seq", "left_semi")
+    refused = members.join(files, "file_seq", "left_semi")
+    rows = scratch.materialize(loads.read_rows(refused, feed, lenient=True), "refused-rows")
     verdicts = scratch.materialize(_game_verdicts(rows, feed), "verdicts")
 
     sound = rows.join(verdicts.where(F.col("status") == RECOVERED), _GAME_IN_FILE, "left_semi")
@@ -80,15 +82,21 @@ def _game_verdicts(rows: DataFrame, feed: loads.Feed) -> DataFrame:
 
 
 def _blame_neighbours(findings: DataFrame, scan: Scan) -> DataFrame:
-    """Add a finding against the games on both sides of a bad record that belongs to neither."""
-    game = F.col("gamepk")
+    """Add a finding against the games on both sides of a bad record that belongs to neither.
+
+    Such a record names no game of its own if its fields may have shifted. The fields before an open
+    quote are where they belong.
+    """
+    game, problem = F.col("gamepk"), F.col("problem")
     placed = scan.add(findings, game_before=previous(game), game_after=following(game))
     neighbours = F.array_compact(F.array("game_before", "game_after"))
-    is_placed = F.array_contains(neighbours, game).eqNullSafe(True)
-    blamed = placed.where(F.col("problem").isNotNull() & ~is_placed).select(
+    names_its_game = (problem == zip_io.OPEN_QUOTE) & game.isNotNull()
+    is_placed = (F.array_contains(neighbours, game) | names_its_game).eqNullSafe(True)
+    believed = F.when(csv_records.is_misshapen(problem) & ~is_placed, None).otherwise(game)
+    blamed = placed.where(problem.isNotNull() & ~is_placed).select(
         *ARRIVAL,
         F.explode(neighbours).alias("gamepk"),
         F.lit(0).alias("num_records"),
         F.lit(TORN).alias("problem"),
     )
-    return findings.unionByName(blamed)
+    return placed.withColumn("gamepk", believed).select(findings.columns).unionByName(blamed)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -40,9 +41,14 @@ MAX_TASKS = 200_000
 # A larger member is shared between tasks as soon as it is inflated.
 LARGE_MEMBER_BYTES = 8 << 20
 
-_STAMPED_NAME = r"(?s)\A(?:.*/)?(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d\.\d{6})_(-?\d+)\.zip\z"
+_STAMPED_NAME = r"(?is)\A(?:.*/)?(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d\.\d{6})_(-?\d+)\.zip\z"
+
+# So many characters fit a file name in any encoding.
+_NAME_LENGTH = 60
 
 _FILE = "path string, uri string, size bigint, millis bigint"
+_NAMED = "archive_id bigint, arrived_at timestamp_ntz, uri string"
+_LISTED = f"{_NAMED}, size bigint"
 _MEMBER = (
     "member_no int, member_name string, is_recovered boolean, "
     "extent struct<offset: bigint, method: int, crc: bigint, packed_size: bigint, size: bigint>"
@@ -59,36 +65,47 @@ _ROW_BYTES = 500
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.zip` files at any depth of `folder`, or the one file that it names.
+    """The `.zip` files, in any case and at any depth of `folder`, or any one file that it names.
 
     Spark's own file sources leave out empty files, but an empty delivery has to be reported. Like
     them this passes over names that begin with a dot or an underscore, such as unfinished uploads.
     """
     uri = Location(spark, folder).uri()
     filesystem, path = zip_io.resolve(uri)
-    if filesystem.get_file_info(path).is_file:
+    is_named = filesystem.get_file_info(path).is_file
+    if is_named:
         uri, names = posixpath.dirname(uri), [posixpath.basename(path)]
     else:
         names = [child.base_name for child in filesystem.get_file_info(fs.FileSelector(path))]
     children = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    files = _expand(children, partial(_find_archives, uri), _FILE)
-    stated_id = _from_stamped_name("$7").try_cast("bigint")
-    archive_id = F.coalesce(stated_id, F.xxhash64("path", "millis")).alias("archive_id")
-    return files.select(archive_id, _arrived_at(F.col("millis")), "uri", "size")
+    return _identified(_expand(children, partial(_find_archives, uri, is_named), _FILE))
+
+
+def announced_archives(announced: DataFrame, folder: str) -> DataFrame:
+    """The rows of `list_archives` for a batch of `watch_archives`, without listing any folder."""
+    location = Location(announced.sparkSession, folder)
+    start = F.length(F.lit(location.qualified().rstrip("/"))) + 2
+    names = announced.select(F.substr("path", start).alias("name"))
+    return _identified(_expand(names, partial(_find_archives, location.uri(), False), _FILE))
+
+
+def named_archives(named: DataFrame) -> DataFrame:
+    """The same for files that are given by `archive_id`, `arrived_at` and `uri`, of any name."""
+    return _expand(named.select("archive_id", "arrived_at", "uri"), _with_size, _LISTED)
 
 
 def watch_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the `path` and `arrived_at` of ZIP files as they land. No content is read."""
+    """A stream of the `path` of ZIP files as they land. No content is read."""
     files = spark.readStream.load(
         folder,
         format="binaryFile",
         schema="path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
-        pathGlobFilter="*.zip",
+        pathGlobFilter="*.[zZ][iI][pP]",
         # A file that is moved in keeps its old modification time, and must still count as new.
         maxFileAge="36500d",
     )
-    return files.select("path", _arrived_at(F.unix_millis("modificationTime")))
+    return files.select("path")
 
 
 def list_members(archives: DataFrame, *, recover: bool = False) -> DataFrame:
@@ -133,15 +150,19 @@ def read_blocks(members: DataFrame) -> DataFrame:
     return small if large is None else small.union(large)
 
 
-def read_blocks_by_size(members: DataFrame) -> SizeSplit:
-    """The blocks of the members that fit a task, and those of larger ones, shuffled over many."""
+def read_blocks_by_size(members: DataFrame, *, lenient: bool = False) -> SizeSplit:
+    """The blocks of the members that fit a task, and those of larger ones, shuffled over many.
+
+    `lenient` is for salvage: a stray quote costs only its line, and unknown columns are ignored.
+    """
     size = F.col("extent.size")
     total, largest = members.agg(F.sum(size.cast("double")), F.max(size)).first()
     tasks = max(_cores(members), min(math.ceil((total or 0) / TASK_BYTES), MAX_TASKS))
 
     def inflate(some: DataFrame) -> DataFrame:
         spread = some.select(*_ORIGIN, "uri", "extent").repartition(tasks, "file_seq")
-        return _expand(spread, _read_member, _BLOCK)
+        blocks = _expand(spread, partial(_read_member, lenient), _BLOCK)
+        return blocks.withColumn("is_lenient", F.lit(lenient))
 
     if (largest or 0) <= LARGE_MEMBER_BYTES:
         return SizeSplit(inflate(members), None)
@@ -159,6 +180,19 @@ def write_archives(feed_archives: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def write_named_archives(feed_archives: DataFrame, folder: str) -> DataFrame:
+    """Deliver archives under their own names, a subfolder each. Returns what was written where."""
+    uri = Location(feed_archives.sparkSession, folder).uri()
+    written = _expand(feed_archives, partial(_write_named_archive, uri), _NAMED)
+    return scratch.materialize(written, "delivered")
+
+
+def _identified(files: DataFrame) -> DataFrame:
+    stated_id = _from_stamped_name("$7").try_cast("bigint")
+    archive_id = F.coalesce(stated_id, F.xxhash64("path", "millis")).alias("archive_id")
+    return files.select(archive_id, _arrived_at(F.col("millis")), "uri", "size")
+
+
 def _from_stamped_name(template: str) -> Column:
     path = F.col("path")
     return F.when(path.rlike(_STAMPED_NAME), F.regexp_replace(path, _STAMPED_NAME, template))
@@ -194,7 +228,7 @@ def _expand(rows: DataFrame, expand_row: Callable[[dict], Iterable[dict]], ddl:
     return rows.mapInArrow(expand_batches, schema)
 
 
-def _find_archives(folder_uri: str, child: dict) -> Iterator[dict]:
+def _find_archives(folder_uri: str, is_named: bool, child: dict) -> Iterator[dict]:
     filesystem, folder = zip_io.resolve(folder_uri)
     found = [filesystem.get_file_info(posixpath.join(folder, child["name"]))]
     if found[0].type == fs.FileType.Directory:
@@ -202,12 +236,18 @@ def _find_archives(folder_uri: str, child: dict) -> Iterator[dict]:
     for file in found:
         relative = posixpath.relpath(file.path, folder)
         is_hidden = any(part.startswith((".", "_")) for part in relative.split("/"))
-        if file.is_file and relative.endswith(".zip") and not is_hidden:
+        if file.is_file and (is_named or relative.lower().endswith(".zip") and not is_hidden):
             uri = f"{folder_uri.rstrip('/')}/{quote(relative)}"
             millis = file.mtime_ns // 1_000_000
             yield {"path": relative, "uri": uri, "size": file.size, "millis": millis}
 
 
+def _with_size(archive: dict) -> Iterator[dict]:
+    filesystem, path = zip_io.resolve(archive["uri"])
+    with filesystem.open_input_file(path) as file:
+        yield {**archive, "size": file.size()}
+
+
 def _archive_members(recover: bool, archive: dict) -> Iterator[dict]:
     with zip_io.open_archive(archive["uri"]) as file:
         entries = zip_io.read_directory(file)
@@ -225,23 +265,38 @@ def _archive_members(recover: bool, archive: dict) -> Iterator[dict]:
         }
 
 
-def _read_member(member: dict) -> Iterator[dict]:
+def _read_member(lenient: bool, member: dict) -> Iterator[dict]:
     block = {name: member[name] for name in _ORIGIN} | {"first_row": 0}
+    extent = zip_io.Extent(**member["extent"])
     with zip_io.open_archive(member["uri"]) as file:
-        for records, faults in zip_io.read_records(file, zip_io.Extent(**member["extent"])):
+        for records, faults in zip_io.read_records(file, extent, lenient):
             block.setdefault("header", records[0])
             yield {**block, "records": records, "faults": faults}
             block["first_row"] += len(records)
 
 
 def _write_archive(folder_uri: str, delivery: dict) -> Iterator[dict]:
-    filesystem, folder = zip_io.resolve(folder_uri)
     arrived_at, archive_id = delivery["arrived_at"], delivery["archive_id"]
-    month = posixpath.join(folder, f"{arrived_at:%Y-%m}")
-    filesystem.create_dir(month)
+    relative = f"{arrived_at:%Y-%m}/{arrived_at:%Y%m%dT%H%M%S.%f}_{archive_id}.zip"
+    _put(folder_uri, relative, delivery["zip_bytes"])
+    yield {"archive_id": archive_id}
+
+
+def _write_named_archive(folder_uri: str, delivery: dict) -> Iterator[dict]:
+    # Whatever a sender calls a file, it has to stay inside its own subfolder.
+    name = re.sub(r"[^\w .-]", "_", delivery["file_name"])[-_NAME_LENGTH:].rstrip(".") or "_"
+    relative = f"{delivery['archive_id']}/{name}"
+    _put(folder_uri, relative, delivery["zip_bytes"])
+    uri = f"{folder_uri.rstrip('/')}/{quote(relative)}"
+    yield {"archive_id": delivery["archive_id"], "arrived_at": delivery["arrived_at"], "uri": uri}
+
+
+def _put(folder_uri: str, relative: str, content: bytes) -> None:
+    filesystem, folder = zip_io.resolve(folder_uri)
+    path = posixpath.join(folder, relative)
+    filesystem.create_dir(posixpath.dirname(path))
     # A watcher must never see half a file, not even from a task that dies and is run again.
-    unfinished = f"{month}/.{uuid.uuid4().hex}.part"
+    unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.part"
     with filesystem.open_output_stream(unfinished) as file:
-        file.write(delivery["zip_bytes"])
-    filesystem.move(unfinished, f"{month}/{arrived_at:%Y%m%dT%H%M%S.%f}_{archive_id}.zip")
-    yield {"archive_id": archive_id}
+        file.write(content)
+    filesystem.move(unfinished, path)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,22 +13,42 @@ from pressbox.sources import archives
 from pressbox.sources.warehouse import Warehouse
 from pressbox.streaming.job import StreamJob, upsert_into
 
+SEARCH_EVERY_SECONDS = 900
+
 
 def archive_ingest(folder: str, warehouse: Warehouse) -> StreamJob:
     """Keep the three tables current as ZIP files land in `folder`. The result is the load report.
 
-    The stream announces new files; their bytes are read by the load itself. Each batch loads every
-    archive not yet logged that arrived no later than its own last one. That keeps arrival order
-    whatever the modification times are, and takes in empty files, which Spark never announces.
+    The stream announces new files, and a batch loads just those, in order of arrival. Spark gives
+    no row for an empty file, which has to be reported all the same. So the folder is searched for
+    empty files in every run, whenever a batch has no rows, and now and then in between.
     """
     spark = warehouse.spark
+    searched_at = None
+
+    def empty_files() -> DataFrame:
+        nonlocal searched_at
+        searched_at = time.monotonic()
+        return archives.list_archives(spark, folder).where(F.col("size") == 0)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        is_due = F.col("arrived_at") <= batch.agg(F.max("arrived_at")).scalar()
-        loads.load_archives(archives.list_archives(spark, folder).where(is_due), warehouse)
+        listed = archives.announced_archives(batch, folder)
+        is_due = searched_at is None or time.monotonic() - searched_at > SEARCH_EVERY_SECONDS
+        if is_due or batch.isEmpty():
+            listed = empty_files().union(listed.where(F.col("size") > 0))
+        for feed in loads.FEEDS:
+            warehouse.table(feed.table).prepare_lookups()
+        loads.load_archives(listed, warehouse)
+
+    def finish() -> None:
+        nonlocal searched_at
+        if searched_at is None:
+            loads.load_archives(empty_files(), warehouse)
+        searched_at = None
 
     announced = archives.watch_archives(spark, folder)
-    return StreamJob(announced, apply, lambda: loads.load_report(warehouse), warehouse.root)
+    report = partial(loads.load_report, warehouse)
+    return StreamJob(announced, apply, report, warehouse.root, finish=finish)
 
 
 def delivery_windows(feed_files: DataFrame, target: str, days: int = 7) -> StreamJob:
