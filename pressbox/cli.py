@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from pressbox import scratch, settings
-from pressbox.ingest import loads, refresh, salvage
+from pressbox.ingest import loads, refresh, salvage, withdrawal
 from pressbox.plans import audits, feeds, models, reports, streams
 from pressbox.plans import loads as load_plans
 from pressbox.schemas import STORED_TABLES
@@ -19,6 +19,7 @@ from pressbox.session import build_session
 from pressbox.settings import Settings
 from pressbox.sources import archives
 from pressbox.sources.database import Database
+from pressbox.sources.dataset import Dataset
 from pressbox.sources.warehouse import Warehouse
 from pressbox.streaming import deliveries
 
@@ -77,6 +78,15 @@ def _salvage(spark: SparkSession, _args: argparse.Namespace) -> DataFrame:
     return salvage.salvage(listed, _warehouse(spark))
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """take archives back out of the tables; give the same --seed as when they were created"""
+    given = Settings.from_session(spark)
+    ids = loads.WITHDRAWN.from_rows(spark, [(archive_id,) for archive_id in args.archive_id])
+    seed = Dataset(spark, given.seed_dir) if given.seed_dir else None
+    listed = archives.list_archives(spark, given.archive_dir)
+    return withdrawal.withdraw(ids, listed, _warehouse(spark), seed)
+
+
 def _export(spark: SparkSession, _args: argparse.Namespace) -> None:
     """bring the three tables of a relational database up to date"""
     Database.from_settings(spark).export(_warehouse(spark))
@@ -139,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", default="1 minute", help="how often to look for new files")
     watch.add_argument("--once", action="store_true", help="stop when the backlog is loaded")
     command(_salvage)
+    command(_withdraw).add_argument("archive_id", type=int, nargs="+")
     command(_export)
     command(_import)
     command(_compact)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressbox import scratch
 from pressbox.ingest import admission, games, linescores, runners, unpacked
+from pressbox.reports import run_credits
 from pressbox.sources.dataset import Dataset
 
 
@@ -57,6 +58,13 @@ def merge_game_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpacked.merge_games(data.game, data.game_feed, target)
 
 
+def player_run_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's runs scored, batted in and given up per season."""
+    data = Dataset(spark, data_dir)
+    game = games.merge_versions(data.game, data.game_feed)
+    return run_credits.player_run_credits(data.runner_feed, game)
+
+
 def append_new_half_innings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the delivered half-innings that are not stored yet; returns the appended rows."""
     data, target = Dataset(spark, data_dir), scratch.new_folder(spark, "linescores")

@@ -7,11 +7,15 @@ From there on the jobs run exactly as they do on a live landing folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressbox import scratch, settings
-from pressbox.ingest import loads, refresh, salvage, staging
+from pressbox.concurrency import together
+from pressbox.ingest import database_merge, loads, refresh, salvage, staging, withdrawal
+from pressbox.ingest.admission import REJECTED
 from pressbox.operators.ranking import count_by
 from pressbox.operators.waves import in_waves
 from pressbox.quality import feeds, stored
@@ -41,13 +45,32 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch.new_folder(spark, "warehouse"))
 
 
+def _loaded(
+    spark: SparkSession, data_dir: str, chosen: Sequence[loads.Feed]
+) -> tuple[DataFrame, Warehouse]:
+    """The archives, and a copy of the stored tables with these feeds loaded from them."""
+    warehouse, specs = _new_warehouse(spark), [feed.table for feed in chosen]
+    listed, _ = together(
+        spark,
+        lambda: _archives(spark, data_dir),
+        lambda: warehouse.create_tables(Dataset(spark, data_dir), specs, check=False),
+    )
+    loads.load_archives(listed, warehouse, chosen)
+    return listed, warehouse
+
+
 def _load(spark: SparkSession, data_dir: str, feed: loads.Feed) -> DataFrame:
-    warehouse = _new_warehouse(spark)
-    warehouse.create_tables(Dataset(spark, data_dir), [feed.table], check=False)
-    loads.load_archives(_archives(spark, data_dir), warehouse, [feed])
+    _, warehouse = _loaded(spark, data_dir, [feed])
     return warehouse.read(feed.table)
 
 
+def _database(spark: SparkSession) -> Database:
+    """The database at `spark.pressbox.database.url`, or else a new embedded one."""
+    if url := spark.conf.get(settings.DATABASE_URL, None):
+        return Database(spark, url)
+    return Database.embedded(spark, scratch.new_folder(spark, "database"))
+
+
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archives hold, which members feed which table, and in what order those arrived."""
     return archives.describe_members(_members(spark, data_dir))
@@ -137,14 +160,28 @@ def salvage_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return salvage.salvage(_archives(spark, data_dir), _new_warehouse(spark))
 
 
-def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the three tables over JDBC, and read back each game with its numbers of fact rows.
+def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all archives, take back those with a rejected file, and report the altered games."""
+    listed, warehouse = _loaded(spark, data_dir, loads.FEEDS)
+    faulty = loads.load_report(warehouse).where(F.col("status") == REJECTED)
+    return withdrawal.withdraw(faulty, listed, warehouse, Dataset(spark, data_dir))
 
-    The database is the one at `spark.pressbox.database.url`, or else a new embedded one.
-    """
-    url = spark.conf.get(settings.DATABASE_URL, None)
-    folder = scratch.new_folder(spark, "database")
-    database = Database(spark, url) if url else Database.embedded(spark, folder)
+
+def merge_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the archives, each given by its path, into a database that holds the stored rows."""
+    data, database, warehouse = Dataset(spark, data_dir), _database(spark), _new_warehouse(spark)
+    named = archives.write_named_archives(data.feed_archives, scratch.new_folder(spark, "landing"))
+    together(
+        spark,
+        lambda: database.export(data),
+        lambda: loads.load_archives(archives.named_archives(named), warehouse),
+    )
+    return database_merge.merge_into(database, warehouse)
+
+
+def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the three tables over JDBC, and read back each game with its numbers of fact rows."""
+    database = _database(spark)
     database.export(Dataset(spark, data_dir))
     return (
         database.read(GAME)

@@ -1,13 +1,15 @@
 """The jobs on zipped deliveries, compared with loading one record at a time."""
 
+import shutil
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pytest
 
 from pressbox import expected_sql
 from pressbox.plans import loads, streams
 from pressbox.reports.publishing import DIGEST, HEADLINES
-from pressbox.schemas import GAME, STORED_TABLES
+from pressbox.schemas import FEED_ARCHIVES, GAME, STORED_TABLES
 from pressbox.sources import layouts
 from tests.support import awkward, one_by_one
 from tests.support.frames import assert_same_rows, query, read_rows, rows_of
@@ -20,6 +22,14 @@ CONTROL_TOTALS = """
     FROM (FROM game UNION ALL BY NAME FROM linescore UNION ALL BY NAME FROM runner_play)
     GROUP BY gamepk
 """
+MERGE_TOTALS = """
+    SELECT gamepk, max(gamedate) AS gamedate, max(awayteamscore) AS awayteamscore,
+        max(hometeamscore) AS hometeamscore, count(inning) AS half_innings,
+        coalesce(sum(runs), 0)::BIGINT AS line_runs, count(runnerid) AS runner_rows,
+        count(*) FILTER (eventtype = 'single') AS singles, count(DISTINCT playid) AS play_ids
+    FROM (FROM game UNION ALL BY NAME FROM linescore UNION ALL BY NAME FROM runner_play)
+    GROUP BY gamepk
+"""
 
 
 @pytest.fixture(scope="module")
@@ -153,6 +163,52 @@ def test_loading_in_pieces_gives_the_same_tables(spark, awkward_dir, loaded_dir,
     assert_same_rows(rows_of(job(spark, awkward_dir)), query(loaded_dir, CONTROL_TOTALS))
 
 
+def test_a_withdrawal_equals_never_having_loaded(spark, awkward_dir, loaded_dir, tmp_path):
+    report = one_by_one.load(awkward_dir)[1]
+    faulty = {file["archive_id"] for file in report if file["status"] == "rejected"}
+    shutil.copytree(awkward_dir, tmp_path, dirs_exist_ok=True)
+    delivered = read_rows(awkward_dir, FEED_ARCHIVES.name)
+    sound = [archive for archive in delivered if archive["archive_id"] not in faulty]
+    awkward.write_table(tmp_path, FEED_ARCHIVES, sound)
+    never_loaded, _ = one_by_one.load(tmp_path)
+
+    tallies = defaultdict(Counter)
+    for spec in STORED_TABLES:
+        after = {itemgetter(*spec.key)(row): row for row in never_loaded[spec.name]}
+        for row in read_rows(loaded_dir, spec.name):
+            now = after.get(itemgetter(*spec.key)(row))
+            tallies[spec.name, row["gamepk"]].update(
+                rows_before=1, rows_removed=int(not now), rows_changed=int(now not in (None, row))
+            )
+    expected = [
+        {"table_name": name, "gamepk": gamepk, **tally}
+        for (name, gamepk), tally in tallies.items()
+        if tally["rows_removed"] or tally["rows_changed"]
+    ]
+    assert expected
+    assert_same_rows(rows_of(loads.withdraw_deliveries(spark, awkward_dir)), expected)
+
+
+def test_a_database_keeps_its_later_games_and_all_its_facts(spark, awkward_dir, tmp_path):
+    shutil.copytree(awkward_dir, tmp_path, dirs_exist_ok=True)
+    for spec in STORED_TABLES:
+        awkward.write_table(tmp_path, spec, [])
+    delivered, actions = one_by_one.load(tmp_path)[0], {}
+    for spec in STORED_TABLES:
+        held = {itemgetter(*spec.key)(row): row for row in read_rows(awkward_dir, spec.name)}
+        actions |= dict.fromkeys(held, "unchanged")
+        for row in delivered[spec.name]:
+            key = itemgetter(*spec.key)(row)
+            dates = held.get(key, {}).get("gamedate"), row.get("gamedate")
+            if key not in held or all(dates) and dates[0] < dates[1]:
+                actions[key], held[key] = "updated" if key in held else "inserted", row
+        awkward.write_table(tmp_path, spec, list(held.values()))
+
+    totals = query(tmp_path, MERGE_TOTALS)
+    expected = [row | {"action": actions.get(row["gamepk"])} for row in totals]
+    assert_same_rows(rows_of(loads.merge_into_database(spark, awkward_dir)), expected)
+
+
 def test_refresh_reports_on_the_loaded_tables(spark, awkward_dir, loaded_dir):
     expected = [
         dict.fromkeys(DIGEST.columns)

@@ -8,11 +8,14 @@ from unittest.mock import DEFAULT, Mock
 import pytest
 
 from pressbox import cli, settings
-from pressbox.ingest import loads, salvage
+from pressbox.ingest import loads, salvage, withdrawal
+from pressbox.ingest.loads import UNREADABLE
+from pressbox.quality.feeds import header_drift
 from pressbox.schemas import GAME, LINESCORE
 from pressbox.sources import archives
 from pressbox.sources.database import Database
 from pressbox.sources.warehouse import Warehouse
+from pressbox.streaming import deliveries
 from tests.support.deliveries import (
     GAMES_HEADER,
     LINES_HEADER,
@@ -63,7 +66,7 @@ def test_the_first_bad_file_stops_its_feed_in_its_archive_only(landing, warehous
         (1, 5, "skipped", None, None),
         (2, 1, "loaded", 1, None),
         (3, 1, "rejected", None, "record 1: gamepk is repeated"),
-        (4, 0, "rejected", None, loads.UNREADABLE),
+        (4, 0, "rejected", None, UNREADABLE),
     ]
     assert dict(tuples(warehouse.game, "gamepk", "venuename")) == {1: 'A, "B"\r\nC', 6: "Park"}
 
@@ -162,6 +165,100 @@ def test_salvage_keeps_whole_sound_games_only(spark, landing, warehouse):
     assert dict(tuples(counts)) == dict.fromkeys([21, 24, 26, 31], 3)
 
 
+def test_every_problem_is_listed_at_its_own_record_and_game(spark, landing):
+    bad_ids = [runner_record(7, 0).replace(",10,", f",{runner},") for runner in "xyz"]
+    stretch = [runner_record(8, 0), runner_record(8, 0), runner_record(8, 0, playid="?")]
+    lines = ["100,1,0,0", "100,1,1,0,9", "101,1,0,0", "101,1,1"]
+    members = [
+        ("runners.csv", csv_file(RUNNERS_HEADER, *bad_ids, *stretch, '9,0,0,"open', "9,x")),
+        ("linescores.csv", csv_file("gamePk,inning,half,runs", *lines)),
+    ]
+    deliver(landing, 1, zipped(members))
+    problems = loads.record_problems(archives.list_archives(spark, str(landing)))
+    assert sorted(tuples(problems, "member_no", "row_no", "gamepk", "problem")) == [
+        (1, 1, 7, "bad value in runnerid"),
+        (1, 2, 7, "bad value in runnerid"),
+        (1, 3, 7, "bad value in runnerid"),
+        (1, 6, 8, "bad value in playid"),
+        (1, 7, 9, "a quote is never closed"),
+        (1, 8, 9, "2 fields instead of 13"),
+        (2, 2, 100, "5 fields instead of 4"),
+        (2, 4, 101, "3 fields instead of 4"),
+    ]
+
+
+def test_salvage_gets_past_stray_quotes_extra_fields_and_extra_columns(spark, landing, warehouse):
+    def halves(*games):
+        return [f"{gamepk},1,{half},0" for gamepk in games for half in (0, 1)]
+
+    header = "gamePk,inning,half,runs"
+    files = [
+        csv_file(header, *halves(1), '2,1,0,"0', "2,1,1,0", *halves(3, 4)),
+        csv_file(header, '5,1,0,"0', *halves(6), '7,1,0,"0"', "7,1,1,0"),
+        csv_file(header, "100,1,0,0", "100,1,1,0,9", *halves(101)),
+        csv_file(f"note,{header}", *(f"fine,{line}" for line in halves(200, 201))),
+        csv_file(header, *halves(300, 301), "1,1,0", *halves(302, 303)),
+    ]
+    for archive_id, content in enumerate(files):
+        deliver(landing, archive_id, zipped([("linescores.csv", content)]))
+    report = salvage.salvage(archives.list_archives(spark, str(landing)), warehouse)
+
+    sound = [1, 3, 4, 6, 7, 101, 200, 201, 300, 303]
+    spoilt = [2, 5, 100, 301, 302, None]
+    fates = dict.fromkeys(sound, "recovered") | dict.fromkeys(spoilt, "dropped")
+    assert sorted(tuples(report, "gamepk", "status"), key=str) == sorted(fates.items(), key=str)
+    assert dict(tuples(warehouse.linescore.groupBy("gamepk").count())) == dict.fromkeys(sound, 2)
+
+
+def test_a_header_counts_only_if_the_text_after_an_open_quote_is_valid_too(spark, landing):
+    members = [("a/linescores.csv", b'kept\n"open\nfine'), ("b/linescores.csv", b'no\n"open\n\xff')]
+    deliver(landing, 1, zipped(members))
+    listed = archives.list_members(archives.list_archives(spark, str(landing)))
+    assert tuples(header_drift(listed), "header") == [("kept",)]
+
+
+def test_an_archive_that_is_named_loads_whatever_its_name(spark, landing, warehouse):
+    for gamepk, name in enumerate(["DATA.ZIP", "_2025.zip", "upload.bin"]):
+        (landing / name).write_bytes(zipped([("games.csv", games_file(game_record(gamepk)))]))
+        loads.load_folder(str(landing / name), warehouse, [loads.GAMES])
+    assert sorted(tuples(warehouse.game, "gamepk")) == [(0,), (1,), (2,)]
+    assert archives.list_archives(spark, str(landing)).count() == 1
+
+
+def test_the_stream_logs_an_empty_archive_that_comes_last(landing, warehouse):
+    (landing / "Día 1.ZIP").write_bytes(zipped([("games.csv", games_file(game_record(1)))]))
+    deliveries.archive_ingest(str(landing), warehouse).catch_up()
+    deliver(landing, 2, b"")
+    deliveries.archive_ingest(str(landing), warehouse).catch_up()
+    streamed = tuples(loads.load_report(warehouse).orderBy("status"))
+    assert [row[-3:] for row in streamed] == [("loaded", 1, None), ("rejected", None, UNREADABLE)]
+    assert tuples(loads.load_folder(str(landing), warehouse).orderBy("status")) == streamed
+
+
+def test_withdrawing_restores_what_an_archive_replaced_or_kept_out(spark, landing, warehouse):
+    feeds = [loads.GAMES, loads.LINESCORES]
+    for archive_id, runs in [(1, [1]), (2, [2, 2]), (3, [3, 2, 3])]:
+        game = game_record(7, f"2025-04-0{archive_id}T17:00:00", away_score=archive_id)
+        lines = csv_file(LINES_HEADER, *line_records(7, *runs))
+        members = [("games.csv", games_file(game)), ("linescores.csv", lines)]
+        deliver(landing, archive_id, zipped(members))
+    listed = archives.list_archives(spark, str(landing))
+    loads.load_archives(listed, warehouse, feeds)
+
+    def withdraw(*ids, at_hand=listed):
+        named = loads.WITHDRAWN.from_rows(spark, [(archive_id,) for archive_id in ids])
+        return sorted(tuples(withdrawal.withdraw(named, at_hand, warehouse, None, feeds)))
+
+    with pytest.raises(FileNotFoundError, match="archive 2"):
+        withdraw(1, at_hand=listed.where("archive_id <> 2"))
+    assert withdraw(3, 9) == [("game", 7, 1, 0, 1), ("linescore", 7, 3, 1, 0)]
+    assert withdraw(1, 3) == [("linescore", 7, 2, 0, 1)]
+    deliver(landing, 9, zipped([("games.csv", games_file(game_record(9)))]))
+    loads.load_folder(str(landing), warehouse, feeds)
+    assert tuples(warehouse.game, "gamepk", "awayteamscore") == [(7, 2)]
+    assert tuples(warehouse.linescore, "runs") == [(2,), (2,)]
+
+
 def test_the_command_line_from_archives_to_answers(spark, landing, tmp_path, configure, capsys):
     members = [
         ("games.csv", games_file(game_record(1))),
