@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pressbox import scratch
 from pressbox.functions.columns import or_zero
 from pressbox.llm.main_content import Sighting, article_slots
-from pressbox.llm.markup import read_page
+from pressbox.llm.markup import headline_path, read_page
 from pressbox.llm.texts import small_batches
 from pressbox.llm.wrappers import align, expression, from_tokens
 from pressbox.operators.skew import per_group
@@ -45,7 +45,9 @@ _RULES = pa.schema(
 def infer_wrappers(pages: DataFrame, max_wrapper_texts: int = MAX_WRAPPER_TEXTS) -> DataFrame:
     """Per `host` and `shape`, the `places` of the article's texts among a page's texts.
 
-    The most frequent shape of each wrapper also carries the `wrapper` as a regular expression.
+    A wrapper has no alternatives, so shapes whose headlines stand in different elements count as
+    different templates and get one each. The most frequent shape of each wrapper also carries the
+    `wrapper` as a regular expression.
     """
     shapes = scratch.materialize(_shapes(_parsed(pages)), "page-shapes")
     hosts = per_group(shapes, ["host"], shards=F.ceil(F.sum(F.size("seen")) / max_wrapper_texts))
@@ -120,7 +122,14 @@ def _shapes(parsed: DataFrame) -> DataFrame:
 
 
 def _infer(group: pa.Table) -> pa.Table:
-    shapes = group.sort_by([("pages", "descending"), ("shape", "ascending")]).to_pylist()
+    templates = defaultdict(list)
+    for shape in group.sort_by([("pages", "descending"), ("shape", "ascending")]).to_pylist():
+        templates[headline_path(shape["tokens"].split())].append(shape)
+    rules = [rule for shapes in templates.values() for rule in _rules(shapes)]
+    return pa.Table.from_pylist(rules, _RULES)
+
+
+def _rules(shapes: list[dict]) -> list[dict]:
     streams = (
         from_tokens(one["tokens"].split(), (Sighting(one["shape"], **seen) for seen in one["seen"]))
         for one in shapes
@@ -133,4 +142,4 @@ def _infer(group: pa.Table) -> pa.Table:
             places[seen.shape].append(seen.place)
     rules = [one | {"places": sorted(places[one["shape"]])} for one in shapes]
     rules[0]["wrapper"] = expression(wrapper)
-    return pa.Table.from_pylist(rules, _RULES)
+    return rules

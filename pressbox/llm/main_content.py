@@ -8,6 +8,7 @@ wrapper that holds most of the remaining text, together with its headline.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import digits
 from typing import NamedTuple
 
 from pressbox.llm.wrappers import Node
@@ -24,7 +25,7 @@ _CONTAINERS = frozenset("article center div form main section table tbody td tr"
 _LANDMARKS = frozenset(["article", "main"])
 
 _MAX_LINK_SHARE = 0.5
-_MAIN_SHARE = 0.7
+_MAIN_SHARE, _MARKED_SHARE = 0.7, 0.25
 _FEWEST_PAGES_FOR_LITERALS = 3
 
 
@@ -80,7 +81,7 @@ def _is_furniture(node: Node, in_article: bool) -> bool:
         return True
     if tag in _FURNITURE_TAGS and tag != "form":
         return True
-    is_named = tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
+    is_named = tag == "form" or any(word.rstrip(digits) in _FURNITURE_WORDS for word in words)
     return is_named and not any(_holds_article(inner) for inner in node.walk())
 
 
@@ -89,6 +90,10 @@ def _holds_article(node: Node) -> bool:
     return _tag(node) == "main" or {"h1", "p"} <= tags
 
 
+def _has_landmark(node: Node) -> bool:
+    return not _LANDMARKS.isdisjoint(map(_tag, node.walk()))
+
+
 def _is_literal(slot: Node, pages: int) -> bool:
     """Copies of one article do not make its text a literal, and neither do a few pages."""
     seen_on = sum(seen.pages for seen in slot.evidence)
@@ -102,11 +107,12 @@ def _is_links(slot: Node) -> bool:
 
 
 def _without_furniture(node: Node, pages: int, in_article: bool) -> Node | None:
+    """Inside a landmark, the headline and plain paragraphs stay whatever they say."""
     if node.is_text:
         return None if _is_literal(node, pages) or _is_links(node) else node
     if _is_furniture(node, in_article):
         return None
-    if in_article and _tag(node) == "h1":
+    if in_article and (_tag(node) == "h1" or node.label == "p"):
         return node
     in_article |= _tag(node) in _LANDMARKS
     pruned = (_without_furniture(child, pages, in_article) for child in node.children)
@@ -115,16 +121,22 @@ def _without_furniture(node: Node, pages: int, in_article: bool) -> Node | None:
 
 
 def _main_region(root: Node) -> Node:
-    """Go down while one container that every page has is the landmark or holds most of the text."""
     region = root
-    while _tag(region) != "article":
-        fixed = [c for c in region.children if _tag(c) in _CONTAINERS and not c.is_optional]
-        marked = [c for c in region.children if not _LANDMARKS.isdisjoint(map(_tag, c.walk()))]
-        if len(marked) == 1 and any(marked[0] is child for child in fixed):
-            best, needed = marked[0], 1 - _MAIN_SHARE
-        else:
-            best, needed = max(fixed, key=_prose, default=None), _MAIN_SHARE
-        if best is None or (_prose(best) < needed * _prose(region) and not _holds_article(best)):
-            break
-        region = best
+    while _tag(region) != "article" and (inner := _main_child(region)):
+        region = inner
     return region
+
+
+def _main_child(region: Node) -> Node | None:
+    """The container of every page that has most of the text, or less if it looks the part."""
+    containers = [c for c in region.children if _tag(c) in _CONTAINERS and not c.is_optional]
+    for is_marked, share in [
+        (lambda node: _has_landmark(node) and _holds_article(node), 0),
+        (_holds_article, _MARKED_SHARE),
+        (_has_landmark, _MARKED_SHARE),
+    ]:
+        marked = list(filter(is_marked, containers))
+        is_alone = len(marked) == 1 == sum(map(is_marked, region.children))
+        if is_alone and _prose(marked[0]) >= share * _prose(region):
+            return marked[0]
+    return next((c for c in containers if _prose(c) >= _MAIN_SHARE * _prose(region)), None)

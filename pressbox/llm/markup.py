@@ -42,7 +42,7 @@ _MARKUP = re.compile(
 _END_OF = {name: re.compile(rf"</{name}\b[^>]*+>?", re.IGNORECASE) for name in _NOT_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PART = re.compile(r"(?:[A-Z]?[a-z]++|[A-Z]+)(?:\d\d?(?!\d))?")
 
 
 @dataclass
@@ -77,8 +77,23 @@ def read_page(html: str) -> Page:
     return builder.finish()
 
 
+def headline_path(tokens: list[str]) -> tuple[str, ...]:
+    """The labels of the elements around the last `h1`; none if there is no such element."""
+    enclosing, found = [], ()
+    for token in tokens:
+        if token == CLOSE:
+            enclosing.pop()
+        elif token != TEXT:
+            found = tuple(enclosing) if token.partition(".")[0] == "h1" else found
+            enclosing.append(token)
+    return found
+
+
 def _label(name: str, attributes: str) -> str:
-    """The tag's name and the words of its class, id and role, without numbers, joined by dots."""
+    """The tag's name and the words of its class, id and role, joined by dots.
+
+    `col2` names a part of the template, while the number in `post-1234` belongs to one page.
+    """
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     named = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     words = {word.lower() for word in _NAME_PART.findall(named)}

@@ -33,6 +33,10 @@ HOSTS = {
         "<div>Welcome to our site</div><div>{menu}</div><div><h1>{title}</h1>{body}"
         "<div>Tell your friends about this</div></div><div>{comments}</div><div>{other}</div>"
     ),
+    "chatty.example": (
+        "<div class=c1><p>{other}</div><div class=c2><h1>{title}</h1>{body}</div>"
+        "<div class=c3>" + "<div><p>{other} {other} {other}</div>" * 12 + "</div>"
+    ),
     "tables.example": (
         "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>Made of recycled pixels</table>"
     ),
@@ -102,6 +106,7 @@ def test_a_wrapper_matches_all_its_pages_and_keeps_all_their_texts(parts):
 def test_articles_come_without_their_furniture(spark):
     made = [(host, n, *page_and_article(HOSTS[host], n)) for host in HOSTS for n in range(1, 13)]
     cases = [(n, f"https://{host}/{n}?a=b", html, text) for host, n, html, text in made]
+    cases += [(n, "https://mixed.example/", html, text) for _, n, html, text in made]
     lone, long = page_and_article(HOSTS["semantic.example"], 99), sentence(30_000, "long")
     cases += [
         cases[0],
