@@ -70,7 +70,8 @@ def near_copy_groups(
         F.col("vec_id").alias("original"),
         (or_zero("n_links") + F.col("copies") - 1).alias("n_links"),
     )
-    counted = rows.join(originals, "embedding", "left").drop("embedding")
+    keyed = rows.withColumn("embedding", F.when(takes_part, F.col("embedding")))
+    counted = keyed.join(originals, "embedding", "left").drop("embedding")
     counted = scratch.materialize(counted, "link-counts")
 
     links = findings.select("vec_id", "first").union(counted.select("vec_id", "original"))

@@ -137,5 +137,7 @@ def test_links_just_above_the_threshold_reach_their_recall(spark):
 
 def test_repeated_rows_are_copies_of_each_other(spark):
     rows = [(2, [1.0, 0.0]), (2, [1.0, 0.0]), (1, [2.0, 0.1]), (3, [0.0, 1.0])]
-    found = sorted(near_copy_groups(corpus.frame(spark, rows, SCHEMA)).collect())
+    groups = near_copy_groups(corpus.frame(spark, [*rows, (None, [1.0, 0.0])], SCHEMA))
+    anonymous, *found = groups.orderBy("vec_id").collect()
+    assert anonymous == (None, 0, None, True)
     assert found == [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (3, 0, 3, True)]
