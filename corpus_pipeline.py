@@ -65,5 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result goes to the shared folder and is read again."""
     docs = jobs.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = scratch.materialize(stage(spark, docs, sf_dir), name)
+        output = scratch.new_folder(spark, name)
+        with scratch.scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
