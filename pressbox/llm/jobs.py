@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox import scratch
+from pressbox.llm.chat import format_conversations
 from pressbox.llm.embedding_dedup import near_copy_groups
 from pressbox.llm.html_extraction import extract_articles
 from pressbox.llm.jaccard_join import similar_groups
@@ -81,6 +82,11 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as training text, with the spans of its loss mask."""
+    return format_conversations(table(spark, folder, "conversations"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of sources takes from every document."""
     return plan_mix(table(spark, folder, "documents"), **MIX).drop("version")
@@ -98,3 +104,17 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     write_token_files(docs, output, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     read_back = read_token_files(spark, output)
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+JOBS = (
+    page_articles,
+    quality_scores,
+    deduplicated_lines,
+    similar_documents,
+    embedding_neighbours,
+    embedding_near_copies,
+    chat_texts,
+    source_mix,
+    packed_pieces,
+    token_file_round_trip,
+)

@@ -2,6 +2,7 @@ import duckdb
 import pytest
 
 from pressbox.llm import expected_sql, jobs
+from pressbox.llm.__main__ import main
 
 
 @pytest.mark.parametrize(
@@ -27,3 +28,9 @@ def test_quality_is_right_on_held_out_labels(spark, sample_dir):
     for label in (0, 1):
         predictions = [row.predicted for row in judged if row.quality == label]
         assert predictions.count(label) >= 0.95 * len(predictions) > 0
+
+
+def test_the_command_line_writes_a_result(spark, sample_dir, tmp_path):
+    main(["chat_texts", sample_dir, f"{tmp_path}/texts"])
+    conversations = jobs.table(spark, sample_dir, "conversations").select("conv_id").distinct()
+    assert spark.read.parquet(f"{tmp_path}/texts").count() == conversations.count()
