@@ -18,7 +18,33 @@ from pressbox.llm.arrays import offsets_of
 
 FANOUT = 16
 
-_FEWEST_GROUPS, _MOST_GROUPS = 16, 4096
+_FEWEST_GROUPS = 64
+
+
+def groups_for(size: int) -> int:
+    """At least one group per token, so that differences seldom cancel out and the bound is tight.
+
+    It is a power of two, so the groups of a larger set fold into those of a smaller one.
+    """
+    return max(1 << size.bit_length(), _FEWEST_GROUPS)
+
+
+def packed_vector(tokens: np.ndarray) -> bytes:
+    """A set's count vector in unary, at under three bits a token: a 1 per token, a 0 per group."""
+    groups = groups_for(len(tokens))
+    bits = np.zeros(len(tokens) + groups, bool)
+    bits[np.sort(_group_of(tokens, groups)) + np.arange(len(tokens))] = True
+    return np.packbits(bits).tobytes()
+
+
+def stand_ins(vector: bytes) -> np.ndarray:
+    """Tokens that have this count vector. They give the set's bounds, but not its overlaps."""
+    ones = np.flatnonzero(np.unpackbits(np.frombuffer(vector, np.uint8)))
+    return ones - np.arange(len(ones))
+
+
+def _group_of(tokens: np.ndarray, groups: int) -> np.ndarray:
+    return tokens.view(np.int64) & (groups - 1)
 
 
 @dataclass(frozen=True)
@@ -44,9 +70,8 @@ class CountTree:
     def __init__(self, sets: Sequence[np.ndarray], threshold: Fraction) -> None:
         self._sets, self._threshold = sets, threshold
         self._sizes = np.array([len(tokens) for tokens in sets])
-        # With about one token per group, differences seldom cancel out, and the bound is tight.
-        groups = int(np.clip(self._sizes.mean(), _FEWEST_GROUPS, _MOST_GROUPS))
-        counts = np.array([np.bincount((one % groups).view(int), minlength=groups) for one in sets])
+        groups = groups_for(int(self._sizes.min()))
+        counts = np.array([np.bincount(_group_of(one, groups), minlength=groups) for one in sets])
         self._points = counts.astype(np.min_scalar_type(counts.max()))
 
         self._order = self._packed(np.arange(len(sets)))
@@ -110,20 +135,21 @@ class CountTree:
         return np.concatenate([self._packed(numbers[:half]), self._packed(numbers[half:])])
 
 
-def linked_groups(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
+def linked_groups(sets: Sequence[np.ndarray], threshold: Fraction, verify: bool) -> np.ndarray:
     """For each set, the number of the first set that a chain of similar sets leads to.
 
-    A set leaves the tree as soon as it is reached, so a group of near copies costs about one
-    comparison per member instead of one per pair.
+    Without `verify`, sets count as similar if their bound allows it. A set leaves the tree as soon
+    as it is reached, so a group of near copies costs about one comparison per member, not per pair.
     """
     tree, firsts = CountTree(sets, threshold), np.arange(len(sets))
+    neighbours = tree.similar if verify else tree.candidates
     for seed in range(len(sets)):
         if seed not in tree:
             continue
         tree.remove([seed])
         unexplored = [seed]
         while unexplored and len(tree):
-            reached = tree.similar(unexplored.pop())
+            reached = neighbours(unexplored.pop())
             tree.remove(reached)
             firsts[reached] = seed
             unexplored.extend(reached.tolist())

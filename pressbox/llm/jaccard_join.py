@@ -6,11 +6,14 @@ pair:
 1. Documents with the same set are linked to the first of them, which stands for all.
 2. Similar sets share one of their rarest shingles. The first document that has such a shingle leads
    it, and the holders of all that a document leads, cut into bands of size, form its *canopies*.
-3. An R-tree over a canopy (`count_tree`) bounds overlaps, and the surviving pairs are verified.
-4. A canopy that is too large for a task is cut into chunks. After a first pass over each chunk,
-   only the documents outside the canopy's largest group still have to meet the other chunks.
-
-Tasks emit one link per document, never the pairs of a group.
+3. An R-tree over a canopy's count vectors (`count_tree`) bounds the overlaps. Only the vectors
+   travel, at about a third of a byte per shingle.
+4. The surviving pairs connect documents into clusters. Only now are sets fetched, each for its one
+   cluster, where a tree finds the surviving pairs again and verifies them.
+
+A canopy or cluster that is too large for a task is cut into chunks. After a first pass over each
+chunk, only the documents outside the largest group still have to meet the other chunks. Tasks emit
+one link per document, never the pairs of a group.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from pressbox import scratch
 from pressbox.llm.arrays import offsets_of
-from pressbox.llm.count_tree import linked_groups
+from pressbox.llm.count_tree import linked_groups, packed_vector, stand_ins
 from pressbox.llm.shingles import SHINGLE_TYPE, commonness, rarest, shingle_sets
 from pressbox.llm.texts import ids_and_texts, small_batches
 from pressbox.operators.components import components_of_one_graph
@@ -70,7 +73,12 @@ def similar_groups(
     copies = scratch.materialize(copies.select("doc_id", "digest", "original"), "set-copies")
 
     canopies = _canopies(linkable.join(copies, ["doc_id", "digest"], "left_anti"), bar)
-    links = _links(canopies, texts, width, bar, chunk_shingles)
+    vectors = _of_members(linkable.select("doc_id", "vector"), canopies)
+    survivors = _components(_links(canopies, vectors, bar, chunk_shingles))
+
+    weights = canopies.groupBy("doc_id").agg(F.max("weight").alias("weight"))
+    clusters = _sized(survivors.join(weights, "doc_id").withColumnRenamed("component", "canopy"))
+    links = _links(clusters, _sets(_of_members(texts, clusters), width), bar, chunk_shingles)
     labels = _components(links.union(copies.select("doc_id", "original")))
     return profiles.join(labels, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
@@ -85,7 +93,7 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
 
 
 def _profiles(texts: DataFrame, width: int, bar: Fraction, sketch_bits: int) -> DataFrame:
-    """Each set's size and digest, and enough of its rarest shingles to meet every similar set."""
+    """Each set's size, digest and count vector, and enough rare shingles to meet similar sets."""
     levels = texts.sparkSession.sparkContext.broadcast(commonness(texts, width, sketch_bits))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,16 +106,16 @@ def _profiles(texts: DataFrame, width: int, bar: Fraction, sketch_bits: int) ->
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(one) for one in sets],
                     "digest": [xxhash.xxh3_128_digest(one) for one in sets],
+                    "vector": [packed_vector(one) for one in sets],
                     "rare": pa.ListArray.from_arrays(offsets, np.concatenate(rare).view(np.int64)),
                 }
             )
 
-    schema = "doc_id long, n_shingles long, digest binary, rare array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, vector binary, rare array<long>"
     return texts.mapInArrow(describe, schema)
 
 
 def _canopies(originals: DataFrame, bar: Fraction) -> DataFrame:
-    """Who is in which canopy of at least two, with the canopy's `members` and `total` weight."""
     postings = originals.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
     holders = per_group(postings, ["shingle"], leader=F.min("doc_id"), last=F.max("doc_id"))
     shared = holders.where("leader < last").select("shingle", "leader")
@@ -120,21 +128,26 @@ def _canopies(originals: DataFrame, bar: Fraction) -> DataFrame:
         F.xxhash64("leader", "band").alias("canopy"),
         "doc_id",
         (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"),
-        (F.col("band") == own_band).alias("at_home"),
     )
-    banded = scratch.materialize(banded, "banded")
-    sizes = per_group(
-        banded, ["canopy"], members=F.count("*"), total=F.sum("weight"), hosts=F.max("at_home")
-    )
-    members = banded.join(sizes.where("members > 1 AND hosts"), "canopy")
-    return scratch.materialize(members.drop("at_home", "hosts"), "canopies")
+    return _sized(banded)
 
 
-def _links(
-    canopies: DataFrame, texts: DataFrame, width: int, bar: Fraction, chunk_shingles: int
-) -> DataFrame:
-    """Links that connect the same documents as all similar pairs do."""
-    sets = _sets(texts.join(canopies.select("doc_id").distinct(), "doc_id", "left_semi"), width)
+def _sized(members: DataFrame) -> DataFrame:
+    """Who is in which canopy of at least two, with the canopy's `members` and `total` weight."""
+    members = scratch.materialize(members, "members")
+    sizes = per_group(members, ["canopy"], members=F.count("*"), total=F.sum("weight"))
+    return scratch.materialize(members.join(sizes.where("members > 1"), "canopy"), "canopies")
+
+
+def _of_members(rows: DataFrame, canopies: DataFrame) -> DataFrame:
+    return rows.join(canopies, "doc_id", "left_semi").distinct()
+
+
+def _links(canopies: DataFrame, sets: DataFrame, bar: Fraction, chunk_shingles: int) -> DataFrame:
+    """Links that connect the same documents as all the pairs that the trees let through.
+
+    `sets` gives each document's count `vector` or, if pairs are to be verified, its `shingles`.
+    """
     chunks = F.ceil(F.col("total") / chunk_shingles)
     is_anchor = F.pmod(F.xxhash64("canopy", "doc_id"), F.col("members")) < _ANCHORS
     tiles = F.when(is_anchor, F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(_chunk(chunks)))
@@ -185,12 +198,16 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
 
 def _search(tiles: DataFrame, sets: DataFrame, bar: Fraction) -> DataFrame:
     """Index every tile, and link each document to the first of its group there."""
+    verify = "shingles" in sets.columns
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
         ids = tile["doc_id"].to_numpy()
-        members = [np.frombuffer(one, SHINGLE_TYPE) for one in tile["shingles"].to_numpy()]
-        firsts = ids[linked_groups(members, bar)]
+        if verify:
+            members = [np.frombuffer(one, SHINGLE_TYPE) for one in tile["shingles"].to_numpy()]
+        else:
+            members = [stand_ins(one) for one in tile["vector"].to_numpy()]
+        firsts = ids[linked_groups(members, bar, verify)]
         return pa.table({"doc_id": ids[ids != firsts], "other": firsts[ids != firsts]})
 
     filled = tiles.join(sets, "doc_id")

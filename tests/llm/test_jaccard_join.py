@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pressbox.llm.count_tree import CountTree
+from pressbox.llm.count_tree import CountTree, packed_vector, stand_ins
 from pressbox.llm.jaccard_join import drop_near_copies, similar_groups
 from tests.llm import corpus
 
@@ -76,12 +76,14 @@ def test_the_tree_prunes_most_sets_and_no_similar_one():
     bases = [draw.integers(0, 2**63, draw.integers(60, 200), np.uint64) for _ in range(60)]
     sets = [np.sort(base[draw.random(len(base)) < 0.93]) for base in bases for _ in range(6)]
     tree = CountTree(sets, Fraction(17, 20))
+    from_vectors = CountTree([stand_ins(packed_vector(one)) for one in sets], Fraction(17, 20))
     for number in range(0, len(sets), 7):
         overlaps = [len(np.intersect1d(sets[number], other)) for other in sets]
         unions = [len(np.union1d(sets[number], other)) for other in sets]
         expected = np.flatnonzero(20 * np.array(overlaps) >= 17 * np.array(unions))
         assert sorted(tree.similar(number)) == expected.tolist()
         assert len(tree.candidates(number)) <= 6
+        assert sorted(from_vectors.candidates(number)) == sorted(tree.candidates(number))
 
 
 def test_one_document_of_each_group_stays(spark):
