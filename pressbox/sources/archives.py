@@ -15,13 +15,14 @@ import math
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,6 +65,19 @@ _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 500
 
 
+class Sizes(NamedTuple):
+    """The unpacked bytes of some members together and of the largest; null if there are none."""
+
+    total: float | None
+    largest: int | None
+
+
+def sizes_where(condition: Column) -> Column:
+    """An aggregate of the members that meet `condition`, with the fields of `Sizes`."""
+    size = F.when(condition, F.col("extent.size"))
+    return F.struct(F.sum(size.cast("double")).alias("total"), F.max(size).alias("largest"))
+
+
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The `.zip` files, in any case and at any depth of `folder`, or any one file that it names.
 
@@ -114,13 +128,26 @@ def list_members(archives: DataFrame, *, recover: bool = False) -> DataFrame:
     An archive without a readable directory, such as a cut-off upload, gives a row with `member_no`
     0. With `recover`, the entries that can still be found in it follow, marked `is_recovered`.
     """
+    return scratch.materialize(_members(archives, recover), "members")
+
+
+def list_sized_members(
+    archives: DataFrame, kinds: Sequence[Column]
+) -> tuple[DataFrame, list[Sizes]]:
+    """`list_members`, and from the same pass the sizes of the members that meet each condition."""
+    sizes = [sizes_where(kind).alias(f"kind_{number}") for number, kind in enumerate(kinds)]
+    members = _members(archives, recover=False).observe(observed := Observation(), *sizes)
+    members = scratch.materialize(members, "members")
+    return members, [Sizes(*observed.get[f"kind_{number}"]) for number in range(len(kinds))]
+
+
+def _members(archives: DataFrame, recover: bool) -> DataFrame:
     arrival = ("arrived_at", "archive_id")
     ordered = archives.repartitionByRange(_cores(archives), *arrival).sortWithinPartitions(*arrival)
     columns = f"{TableSpec.like('archives', archives).ddl}, {_MEMBER}"
-    members = _expand(ordered, partial(_archive_members, recover), columns).withColumns(
+    return _expand(ordered, partial(_archive_members, recover), columns).withColumns(
         {"feed": layouts.feed_of(F.col("member_name")), "file_seq": F.monotonically_increasing_id()}
     )
-    return scratch.materialize(members, "members")
 
 
 def is_unreadable() -> Column:
@@ -150,13 +177,15 @@ def read_blocks(members: DataFrame) -> DataFrame:
     return small if large is None else small.union(large)
 
 
-def read_blocks_by_size(members: DataFrame, *, lenient: bool = False) -> SizeSplit:
+def read_blocks_by_size(
+    members: DataFrame, sizes: Sizes | None = None, *, lenient: bool = False
+) -> SizeSplit:
     """The blocks of the members that fit a task, and those of larger ones, shuffled over many.
 
     `lenient` is for salvage: a stray quote costs only its line, and unknown columns are ignored.
     """
     size = F.col("extent.size")
-    total, largest = members.agg(F.sum(size.cast("double")), F.max(size)).first()
+    total, largest = sizes or members.agg(sizes_where(F.lit(True))).first()[0]
     tasks = max(_cores(members), min(math.ceil((total or 0) / TASK_BYTES), MAX_TASKS))
 
     def inflate(some: DataFrame) -> DataFrame:
