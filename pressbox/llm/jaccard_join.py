@@ -20,16 +20,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressbox import scratch
-from pressbox.llm.arrays import offsets_of
 from pressbox.llm.count_tree import linked_groups, packed_vector, stand_ins
 from pressbox.llm.shingles import SHINGLE_TYPE, commonness, rarest, shingle_sets
 from pressbox.llm.texts import ids_and_texts, small_batches
@@ -37,6 +35,12 @@ from pressbox.operators.components import components_of_one_graph
 from pressbox.operators.skew import per_group
 
 CHUNK_SHINGLES = 1 << 20
+MAX_BROADCAST_IDS = 2_000_000
+
+_PROFILES = (
+    "doc_id long, n_shingles long, digest binary, vector binary, "
+    "rare array<long>, common array<long>"
+)
 
 # A document costs a tree about as much as this many shingles, beside its own.
 _DOCUMENT_WEIGHT = 200
@@ -70,9 +74,8 @@ def similar_groups(
     linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
     originals = per_group(linkable, ["digest"], original=F.min("doc_id"))
     copies = linkable.join(originals, "digest").where("doc_id <> original")
-    copies = scratch.materialize(copies.select("doc_id", "digest", "original"), "set-copies")
 
-    canopies = _canopies(linkable.join(copies, ["doc_id", "digest"], "left_anti"), bar)
+    canopies = _canopies(linkable, originals.select(F.col("original").alias("doc_id")), bar)
     vectors = _of_members(linkable.select("doc_id", "vector"), canopies)
     survivors = _components(_links(canopies, vectors, bar, chunk_shingles))
 
@@ -96,30 +99,41 @@ def _profiles(texts: DataFrame, width: int, bar: Fraction, sketch_bits: int) ->
     """Each set's size, digest and count vector, and enough rare shingles to meet similar sets."""
     levels = texts.sparkSession.sparkContext.broadcast(commonness(texts, width, sketch_bits))
 
+    def needed(size: int) -> int:
+        """One more than the most shingles of a set that a similar one can lack."""
+        return size * (bar.denominator - bar.numerator) // bar.denominator + 1
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = shingle_sets(batch["text"], width)
-            rare = [rarest(one, len(one) - ceil(bar * len(one)) + 1, levels.value) for one in sets]
-            offsets = offsets_of([len(shingles) for shingles in rare])
+            rare, common = zip(*(rarest(one, needed(len(one)), levels.value) for one in sets))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(one) for one in sets],
                     "digest": [xxhash.xxh3_128_digest(one) for one in sets],
                     "vector": [packed_vector(one) for one in sets],
-                    "rare": pa.ListArray.from_arrays(offsets, np.concatenate(rare).view(np.int64)),
+                    "rare": pa.array(rare, pa.list_(pa.int64())),
+                    "common": pa.array(common, pa.list_(pa.int64())),
                 }
             )
 
-    schema = "doc_id long, n_shingles long, digest binary, vector binary, rare array<long>"
-    return texts.mapInArrow(describe, schema)
+    return texts.mapInArrow(describe, _PROFILES)
 
 
-def _canopies(originals: DataFrame, bar: Fraction) -> DataFrame:
-    postings = originals.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
-    holders = per_group(postings, ["shingle"], leader=F.min("doc_id"), last=F.max("doc_id"))
-    shared = holders.where("leader < last").select("shingle", "leader")
-    followers = postings.join(shared, "shingle").select("leader", "doc_id", "n_shingles").distinct()
+def _canopies(profiles: DataFrame, originals: DataFrame, bar: Fraction) -> DataFrame:
+    rare, common = (
+        profiles.select("doc_id", "n_shingles", F.explode(name).alias("shingle"))
+        for name in ("rare", "common")
+    )
+    # The sketch has shown that a rare shingle is not hot, so one shuffle may gather its holders.
+    ends = {"leader": F.min("doc_id"), "last": F.max("doc_id")}
+    holders = Window.partitionBy("shingle")
+    led = rare.withColumns({name: end.over(holders) for name, end in ends.items()}).unionByName(
+        common.join(per_group(common, ["shingle"], **ends), "shingle")
+    )
+    followers = led.where("leader < last").select("leader", "doc_id", "n_shingles").distinct()
+    followers = followers.join(originals, "doc_id", "left_semi")
 
     # A pair meets in the band of its larger set, so a set also visits the bands that it can reach.
     own_band = F.floor(F.log2("n_shingles"))
@@ -140,7 +154,10 @@ def _sized(members: DataFrame) -> DataFrame:
 
 
 def _of_members(rows: DataFrame, canopies: DataFrame) -> DataFrame:
-    return rows.join(canopies, "doc_id", "left_semi").distinct()
+    """The members' distinct rows. While members are few, no other row leaves its task."""
+    ids = canopies.select("doc_id")
+    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    return rows.join(ids, "doc_id", "left_semi").distinct()
 
 
 def _links(canopies: DataFrame, sets: DataFrame, bar: Fraction, chunk_shingles: int) -> DataFrame:

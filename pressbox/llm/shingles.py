@@ -89,10 +89,14 @@ def commonness(texts: DataFrame, width: int, cell_bits: int) -> np.ndarray:
     return np.log2(1 + excess).astype(np.uint8)
 
 
-def rarest(shingles: np.ndarray, count: int, levels: np.ndarray) -> np.ndarray:
-    """The first `count` of a set's shingles, in the order by level and then by fingerprint."""
-    order = np.argsort(levels[shingles & np.uint64(len(levels) - 1)], kind="stable")
-    return shingles[order[:count]]
+def rarest(shingles: np.ndarray, count: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A set's first `count` shingles by level and fingerprint: those of level 0, and the rest."""
+    shingles = shingles.view(np.int64)
+    own_levels = levels[shingles & (len(levels) - 1)]
+    rare = shingles[own_levels == 0][:count]
+    if len(rare) == count:
+        return rare, rare[:0]
+    return rare, shingles[np.argsort(own_levels, kind="stable")[len(rare) : count]]
 
 
 def _packed(counts: np.ndarray) -> bytes:
