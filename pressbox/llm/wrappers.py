@@ -13,6 +13,7 @@ from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import groupby
+from operator import ne
 
 from pressbox.llm.markup import CLOSE, TEXT
 
@@ -199,9 +200,15 @@ def _resolved(ours: list[_Stretch], theirs: list[_Stretch]) -> list[Node]:
     return nodes
 
 
+def _only_share_a_label(one: _Stretch, other: _Stretch) -> bool:
+    """Whether elements begin differently inside, and the two sides do not simply pair up."""
+    ours, theirs = (list(map(_opening, side.nodes())) for side in (one, other))
+    pair_up = len(ours) == len(theirs) and sum(map(ne, ours, theirs)) <= 1
+    return len(one.key) == 1 and len({*ours, *theirs}) > 1 and (one.is_repeated or not pair_up)
+
+
 def _generalised(one: _Stretch, other: _Stretch) -> list[Node]:
-    # Elements of one label are no repetitions of each other if they begin differently inside.
-    if len(one.key) == 1 and len(set(map(_opening, one.nodes() + other.nodes()))) > 1:
+    if _only_share_a_label(one, other):
         return _resolved(_runs(one.nodes(), _opening), _runs(other.nodes(), _opening))
     if one.is_repeated or other.is_repeated or len(one.repetitions) != len(other.repetitions):
         may_lack = any(all(node.is_optional for node in side.nodes()) for side in (one, other))

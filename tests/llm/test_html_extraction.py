@@ -88,6 +88,17 @@ def test_mismatches_become_repeated_and_optional_groups():
     )
 
 
+def test_neighbours_of_one_label_are_told_apart_by_what_they_hold():
+    menu, rest = "<div><ul><li>a</ul></div>", "<h1>b</h1></div><div>c</div>"
+    pages = f"{menu}<div>{rest}", f"{menu}<div><figure>d</figure>{rest}"
+    assert expression(wrapper_of(*pages)) == (
+        "<div><ul><li>#</li></ul></div><div>(<figure>#</figure>)?<h1>#</h1></div><div>#</div>"
+    )
+    assert expression(wrapper_of(pages[0], f"<div>{rest}")) == (
+        "(<div><ul><li>#</li></ul></div>)?<div><h1>#</h1></div><div>#</div>"
+    )
+
+
 def elements(children):
     tags = st.sampled_from(["div", "section", "ul", "h2"])
     return st.builds("<{0}>{1}</{0}>".format, tags, st.lists(children).map("".join))
