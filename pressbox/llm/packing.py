@@ -45,6 +45,8 @@ class Packing:
     def __post_init__(self) -> None:
         if self.window < 1 or self.horizon < 2:
             raise ValueError("the window must be at least 1 id, and the horizon 2 windows")
+        if min(self.between_sentences, self.inside_sentence) < 0:
+            raise ValueError("a penalty cannot be negative")
 
 
 def pack_documents(
