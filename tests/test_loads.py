@@ -3,7 +3,7 @@
 import os
 import zipfile
 from dataclasses import replace
-from unittest.mock import DEFAULT, Mock
+from unittest.mock import DEFAULT, Mock, patch
 
 import pytest
 
@@ -125,6 +125,10 @@ def test_a_backlog_keeps_the_waves_stored_before_a_failure(landing, warehouse, c
 
 def test_an_empty_folder_loads_nothing_and_a_missing_one_is_an_error(landing, warehouse):
     assert loads.load_folder(str(landing), warehouse).isEmpty()
+    listed = archives.list_archives(warehouse.spark, str(landing))
+    [draft] = loads.draft_loads(loads.pending_archives(listed, warehouse), warehouse, [loads.GAMES])
+    draft.publish()
+    assert warehouse.game.isEmpty()
     with pytest.raises(FileNotFoundError):
         loads.load_folder(str(landing / "misspelt"), warehouse)
 
@@ -235,6 +239,25 @@ def test_the_stream_logs_an_empty_archive_that_comes_last(landing, warehouse):
     assert tuples(loads.load_folder(str(landing), warehouse).orderBy("status")) == streamed
 
 
+def test_a_running_stream_lists_the_folder_only_to_find_empty_files(landing, warehouse):
+    def arrive(archive_id, zip_bytes):
+        deliver(landing.parent / "upload", archive_id, zip_bytes)
+        [file] = (landing.parent / "upload").iterdir()
+        file.rename(landing / file.name)
+        running.processAllAvailable()
+        return listing.call_count
+
+    with patch.object(archives, "list_archives", wraps=archives.list_archives) as listing:
+        running = deliveries.archive_ingest(str(landing), warehouse).start()
+        try:
+            sound = [zipped([("games.csv", games_file(game_record(n)))]) for n in (1, 2)]
+            assert [arrive(1, sound[0]), arrive(2, sound[1]), arrive(3, b"")] == [1, 1, 2]
+        finally:
+            running.stop()
+    outcomes = sorted(tuples(loads.load_report(warehouse), "archive_id", "status"))
+    assert outcomes == [(1, "loaded"), (2, "loaded"), (3, "rejected")]
+
+
 def test_withdrawing_restores_what_an_archive_replaced_or_kept_out(spark, landing, warehouse):
     feeds = [loads.GAMES, loads.LINESCORES]
     for archive_id, runs in [(1, [1]), (2, [2, 2]), (3, [3, 2, 3])]:
