@@ -15,63 +15,77 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressbox import scratch
 from pressbox.llm.arrays import blocks, offsets_of, runs
+from pressbox.schemas import TableSpec
 
 BLOCK_ROWS = 4096
 
-# Takes a batch of queries and the cells' sizes; gives the row and the cell of every visit.
-Visitor = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray]]
-
+# A lane takes this many times the rows of a block, as members have to be copied to every lane.
+_LANE_BLOCKS = 8
 _QUERIES_AT_ONCE = 512
 
 
+def cell_sizes(members: DataFrame, n_cells: int) -> np.ndarray:
+    """The rows in each `cell`. An index has a bounded number of cells, whatever the data."""
+    counted = members.groupBy("cell").count().toArrow()
+    sizes = np.zeros(n_cells, np.int64)
+    sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    return sizes
+
+
+def in_small_batches(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], *added: str
+) -> DataFrame:
+    """Apply `compute` to a few rows at a time. It appends the columns `added`, given as DDL."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (compute(batch[some]) for some in blocks(len(batch), _QUERIES_AT_ONCE))
+
+    return rows.mapInArrow(apply, ", ".join([TableSpec.like("rows", rows).ddl, *added]))
+
+
 def join_on_cells(
     members: DataFrame,
+    sizes: np.ndarray,
     queries: DataFrame,
-    n_cells: int,
-    visitor: Visitor,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     result: pa.Schema,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Apply `work(members, visitors)` so that each visit meets each member of its cell once.
+    """Apply `work(members, visitors)` so that each query meets each member of its cells once.
 
-    Both inputs have `vec_id`. `members` is a stored table with a `cell`, and visitors get the list
-    of their `cells` in the block. Only one number per cell is collected, and the number of cells is
-    bounded by the sample that the index was fitted on.
+    Both inputs are stored tables with a `vec_id`. A member has a `cell`, and a query a list of
+    `cells`, of which `work` sees those in its own block.
     """
-    spark = members.sparkSession
-    counted = members.groupBy("cell").count().toArrow()
-    sizes = np.zeros(n_cells, np.int64)
-    sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    spark, n_cells = members.sparkSession, len(sizes)
     block_of, parts = _blocks(sizes, block_rows)
     layout = pa.table({"cell": np.arange(n_cells), "block": block_of, "parts": parts[block_of]})
 
-    def routed(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, cells = visitor(batch, sizes)
+    def by_block(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = pc.list_parent_indices(batch["cells"]).to_numpy()
+        cells = batch["cells"].flatten().to_numpy()
         rows, cells = np.divmod(np.sort((rows * n_cells + cells)[sizes[cells] > 0]), n_cells)
         _, firsts = np.unique(rows * n_cells + block_of[cells], return_index=True)
         visited = block_of[cells[firsts]]
         lists = pa.ListArray.from_arrays(np.append(firsts, len(cells)), cells.astype(np.int32))
-        visitors = batch.take(rows[firsts]).append_column("cells", lists)
+        place = batch.schema.get_field_index("cells")
+        visitors = batch.drop_columns("cells").take(rows[firsts]).add_column(place, "cells", lists)
         return visitors.append_column("block", visited).append_column("parts", parts[visited])
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (routed(batch[rows]) for rows in blocks(len(batch), _QUERIES_AT_ONCE))
-
-    added = "CAST(NULL AS array<int>) AS cells", "0L AS block", "0L AS parts"
-    visits = queries.mapInArrow(route, queries.selectExpr("*", *added).schema)
-    visits = scratch.materialize(visits, "visits")
-    lanes = visits.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("lanes"))
-    lanes, layout = F.broadcast(lanes), F.broadcast(spark.createDataFrame(layout))
+    visits, bare_visits = (
+        in_small_batches(rows, by_block, "block long", "parts long")
+        for rows in (queries, queries.select("cells"))
+    )
+    n_lanes = F.ceil(F.count("*") / (_LANE_BLOCKS * block_rows)).alias("lanes")
+    lanes = F.broadcast(bare_visits.groupBy("block").agg(n_lanes))
+    layout = F.broadcast(spark.createDataFrame(layout))
 
     placed = members.join(layout, "cell").join(lanes, "block").select(
         *members.columns, "block", _one_of("parts", "part"), _all("lanes", "lane")
     )
     sent = visits.join(lanes, "block").select(
-        *queries.columns, "cells", "block", _all("parts", "part"), _one_of("lanes", "lane")
+        *queries.columns, "block", _all("parts", "part"), _one_of("lanes", "lane")
     )
 
     def work_if_both(held: pa.Table, visitors: pa.Table) -> pa.Table:

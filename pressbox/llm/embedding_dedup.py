@@ -8,7 +8,6 @@ a pair is met once. Tasks emit counts and one link per vector, never the pairs o
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from itertools import islice
 from math import isqrt
 
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 from pressbox import scratch
 from pressbox.functions.columns import or_zero
 from pressbox.llm import vectors
-from pressbox.llm.arrays import blocks
-from pressbox.llm.cell_join import BLOCK_ROWS, join_on_cells, meetings
+from pressbox.llm.arrays import blocks, offsets_of
+from pressbox.llm.cell_join import BLOCK_ROWS, cell_sizes, in_small_batches, join_on_cells, meetings
 from pressbox.llm.multi_index import MultiIndex
 from pressbox.llm.vectors import SAMPLE_ROWS, matrix, unit_rows
 from pressbox.operators.components import components_of_one_graph, merge_roots
@@ -102,22 +101,20 @@ def _findings(
     visits = index.visits_for(sample, threshold, target_recall)
     _log.info("visiting %d of %d cells for a recall of %s", visits, index.n_cells, target_recall)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cell", index.cells_of(unit_rows(matrix(batch["embedding"]))))
-
-    def visitor(batch: pa.RecordBatch, _sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
         traversal = index.nearest_cells(unit_rows(matrix(batch["embedding"])))
-        cells = np.stack(list(islice(traversal, visits)), axis=1)
-        rows, turns = np.nonzero(cells >= batch["cell"].to_numpy()[:, None])
-        return rows, cells[rows, turns]
+        cells = np.stack(list(islice(traversal, visits)), axis=1).astype(np.int32)
+        is_due = cells >= cells[:, :1]
+        routes = pa.ListArray.from_arrays(offsets_of(is_due.sum(axis=1)), cells[is_due])
+        return batch.append_column("cell", cells[:, 0].copy()).append_column("cells", routes)
 
     def verify(members: pa.Table, visitors: pa.Table) -> pa.Table:
         return _verify(members.sort_by("cell"), visitors, threshold)
 
-    indexed = distinct.mapInArrow(place, distinct.selectExpr("*", "0L AS cell").schema)
+    indexed = in_small_batches(distinct, place, "cell int", "cells array<int>")
     indexed = scratch.materialize(indexed, "cells")
-    found = join_on_cells(indexed, indexed, index.n_cells, visitor, verify, _FINDINGS, block_rows)
+    sizes = cell_sizes(indexed, index.n_cells)
+    found = join_on_cells(indexed.drop("cells"), sizes, indexed, verify, _FINDINGS, block_rows)
     return scratch.materialize(found, "findings")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pressbox import scratch
 from pressbox.llm import vectors
 from pressbox.llm.arrays import blocks
-from pressbox.llm.cell_join import BLOCK_ROWS, join_on_cells, meetings
+from pressbox.llm.cell_join import BLOCK_ROWS, cell_sizes, in_small_batches, join_on_cells, meetings
 from pressbox.llm.kmeans_tree import KMeansTree
 from pressbox.llm.vectors import SAMPLE_ROWS, matrix, unit_rows
 from pressbox.operators.ranking import highest_first, top_per_group
@@ -67,22 +67,22 @@ def nearest_neighbours(
     visits = _calibrated_visits(tree, candidates, trial, k, target_recall)
     _log.info("visiting %d of %d leaves for a recall of %s", visits, tree.n_leaves, target_recall)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cell", tree.leaves_of(matrix(batch["embedding"])))
+    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.append_column("cell", tree.leaves_of(matrix(batch["embedding"])))
+
+    indexed = scratch.materialize(in_small_batches(candidates, place, "cell long"), "leaves")
+    sizes = cell_sizes(indexed, tree.n_leaves)
 
-    def visitor(batch: pa.RecordBatch, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def route(batch: pa.RecordBatch) -> pa.RecordBatch:
         directions, held = unit_rows(matrix(batch["embedding"])), sizes.tolist()
         routes = [_route(tree.best_bins(one), visits, held, k) for one in directions]
-        return np.repeat(np.arange(len(routes)), list(map(len, routes))), np.concatenate(routes)
+        return batch.append_column("cells", pa.array(routes, pa.list_(pa.int32())))
 
     def search(members: pa.Table, visitors: pa.Table) -> pa.Table:
         return _search_leaves(members.sort_by("cell"), visitors, k)
 
-    indexed = candidates.mapInArrow(place, candidates.selectExpr("*", "0L AS cell").schema)
-    indexed = scratch.materialize(indexed, "leaves")
-    hits = join_on_cells(indexed, queries, tree.n_leaves, visitor, search, _HITS, block_rows)
-    return _ranked(hits, k)
+    routed = scratch.materialize(in_small_batches(queries, route, "cells array<int>"), "routes")
+    return _ranked(join_on_cells(indexed, sizes, routed, search, _HITS, block_rows), k)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
