@@ -15,6 +15,15 @@ MIN_SHARD_BYTES = 2 << 20
 _SAMPLED_IDS_PER_SHARD = 64
 
 
+def sample_by_hash(rows: DataFrame, columns: Sequence[str], count: int, size: int) -> DataFrame:
+    """About `size` of the `count` rows and never more, the same ones on every run.
+
+    Each task passes on only its share of the sample, however many tasks there are.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*columns), 12) / 2.0**52
+    return rows.where(draw * count < 1.1 * size + 30).orderBy(draw).limit(size)
+
+
 def shards_by_id(docs: DataFrame, min_shard_bytes: int = MIN_SHARD_BYTES) -> DataFrame:
     """`doc_id` and `text`, in partitions that are sorted and follow on from each other.
 
@@ -23,16 +32,17 @@ def shards_by_id(docs: DataFrame, min_shard_bytes: int = MIN_SHARD_BYTES) -> Dat
     Null ids come first, and rows of one id are ordered by text.
     """
     docs = ids_and_texts(docs)
-    size = docs.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
+    size, count = docs.agg(or_zero(F.sum(F.octet_length("text"))), F.count("doc_id")).first()
     shards = min(size // min_shard_bytes, settings.shuffle_partitions(docs.sparkSession))
-    splitters = _splitters(docs, shards) if shards > 1 else []
+    splitters = _splitters(docs, count, shards) if shards > 1 else []
     shard = _count_at_most(splitters, F.col("doc_id")) if splitters else F.lit(0)
     return docs.repartitionById(len(splitters) + 1, shard).sortWithinPartitions("doc_id", "text")
 
 
-def _splitters(docs: DataFrame, shards: int) -> list[int]:
-    ids = docs.select("doc_id").dropna().orderBy(F.xxhash64("doc_id"))
-    sample = sorted(row.doc_id for row in ids.take(shards * _SAMPLED_IDS_PER_SHARD))
+def _splitters(docs: DataFrame, count: int, shards: int) -> list[int]:
+    ids = docs.select("doc_id").dropna()
+    drawn = sample_by_hash(ids, ["doc_id"], count, shards * _SAMPLED_IDS_PER_SHARD)
+    sample = sorted(row.doc_id for row in drawn.collect())
     return sorted({sample[len(sample) * n // shards] for n in range(1, shards) if sample})
 
 

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressbox.llm.ordering import sample_by_hash
 from pressbox.llm.rule_ensemble import RuleEnsemble, fit_rules
 from pressbox.llm.text_statistics import NAMES, statistics_of
 
@@ -25,14 +26,13 @@ def fit_quality(
     labels without a document are ignored, and repeated rows count once. With one class or none, the
     model gives every text the same score: that class's side of 0.5, or 0.5 itself.
     """
-    draw = F.xxhash64("doc_id")
     known = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
-    chosen = known.orderBy(draw, "quality").limit(max_training_rows)
+    chosen = sample_by_hash(known, known.columns, known.count(), max_training_rows)
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = labelled.select("doc_id", "quality", statistics_of(F.col("text")).alias("statistics"))
-    rows = rows.distinct().orderBy(draw, "quality", "statistics").limit(max_training_rows)
+    rows = rows.distinct().orderBy(rows.columns).limit(max_training_rows)
     table = rows.select(F.col("quality").cast("double"), "statistics.*").toArrow()
 
     model = fit_rules({name: table[name].to_numpy() for name in NAMES}, table["quality"].to_numpy())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.llm.arrays import blocks
+from pressbox.llm.ordering import sample_by_hash
 
 # The most vectors that an index is fitted on.
 SAMPLE_ROWS = 32_768
@@ -48,8 +49,7 @@ def unit_rows(points: np.ndarray) -> np.ndarray:
 
 def sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
     """About `size` of the `count` rows and never more, the same ones on every run."""
-    draw = F.shiftrightunsigned(F.xxhash64("vec_id", "embedding"), 12) / 2.0**52
-    return vectors.where(draw * count < 1.1 * size).orderBy(draw).limit(size).toArrow()
+    return sample_by_hash(vectors, ["vec_id", "embedding"], count, size).toArrow()
 
 
 def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
