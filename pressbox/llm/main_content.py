@@ -1,8 +1,9 @@
 """Decide which text slots of a host's wrapper hold the article.
 
-Left out are the parts that the markup names as furniture, slots that are mostly links, and
-literals: texts that stay the same while the pages change. The article is the innermost part of the
-wrapper that holds most of the remaining text, together with its headline.
+Left out are the parts that the markup names as furniture, slots that are mostly links, literals
+(texts that stay the same while the pages change) and threads of signed posts after the text. The
+article is the innermost part of the wrapper that holds most of the remaining text, together with
+its headline.
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ _FURNITURE_WORDS = frozenset(
     "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LANDMARKS = frozenset(["article", "main"])
 
 _MAX_LINK_SHARE = 0.5
 _MAIN_SHARE, _MARKED_SHARE = 0.7, 0.25
 _FEWEST_PAGES_FOR_LITERALS = 3
+_LONGEST_SIGNATURE = 48
 
 
 class Sighting(NamedTuple):
@@ -49,6 +52,7 @@ def article_slots(wrapper: list[Node], pages: int) -> list[Node]:
     root = _without_furniture(Node("html", wrapper), pages, in_article=False)
     if root is None:
         return []
+    _drop_threads(root)
     region = _main_region(root)
     slots = list(_slots(region))
     if not any(_tag(node) == "h1" for node in region.walk()):
@@ -120,6 +124,36 @@ def _without_furniture(node: Node, pages: int, in_article: bool) -> Node | None:
     return Node(node.label, children, is_optional=node.is_optional) if children else None
 
 
+def _is_short(slot: Node) -> bool:
+    return sum(seen.chars - _LONGEST_SIGNATURE * seen.pages for seen in slot.evidence) <= 0
+
+
+def _is_post(node: Node) -> bool:
+    """A box with a signature and a message. A section of an article has a heading instead."""
+    slots = list(_slots(node))
+    is_box = _tag(node) in ("div", "article") and _HEADINGS.isdisjoint(map(_tag, node.walk()))
+    return is_box and len(slots) > 1 and _is_short(slots[0])
+
+
+def _is_thread(node: Node) -> bool:
+    """Nothing but several posts, perhaps under a heading."""
+    items = [child for child in node.children if _tag(child) not in _HEADINGS - {"h1"}]
+    posts = [post for item in items for post in (item.children if item.is_repeated else [item])]
+    are_several = len(posts) > 1 or any(item.is_repeated for item in [node, *items])
+    return bool(posts) and are_several and all(map(_is_post, posts))
+
+
+def _drop_threads(node: Node, follows_text: bool = False) -> None:
+    """A thread is a page's own content unless some longer text comes before it."""
+    kept = []
+    for child in node.children:
+        if not (follows_text and _is_thread(child)):
+            _drop_threads(child, follows_text)
+            follows_text = follows_text or not all(map(_is_short, _slots(child)))
+            kept.append(child)
+    node.children = kept
+
+
 def _main_region(root: Node) -> Node:
     region = root
     while _tag(region) != "article" and (inner := _main_child(region)):

@@ -37,6 +37,9 @@ HOSTS = {
         "<div class=c1><p>{other}</div><div class=c2><h1>{title}</h1>{body}</div>"
         "<div class=c3>" + "<div><p>{other} {other} {other}</div>" * 12 + "</div>"
     ),
+    "flat.example": (
+        "<div><h1>{title}</h1>{body}<div class=k3><h3>{other}</h3>{comments}{comments}</div></div>"
+    ),
     "tables.example": (
         "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>Made of recycled pixels</table>"
     ),
