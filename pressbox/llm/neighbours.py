@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressbox import scratch
+from pressbox import scratch, settings
 from pressbox.llm import vectors
 from pressbox.llm.arrays import blocks
 from pressbox.llm.cell_join import BLOCK_ROWS, cell_sizes, in_small_batches, join_on_cells, meetings
@@ -81,7 +81,9 @@ def nearest_neighbours(
     def search(members: pa.Table, visitors: pa.Table) -> pa.Table:
         return _search_leaves(members.sort_by("cell"), visitors, k)
 
-    routed = scratch.materialize(in_small_batches(queries, route, "cells array<int>"), "routes")
+    # A traversal costs far more than a query's few bytes suggest, so queries are spread by hand.
+    spread = queries.repartition(settings.shuffle_partitions(rows.sparkSession), "vec_id")
+    routed = scratch.materialize(in_small_batches(spread, route, "cells array<int>"), "routes")
     return _ranked(join_on_cells(indexed, sizes, routed, search, _HITS, block_rows), k)
 
 
