@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +27,22 @@ def runs(values: np.ndarray) -> Iterator[slice]:
         yield from (slice(*ends) for ends in pairwise([0, *changes.tolist(), len(values)]))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows that are sorted by `key`, cut anew so that no run of equal keys is split."""
+    held = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        if last_start := int(np.searchsorted(keys, keys[-1])):
+            yield pa.Table.from_batches([*held, batch[:last_start]])
+            held = []
+        elif held and held[0][key][0] != batch[key][0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def blocks(length: int, size: int) -> Iterator[slice]:
     """Consecutive slices of at most `size` positions."""
     return (slice(start, min(start + size, length)) for start in range(0, length, size))

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressbox import scratch
+from pressbox.llm.arrays import runs, whole_groups
 from pressbox.llm.count_tree import linked_groups, packed_vector, stand_ins
 from pressbox.llm.shingles import SHINGLE_TYPE, commonness, rarest, shingle_sets
 from pressbox.llm.texts import ids_and_texts, small_batches
@@ -80,7 +82,8 @@ def similar_groups(
     survivors = _components(_links(canopies, vectors, bar, chunk_shingles))
 
     weights = canopies.groupBy("doc_id").agg(F.max("weight").alias("weight"))
-    clusters = _sized(survivors.join(weights, "doc_id").withColumnRenamed("component", "canopy"))
+    clustered = survivors.join(weights, "doc_id").withColumnRenamed("component", "canopy")
+    clusters = _sized(clustered, F.count("*") > 1)
     links = _links(clusters, _sets(_of_members(texts, clusters), width), bar, chunk_shingles)
     labels = _components(links.union(copies.select("doc_id", "original")))
     return profiles.join(labels, "doc_id", "left").select(
@@ -143,20 +146,24 @@ def _canopies(profiles: DataFrame, originals: DataFrame, bar: Fraction) -> DataF
         "doc_id",
         (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"),
     )
-    return _sized(banded)
+    # Most canopies are two documents, which their sizes alone often tell apart.
+    least, most = (extreme("weight") - _DOCUMENT_WEIGHT for extreme in (F.min, F.max))
+    are_close = least * bar.denominator >= most * bar.numerator
+    return _sized(banded, F.count("*") > F.when(are_close, 1).otherwise(2))
 
 
-def _sized(members: DataFrame) -> DataFrame:
-    """Who is in which canopy of at least two, with the canopy's `members` and `total` weight."""
+def _sized(members: DataFrame, is_needed: Column) -> DataFrame:
+    """Who is in which canopy that `is_needed`, with the canopy's `members` and `total` weight."""
     members = scratch.materialize(members, "members")
-    sizes = per_group(members, ["canopy"], members=F.count("*"), total=F.sum("weight"))
-    return scratch.materialize(members.join(sizes.where("members > 1"), "canopy"), "canopies")
+    measures = {"members": F.count("*"), "total": F.sum("weight"), "is_needed": is_needed}
+    sizes = per_group(members, ["canopy"], **measures).where("is_needed").drop("is_needed")
+    return scratch.materialize(members.join(sizes, "canopy"), "canopies")
 
 
 def _of_members(rows: DataFrame, canopies: DataFrame) -> DataFrame:
     """The members' distinct rows. While members are few, no other row leaves its task."""
-    ids = canopies.select("doc_id")
-    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    ids = canopies.select("doc_id").distinct()
+    ids = F.broadcast(ids) if canopies.count() <= MAX_BROADCAST_IDS else ids
     return rows.join(ids, "doc_id", "left_semi").distinct()
 
 
@@ -216,19 +223,21 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
 def _search(tiles: DataFrame, sets: DataFrame, bar: Fraction) -> DataFrame:
     """Index every tile, and link each document to the first of its group there."""
     verify = "shingles" in sets.columns
-
-    def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        ids = tile["doc_id"].to_numpy()
-        if verify:
-            members = [np.frombuffer(one, SHINGLE_TYPE) for one in tile["shingles"].to_numpy()]
-        else:
-            members = [stand_ins(one) for one in tile["vector"].to_numpy()]
-        firsts = ids[linked_groups(members, bar, verify)]
-        return pa.table({"doc_id": ids[ids != firsts], "other": firsts[ids != firsts]})
-
-    filled = tiles.join(sets, "doc_id")
-    return filled.groupBy("canopy", "tile").applyInArrow(link, "doc_id long, other long")
+    tokens_of = partial(np.frombuffer, dtype=SHINGLE_TYPE) if verify else stand_ins
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "key"):
+            keys, ids, contents = (column.to_numpy() for column in table.columns)
+            firsts = np.empty_like(ids)
+            for tile in runs(keys):
+                members = list(map(tokens_of, contents[tile]))
+                firsts[tile] = ids[tile][linked_groups(members, bar, verify)]
+            yield pa.record_batch({"doc_id": ids[ids != firsts], "other": firsts[ids != firsts]})
+
+    key = F.xxhash64("canopy", "tile").alias("key")
+    filled = tiles.join(sets, "doc_id").select(key, *sets.columns)
+    in_order = filled.repartition("key").sortWithinPartitions("key", "doc_id")
+    return in_order.mapInArrow(link, "doc_id long, other long")
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def documents():
         (5, 0.8, {"chunk_shingles": 8000, "sketch_bits": 12}),
     ],
 )
-def test_the_groups_equal_those_of_all_pairs(spark, width, threshold, options):
+def test_the_groups_equal_those_of_all_pairs(spark, configure, width, threshold, options):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     rows = documents()
     found = similar_groups(corpus.frame(spark, rows), width, threshold, **options).collect()
     assert Counter(map(tuple, found)) == pair_by_pair(rows, width, threshold)
