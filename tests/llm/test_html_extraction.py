@@ -135,7 +135,9 @@ def test_articles_come_without_their_furniture(spark):
     assert Counter(found) == Counter((page_id, url, text) for page_id, url, _, text in cases)
 
 
-def test_a_host_with_many_shapes_is_shared_out(spark):
+def test_a_host_with_many_shapes_is_shared_out_and_joined(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("pressbox.llm.html_extraction.MAX_BROADCAST_PLACES", 0)
     made = [page_and_article(HOSTS["semantic.example"], n) for n in range(24)]
     rows = [(n, "http://hot.example/", html) for n, (html, _) in enumerate(made)]
     pages = corpus.frame(spark, rows, SCHEMA)

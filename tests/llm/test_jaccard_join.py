@@ -87,7 +87,9 @@ def test_the_tree_prunes_most_sets_and_no_similar_one():
         assert sorted(from_vectors.candidates(number)) == sorted(tree.candidates(number))
 
 
-def test_one_document_of_each_group_stays(spark):
+def test_one_document_of_each_group_stays_with_nothing_broadcast(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("pressbox.llm.jaccard_join.MAX_BROADCAST_IDS", 0)
     text = corpus.prose(200, 1)
     rows = [(3, text), (2, text + " more"), (4, text.upper().replace("É", "é").replace("Ö", "ö"))]
     docs = corpus.frame(spark, [*rows, (5, corpus.prose(200, 2)), (6, None), (7, None)])
