@@ -3,6 +3,9 @@
 Equal vectors are indexed once and carry their number of copies. Every vector visits its nearest
 cells, and is compared exactly with the members that come after it in order of cell and id, so that
 a pair is met once. Tasks emit counts and one link per vector, never the pairs of a group.
+
+A large crowd of near copies (`cliques`) is a cell of its own, after those of the grid. Its members
+are not compared with each other, and it takes no codewords from the other vectors.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pressbox.functions.columns import or_zero
 from pressbox.llm import vectors
 from pressbox.llm.arrays import blocks, offsets_of
 from pressbox.llm.cell_join import BLOCK_ROWS, cell_sizes, in_small_batches, join_on_cells, meetings
+from pressbox.llm.cliques import Cliques
 from pressbox.llm.multi_index import MultiIndex
 from pressbox.llm.vectors import SAMPLE_ROWS, matrix, unit_rows
 from pressbox.operators.components import components_of_one_graph, merge_roots
@@ -28,6 +32,7 @@ from pressbox.operators.components import components_of_one_graph, merge_roots
 _log = logging.getLogger(__name__)
 
 MAX_CODEWORDS = 1024
+CLIQUE_ROWS = 128
 
 _FINDINGS = pa.schema(dict.fromkeys(["vec_id", "version", "n_links", "first"], pa.int64()))
 _PAIRS_AT_ONCE = 1 << 19
@@ -97,27 +102,47 @@ def _findings(
     if not count:
         return distinct.sparkSession.createDataFrame(_FINDINGS.empty_table())
     sample = unit_rows(matrix(vectors.sample(distinct, count, sample_rows)["embedding"]))
+    cliques = Cliques(sample, threshold, max(CLIQUE_ROWS * len(sample) // count, 2))
+    is_free = [cliques.holding(sample[some]) < 0 for some in blocks(len(sample), 2048)]
+    if (is_free := np.concatenate(is_free)).any():
+        sample = sample[is_free]
     index = MultiIndex(sample, min(isqrt(count // cell_rows) + 1, MAX_CODEWORDS))
     visits = index.visits_for(sample, threshold, target_recall)
     _log.info("visiting %d of %d cells for a recall of %s", visits, index.n_cells, target_recall)
 
     def place(batch: pa.RecordBatch) -> pa.RecordBatch:
-        traversal = index.nearest_cells(unit_rows(matrix(batch["embedding"])))
-        cells = np.stack(list(islice(traversal, visits)), axis=1).astype(np.int32)
-        is_due = cells >= cells[:, :1]
+        points = unit_rows(matrix(batch["embedding"]))
+        in_grid = np.stack(list(islice(index.nearest_cells(points), visits)), axis=1)
+        in_reach = np.where(cliques.in_reach(points), index.n_cells + np.arange(len(cliques)), -1)
+        cells = np.hstack([in_grid, in_reach]).astype(np.int32)
+
+        clique = cliques.holding(points)
+        own = np.where(clique < 0, cells[:, 0], index.n_cells + clique).astype(np.int32)
+        is_due = cells >= np.where(clique < 0, own, own + 1)[:, None]
         routes = pa.ListArray.from_arrays(offsets_of(is_due.sum(axis=1)), cells[is_due])
-        return batch.append_column("cell", cells[:, 0].copy()).append_column("cells", routes)
+        return batch.append_column("cell", own).append_column("cells", routes)
 
     def verify(members: pa.Table, visitors: pa.Table) -> pa.Table:
         return _verify(members.sort_by("cell"), visitors, threshold)
 
     indexed = in_small_batches(distinct, place, "cell int", "cells array<int>")
     indexed = scratch.materialize(indexed, "cells")
-    sizes = cell_sizes(indexed, index.n_cells)
+    sizes = cell_sizes(indexed, index.n_cells + len(cliques))
     found = join_on_cells(indexed.drop("cells"), sizes, indexed, verify, _FINDINGS, block_rows)
+    if len(cliques):
+        found = found.unionByName(_within_cliques(indexed.where(F.col("cell") >= index.n_cells)))
     return scratch.materialize(found, "findings")
 
 
+def _within_cliques(members: DataFrame) -> DataFrame:
+    """A member links to all the others. The number of cliques is bounded, whatever the data."""
+    totals = members.groupBy("cell").agg(
+        F.sum("copies").alias("total"), F.min("vec_id").alias("first")
+    )
+    n_links = (F.col("total") - F.col("copies")).alias("n_links")
+    return members.join(F.broadcast(totals), "cell").select("vec_id", "version", n_links, "first")
+
+
 def _verify(members: pa.Table, visitors: pa.Table, threshold: float) -> pa.Table:
     names = ["cell", "vec_id", "version", "copies"]
     both = pa.concat_tables([members.select(names), visitors.select(names)])

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pressbox.llm.cliques import Cliques
 from pressbox.llm.embedding_dedup import near_copy_groups
 from pressbox.llm.kmeans_tree import KMeansTree
 from pressbox.llm.multi_index import MultiIndex
@@ -108,7 +109,9 @@ def all_links(points):
     return (directions @ directions.T >= 0.95) & ~np.eye(len(points), dtype=bool)
 
 
-def test_close_copies_get_exact_links_and_groups(spark):
+@pytest.mark.parametrize("clique_rows", [128, 10_000])
+def test_close_copies_get_exact_links_and_groups(spark, monkeypatch, clique_rows):
+    monkeypatch.setattr("pressbox.llm.embedding_dedup.CLIQUE_ROWS", clique_rows)
     draw = np.random.default_rng(5)
     base = unit_rows(draw.standard_normal((900, 33)))
     hot = turned(np.repeat(base[:1], 400, axis=0), 0.998, draw)
@@ -125,6 +128,42 @@ def test_close_copies_get_exact_links_and_groups(spark):
     assert len(found) == len(points) + len(unusable(33))
 
 
+def crowds_with_a_fringe(draw):
+    """Two crowds of which only some pairs link, and vectors at all distances around the first."""
+    centre = unit_rows(draw.standard_normal((1, 12)))
+    centres = np.concatenate([centre, turned(centre, 0.955, draw)])
+    crowds = turned(np.repeat(centres, 300, axis=0), 0.997, draw)
+    fringe = turned(np.repeat(centre, 60, axis=0), np.linspace(0.85, 0.99, 60)[:, None], draw)
+    return as_stored(draw.permutation(np.concatenate([crowds, crowds[:9], fringe])))
+
+
+def test_a_clique_is_fully_linked_and_reached_by_all_that_link_to_it():
+    points = unit_rows(crowds_with_a_fringe(np.random.default_rng(7)))
+    cliques, links = Cliques(points, 0.95, min_rows=100), points @ points.T >= 0.95
+    assert len(cliques) == 2
+    for number in range(2):
+        is_member = cliques.holding(points) == number
+        assert is_member.sum() >= 100 and links[is_member][:, is_member].all()
+        assert cliques.in_reach(points)[links[is_member].any(axis=0), number].all()
+    assert len(Cliques(points, 1.0, min_rows=2)) == 0
+
+
+def test_links_in_and_around_crowds_are_counted_exactly(spark):
+    points = crowds_with_a_fringe(np.random.default_rng(7))
+    found = near_copy_groups(frame(spark, points), cell_rows=1000, block_rows=100).collect()
+    links = all_links(points)
+    least = corpus.components(range(len(points)), np.argwhere(np.triu(links)).tolist())
+    expected = [(n, links[n].sum(), least[n], least[n] == n) for n in range(len(points))]
+    assert sorted(found) == expected
+
+
+def test_a_table_that_is_one_crowd_needs_no_comparison(spark, monkeypatch):
+    monkeypatch.setattr("pressbox.llm.embedding_dedup._verify", None)
+    points = turned(np.full((2000, 16), 0.25), 0.995, np.random.default_rng(8))
+    found = sorted(near_copy_groups(frame(spark, points)).collect())
+    assert found == [(n, 1999, 0, n == 0) for n in range(2000)]
+
+
 def test_links_just_above_the_threshold_reach_their_recall(spark):
     draw = np.random.default_rng(6)
     base = unit_rows(draw.standard_normal((2000, 32)))
