@@ -8,6 +8,7 @@ its headline.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from string import digits
 from typing import NamedTuple
@@ -17,10 +18,11 @@ from pressbox.llm.wrappers import Node
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 # Words in a class, id or role that name something around an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disclaimer footer hidden login masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright disclaimer disqus footer gdpr hidden login masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies reply respond share "
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -49,16 +51,16 @@ class Sighting(NamedTuple):
 
 def article_slots(wrapper: list[Node], pages: int) -> list[Node]:
     """The slots of the article, in a wrapper that was inferred from so many pages."""
-    root = _without_furniture(Node("html", wrapper), pages, in_article=False)
+    page = Node("html", wrapper)
+    _open_page_form(page)
+    _free_headline(page)
+    root = _without_furniture(page, _literals(page, pages), in_article=False)
     if root is None:
         return []
     _drop_threads(root)
     region = _main_region(root)
-    slots = list(_slots(region))
-    if not any(_tag(node) == "h1" for node in region.walk()):
-        before = _nodes_before(root, region)
-        slots += next((list(_slots(node)) for node in reversed(before) if _tag(node) == "h1"), [])
-    return slots
+    headline = _headline_before(root, region)
+    return [*_slots(region), *(_slots(headline) if headline else ())]
 
 
 def _tag(node: Node) -> str:
@@ -78,10 +80,56 @@ def _nodes_before(root: Node, node: Node) -> list[Node]:
     return nodes[: next(place for place, other in enumerate(nodes) if other is node)]
 
 
+def _headline_before(root: Node, region: Node) -> Node | None:
+    """For a region without an `h1`: the last one before it, or else a heading right before it."""
+    if any(_tag(node) == "h1" for node in region.walk()):
+        return None
+    before = _nodes_before(root, region)
+    headings = [node for node in before if _tag(node) in _HEADINGS]
+    if first_level := [node for node in headings if _tag(node) == "h1"]:
+        return first_level[-1]
+    last_slot = next((node for node in reversed(before) if node.is_text), None)
+    return next((one for one in headings if any(s is last_slot for s in _slots(one))), None)
+
+
+def _open_page_form(page: Node) -> None:
+    """A form around all headings and nearly all text is the page's frame, not one to fill in."""
+
+    def headings(node: Node) -> int:
+        return sum(_tag(inner) in _HEADINGS for inner in node.walk())
+
+    for form in (node for node in page.walk() if _tag(node) == "form"):
+        has_text = not all(map(_is_short, _slots(form)))
+        if has_text and 0 < headings(form) == headings(page):
+            form.label = "div" if _prose(form) >= _MAIN_SHARE * _prose(page) else form.label
+
+
+def _free_headline(page: Node) -> None:
+    """Replace a header outside any landmark by the page's last `h1`, if that names the article.
+
+    It does if it changes from page to page, or else if the header is nested and has no links.
+    """
+    headline = next((node for node in reversed(list(page.walk())) if _tag(node) == "h1"), None)
+    parent = page
+    while headline and parent is not headline and _tag(parent) not in _LANDMARKS:
+        node = next(c for c in parent.children if any(inner is headline for inner in c.walk()))
+        if _is_header(node):
+            varies = not all(map(_is_constant, _slots(headline)))
+            if varies or (parent is not page and not any(map(_is_links, _slots(node)))):
+                node.label, node.children = "h1", headline.children
+            return
+        parent = node
+
+
+def _is_header(node: Node) -> bool:
+    tag, *words = (node.label or "").split(".")
+    return tag == "header" or words in (["header"], ["header", "site"])
+
+
 def _is_furniture(node: Node, in_article: bool) -> bool:
     """A name does not condemn what holds the article, such as `<div class="with-sidebar">`."""
     tag, *words = (node.label or "").split(".")
-    if not in_article and (tag == "header" or words in (["header"], ["header", "site"])):
+    if not in_article and _is_header(node):
         return True
     if tag in _FURNITURE_TAGS and tag != "form":
         return True
@@ -98,28 +146,48 @@ def _has_landmark(node: Node) -> bool:
     return not _LANDMARKS.isdisjoint(map(_tag, node.walk()))
 
 
-def _is_literal(slot: Node, pages: int) -> bool:
-    """Copies of one article do not make its text a literal, and neither do a few pages."""
-    seen_on = sum(seen.pages for seen in slot.evidence)
-    is_constant = len({text for seen in slot.evidence for text in seen.texts}) == 1
-    pages_vary = len({text for seen in slot.evidence for text in seen.longest_texts}) > 1
-    return is_constant and pages_vary and seen_on >= max(_FEWEST_PAGES_FOR_LITERALS, pages / 2)
+def _is_constant(slot: Node) -> bool:
+    return len({text for seen in slot.evidence for text in seen.texts}) == 1
+
+
+def _literals(page: Node, pages: int) -> set[int]:
+    """The hashes of the template's own texts, which may stand at another place on every page.
+
+    Copies of one article do not make its text a literal, and neither do a few pages.
+    """
+    evidence = defaultdict(dict)
+    for slot in filter(_is_constant, _slots(page)):
+        for seen in slot.evidence:
+            evidence[seen.texts[0]][seen.shape] = seen
+
+    def is_literal(sightings: list[Sighting]) -> bool:
+        seen_on = sum(seen.pages for seen in sightings)
+        pages_vary = len({text for seen in sightings for text in seen.longest_texts}) > 1
+        return pages_vary and seen_on >= max(_FEWEST_PAGES_FOR_LITERALS, pages / 2)
+
+    return {text for text, by_shape in evidence.items() if is_literal(list(by_shape.values()))}
+
+
+def _is_literal(slot: Node, literals: set[int]) -> bool:
+    return slot.evidence[0].texts[0] in literals and _is_constant(slot)
 
 
 def _is_links(slot: Node) -> bool:
     return _prose(slot) < (1 - _MAX_LINK_SHARE) * sum(seen.chars for seen in slot.evidence)
 
 
-def _without_furniture(node: Node, pages: int, in_article: bool) -> Node | None:
-    """Inside a landmark, the headline and plain paragraphs stay whatever they say."""
+def _without_furniture(node: Node, literals: set[int], in_article: bool) -> Node | None:
+    """Inside a landmark, the headline and plain paragraphs go only with a box that is all fixed."""
     if node.is_text:
-        return None if _is_literal(node, pages) or _is_links(node) else node
+        return None if _is_literal(node, literals) or _is_links(node) else node
     if _is_furniture(node, in_article):
         return None
+    if _tag(node) == "div" and all(_is_literal(slot, literals) for slot in _slots(node)):
+        return None
     if in_article and (_tag(node) == "h1" or node.label == "p"):
         return node
     in_article |= _tag(node) in _LANDMARKS
-    pruned = (_without_furniture(child, pages, in_article) for child in node.children)
+    pruned = (_without_furniture(child, literals, in_article) for child in node.children)
     children = [child for child in pruned if child]
     return Node(node.label, children, is_optional=node.is_optional) if children else None
 
@@ -131,8 +199,10 @@ def _is_short(slot: Node) -> bool:
 def _is_post(node: Node) -> bool:
     """A box with a signature and a message. A section of an article has a heading instead."""
     slots = list(_slots(node))
-    is_box = _tag(node) in ("div", "article") and _HEADINGS.isdisjoint(map(_tag, node.walk()))
-    return is_box and len(slots) > 1 and _is_short(slots[0])
+    is_boxed_item = _tag(node) == "li" and _tag(node.children[0]) in ("div", "article")
+    is_box = is_boxed_item or _tag(node) in ("div", "article")
+    is_signed = len(slots) > 1 and _is_short(slots[0])
+    return is_box and is_signed and _HEADINGS.isdisjoint(map(_tag, node.walk()))
 
 
 def _is_thread(node: Node) -> bool:
@@ -151,6 +221,8 @@ def _drop_threads(node: Node, follows_text: bool = False) -> None:
             _drop_threads(child, follows_text)
             follows_text = follows_text or not all(map(_is_short, _slots(child)))
             kept.append(child)
+        elif kept and _tag(kept[-1]) in _HEADINGS - {"h1"}:
+            kept.pop()
     node.children = kept
 
 

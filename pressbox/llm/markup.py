@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import filterfalse
 
 CLOSE, TEXT = "/", "#"
 
@@ -42,6 +43,14 @@ _MARKUP = re.compile(
 _END_OF = {name: re.compile(rf"</{name}\b[^>]*+>?", re.IGNORECASE) for name in _NOT_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Names such as `has-sidebar` or `tag-social` tell a state or topic, and not what an element is.
+_STATE_NAME = re.compile(
+    r"(?:category|has|no|tag|with|without)[-_].*|.*-(?:closed|disabled|enabled|open)"
+)
+# The words that take an inline element out of its block's text.
+_MUTING_WORDS = frozenset("ad ads adsbygoogle advert advertisement hidden sponsored".split())
+_MAY_MUTE = re.compile(r"(?<![a-z])ad|hidden|none|sponsored", re.IGNORECASE)
+_MAY_BE_MUTED = frozenset("a b em font i ins small span strong".split())
 _NAME_PART = re.compile(r"(?:[A-Z]?[a-z]++|[A-Z]+)(?:\d\d?(?!\d))?")
 
 
@@ -95,7 +104,8 @@ def _label(name: str, attributes: str) -> str:
     `col2` names a part of the template, while the number in `post-1234` belongs to one page.
     """
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    named = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    named = " ".join(filterfalse(_STATE_NAME.fullmatch, names))
     words = {word.lower() for word in _NAME_PART.findall(named)}
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     if is_hidden or _NOT_DISPLAYED.search(values.get("style", "")):
@@ -103,19 +113,31 @@ def _label(name: str, attributes: str) -> str:
     return ".".join([name, *sorted(words)])
 
 
+def _is_muted(name: str, attributes: str) -> bool:
+    """Whether an inline element is hidden or an advert. It ends with its block at the latest."""
+    if name not in _MAY_BE_MUTED or attributes.endswith("/") or not _MAY_MUTE.search(attributes):
+        return False
+    return not _MUTING_WORDS.isdisjoint(_label(name, attributes).split("."))
+
+
 class _Builder:
     def __init__(self) -> None:
         self._page = Page()
         self._open: list[str] = []
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
+        self._muted: list[str] = []
 
     def add_text(self, raw: str) -> None:
+        if self._muted:
+            return
         self._pieces.append(text := unescape(raw))
         if self._in_link:
             self._link_chars += len(text.strip())
 
     def start(self, name: str, attributes: str) -> None:
+        if name == self._muted[0] if self._muted else _is_muted(name, attributes):
+            self._muted.append(name)
         if name == "a":
             self._in_link = "href" in attributes.lower()
         elif name in ("br", "hr"):
@@ -131,6 +153,8 @@ class _Builder:
                 self._page.tokens.append(_label(name, attributes) if attributes else name)
 
     def end(self, name: str) -> None:
+        if self._muted and name == self._muted[0]:
+            self._muted.pop()
         if name == "a":
             self._in_link = False
         elif name in _BLOCKS or name == "br":
@@ -160,7 +184,7 @@ class _Builder:
     def _close(self, levels: int) -> None:
         tokens = self._page.tokens
         for _ in range(levels):
-            self._in_link = False
+            self._in_link, self._muted = False, []
             if len(self._open) <= _MAX_DEPTH:
                 if tokens[-1] in (CLOSE, TEXT):
                     tokens.append(CLOSE)

@@ -45,6 +45,34 @@ HOSTS = {
     ),
 }
 
+# Layouts in which names or tags point the wrong way.
+MISLEADING = {
+    "a state in a name": (
+        "<div><h1>{title}</h1></div><div class='content has-sidebar'><div class=text>{body}</div>"
+        "<div class=sidebar>{other}</div></div>"
+    ),
+    "a topic in a name": "<article class='comments-open tag-social'><h2>{title}</h2>{body}",
+    "a form as the frame": "<form><div>{menu}</div><div class=b><h2>{title}</h2>{body}</div>",
+    "the site as first heading": (
+        "<div id=top><h1><a href='/'>Site</a></h1></div>"
+        "<div class=c><h2>{title}</h2><div class=b>{body}</div></div>"
+    ),
+    "the headline in a header": (
+        "<header><h1>Site</h1>{menu}</header>"
+        "<div class=post><header><h1>{title}</h1></header><div class=e>{body}</div></div>"
+    ),
+    "the site in a header": "<header><h1>Site</h1></header><article><h2>{title}</h2>{body}",
+    "inline adverts": (
+        "<article><h1>{title}<span hidden><span>a</span>{other}</span></h1>"
+        "<ins class=adsbygoogle>{other}</ins><div><i class=ad>never closed</div>{body}</article>"
+    ),
+    "comments as a list": (
+        "<div><h1>{title}</h1>{body}<h3>{other}</h3><ol>"
+        + "<li><div>{title}</div><p>{other}</li>" * 2
+    ),
+    "a nameless notice": "<main><div class=k7><p>We count visits.</div><h1>{title}</h1>{body}",
+}
+
 
 def sentence(count, seed):
     return " ".join(corpus.words(count, seed))
@@ -135,6 +163,16 @@ def test_articles_come_without_their_furniture(spark):
     assert Counter(found) == Counter((page_id, url, text) for page_id, url, _, text in cases)
 
 
+def test_misleading_markup_neither_costs_the_article_nor_adds_to_it(spark):
+    made = [
+        (n, f"//{name}", *page_and_article(template, n))
+        for name, template in MISLEADING.items()
+        for n in range(1, 9)
+    ]
+    found = extract_articles(corpus.frame(spark, [case[:3] for case in made], SCHEMA)).collect()
+    assert Counter(found) == Counter((page_id, url, text) for page_id, url, _, text in made)
+
+
 def test_a_host_with_many_shapes_is_shared_out_and_joined(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr("pressbox.llm.html_extraction.MAX_BROADCAST_PLACES", 0)
