@@ -54,7 +54,7 @@ def runner_aggression(runner_play: DataFrame) -> DataFrame:
 
 
 def runner_totals(runner_play: DataFrame, game: DataFrame) -> DataFrame:
-    """The three counts above in one pass, which also works on a stream of plays."""
+    """The three counts above in one pass."""
     regular = game.where(games.of_game_type(REGULAR_SEASON))
     is_counted_steal = baserunning.is_steal() & F.col("is_regular")
     return (

@@ -5,16 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressbox.functions import text
+from pressbox import scratch
+from pressbox.functions import baserunning, text
+from pressbox.functions.columns import or_zero
 from pressbox.ingest import runners
 from pressbox.operators.merge import insert_new, touched_by
+from pressbox.operators.skew import join_null_safe
 from pressbox.reports import leaderboards
 from pressbox.schemas import ARRIVAL, TableSpec
 from pressbox.sources.tables import Table
-from pressbox.streaming.job import StreamJob, upsert_into
+from pressbox.streaming.job import StreamJob
 
 MOVEMENT = (*runners.KEY, "move_start", "move_end", "outbase")
 
+_COUNTS = dict.fromkeys(["steals", "extra_bases", "aggressive_actions"], "bigint")
+_TOTALS = TableSpec(
+    "runner_totals",
+    {"runnerid": "bigint", "runnerfullname": "string", **_COUNTS, "batch_id": "bigint"},
+    key=leaderboards.RUNNER,
+)
+
 
 def first_movements(runner_feed: DataFrame, target: str) -> StreamJob:
     """Pass each movement on once, however late a copy comes.
@@ -40,6 +50,24 @@ def first_movements(runner_feed: DataFrame, target: str) -> StreamJob:
 
 
 def runner_totals(runner_play: DataFrame, game: DataFrame, target: str) -> StreamJob:
-    """Each runner's regular-season steals, and extra bases and aggressive actions in all games."""
-    totals = leaderboards.runner_totals(runner_play, game)
-    return upsert_into(totals, target, "runner_totals", leaderboards.RUNNER)
+    """Each runner's regular-season steals, and extra bases and aggressive actions in all games.
+
+    The written totals are the only state. Every batch is thus an ordinary query, in which adaptive
+    execution splits a hot game, and only the batch's own games are joined. Each total remembers the
+    batch that last changed it, which keeps a replayed batch from counting twice.
+    """
+    totals = Table(game.sparkSession, target, _TOTALS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        gained = leaderboards.runner_totals(batch, touched_by(game, batch, "gamepk"))
+        gained = scratch.materialize(gained, "gains")
+        held = totals.read_around(gained).select(*_TOTALS.key, F.struct("*").alias("held"))
+        sums = {name: F.col(name) + or_zero(f"held.{name}") for name in _COUNTS}
+        totals.upsert(
+            join_null_safe(gained, held, _TOTALS.key, "left")
+            .where(~F.col("held.batch_id").eqNullSafe(batch_id))
+            .withColumns(sums | {"batch_id": F.lit(batch_id)})
+        )
+
+    actions = runner_play.where(baserunning.is_aggressive())
+    return StreamJob(actions, apply, lambda: totals.read().drop("batch_id"), target)
