@@ -69,13 +69,16 @@ def near_copy_groups(
     findings = _findings(distinct, threshold, target_recall, cell_rows, sample_rows, block_rows)
 
     counts = findings.groupBy("vec_id", "version").agg(F.sum("n_links").alias("n_links"))
-    originals = distinct.join(counts, ["vec_id", "version"], "left").select(
-        "embedding",
+    # Copies find their original by 128 bits, so that no vector travels again.
+    digest = F.array(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
+    digests = distinct.withColumn("digest", digest).drop("embedding")
+    originals = digests.join(counts, ["vec_id", "version"], "left").select(
+        "digest",
         F.col("vec_id").alias("original"),
         (or_zero("n_links") + F.col("copies") - 1).alias("n_links"),
     )
-    keyed = rows.withColumn("embedding", F.when(takes_part, F.col("embedding")))
-    counted = keyed.join(originals, "embedding", "left").drop("embedding")
+    keyed = rows.select("vec_id", F.when(takes_part, digest).alias("digest"))
+    counted = keyed.join(originals, "digest", "left").drop("digest")
     counted = scratch.materialize(counted, "link-counts")
 
     links = findings.select("vec_id", "first").union(counted.select("vec_id", "original"))
