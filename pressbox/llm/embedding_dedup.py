@@ -11,7 +11,6 @@ are not compared with each other, and it takes no codewords from the other vecto
 from __future__ import annotations
 
 import logging
-from itertools import islice
 from math import isqrt
 
 import numpy as np
@@ -110,12 +109,12 @@ def _findings(
     if (is_free := np.concatenate(is_free)).any():
         sample = sample[is_free]
     index = MultiIndex(sample, min(isqrt(count // cell_rows) + 1, MAX_CODEWORDS))
-    visits = index.visits_for(sample, threshold, target_recall)
-    _log.info("visiting %d of %d cells for a recall of %s", visits, index.n_cells, target_recall)
+    slack = index.slack_for(sample, threshold, target_recall)
+    _log.info("%d cliques, and %d cells to visit within %.3g", len(cliques), index.n_cells, slack)
 
     def place(batch: pa.RecordBatch) -> pa.RecordBatch:
         points = unit_rows(matrix(batch["embedding"]))
-        in_grid = np.stack(list(islice(index.nearest_cells(points), visits)), axis=1)
+        in_grid = np.stack(list(index.nearest_cells(points, slack)), axis=1)
         in_reach = np.where(cliques.in_reach(points), index.n_cells + np.arange(len(cliques)), -1)
         cells = np.hstack([in_grid, in_reach]).astype(np.int32)
 

@@ -12,6 +12,7 @@ import numpy as np
 from pressbox.llm.vectors import kmeans, nearest, squared_distances
 
 _TRIAL_PAIRS = 4096
+_ROUNDING = 1e-12
 
 
 class MultiIndex:
@@ -26,11 +27,12 @@ class MultiIndex:
         left, right = _halves(points)
         return nearest(left, self._first) * len(self._second) + nearest(right, self._second)
 
-    def nearest_cells(self, points: np.ndarray) -> Iterator[np.ndarray]:
+    def nearest_cells(self, points: np.ndarray, slack: float = np.inf) -> Iterator[np.ndarray]:
         """The multi-sequence traversal, for all points in step: everyone's next nearest cell.
 
         Both codebooks are sorted by distance. The queue holds, for each rank of the first half, the
         distance of its nearest unvisited cell; taking the least admits the next cell of that rank.
+        A point gets -1 once its cells are more than `slack` farther, squared, than its own cell.
         """
         left, right = _halves(points)
         first_codes, first_distances = _sorted_rows(squared_distances(left, self._first))
@@ -40,17 +42,23 @@ class MultiIndex:
         everyone = np.arange(len(points))
         visited = np.zeros(first_codes.shape, np.intp)
         queue = first_distances + second_distances[:, :1]
+        farthest = queue[:, 0] + slack
         for step in range(self.n_cells):
             i = queue[:, : step + 1].argmin(axis=1)
             j = visited[everyone, i]
-            yield first_codes[everyone, i] * len(self._second) + second_codes[everyone, j]
+            is_near = queue[everyone, i] <= farthest
+            if not is_near.any():
+                return
+            cells = first_codes[everyone, i] * len(self._second) + second_codes[everyone, j]
+            yield np.where(is_near, cells, -1)
             visited[everyone, i] = j + 1
             queue[everyone, i] = first_distances[everyone, i] + second_distances[everyone, j + 1]
 
-    def visits_for(self, sample: np.ndarray, cosine: float, recall: float, seed: int = 0) -> int:
-        """How many cells to visit to find that share of the neighbours at exactly `cosine`.
+    def slack_for(self, sample: np.ndarray, cosine: float, recall: float, seed: int = 0) -> float:
+        """How far to traverse to find that share of the neighbours at exactly `cosine`.
 
         Those are the hardest links. Each trial turns a sampled vector that far towards another.
+        Unlike a number of visits, a distance lets a vector deep inside its cell stop early.
         """
         random = np.random.default_rng(seed)
         points, towards = sample[random.integers(len(sample), size=(2, _TRIAL_PAIRS))]
@@ -59,12 +67,12 @@ class MultiIndex:
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
         wanted = self.cells_of(cosine * points + np.sqrt(1 - cosine**2) * aside)
 
-        is_found = np.zeros(len(points), bool)
-        for visits, cells in enumerate(self.nearest_cells(points), start=1):
-            is_found |= cells == wanted
-            if is_found.mean() >= recall:
-                return visits
-        return self.n_cells
+        codebooks, codes = (self._first, self._second), np.divmod(wanted, len(self._second))
+        needed = np.zeros(len(points))
+        for half, codebook, code in zip(_halves(points), codebooks, codes, strict=True):
+            distances = squared_distances(half, codebook)
+            needed += distances[np.arange(len(points)), code] - distances.min(axis=1)
+        return float(np.quantile(needed, recall, method="higher")) + _ROUNDING
 
 
 def _halves(points: np.ndarray) -> list[np.ndarray]:

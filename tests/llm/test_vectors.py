@@ -97,6 +97,11 @@ def test_the_traversal_visits_all_cells_from_near_to_far():
     assert (visited == np.argsort(distances, axis=1)).all()
     assert (visited[:, 0] == index.cells_of(points)).all()
 
+    is_near = np.sort(distances, axis=1) <= distances.min(axis=1, keepdims=True) + 0.3
+    within = np.stack(list(index.nearest_cells(points, slack=0.3)), axis=1)
+    assert within.shape[1] == is_near.sum(axis=1).max() < index.n_cells
+    assert (within == np.where(is_near, visited, -1)[:, : within.shape[1]]).all()
+
 
 def turned(points, cosine, draw):
     aside = draw.standard_normal(points.shape)
