@@ -1,30 +1,35 @@
 """Extract the articles of web pages with wrappers that are inferred for each host.
 
 Pages of a host that have the same token stream share a *shape*. All pages are summed up by shape
-before any shuffle, a host's shapes are aligned into a wrapper (`wrappers`), its article slots are
-chosen (`main_content`), and every shape learns which of its texts fall into them. No page is
+before any shuffle, a template's shapes are aligned into a wrapper (`wrappers`), its article slots
+are chosen (`main_content`), and every shape learns which of its texts fall into them. No page is
 sampled away, and no page's text travels for the inference.
+
+Shapes are aligned in pairs, along a tree that the bits of their ids fix. A template that is too
+large for one task is cut into *shards*, which are branches of that tree. Their wrappers are aligned
+in turn before any slot is chosen, so the cut changes neither the wrapper nor the articles.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pressbox import scratch
 from pressbox.functions.columns import or_zero
-from pressbox.llm.main_content import Sighting, article_slots
+from pressbox.llm.main_content import Sighting, article_slots, summed_up
 from pressbox.llm.markup import headline_path, read_page
 from pressbox.llm.texts import small_batches
-from pressbox.llm.wrappers import align, expression, from_tokens
+from pressbox.llm.wrappers import Node, align, expression, from_tokens, to_tokens
 from pressbox.operators.skew import per_group
 
-# A host whose shapes have more texts than this between them gets several wrappers.
+# A template whose shapes have more texts than this between them is aligned by several tasks.
 MAX_WRAPPER_TEXTS = 100_000
 MAX_BROADCAST_PLACES = 2_000_000
 
@@ -32,13 +37,19 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PARSED = pa.schema(
     {"tokens": pa.string(), "texts": pa.list_(pa.string()), "link_chars": pa.list_(pa.int32())}
 )
-_RULES = pa.schema(
-    {
-        "host": pa.string(),
-        "shape": pa.int64(),
-        "places": pa.list_(pa.int32()),
-        "wrapper": pa.string(),
-    }
+_TEMPLATE = ["host", "template"]
+_SHAPE = {"host": pa.string(), "template": pa.int64(), "shape": pa.int64()}
+_RULES = pa.schema(_SHAPE | {"places": pa.list_(pa.int32()), "wrapper": pa.string()})
+_SEEN = pa.struct(
+    dict.fromkeys(["place", "pages", "chars", "link_chars"], pa.int64())
+    | dict.fromkeys(["texts", "longest_texts"], pa.list_(pa.int64()))
+    | {"cohorts": pa.list_(pa.list_(pa.int64()))}
+)
+_MEMBER = pa.struct({"shape": pa.int64(), "slots": pa.list_(pa.int32())})
+_SHARDS = pa.schema(
+    _SHAPE
+    | {"tokens": pa.string(), "pages": pa.int64()}
+    | {"seen": pa.list_(_SEEN), "members": pa.list_(_MEMBER)}
 )
 
 
@@ -46,16 +57,18 @@ def infer_wrappers(pages: DataFrame, max_wrapper_texts: int = MAX_WRAPPER_TEXTS)
     """Per `host` and `shape`, the `places` of the article's texts among a page's texts.
 
     A wrapper has no alternatives, so shapes whose headlines stand in different elements count as
-    different templates and get one each. The most frequent shape of each wrapper also carries the
-    `wrapper` as a regular expression.
+    different templates and get one each. The most frequent shape of each template, or of each shard
+    of a large one, also carries that template's or shard's `wrapper` as a regular expression.
     """
-    shapes = scratch.materialize(_shapes(_parsed(pages)), "page-shapes")
-    hosts = per_group(shapes, ["host"], shards=F.ceil(F.sum(F.size("seen")) / max_wrapper_texts))
-    sharded = shapes.join(hosts, "host").withColumn("shard", F.pmod("shape", "shards"))
-    rules = sharded.groupBy("host", "shard").applyInArrow(
-        _infer, "host string, shape long, places array<int>, wrapper string"
-    )
-    return scratch.materialize(rules, "wrappers")
+
+    def paths(streams: pa.Array) -> pa.Array:
+        found = (headline_path(tokens.split()) for tokens in streams.to_pylist())
+        return pa.array(map(" ".join, found), pa.string())
+
+    template = F.xxhash64(F.arrow_udf(paths, "string")("tokens"))
+    shapes = _shapes(_parsed(pages)).withColumn("template", template)
+    rules = _rules(scratch.materialize(shapes, "page-shapes"), max_wrapper_texts)
+    return scratch.materialize(rules.drop("template"), "wrappers")
 
 
 def extract_articles(pages: DataFrame, max_wrapper_texts: int = MAX_WRAPPER_TEXTS) -> DataFrame:
@@ -121,25 +134,89 @@ def _shapes(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _infer(group: pa.Table) -> pa.Table:
-    templates = defaultdict(list)
-    for shape in group.sort_by([("pages", "descending"), ("shape", "ascending")]).to_pylist():
-        templates[headline_path(shape["tokens"].split())].append(shape)
-    rules = [rule for shapes in templates.values() for rule in _rules(shapes)]
-    return pa.Table.from_pylist(rules, _RULES)
+def _rules(shapes: DataFrame, max_texts: int, max_bits: int = 62) -> DataFrame:
+    """Every shape's rule. A shard stands in for its shapes one level up, where there are fewer."""
 
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(_TEMPLATE).applyInArrow(_infer, from_arrow_schema(_RULES))
 
-def _rules(shapes: list[dict]) -> list[dict]:
-    streams = (
-        from_tokens(one["tokens"].split(), (Sighting(one["shape"], **seen) for seen in one["seen"]))
-        for one in shapes
-    )
-    wrapper = reduce(align, streams)
+    needed = F.least(F.ceil(F.log2(F.sum(F.size("seen")) / max_texts)), F.lit(max_bits))
+    sizes = per_group(shapes, _TEMPLATE, bits=needed.cast("int"), shapes=F.count("*"))
+    large = sizes.where("bits > 0 AND shapes > 1")
+    most_bits = large.agg(F.max("bits")).first()[0]
+    if not most_bits:
+        return in_one_task(shapes)
+
+    large = scratch.materialize(large, "large-templates")
+    shard = F.expr("pmod(shape, shiftleft(1L, bits))")
+    dealt = shapes.join(large, _TEMPLATE).withColumn("shard", shard).groupBy(*_TEMPLATE, "shard")
+    shards = scratch.materialize(dealt.applyInArrow(_shard, from_arrow_schema(_SHARDS)), "shards")
+    chosen = _rules(shards.drop("members"), max_texts, most_bits - 1)
+    chosen = scratch.materialize(chosen.drop("wrapper"), "shard-rules")
+    ruled = shards.drop("seen").groupBy(*_SHAPE).cogroup(chosen.groupBy(*_SHAPE))
+    handed_down = ruled.applyInArrow(_hand_down, from_arrow_schema(_RULES))
+    return in_one_task(shapes.join(large, _TEMPLATE, "left_anti")).unionByName(handed_down)
+
+
+def _most_frequent_first(group: pa.Table) -> list[dict]:
+    return group.sort_by([("pages", "descending"), ("shape", "ascending")]).to_pylist()
+
+
+def _pages(shapes: list[dict]) -> int:
+    return sum(one["pages"] for one in shapes)
+
+
+def _aligned(shapes: list[dict], bit: int = 0) -> list[Node]:
+    """The wrapper of distinct shapes whose ids agree below `bit`."""
+    if len(shapes) == 1:
+        [one] = shapes
+        sightings = (Sighting(one["shape"], **seen) for seen in one["seen"])
+        return from_tokens(one["tokens"].split(), sightings)
+    halves = ([one for one in shapes if one["shape"] >> bit & 1 == side] for side in (0, 1))
+    more, fewer = sorted(halves, key=_pages, reverse=True)
+    wrapper = _aligned(more, bit + 1)
+    return align(wrapper, _aligned(fewer, bit + 1)) if fewer else wrapper
+
+
+def _infer(group: pa.Table) -> pa.Table:
+    shapes = _most_frequent_first(group)
+    wrapper = _aligned(shapes)
 
     places = defaultdict(list)
-    for slot in article_slots(wrapper, sum(one["pages"] for one in shapes)):
+    for slot in article_slots(wrapper, _pages(shapes)):
         for seen in slot.evidence:
             places[seen.shape].append(seen.place)
     rules = [one | {"places": sorted(places[one["shape"]])} for one in shapes]
     rules[0]["wrapper"] = expression(wrapper)
-    return rules
+    return pa.Table.from_pylist(rules, _RULES)
+
+
+def _shard(group: pa.Table) -> pa.Table:
+    """A shard's wrapper as one shape. Its `members` know the slot of each of their own places."""
+    shapes = _most_frequent_first(group)
+    wrapper, shard = _aligned(shapes), shapes[0]["shard"]
+    slots = [node for top in wrapper for node in top.walk() if node.is_text]
+
+    slots_of = {one["shape"]: [None] * len(one["seen"]) for one in shapes}
+    for number, slot in enumerate(slots):
+        for seen in slot.evidence:
+            slots_of[seen.shape][seen.place] = number
+    summary = {
+        "shape": shard,
+        "tokens": " ".join(to_tokens(wrapper)),
+        "pages": _pages(shapes),
+        "seen": [seen._asdict() for seen in summed_up(slots, shard)],
+        "members": list(slots_of.items()),
+    }
+    return pa.Table.from_pylist([shapes[0] | summary], _SHARDS)
+
+
+def _hand_down(shards: pa.Table, chosen: pa.Table) -> pa.Table:
+    """The rules of one shard's members, from the rule of that shard."""
+    [shard], kept = shards.to_pylist(), set(chosen["places"][0].as_py())
+    rules = [
+        shard | one | {"places": [n for n, slot in enumerate(one["slots"]) if slot in kept]}
+        for one in shard["members"]
+    ]
+    rules[0]["wrapper"] = expression(from_tokens(shard["tokens"].split(), repeat(None)))
+    return pa.Table.from_pylist(rules, _RULES)

@@ -9,7 +9,7 @@ its headline.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from string import digits
 from typing import NamedTuple
 
@@ -35,9 +35,11 @@ _LONGEST_SIGNATURE = 48
 
 
 class Sighting(NamedTuple):
-    """What the pages of one shape show at one of their texts.
+    """What the pages of one shape show at one of their texts, or those of one shard at a slot.
 
-    The last two are the least and the greatest hash of that text, and of the page's longest text.
+    `texts` and `longest_texts` are the least and the greatest hash of that text, and of the page's
+    longest text. A shard's constant slot also has `cohorts`: the id and size of each set of pages
+    that show its text at the same slots, so that a page which shows it twice counts once.
     """
 
     shape: int
@@ -47,6 +49,21 @@ class Sighting(NamedTuple):
     link_chars: int
     texts: tuple[int, int]
     longest_texts: tuple[int, int]
+    cohorts: Sequence[tuple[int, int]] = ()
+
+
+def summed_up(slots: list[Node], shard: int) -> list[Sighting]:
+    """One sighting for each slot, which leads to the same article as all of its evidence."""
+
+    def extremes(ranges: Sequence[tuple[int, int]]) -> tuple[int, int]:
+        return min(low for low, _ in ranges), max(high for _, high in ranges)
+
+    sightings, cohorts = [], _cohorts(slots)
+    for place, slot in enumerate(slots):
+        _, _, *counts, texts, longest_texts, _ = zip(*slot.evidence, strict=True)
+        hashes = extremes(texts), extremes(longest_texts)
+        sightings.append(Sighting(shard, place, *map(sum, counts), *hashes, cohorts[place]))
+    return sightings
 
 
 def article_slots(wrapper: list[Node], pages: int) -> list[Node]:
@@ -150,22 +167,42 @@ def _is_constant(slot: Node) -> bool:
     return len({text for seen in slot.evidence for text in seen.texts}) == 1
 
 
+def _cohorts_of(sightings: list[Sighting]) -> dict[int, int]:
+    return dict(one for seen in sightings for one in seen.cohorts or [(seen.shape, seen.pages)])
+
+
+def _cohorts(slots: list[Node]) -> list[list[tuple[int, int]]]:
+    """Each slot's cohorts, after joining those that show a text at the same constant slots."""
+    shown_at = defaultdict(list)
+    for place, slot in enumerate(slots):
+        if _is_constant(slot):
+            for cohort in _cohorts_of(slot.evidence).items():
+                shown_at[slot.evidence[0].texts[0], cohort].append(place)
+    alike = defaultdict(dict)
+    for (_, (cohort, pages)), places in shown_at.items():
+        alike[tuple(places)][cohort] = pages
+    joined = [[] for _ in slots]
+    for places, cohorts in alike.items():
+        for place in places:
+            joined[place].append((min(cohorts), sum(cohorts.values())))
+    return joined
+
+
 def _literals(page: Node, pages: int) -> set[int]:
     """The hashes of the template's own texts, which may stand at another place on every page.
 
     Copies of one article do not make its text a literal, and neither do a few pages.
     """
-    evidence = defaultdict(dict)
+    evidence = defaultdict(list)
     for slot in filter(_is_constant, _slots(page)):
-        for seen in slot.evidence:
-            evidence[seen.texts[0]][seen.shape] = seen
+        evidence[slot.evidence[0].texts[0]] += slot.evidence
 
     def is_literal(sightings: list[Sighting]) -> bool:
-        seen_on = sum(seen.pages for seen in sightings)
+        seen_on = sum(_cohorts_of(sightings).values())
         pages_vary = len({text for seen in sightings for text in seen.longest_texts}) > 1
         return pages_vary and seen_on >= max(_FEWEST_PAGES_FOR_LITERALS, pages / 2)
 
-    return {text for text, by_shape in evidence.items() if is_literal(list(by_shape.values()))}
+    return {text for text, sightings in evidence.items() if is_literal(sightings)}
 
 
 def _is_literal(slot: Node, literals: set[int]) -> bool:

@@ -19,6 +19,8 @@ from pressbox.llm.markup import CLOSE, TEXT
 
 # The most kinds of element, one after the other, that make up one repetition.
 _LONGEST_SQUARE = 4
+# Tokens that no page has. One opens a repeated group, and the other follows an optional node.
+_REPEATED, _OPTIONAL = "+", "?"
 
 
 @dataclass
@@ -55,12 +57,25 @@ def from_tokens(tokens: Iterable[str], evidence: Iterable) -> list[Node]:
             levels.pop()
         elif token == TEXT:
             levels[-1].append(Node(TEXT, evidence=[next(items)]))
+        elif token == _OPTIONAL:
+            levels[-1][-1].is_optional = True
         else:
-            levels[-1].append(element := Node(token))
+            levels[-1].append(element := Node(None if token == _REPEATED else token))
             levels.append(element.children)
     return levels[0]
 
 
+def to_tokens(nodes: Iterable[Node]) -> Iterator[str]:
+    """The stream from which `from_tokens` builds this wrapper again."""
+    for node in nodes:
+        yield _REPEATED if node.is_repeated else node.label
+        if not node.is_text:
+            yield from to_tokens(node.children)
+            yield CLOSE
+        if node.is_optional:
+            yield _OPTIONAL
+
+
 def align(left: list[Node], right: list[Node]) -> list[Node]:
     """A wrapper that matches all that either does. It takes over their nodes."""
     labels = [node.label for node in left]
@@ -168,16 +183,21 @@ def _is_square(runs: list[_Stretch], squares: set[tuple[Hashable, ...]]) -> bool
 def _matched(
     ours: list[_Stretch], theirs: list[_Stretch]
 ) -> Iterator[tuple[_Stretch | None, _Stretch | None]]:
-    """Pair stretches in order. At a mismatch, skip on the side that is back in step sooner."""
+    """Pair stretches in order. At a mismatch, skip on the side that is back in step sooner.
+
+    Two stretches without counterparts go in the order of their keys, so that wrappers which were
+    inferred apart agree on it.
+    """
     our_keys, their_keys = [one.key for one in ours], [one.key for one in theirs]
     i = j = 0
     while i < len(ours) and j < len(theirs):
         our_skip = _distance(our_keys, i, their_keys[j])
         their_skip = _distance(their_keys, j, our_keys[i])
+        are_alternatives = our_skip == their_skip == float("inf")
         if our_skip == 0:
             yield ours[i], theirs[j]
             i, j = i + 1, j + 1
-        elif our_skip <= their_skip:
+        elif our_keys[i] < their_keys[j] if are_alternatives else our_skip <= their_skip:
             yield ours[i], None
             i += 1
         else:

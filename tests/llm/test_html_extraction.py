@@ -185,5 +185,25 @@ def test_a_host_with_many_shapes_is_shared_out_and_joined(spark, configure, monk
     assert [row.text for row in found] == [text for _, text in made]
 
 
+@pytest.mark.parametrize("max_wrapper_texts", [15, 100, 100_000])
+def test_sharing_out_a_host_does_not_change_its_articles(spark, max_wrapper_texts):
+    made = [(host, *page_and_article(HOSTS[host], n)) for host in HOSTS for n in range(1, 13)]
+    made += [("mixed.example", html, text) for _, html, text in made]
+    rows = [(n, f"//{host}", html) for n, (host, html, _) in enumerate(made)]
+    found = extract_articles(corpus.frame(spark, rows, SCHEMA), max_wrapper_texts).collect()
+    assert [row.text for row in sorted(found)] == [text for *_, text in made]
+
+
+def test_a_page_that_repeats_a_text_counts_once_across_shards(spark):
+    refrain = "<h2>Refrain</h2><blockquote>Refrain</blockquote><pre>Refrain</pre>"
+    rows, texts = [], []
+    for n in range(12):
+        html, text = page_and_article("<div><h1>{title}</h1>{body}" + refrain * (n < 5), n)
+        rows.append((n, "//songs.example", html))
+        texts.append(text + "\nRefrain" * 3 * (n < 5))
+    found = extract_articles(corpus.frame(spark, rows, SCHEMA), max_wrapper_texts=40).collect()
+    assert [row.text for row in sorted(found)] == texts
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_articles(corpus.frame(spark, [], SCHEMA)).collect() == []
