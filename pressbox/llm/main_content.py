@@ -3,13 +3,15 @@
 Left out are the parts that the markup names as furniture, slots that are mostly links, literals
 (texts that stay the same while the pages change) and threads of signed posts after the text. The
 article is the innermost part of the wrapper that holds most of the remaining text, together with
-its headline.
+its headline and all between the two. The search for it ends at a landmark, and at a container with
+paragraphs of its own under the headline.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import dropwhile
 from string import digits
 from typing import NamedTuple
 
@@ -25,6 +27,7 @@ _FURNITURE_WORDS = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+_RUNNING_TEXT = frozenset("blockquote dl figure ol p pre section tfoot ul".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LANDMARKS = frozenset(["article", "main"])
 
@@ -77,7 +80,8 @@ def article_slots(wrapper: list[Node], pages: int) -> list[Node]:
     _drop_threads(root)
     region = _main_region(root)
     headline = _headline_before(root, region)
-    return [*_slots(region), *(_slots(headline) if headline else ())]
+    opening = dropwhile(lambda node: node is not headline, _nodes_before(root, region))
+    return [*(node for node in opening if node.is_text), *_slots(region)]
 
 
 def _tag(node: Node) -> str:
@@ -265,11 +269,34 @@ def _drop_threads(node: Node, follows_text: bool = False) -> None:
 
 def _main_region(root: Node) -> Node:
     region = root
-    while _tag(region) != "article" and (inner := _main_child(region)):
+    while (inner := _main_child(region)) and not _is_whole_article(root, region, inner):
         region = inner
     return region
 
 
+def _is_whole_article(root: Node, region: Node, inner: Node) -> bool:
+    """Whether going on from `region` to its child `inner` would leave article text behind."""
+    tags = set(map(_tag, inner.walk()))
+    if _tag(region) == "article" or (_tag(region) == "main" and "article" not in tags):
+        return True
+    blocks = [node for node in _elements(region) if node is inner or _is_running_text(node)]
+    if len(blocks) == 1:
+        return False
+    if "h1" in tags:
+        return not _has_landmark(inner) and _prose(inner) < _MAIN_SHARE * sum(map(_prose, blocks))
+    return "main" not in tags and any(_headline_before(root, one) for one in (blocks[0], inner))
+
+
+def _elements(node: Node) -> Iterator[Node]:
+    """The children, with those of a repeated group in its place."""
+    for child in node.children:
+        yield from _elements(child) if child.is_repeated else [child]
+
+
+def _is_running_text(node: Node) -> bool:
+    return _tag(node) in _RUNNING_TEXT or node.is_text
+
+
 def _main_child(region: Node) -> Node | None:
     """The container of every page that has most of the text, or less if it looks the part."""
     containers = [c for c in region.children if _tag(c) in _CONTAINERS and not c.is_optional]

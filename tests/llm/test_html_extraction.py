@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from functools import reduce
+from itertools import product
 
 import pytest
 import regex
@@ -73,6 +74,18 @@ MISLEADING = {
     "a nameless notice": "<main><div class=k7><p>We count visits.</div><h1>{title}</h1>{body}",
 }
 
+# Layouts in which one box has most of an article, but not all of it.
+UNEVEN = [
+    "<main><h1>{title}</h1><p>{lead}</p><div class=body><p>{most}</div></main>",
+    "<main><div class=top><h1>{title}</h1><p>{most}</div><div class=rest>{end}</div></main>",
+    "<main><h1>{title}</h1><p>{lead}</p><article><p>{most}</article></main>",
+    "<div class=c><h2>{title}</h2><p>{lead}</p><div class=body><p>{most}</div></div>",
+    "<div class=c><h1>{title}</h1><p>{lead}<table><tr><td>{most}</table><p>{end}</div>",
+    "<h1>{title}</h1><div class=c><table><tr><td>{most}</table><p>{end}</div>",
+    "<div class=top><h1>{title}</h1><p>{lead}</div><div class=body><p>{most}</div>",
+    "<div class=c><h1>{title}</h1><section>{most}</section><section>{end}</section></div>",
+]
+
 
 def sentence(count, seed):
     return " ".join(corpus.words(count, seed))
@@ -173,6 +186,18 @@ def test_misleading_markup_neither_costs_the_article_nor_adds_to_it(spark):
     assert Counter(found) == Counter((page_id, url, text) for page_id, url, _, text in made)
 
 
+def test_text_beside_the_largest_box_of_an_article_is_kept(spark):
+    rows, texts = [], []
+    for (host, layout), n in product(enumerate(UNEVEN), range(4)):
+        sizes = {"title": 4, "lead": 20, "most": 30 if n else 3000, "end": 20, "other": 8}
+        parts = {name: sentence(size, f"{name}{n}") for name, size in sizes.items()}
+        html = f"<div class=k1>{{other}}</div>{layout}<div class=k2>{{other}}</div>"
+        rows.append((len(rows), f"//{host}.example", html.format(**parts)))
+        texts.append("\n".join(parts[name] for name in re.findall(r"{(\w+)}", layout)))
+    found = extract_articles(corpus.frame(spark, rows, SCHEMA)).collect()
+    assert [row.text for row in sorted(found)] == texts
+
+
 def test_a_host_with_many_shapes_is_shared_out_and_joined(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr("pressbox.llm.html_extraction.MAX_BROADCAST_PLACES", 0)
