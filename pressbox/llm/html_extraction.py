@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pressbox import scratch
 from pressbox.functions.columns import or_zero
-from pressbox.llm.main_content import Sighting, article_slots, summed_up
+from pressbox.llm.main_content import Sighting, article_slots, shallow, summed_up
 from pressbox.llm.markup import headline_path, read_page
 from pressbox.llm.texts import small_batches
 from pressbox.llm.wrappers import Node, align, expression, from_tokens, to_tokens
@@ -91,7 +91,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             read = map(read_page, batch["text"].to_numpy(zero_copy_only=False))
-            rows = [vars(page) | {"tokens": " ".join(page.tokens)} for page in read]
+            rows = [vars(page) | {"tokens": " ".join(shallow(page.tokens))} for page in read]
             parsed = pa.RecordBatch.from_pylist(rows, _PARSED).append_column("url", batch["url"])
             yield parsed.append_column("page_id", batch["page_id"])
 

@@ -15,6 +15,7 @@ from itertools import dropwhile
 from string import digits
 from typing import NamedTuple
 
+from pressbox.llm.markup import CLOSE, TEXT
 from pressbox.llm.wrappers import Node
 
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
@@ -36,6 +37,9 @@ _MAIN_SHARE, _MARKED_SHARE = 0.7, 0.25
 _FEWEST_PAGES_FOR_LITERALS = 3
 _LONGEST_SIGNATURE = 48
 
+# Only elements with so many levels both around them and inside them may be unwrapped.
+_OUTER_LEVELS, _INNER_LEVELS = 48, 16
+
 
 class Sighting(NamedTuple):
     """What the pages of one shape show at one of their texts, or those of one shard at a slot.
@@ -84,6 +88,54 @@ def article_slots(wrapper: list[Node], pages: int) -> list[Node]:
     return [*(node for node in opening if node.is_text), *_slots(region)]
 
 
+def shallow(tokens: list[str]) -> list[str]:
+    """A page without the plain boxes in the middle of a very deep nesting, such as unclosed ones.
+
+    Wrappers are aligned by recursion, which needs a bounded depth. All texts stay, and so does an
+    element at any depth that is the first to mark its content as furniture, landmark or headline.
+    """
+    if len(tokens) <= 2 * (_OUTER_LEVELS + _INNER_LEVELS):
+        return tokens
+    roles, kept, enclosing = _roles_in_the_middle(tokens), [], [(True, frozenset([None]))]
+    for place, token in enumerate(tokens):
+        is_kept, taken = enclosing.pop() if token == CLOSE else (True, enclosing[-1][1])
+        if place in roles:
+            is_kept, taken = roles[place] not in taken, taken | {roles[place]}
+        if token not in (CLOSE, TEXT):
+            enclosing.append((is_kept, taken))
+        if is_kept:
+            kept.append(token)
+    return kept
+
+
+def _roles_in_the_middle(tokens: list[str]) -> dict[int, str | None]:
+    """What each element that may be unwrapped says of its content, by the place of its token."""
+    roles, starts, heights, contents = {}, [], [0], [set()]
+    for place, token in enumerate(tokens):
+        if token == CLOSE:
+            start, height, inside = starts.pop(), heights.pop(), contents.pop()
+            inside.add(tag := _tag(node := Node(tokens[start])))
+            if tag in _CONTAINERS and {"h1", "p"} <= inside:
+                inside.add("main")
+            if len(starts) >= _OUTER_LEVELS and height >= _INNER_LEVELS:
+                roles[start] = _role(node, holds_article="main" in inside)
+            heights[-1] = max(heights[-1], height + 1)
+            contents[-1] |= inside
+        elif token != TEXT:
+            starts.append(place)
+            heights.append(0)
+            contents.append(set())
+    return roles
+
+
+def _role(node: Node, holds_article: bool) -> str | None:
+    if _is_furniture(Node(node.label, [Node("main")] * holds_article), in_article=True):
+        return "form" if _tag(node) == "form" else "furniture"
+    if _is_header(node):
+        return "header"
+    return _tag(node) if _tag(node) in _LANDMARKS | {"h1"} else None
+
+
 def _tag(node: Node) -> str:
     return (node.label or "").partition(".")[0]
 

@@ -8,6 +8,7 @@ text.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import filterfalse
@@ -32,8 +33,6 @@ _ENDS_SIBLINGS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-# Elements nested deeper than this leave no tokens; their text is kept.
-_MAX_DEPTH = 48
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)"""
@@ -124,6 +123,7 @@ class _Builder:
     def __init__(self) -> None:
         self._page = Page()
         self._open: list[str] = []
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
         self._muted: list[str] = []
@@ -148,9 +148,9 @@ class _Builder:
                 self._close(1)
             if name in _ENDS_SIBLINGS:
                 self._close(self._levels_up_to(*_ENDS_SIBLINGS[name]))
+            self._depths[name].append(len(self._open))
             self._open.append(name)
-            if len(self._open) <= _MAX_DEPTH:
-                self._page.tokens.append(_label(name, attributes) if attributes else name)
+            self._page.tokens.append(_label(name, attributes) if attributes else name)
 
     def end(self, name: str) -> None:
         if self._muted and name == self._muted[0]:
@@ -167,12 +167,8 @@ class _Builder:
         return self._page
 
     def _levels_up_to(self, kinds: set[str], barriers: set[str]) -> int:
-        for levels, name in enumerate(reversed(self._open[-_MAX_DEPTH:]), start=1):
-            if name in kinds:
-                return levels
-            if name in barriers:
-                break
-        return 0
+        depth = max((at[-1] for name in kinds | barriers if (at := self._depths[name])), default=-1)
+        return len(self._open) - depth if depth >= 0 and self._open[depth] in kinds else 0
 
     def _end_text(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -185,9 +181,8 @@ class _Builder:
         tokens = self._page.tokens
         for _ in range(levels):
             self._in_link, self._muted = False, []
-            if len(self._open) <= _MAX_DEPTH:
-                if tokens[-1] in (CLOSE, TEXT):
-                    tokens.append(CLOSE)
-                else:
-                    tokens.pop()
-            self._open.pop()
+            if tokens[-1] in (CLOSE, TEXT):
+                tokens.append(CLOSE)
+            else:
+                tokens.pop()
+            self._depths[self._open.pop()].pop()

@@ -86,6 +86,22 @@ UNEVEN = [
     "<div class=c><h1>{title}</h1><section>{most}</section><section>{end}</section></div>",
 ]
 
+UNCLOSED = "<div>" * 1500
+DEEP = {
+    "furniture after the article": (
+        "<article><h1>{title}</h1>" + UNCLOSED + "{body}</article>"
+        "<div>{other}</div><footer>{other}</footer>"
+    ),
+    "furniture far down": (
+        "<article><h1>{title}</h1>" + UNCLOSED + "{body}<aside>{other}</aside>"
+        "<div class=comments>" + UNCLOSED + "<p>{other}"
+    ),
+    "the article far down": (
+        UNCLOSED + "<div class=sidebar-layout><div>{other}</div><article><h1>{title}</h1>"
+        "{body}<div class=sidebar>" + UNCLOSED + "<p>{other}</article><nav>{other}</nav>"
+    ),
+}
+
 
 def sentence(count, seed):
     return " ".join(corpus.words(count, seed))
@@ -198,6 +214,13 @@ def test_text_beside_the_largest_box_of_an_article_is_kept(spark):
     assert [row.text for row in sorted(found)] == texts
 
 
+def test_furniture_is_left_out_at_any_depth(spark):
+    made = [(name, *page_and_article(DEEP[name], n)) for name in DEEP for n in range(1, 5)]
+    rows = [(n, f"//{name}", html) for n, (name, html, _) in enumerate(made)]
+    found = extract_articles(corpus.frame(spark, rows, SCHEMA)).collect()
+    assert [row.text for row in sorted(found)] == [text for *_, text in made]
+
+
 def test_a_host_with_many_shapes_is_shared_out_and_joined(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr("pressbox.llm.html_extraction.MAX_BROADCAST_PLACES", 0)
