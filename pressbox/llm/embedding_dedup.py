@@ -6,6 +6,8 @@ a pair is met once. Tasks emit counts and one link per vector, never the pairs o
 
 A large crowd of near copies (`cliques`) is a cell of its own, after those of the grid. Its members
 are not compared with each other, and it takes no codewords from the other vectors.
+
+Each length of vector has its own index, save for rare lengths, of which all pairs are compared.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pressbox.llm.cliques import Cliques
 from pressbox.llm.multi_index import MultiIndex
 from pressbox.llm.vectors import SAMPLE_ROWS, matrix, unit_rows
 from pressbox.operators.components import components_of_one_graph, merge_roots
+from pressbox.operators.skew import union_all
 
 _log = logging.getLogger(__name__)
 
@@ -51,14 +54,15 @@ def near_copy_groups(
     search is widened until it finds `target_recall` of the pairs right at the threshold; closer
     pairs are found more surely, and equal vectors always.
 
-    Rows without an id link with nothing, nor do vectors that are null or zero, hold a null or
-    non-finite component or have an unusual length. Repeated rows are copies of each other, and rows
-    that share an id are in one component. Other columns are ignored, and no vectors give no rows.
+    Rows without an id link with nothing, nor do vectors that are null or zero or hold a null or
+    non-finite component. A vector links only with those of its own length. Repeated rows are copies
+    of each other, and rows that share an id are in one component. Other columns are ignored, and no
+    vectors give no rows.
     """
     if not 0 < threshold <= 1 or not 0 < target_recall <= 1:
         raise ValueError("threshold and target_recall must be above 0 and at most 1")
     rows = vectors.ids_and_vectors(embeddings)
-    takes_part, _ = vectors.usable(rows)
+    takes_part = vectors.is_usable()
     distinct = rows.where(takes_part).groupBy("embedding").agg(
         F.min("vec_id").alias("vec_id"),
         F.xxhash64("embedding").alias("version"),
@@ -100,9 +104,34 @@ def _findings(
     block_rows: int,
 ) -> DataFrame:
     """Per task and linked vector: the links found there, and the first vector that they lead to."""
-    count = distinct.count()
-    if not count:
+    counts, has_rare = vectors.lengths_to_index(distinct, block_rows)
+    if not counts:
         return distinct.sparkSession.createDataFrame(_FINDINGS.empty_table())
+
+    def verify_all(members: pa.Table) -> pa.Table:
+        return _verify(members, members, threshold)
+
+    options = threshold, target_recall, cell_rows, sample_rows, block_rows
+    found = [
+        _search_index(distinct.where(F.size("embedding") == length), count, *options)
+        for length, count in counts.items()
+    ]
+    if has_rare:
+        rare = vectors.by_rare_length(distinct, counts)
+        found.append(rare.applyInArrow(verify_all, found[0].schema))
+    return scratch.materialize(union_all(found), "findings")
+
+
+def _search_index(
+    distinct: DataFrame,
+    count: int,
+    threshold: float,
+    target_recall: float,
+    cell_rows: int,
+    sample_rows: int,
+    block_rows: int,
+) -> DataFrame:
+    """The findings among `count` vectors of one length."""
     sample = unit_rows(matrix(vectors.sample(distinct, count, sample_rows)["embedding"]))
     cliques = Cliques(sample, threshold, max(CLIQUE_ROWS * len(sample) // count, 2))
     is_free = [cliques.holding(sample[some]) < 0 for some in blocks(len(sample), 2048)]
@@ -133,7 +162,7 @@ def _findings(
     found = join_on_cells(indexed.drop("cells"), sizes, indexed, verify, _FINDINGS, block_rows)
     if len(cliques):
         found = found.unionByName(_within_cliques(indexed.where(F.col("cell") >= index.n_cells)))
-    return scratch.materialize(found, "findings")
+    return found
 
 
 def _within_cliques(members: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 The tree is fitted on a bounded sample, and every vector is put in a leaf. A few of the queries are
 first answered by brute force over all vectors. The number of leaves to visit is then widened until
 those queries reach the target recall, and all queries visit that many.
+
+Each length of vector has its own tree, save for rare lengths, which are searched in full.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pressbox.llm.cell_join import BLOCK_ROWS, cell_sizes, in_small_batches, joi
 from pressbox.llm.kmeans_tree import KMeansTree
 from pressbox.llm.vectors import SAMPLE_ROWS, matrix, unit_rows
 from pressbox.operators.ranking import highest_first, top_per_group
+from pressbox.operators.skew import union_all
 
 _log = logging.getLogger(__name__)
 
@@ -45,21 +48,53 @@ def nearest_neighbours(
     Gives `query_id`, `rank` from 1, `vec_id` and the exact `score` in double precision. Ties go to
     the smaller id. A query gets fewer than `k` rows only if there are no more candidates.
 
-    Rows without an id take no part, nor do vectors that are null or zero, hold a null or non-finite
-    component or have an unusual length. A repeated row is a candidate each time but a query once.
-    Other columns are ignored, and no vectors or no queries give no rows.
+    Rows without an id take no part, nor do vectors that are null or zero or hold a null or
+    non-finite component. A query's candidates are the vectors of its own length. A repeated row is
+    a candidate each time but a query once. Other columns are ignored, and no vectors or no queries
+    give no rows.
     """
     if k < 1 or branching < 2 or not 0 < target_recall <= 1:
         raise ValueError("k must be positive, branching at least 2, and target_recall in (0, 1]")
     rows = vectors.ids_and_vectors(embeddings, is_query.alias("is_query"))
-    takes_part, n_rows = vectors.usable(rows)
+    takes_part = vectors.is_usable()
     candidates = rows.where(takes_part).drop("is_query")
     queries = rows.where(takes_part & F.col("is_query")).groupBy("vec_id")
     queries = scratch.materialize(queries.agg(F.min("embedding").alias("embedding")), "queries")
-    n_queries = queries.count()
-    if not n_queries:
+    counts, has_rare = vectors.lengths_to_index(candidates, block_rows)
+    if not counts:
         return _ranked(rows.sparkSession.createDataFrame(_HITS.empty_table()), k)
 
+    def search_all(members: pa.Table, visitors: pa.Table) -> pa.Table:
+        return _search_leaves(members, visitors, k) if len(visitors) else _HITS.empty_table()
+
+    options = target_recall, leaf_rows, branching, sample_rows, calibration_queries, block_rows
+    hits = []
+    for length, n_rows in counts.items():
+        held, asked = (side.where(F.size("embedding") == length) for side in (candidates, queries))
+        hits.append(_search_tree(held, n_rows, asked, k, *options))
+    if has_rare:
+        held, asked = (vectors.by_rare_length(side, counts) for side in (candidates, queries))
+        hits.append(held.cogroup(asked).applyInArrow(search_all, hits[0].schema))
+    return _ranked(union_all(hits), k)
+
+
+def _search_tree(
+    candidates: DataFrame,
+    n_rows: int,
+    queries: DataFrame,
+    k: int,
+    target_recall: float,
+    leaf_rows: int,
+    branching: int,
+    sample_rows: int,
+    calibration_queries: int,
+    block_rows: int,
+) -> DataFrame:
+    """The hits among vectors of one length: each query's best `k` in every task that it visits."""
+    spark, n_queries = queries.sparkSession, queries.count()
+    if not n_queries:
+        return spark.createDataFrame(_HITS.empty_table())
+
     sample = matrix(vectors.sample(candidates, n_rows, sample_rows)["embedding"])
     leaf_points = max(leaf_rows * len(sample) // n_rows, min(leaf_rows, _FEWEST_LEAF_POINTS))
     tree = KMeansTree(sample, leaf_points, branching)
@@ -82,9 +117,9 @@ def nearest_neighbours(
         return _search_leaves(members.sort_by("cell"), visitors, k)
 
     # A traversal costs far more than a query's few bytes suggest, so queries are spread by hand.
-    spread = queries.repartition(settings.shuffle_partitions(rows.sparkSession), "vec_id")
+    spread = queries.repartition(settings.shuffle_partitions(spark), "vec_id")
     routed = scratch.materialize(in_small_batches(spread, route, "cells array<int>"), "routes")
-    return _ranked(join_on_cells(indexed, sizes, routed, search, _HITS, block_rows), k)
+    return join_on_cells(indexed, sizes, routed, search, _HITS, block_rows)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pressbox.llm.arrays import blocks
@@ -21,17 +23,29 @@ def ids_and_vectors(embeddings: DataFrame, *more: Column) -> DataFrame:
     return embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", *more)
 
 
-def usable(vectors: DataFrame) -> tuple[Column, int]:
-    """The condition for a row to take part, and the number of rows that meet it.
-
-    It needs an id, and a vector that is not zero, has only finite components and has the most
-    frequent length.
-    """
+def is_usable() -> Column:
+    """To take part, a row needs an id, and a vector that is finite and not zero."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     is_sound = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0)
-    lengths = vectors.where(is_sound).groupBy(F.size("embedding").alias("length")).count()
-    length, count = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
-    return F.coalesce(is_sound & (F.size("embedding") == length), F.lit(False)), count
+    return F.coalesce(is_sound, F.lit(False))
+
+
+def lengths_to_index(vectors: DataFrame, block_rows: int) -> tuple[dict[int, int], bool]:
+    """The number of rows of each length that gets an index, and whether there are other lengths.
+
+    Those are rare: not the most frequent, and few enough for one task to compare them all.
+    """
+    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
+    counts = dict(sorted(lengths.collect(), reverse=True))
+    usual = max(counts, key=counts.get, default=None)
+    indexed = {length: n for length, n in counts.items() if length == usual or n > block_rows}
+    return indexed, len(indexed) < len(counts)
+
+
+def by_rare_length(vectors: DataFrame, indexed: Iterable[int]) -> GroupedData:
+    """The rows of each length without an index, as one `cell` that all of them visit."""
+    rare = vectors.withColumn("length", F.size("embedding")).where(~F.col("length").isin(*indexed))
+    return rare.withColumns({"cell": F.lit(0), "cells": F.array(F.lit(0))}).groupBy("length")
 
 
 def matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -17,10 +17,14 @@ SCHEMA = "vec_id long, embedding array<float>"
 
 def unusable(length):
     ones = [1.0] * (length - 1)
-    bad = [None, [], [0.0] * length, [None, *ones], [np.nan, *ones], [np.inf, *ones], ones, ones]
+    bad = [None, [], [0.0] * length, [None, *ones], [np.nan, *ones], [np.inf, *ones]]
     return [(-20 * (n + 1), vector) for n, vector in enumerate(bad)] + [(None, [1.0, *ones])]
 
 
+def shorter_twins(length):
+    return [(vec_id, [1.0] * (length - 1)) for vec_id in (-140, -160)]
+
+
 def frame(spark, points, more=()):
     return corpus.frame(spark, [*enumerate(points.tolist()), *more], SCHEMA)
 
@@ -37,12 +41,14 @@ def test_neighbours_reach_their_recall_with_exact_scores(spark, kind):
         points += 2 * points[draw.integers(0, 30, 4000)]
         points *= draw.lognormal(0, 0.5, (4000, 1))
     points = as_stored(points)
-    embeddings, is_query = frame(spark, points, unusable(24)), F.col("vec_id") % 20 == 0
+    embeddings = frame(spark, points, unusable(24) + shorter_twins(24))
+    is_query = F.col("vec_id") % 20 == 0
     options = {"sample_rows": 1500, "calibration_queries": 60, "block_rows": 500}
     found = defaultdict(list)
     for row in sorted(nearest_neighbours(embeddings, is_query, 20, **options).collect()):
         found[row.query_id].append(row)
 
+    assert found.pop(-160) + found.pop(-140) == [(-160, 1, -140, 23.0), (-140, 1, -160, 23.0)]
     assert list(found) == list(range(0, 4000, 20))
     hits = 0
     for query, rows in found.items():
@@ -124,13 +130,15 @@ def test_close_copies_get_exact_links_and_groups(spark, monkeypatch, clique_rows
     copies, scaled = np.repeat(base[1:2], 150, axis=0), 8 * base[:3]
     points = np.concatenate([base, hot, near, apart, copies, scaled])
     points = as_stored(draw.permutation(points))
-    found = near_copy_groups(frame(spark, points, unusable(33)), block_rows=100).collect()
+    odd = unusable(33) + shorter_twins(33)
+    found = near_copy_groups(frame(spark, points, odd), block_rows=100).collect()
 
     links = all_links(points)
     least = corpus.components(range(len(points)), np.argwhere(np.triu(links)).tolist())
     expected = [(n, links[n].sum(), least[n], least[n] == n) for n in range(len(points))]
+    expected += [(-160, 1, -160, True), (-140, 1, -160, False)]
     assert set(found) == {*expected, *((n, 0, n, True) for n, _ in unusable(33))}
-    assert len(found) == len(points) + len(unusable(33))
+    assert len(found) == len(points) + len(odd)
 
 
 def crowds_with_a_fringe(draw):
@@ -179,6 +187,18 @@ def test_links_just_above_the_threshold_reach_their_recall(spark):
     assert counts.sum() >= 0.98 * truth.sum()
 
 
+def test_vectors_of_every_length_meet_those_of_their_own(spark):
+    lengths = [2] * 5 + [3] * 4 + [4] * 2 + [5] * 2 + [6]
+    rows = [(n, [n + 1.0] * length) for n, length in enumerate(lengths)]
+    embeddings, hits, groups = corpus.frame(spark, rows, SCHEMA), [], []
+    for n, length in enumerate(lengths):
+        others = [m for m, other in enumerate(lengths) if other == length and m != n][::-1]
+        hits += [(n, rank, m, (n + 1) * (m + 1) * length) for rank, m in enumerate(others, 1)]
+        groups.append((n, len(others), lengths.index(length), n == lengths.index(length)))
+    assert sorted(nearest_neighbours(embeddings, F.lit(True), 20, block_rows=3).collect()) == hits
+    assert sorted(near_copy_groups(embeddings, block_rows=3).collect()) == groups
+
+
 def test_repeated_rows_are_copies_of_each_other(spark):
     rows = [(2, [1.0, 0.0]), (2, [1.0, 0.0]), (1, [2.0, 0.1]), (3, [0.0, 1.0])]
     groups = near_copy_groups(corpus.frame(spark, [*rows, (None, [1.0, 0.0])], SCHEMA))
