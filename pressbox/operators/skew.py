@@ -56,9 +56,10 @@ def distinct_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 def with_group_values(rows: DataFrame, group: Sequence[str], **aggregates: Column) -> DataFrame:
     """Put aggregates of each group on all its rows, without gathering it as a window does.
 
-    `rows` is read twice, so materialize it first if it is costly to compute.
+    `rows` is read twice, so materialize it first if it is costly to compute. Neither side is
+    broadcast: Spark judges them by their compressed files, and would take millions of rows for few.
     """
-    return join_null_safe(rows, per_group(rows, group, **aggregates), group)
+    return join_null_safe(rows, per_group(rows, group, **aggregates).hint("merge"), group)
 
 
 def split_by_size(

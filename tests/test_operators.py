@@ -110,6 +110,16 @@ def test_spark_can_split_the_join_behind_group_values(spark, configure):
     assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_that_compress_well_are_not_broadcast_to_their_group_values(spark, tmp_path, capsys):
+    rows = spark.range(50_000).selectExpr("id div 10 AS key", "id % 10 AS n")
+    rows.write.parquet(f"{tmp_path}/t")
+    marked = skew.with_group_values(spark.read.parquet(f"{tmp_path}/t"), ["key"], last=F.max("n"))
+    latest = marked.where("n = last")
+    latest.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(tuples(latest)) == [(key, 9, 9) for key in range(5000)]
+
+
 def test_ranks_are_shared_and_then_skipped(spark):
     wins = numbers(spark, "team wins", enumerate([97, 96, 94, 94, 93]))
     ranked = ranking.with_rank(wins, "wins").orderBy("team")
