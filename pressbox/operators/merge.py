@@ -15,6 +15,10 @@ from pressbox import scratch
 from pressbox.functions.columns import named
 from pressbox.operators.skew import distinct_groups
 
+# The most rows, of two longs each, in the filter that is broadcast to find contested keys.
+FILTER_SLOTS = 1 << 20
+_SLOT_BITS = 64
+
 
 def _payload(rows: DataFrame, key: Sequence[str]) -> Column:
     return F.struct(*(name for name in rows.columns if name not in key))
@@ -51,8 +55,9 @@ def insert_new(
 ) -> DataFrame:
     """The rows to append when the first write wins: the first arrival of each new key.
 
-    Few keys come twice, and they are found from the key columns alone, which hold no nulls. All
-    other rows pass through unsorted. `incoming` is read several times, so it should be stored.
+    Few keys come twice, and they are found from the key columns alone, which hold no nulls. Only
+    rows that may have such a key are shuffled, and only once; all others pass straight through.
+    `incoming` is read several times, so it should be stored.
     """
     key = list(key)
     keys = incoming.select(*key, F.lit(True).alias("_is_new")).union(
@@ -60,8 +65,27 @@ def insert_new(
     )
     counted = keys.groupBy(*key).agg(F.count("*").alias("_rows"), F.min("_is_new").alias("_is_new"))
     contested = scratch.materialize(counted.where("_rows > 1"), "contested-keys")
-    rivals = incoming.join(contested.where("_is_new"), key, "left_semi")
-    return incoming.join(contested, key, "left_anti").union(first_per_key(rivals, key, arrival))
+    alone, suspects = _sift(incoming, contested.select(*key))
+    held = contested.where(~F.col("_is_new")).drop("_rows")
+    rivals = suspects.withColumn("_is_new", F.lit(True)).unionByName(held, allowMissingColumns=True)
+    winners = first_per_key(rivals, key, ["_is_new", *arrival]).where("_is_new")
+    columns = [*key, *(name for name in incoming.columns if name not in key)]
+    return alone.select(*columns).union(winners.select(*columns))
+
+
+def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling `rows`: those that surely have none of `keys`, and those that may have one.
+
+    A key's first column picks a slot, and the whole key a bit in it. The filter's size is thus
+    bounded however many keys there are; a fuller one only puts more rows under suspicion.
+    """
+    key = [F.col(field.name).cast(field.dataType) for field in keys.schema]
+    slot = F.pmod(F.xxhash64(key[0]), FILTER_SLOTS)
+    place = F.pmod(F.xxhash64(*key), _SLOT_BITS).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    slots = F.broadcast(keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits")))
+    is_marked = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(slots, is_marked, "left_anti"), rows.join(slots, is_marked, "left_semi")
 
 
 def latest_versions(

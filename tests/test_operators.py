@@ -143,6 +143,30 @@ def test_only_contested_keys_are_sorted_when_the_first_write_wins(spark, capsys)
     assert sorted(tuples(new)) == [(2, 7, "first"), (3, 6, "alone")]
 
 
+def test_new_rows_are_shuffled_once_at_most_however_many_are_contested(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    incoming = spark.range(3000).selectExpr("id % 2000 AS play", "id AS arrival")
+    new = merge.insert_new(spark.range(500).toDF("play"), incoming, ["play"], ["arrival"])
+    new.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(play") == 1
+    assert sorted(tuples(new)) == [(play, play) for play in range(500, 2000)]
+
+
+@pytest.mark.parametrize("slots", [1, 7, 1 << 20])
+def test_the_first_write_wins_however_full_the_filter_is(spark, monkeypatch, slots):
+    monkeypatch.setattr(merge, "FILTER_SLOTS", slots)
+    rng = random.Random(4)
+    rows = [(rng.randrange(40), rng.randrange(60), place) for place in range(1500)]
+    held = {(rng.randrange(40), rng.randrange(60)) for _ in range(200)}
+    incoming = numbers(spark, "game play arrival", rng.sample(rows, len(rows)))
+    narrower = incoming.withColumn("play", F.col("play").cast("int"))
+    stored = numbers(spark, "game play", held)
+    new = merge.insert_new(stored, narrower.union(narrower), ["game", "play"], ["arrival"])
+    once = merge.insert_new(stored, narrower, ["game", "play"], ["arrival"])
+    firsts = {row[:2]: row for row in reversed(rows) if row[:2] not in held}
+    assert sorted(tuples(new)) == sorted(tuples(once)) == sorted(firsts.values())
+
+
 def test_positions_run_on_across_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     numbered = ranking.with_position(spark.range(1000).orderBy(F.desc("id")))
