@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from pressbox import scratch, settings
 from pressbox.functions.columns import named, or_zero
-from pressbox.operators.skew import join_null_safe, split_by_size, with_group_values
+from pressbox.operators.skew import (
+    count_groups,
+    join_null_safe,
+    split_by_size,
+    tasks_for,
+    with_group_values,
+)
 
 # More blocks than partitions, so that hashing the blocks fills the partitions evenly.
 BLOCKS_PER_PARTITION = 4
@@ -106,11 +112,15 @@ def min_before(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Scan:
-    """Walks groups that fit a task, with plain windows. `order` must be unique within a group."""
+    """Walks groups that fit a task, with plain windows. `order` must be unique within a group.
+
+    `tasks` is the number of tasks that `gather` deals the groups to, unless Spark is to choose it.
+    """
 
     group: tuple[str, ...]
     order: tuple[str, ...]
     descending: bool = False
+    tasks: int | None = None
 
     def within(self, *columns: str) -> Self:
         """The same walk, begun anew for every value of `columns`."""
@@ -122,6 +132,8 @@ class Scan:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle once for an aggregation inside the groups and for the walk that follows it."""
+        if self.tasks:
+            return rows.repartition(self.tasks, *self.group)
         return rows.repartition(*self.group)
 
     def add(self, rows: DataFrame, **values: Running | Neighbour) -> DataFrame:
@@ -227,8 +239,9 @@ def in_sequence(
     is cheaper to count than `rows`.
     """
     group, order = tuple(group), tuple(order)
-    ordinary, oversized = split_by_size(rows, group, sized_by=sized_by, can_spill=True)
-    result = walk(ordinary, Scan(group, order))
+    sizes = count_groups(rows if sized_by is None else sized_by, group)
+    ordinary, oversized = split_by_size(rows, group, sizes=sizes, can_spill=True)
+    result = walk(ordinary, Scan(group, order, tasks=tasks_for(rows.sparkSession, sizes.total)))
     if oversized is None:
         return result
     return result.union(walk(oversized, BlockScan(group, order)).select(*result.columns))

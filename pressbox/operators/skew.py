@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressbox import scratch, settings
@@ -21,6 +22,14 @@ class SizeSplit(NamedTuple):
     oversized: DataFrame | None
 
 
+class GroupSizes(NamedTuple):
+    """The `count` of rows in each group, the largest count, and their total."""
+
+    counts: DataFrame
+    largest: int
+    total: int
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -62,28 +71,46 @@ def with_group_values(rows: DataFrame, group: Sequence[str], **aggregates: Colum
     return join_null_safe(rows, per_group(rows, group, **aggregates).hint("merge"), group)
 
 
+def count_groups(rows: DataFrame, group: Sequence[str]) -> GroupSizes:
+    counts = rows.groupBy(*group).count()
+    largest, total = counts.agg(F.max("count"), F.sum("count")).first()
+    return GroupSizes(counts, largest or 0, total or 0)
+
+
+def tasks_for(spark: SparkSession, num_rows: int) -> int | None:
+    """Into how many tasks to shuffle so many rows; None if they are few enough to leave to Spark.
+
+    Adaptive execution fills tasks by compressed bytes. Narrow rows compress so well that a task
+    would get millions, and hold many times those bytes while it aggregates and sorts them.
+    """
+    needed = math.ceil(num_rows / settings.task_rows(spark))
+    partitions = settings.shuffle_partitions(spark)
+    if needed <= min(partitions, spark.sparkContext.defaultParallelism):
+        return None
+    return max(needed, partitions)
+
+
 def split_by_size(
     rows: DataFrame,
     group: Sequence[str],
     *,
-    sized_by: DataFrame | None = None,
+    sizes: GroupSizes | None = None,
     can_spill: bool = False,
 ) -> SizeSplit:
     """Separate the groups that one task can take from those that have to be spread.
 
     A task can take `spark.pressbox.maxGroupRows` rows of a group. If the work on it `can_spill`,
-    it can also take any group that is no larger than an average shuffle partition. `sized_by` is a
-    table that is cheaper to count than `rows` and has at least as many rows in every group.
+    it can also take any group that is no larger than an average shuffle partition. `sizes` may have
+    been counted already, in `rows` or in a table that has at least as many rows in every group.
     """
     spark = rows.sparkSession
-    sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    counts, largest, total = sizes or count_groups(rows, group)
     limit = settings.max_group_rows(spark)
-    if can_spill and total:
+    if can_spill:
         limit = max(limit, total // settings.shuffle_partitions(spark))
-    if not largest or largest <= limit:
+    if largest <= limit:
         return SizeSplit(rows, None)
-    hot = scratch.materialize(sizes.where(F.col("count") > limit).drop("count"), "hot-groups")
+    hot = scratch.materialize(counts.where(F.col("count") > limit).drop("count"), "hot-groups")
     return SizeSplit(
         join_null_safe(rows, hot, group, "left_anti"), join_null_safe(rows, hot, group, "left_semi")
     )

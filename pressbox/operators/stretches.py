@@ -26,7 +26,7 @@ from pressbox.operators.sequences import (
     previous,
     sum_before,
 )
-from pressbox.operators.skew import split_by_size
+from pressbox.operators.skew import count_groups, split_by_size, tasks_for
 
 FILE, ROW = "file_seq", "row_no"
 FILE_SCAN = Scan((FILE,), (ROW,))
@@ -72,9 +72,11 @@ def by_stretch(
 
     The one exception is `counter`: a running count that `walk` adds and that spans the file.
     """
-    _, oversized = split_by_size(records, [FILE], can_spill=True)
+    sizes = count_groups(records, [FILE])
+    _, oversized = split_by_size(records, [FILE], sizes=sizes, can_spill=True)
     if oversized is None:
-        return walk(records, FILE_SCAN)
+        tasks = tasks_for(records.sparkSession, sizes.total)
+        return walk(records.repartition(tasks, FILE) if tasks else records, FILE_SCAN)
 
     with_piece = _cut_between_stretches(oversized, key)
 

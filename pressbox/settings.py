@@ -17,6 +17,7 @@ BUCKET_BYTES = "spark.pressbox.bucketBytes"
 STATE_PARTITIONS = "spark.pressbox.statePartitions"
 COMMIT_BYTES = "spark.pressbox.commitBytes"
 MAX_GROUP_ROWS = "spark.pressbox.maxGroupRows"
+TASK_ROWS = "spark.pressbox.taskRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULT_DATABASE_CONNECTIONS = 8
@@ -26,6 +27,9 @@ DEFAULT_COMMIT_BYTES = 256 << 30
 # One task sorts or solves this many rows in less time than it would take to spread them.
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
+# Aggregating and sorting this many rows takes a task a few hundred MB.
+DEFAULT_TASK_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -83,6 +87,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The most rows, on average, that one task gets when games or files are walked in order."""
+    return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

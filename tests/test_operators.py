@@ -88,6 +88,20 @@ def test_a_hot_file_is_cut_into_small_pieces_of_whole_stretches(spark, configure
     assert walked.piece_rows.max() <= 300
 
 
+def test_many_small_files_are_walked_in_tasks_of_bounded_size(spark, configure):
+    configure({settings.TASK_ROWS: 1000})
+    records = spark.range(20_000).selectExpr("id div 10 AS file_seq", "id % 10 AS row_no", "0 AS k")
+
+    def walk(part, scan):
+        numbered = scan.add(part, place=sequences.count_before(F.lit(True)))
+        return numbered.withColumn("task", F.spark_partition_id())
+
+    walked = stretches.by_stretch(records, ["k"], walk).toPandas()
+    assert len(walked) == 20_000
+    assert (walked.place == walked.row_no).all()
+    assert walked.task.value_counts().max() <= 1500
+
+
 def test_waves_are_consecutive_and_lose_no_row(spark):
     rows = spark.range(90).withColumn("arrival", F.col("id") % 30 + 2**60)
     cut = [sorted(tuples(wave, "arrival")) for wave in waves.in_waves(rows, "arrival", 3)]

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pressbox import cli, settings
 from pressbox.plans import audits, reports
@@ -64,3 +65,17 @@ def test_bucketed_tables_need_no_shuffle(spark, awkward_dir, tmp_path, configure
         result.explain()
         assert "Exchange" not in capsys.readouterr().out
         assert_same_rows(rows_of(result), rows_of(JOBS[name](spark, awkward_dir)))
+
+
+@pytest.mark.parametrize("num_rows", [10_000, 40_000])
+def test_more_plays_make_more_tasks_and_not_larger_ones(spark, configure, num_rows):
+    configure({settings.TASK_ROWS: 1000})
+    play = "id div 10 AS gamepk", "id % 10 AS atbatindex", "0 AS playindex"
+    batter_out = "'B' AS startbase", "'1B' AS endbase", "true AS is_out"
+    plays = base_out.walk_plays(
+        spark.range(num_rows).selectExpr(*play, *batter_out),
+        lambda walked, _: walked.withColumn("task", F.spark_partition_id()),
+    ).toPandas()
+    assert len(plays) == num_rows
+    assert (plays.outs_before == plays.atbatindex % 3).all()
+    assert plays.task.value_counts().max() <= 1500
