@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressbox import settings
 from pressbox.filesystem import Location
 from pressbox.operators.waves import wave_number
 from pressbox.streaming.job import StreamJob
 
 DELIVERIES = 3
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class Replay:
     """All of `rows`, cut into deliveries of Parquet files that reach an inbox one at a time.
@@ -32,7 +35,10 @@ class Replay:
             delivery = wave_number(rows, order, deliveries)
         else:
             delivery = F.pmod(F.xxhash64(*rows.columns), deliveries)
-        rows.withColumn("delivery", delivery).write.parquet(self._waiting, partitionBy="delivery")
+        dealt = rows.withColumn("delivery", delivery)
+        # A task that reaches its limit of open files holds all its other rows, to sort them first.
+        with settings.overridden(self._spark, {_OPEN_WRITERS: deliveries + 1}):
+            dealt.write.parquet(self._waiting, partitionBy="delivery")
 
     def deliver(self, number: int) -> None:
         files = Location(self._spark, f"{self._waiting}/delivery={number}")

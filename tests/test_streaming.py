@@ -82,3 +82,14 @@ def test_wins_survive_a_crash_between_their_two_writes(spark, awkward_dir, tmp_p
     job.catch_up()
     expected = query(awkward_dir, expected_sql.statements()["stream_team_wins"])
     assert_same_rows(rows_of(job.result()), expected)
+
+
+def test_deliveries_are_written_side_by_side_without_holding_the_rows(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": 1000})
+    Replay(spark.range(30_000, numPartitions=1), str(tmp_path))
+    folders = list((tmp_path / "waiting").glob("delivery=*"))
+    written = [[file.stat().st_mtime_ns for file in one.glob("part-*")] for one in folders]
+    # Sorted rows would finish one delivery before they begin the next.
+    assert len(written) == 3 and max(map(min, written)) < min(map(max, written))
+    rows = rows_of(spark.read.parquet(*map(str, folders)))
+    assert sorted(row["id"] for row in rows) == list(range(30_000))
