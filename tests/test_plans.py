@@ -79,3 +79,19 @@ def test_more_plays_make_more_tasks_and_not_larger_ones(spark, configure, num_ro
     assert len(plays) == num_rows
     assert (plays.outs_before == plays.atbatindex % 3).all()
     assert plays.task.value_counts().max() <= 1500
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "run_expectancy",
+    ],
+)
+def test_state_reports_size_their_tasks_by_rows(spark, awkward_dir, configure, capsys, name):
+    expected = rows_of(JOBS[name](spark, awkward_dir))
+    configure({settings.TASK_ROWS: Dataset(spark, awkward_dir).runner_play.count() // 9})
+    result = JOBS[name](spark, awkward_dir)
+    result.explain()
+    tasks = re.findall(r"hashpartitioning\(gamepk#\d+L, (\d+)\)", capsys.readouterr().out)
+    assert max(map(int, tasks)) >= 9
+    assert_same_rows(rows_of(result), expected)
