@@ -87,6 +87,7 @@ def test_more_plays_make_more_tasks_and_not_larger_ones(spark, configure, num_ro
         "run_expectancy",
         "markov_run_expectancy",
         "base_out_states",
+        "team_baserunning",
     ],
 )
 def test_state_reports_size_their_tasks_by_rows(spark, awkward_dir, configure, capsys, name):
