@@ -12,6 +12,8 @@ STARTUP_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # These apply unless the cluster or the caller says otherwise.
 DEFAULTS = {
     # Split a hot join key even where that costs another shuffle.
@@ -21,6 +23,8 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark looks up every new file of a stream, by default each in a task of its own.
+    LISTING_TASKS: "64",
 }
 
 

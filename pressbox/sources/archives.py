@@ -99,7 +99,8 @@ def announced_archives(announced: DataFrame, folder: str) -> DataFrame:
     """The rows of `list_archives` for a batch of `watch_archives`, without listing any folder."""
     location = Location(announced.sparkSession, folder)
     start = F.length(F.lit(location.qualified().rstrip("/"))) + 2
-    names = announced.select(F.substr("path", start).alias("name"))
+    # Spark plans a task for every few files, as if they were to be read.
+    names = announced.select(F.substr("path", start).alias("name")).coalesce(_cores(announced))
     return _identified(_expand(names, partial(_find_archives, location.uri(), False), _FILE))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pressbox import scratch, settings
 from pressbox.schemas import TableSpec
-from pressbox.session import DEFAULTS
+from pressbox.session import DEFAULTS, LISTING_TASKS
 from pressbox.sources.tables import Table
 
 
@@ -50,7 +50,11 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then `finish` and stop."""
-        self.start(availableNow=True).awaitTermination()
+        spark = self.changes.sparkSession
+        listing_tasks = spark.conf.get(LISTING_TASKS, DEFAULTS[LISTING_TASKS])
+        # A file source reads this setting from the session in every batch, not from the stream.
+        with settings.overridden(spark, {LISTING_TASKS: listing_tasks}):
+            self.start(availableNow=True).awaitTermination()
         if self.finish:
             self.finish()
 
