@@ -100,14 +100,16 @@ def split_by_size(
     """Separate the groups that one task can take from those that have to be spread.
 
     A task can take `spark.pressbox.maxGroupRows` rows of a group. If the work on it `can_spill`,
-    it can also take any group that is no larger than an average shuffle partition. `sizes` may have
-    been counted already, in `rows` or in a table that has at least as many rows in every group.
+    it can also take a group as large as an average shuffle partition, up to
+    `spark.pressbox.taskRows`. `sizes` may have been counted already, in `rows` or in a table that
+    has at least as many rows in every group.
     """
     spark = rows.sparkSession
     counts, largest, total = sizes or count_groups(rows, group)
     limit = settings.max_group_rows(spark)
     if can_spill:
-        limit = max(limit, total // settings.shuffle_partitions(spark))
+        average = total // settings.shuffle_partitions(spark)
+        limit = max(limit, min(average, settings.task_rows(spark)))
     if largest <= limit:
         return SizeSplit(rows, None)
     hot = scratch.materialize(counts.where(F.col("count") > limit).drop("count"), "hot-groups")

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressbox import cli, settings
+from pressbox.operators import skew
 from pressbox.plans import audits, reports
 from pressbox.quality import stored
 from pressbox.reports import base_out
 from pressbox.schemas import STORED_TABLES
 from pressbox.sources.dataset import Dataset
 from pressbox.sources.warehouse import Warehouse
-from tests.support.frames import assert_same_rows, rows_of
+from tests.support.frames import assert_same_rows, rows_of, tuples
 
 JOBS = cli.jobs()
 READ_ONLY = [n for n, job in JOBS.items() if job.__module__ in (reports.__name__, audits.__name__)]
@@ -98,3 +99,28 @@ def test_state_reports_size_their_tasks_by_rows(spark, awkward_dir, configure, c
     tasks = re.findall(r"hashpartitioning\(gamepk#\d+L, (\d+)\)", capsys.readouterr().out)
     assert max(map(int, tasks)) >= 9
     assert_same_rows(rows_of(result), expected)
+
+
+def one_run_halves(spark, num_rows, long_game_rows):
+    """Half-innings of a home run and three outs. Game 0 is long; the others have one each."""
+    return spark.range(num_rows).selectExpr(
+        f"IF(id < {long_game_rows}, 0, id div 4) AS gamepk",
+        "id AS atbatindex",
+        "0 AS playindex",
+        "'B' AS startbase",
+        "'HM' AS endbase",
+        "id % 4 > 0 AS is_out",
+    )
+
+
+def test_a_long_game_is_spread_however_many_other_rows_there_are(spark, configure):
+    configure({settings.TASK_ROWS: 2000, settings.MAX_GROUP_ROWS: 2000})
+    runner_play = one_run_halves(spark, 20_000, long_game_rows=4000)
+    _, oversized = skew.split_by_size(runner_play, ["gamepk"], can_spill=True)
+    assert oversized is not None
+    assert tuples(oversized.groupBy("gamepk").count()) == [(0, 4000)]
+    assert sorted(tuples(base_out.run_expectancy(runner_play))) == [
+        (0, 0, 10_000, 0.5, 0.5),
+        (1, 0, 5000, 0.0, 0.0),
+        (2, 0, 5000, 0.0, 0.0),
+    ]
