@@ -34,11 +34,11 @@ def markov_run_expectancy(runner_play: DataFrame, game: DataFrame) -> DataFrame:
     def with_origin(plays: DataFrame, scan: Scan) -> DataFrame:
         origin = last_before(F.when(F.col("ends_half"), _NO_STATE).otherwise(state))
         steps = scan.add(plays, origin=origin).fillna(_NO_STATE, "origin")
-        return steps.select("gamepk", "origin", state.alias("state"), "runs")
+        steps = steps.select("gamepk", "origin", state.alias("state"), "runs")
+        return scan.join(steps, dated_games(game).select("gamepk", "season"))
 
     return (
         walk_plays(runner_play, with_origin)
-        .join(dated_games(game), "gamepk")
         .groupBy("season", "origin", "state")
         .agg(F.count("*").alias("plays"), F.sum("runs").alias("runs"))
         .groupBy("season")

@@ -20,6 +20,7 @@ from pressbox import scratch, settings
 from pressbox.functions.columns import named, or_zero
 from pressbox.operators.skew import (
     count_groups,
+    distinct_groups,
     join_null_safe,
     split_by_size,
     tasks_for,
@@ -146,6 +147,13 @@ class Scan:
         window = Window.partitionBy(*self.group)
         return rows.withColumns({name: item.over(window) for name, item in aggregates.items()})
 
+    def join(self, rows: DataFrame, details: DataFrame) -> DataFrame:
+        """Join the rows to the `details` of their group. Groups without any are dropped.
+
+        Each task gets the details of its own groups only, where a broadcast would give it all.
+        """
+        return rows.join(details.hint("merge"), list(self.group))
+
     def _window(self, group: Sequence[str], order: Sequence[str]) -> WindowSpec:
         direction = F.desc if self.descending else F.asc
         return Window.partitionBy(*group).orderBy(*map(direction, order))
@@ -175,6 +183,12 @@ class BlockScan(Scan):
     def add_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         return with_group_values(rows, self.group, **aggregates)
 
+    def join(self, rows: DataFrame, details: DataFrame) -> DataFrame:
+        """Oversized groups are few, so Spark can send their details to the rows where they are."""
+        groups = distinct_groups(rows, self.group)
+        needed = details.join(groups, list(self.group), "left_semi")
+        return rows.join(scratch.materialize(needed, "details"), list(self.group))
+
     def _as_walk(self, item: Running | Neighbour) -> tuple[BlockScan, Running]:
         """A neighbour is the last row seen when walking from its side. Boxing keeps its nulls."""
         if isinstance(item, Running):

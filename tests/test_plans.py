@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressbox import cli, settings
+from pressbox.models import run_values
 from pressbox.operators import skew
 from pressbox.plans import audits, reports
 from pressbox.quality import stored
@@ -124,3 +125,27 @@ def test_a_long_game_is_spread_however_many_other_rows_there_are(spark, configur
         (1, 0, 5000, 0.0, 0.0),
         (2, 0, 5000, 0.0, 0.0),
     ]
+
+
+@pytest.mark.parametrize("name", ["markov_run_expectancy"])
+def test_tasks_that_walk_games_get_only_their_own_game_rows(plan, name):
+    text = plan(name)
+    assert "Broadcast" not in text
+    assert len(re.findall(r"hashpartitioning\(gamepk#", text)) == 2
+
+
+def test_long_and_short_games_each_count_in_their_own_season(spark, configure):
+    configure({settings.TASK_ROWS: 100, settings.MAX_GROUP_ROWS: 100})
+    game = spark.range(150).selectExpr(
+        "id AS gamepk", "'R' AS gametype", "make_date(IF(id = 0, 2023, 2024), 7, 1) AS officialdate"
+    )
+    runner_play = one_run_halves(spark, 800, long_game_rows=400)
+    result = run_values.markov_run_expectancy(runner_play, game)
+    assert sorted(tuples(result.withColumn("expected_runs", F.round("expected_runs", 9)))) == [
+        (2023, 0, 0, 200, 1.0),
+        (2023, 1, 0, 100, 0.0),
+        (2023, 2, 0, 100, 0.0),
+        (2024, 0, 0, 100, 1.0),
+        (2024, 1, 0, 50, 0.0),
+        (2024, 2, 0, 50, 0.0),
+    ]
