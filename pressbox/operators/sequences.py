@@ -115,7 +115,7 @@ def min_before(value: Column) -> Running:
 class Scan:
     """Walks groups that fit a task, with plain windows. `order` must be unique within a group.
 
-    `tasks` is the number of tasks that `gather` deals the groups to, unless Spark is to choose it.
+    `tasks` is the number of tasks that the rows are dealt to, unless Spark is to choose it.
     """
 
     group: tuple[str, ...]
@@ -163,7 +163,7 @@ class BlockScan(Scan):
     """Walks groups of any size, spread over many tasks in blocks of consecutive rows."""
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        return rows
+        return rows.repartition(self.tasks, *self.group, *self.order) if self.tasks else rows
 
     def add(self, rows: DataFrame, **values: Running | Neighbour) -> DataFrame:
         if self._block not in rows.columns:
@@ -206,14 +206,16 @@ class BlockScan(Scan):
 
     def _cut(self, rows: DataFrame) -> DataFrame:
         """Number blocks and rows. Bounds come from a sample, so the numbers are written down."""
-        blocks = BLOCKS_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession)
+        partitions = self.tasks or settings.shuffle_partitions(rows.sparkSession)
+        blocks = BLOCKS_PER_PARTITION * partitions
         numbers = {
             self._block: F.spark_partition_id(),
             self._place: F.monotonically_increasing_id(),
         }
         keys = (*self.group, *self.order)
         ordered = rows.repartitionByRange(blocks, *keys).sortWithinPartitions(*keys)
-        return scratch.materialize(ordered.withColumns(numbers), "blocks")
+        numbered = scratch.materialize(ordered.withColumns(numbers), "blocks")
+        return numbered.repartitionById(self.tasks, self._block) if self.tasks else numbered
 
     def _carried(self, rows: DataFrame, walks: dict[str, tuple[BlockScan, Running]]) -> DataFrame:
         """The running values with which the walks enter each block of a group that has several."""
@@ -255,7 +257,9 @@ def in_sequence(
     group, order = tuple(group), tuple(order)
     sizes = count_groups(rows if sized_by is None else sized_by, group)
     ordinary, oversized = split_by_size(rows, group, sizes=sizes, can_spill=True)
-    result = walk(ordinary, Scan(group, order, tasks=tasks_for(rows.sparkSession, sizes.total)))
+    tasks = tasks_for(rows.sparkSession, sizes.total)
+    result = walk(ordinary, Scan(group, order, tasks=tasks))
     if oversized is None:
         return result
-    return result.union(walk(oversized, BlockScan(group, order)).select(*result.columns))
+    in_blocks = walk(oversized, BlockScan(group, order, tasks=tasks))
+    return result.union(in_blocks.select(*result.columns))

@@ -149,3 +149,13 @@ def test_long_and_short_games_each_count_in_their_own_season(spark, configure):
         (2024, 1, 0, 50, 0.0),
         (2024, 2, 0, 50, 0.0),
     ]
+
+
+def test_the_blocks_of_a_long_game_are_walked_in_tasks_of_bounded_size(spark, configure):
+    configure({settings.TASK_ROWS: 1000, settings.MAX_GROUP_ROWS: 1000})
+    states = base_out.base_out_states(one_run_halves(spark, 12_000, long_game_rows=12_000))
+    plays = states.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(plays.atbatindex) == list(range(12_000))
+    assert (plays.half_no == plays.atbatindex // 4 + 1).all()
+    assert (plays.outs_before == (plays.atbatindex % 4 - 1).clip(lower=0)).all()
+    assert plays.task.value_counts().max() <= 1500
