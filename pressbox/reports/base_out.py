@@ -181,11 +181,13 @@ def team_baserunning(runner_play: DataFrame, game: DataFrame) -> DataFrame:
     }
     sums = [F.sum(name).alias(name) for name in tallies]
     half = ((F.col("half_no") - 1) % 2).alias("half")
-    sides = walk_plays(
-        runner_play, lambda plays, _: plays.groupBy("gamepk", half).agg(*sums), **tallies
-    )
+    dated = game.where(F.col("officialdate").isNotNull())
+
+    def with_game(plays: DataFrame, scan: Scan) -> DataFrame:
+        return scan.join(plays.select("gamepk", half, *tallies), dated)
+
     return (
-        sides.join(game.where(F.col("officialdate").isNotNull()), "gamepk")
+        walk_plays(runner_play, with_game, **tallies)
         .withColumn("teamid", games.batting_team(F.col("half"), "id"))
         .where(F.col("teamid").isNotNull())
         .groupBy(games.season(), "teamid")

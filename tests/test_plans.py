@@ -127,7 +127,7 @@ def test_a_long_game_is_spread_however_many_other_rows_there_are(spark, configur
     ]
 
 
-@pytest.mark.parametrize("name", ["markov_run_expectancy"])
+@pytest.mark.parametrize("name", ["markov_run_expectancy", "team_baserunning"])
 def test_tasks_that_walk_games_get_only_their_own_game_rows(plan, name):
     text = plan(name)
     assert "Broadcast" not in text
